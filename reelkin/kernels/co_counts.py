@@ -1,0 +1,58 @@
+"""Shared audiences within one tile of the movie-by-movie matrix."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_CELLS_PER_STEP = 4_000_000
+
+
+def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lengths = pc.list_value_length(column).to_numpy().astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    return pc.list_flatten(column).to_numpy().astype(np.int64), lengths, starts
+
+
+def count_shared(users: pa.Table, height: int, width: int) -> np.ndarray:
+    """Add up, over users, the outer product of the ``rows`` and ``columns`` that each of them rated."""
+    rows, n_rows, row_start = _flat(users["rows"])
+    columns, n_columns, column_start = _flat(users["columns"])
+    counts = np.zeros(height * width, np.int64)
+    steps = np.flatnonzero(np.diff(np.cumsum(n_rows * n_columns) // _CELLS_PER_STEP)) + 1
+    for first, last in zip([0, *steps], [*steps, len(n_rows)]):
+        run = np.repeat(n_columns[first:last], n_rows[first:last])
+        shift = np.repeat(column_start[first:last], n_rows[first:last]) - (np.cumsum(run) - run)
+        cells = np.repeat(rows[row_start[first] : row_start[last]] * width, run)
+        cells += columns[np.arange(len(cells)) + np.repeat(shift, run)]
+        counts += np.bincount(cells, minlength=len(counts))
+    return counts.reshape(height, width)
+
+
+def _among_best(similarity: np.ndarray, k: int) -> np.ndarray:
+    """Mark the k highest cells of each row, the leftmost among equals."""
+    if similarity.shape[1] <= k:
+        return np.ones(similarity.shape, bool)
+    floor = np.partition(similarity, -k, axis=1)[:, [-k]]
+    above, level = similarity > floor, similarity == floor
+    return above | (level & (np.cumsum(level, axis=1) <= k - above.sum(axis=1, keepdims=True)))
+
+
+def tile_cells(users: pa.Table, movies: pa.Table, k: int | None) -> pa.Table:
+    """The tile's non-zero cells as ``movie1, movie2, n_shared``, each unordered pair once.
+
+    ``movies`` lists the tile's rows and columns by ``offset``, which rises with the id. With k, the counts
+    are taken to be final, and only cells that are among the k most similar of a row or column are kept.
+    """
+    movies = movies.sort_by("offset")
+    down, across = (movies.filter(movies[axis]) for axis in ("is_row", "is_column"))
+    row_ids, column_ids = down["movie_id"].to_numpy(), across["movie_id"].to_numpy()
+    counts = count_shared(users, len(down), len(across))
+    is_diagonal = len(down) == len(movies)
+    if is_diagonal:
+        np.fill_diagonal(counts, 0)
+    keep = counts > 0
+    if k is not None:
+        similarity = counts / (np.add.outer(down["audience"].to_numpy(), across["audience"].to_numpy()) - counts)
+        keep &= _among_best(similarity, k) | _among_best(similarity.T.copy(), k).T
+    row, column = np.nonzero(np.triu(keep) if is_diagonal else keep)
+    return pa.table({"movie1": row_ids[row], "movie2": column_ids[column], "n_shared": counts[row, column]})
