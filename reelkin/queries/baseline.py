@@ -11,7 +11,7 @@ from reelkin.operators import biases, bootstrap, evaluation, popularity, splits
 from reelkin.operators.cleaning import clean_ratings
 from reelkin.operators.profiling import distinct_users
 from reelkin.plans import baseline, studies
-from reelkin.queries.splits import labelled_ratings, saved_splits
+from reelkin.queries.inputs import labelled_ratings, saved_splits
 from reelkin.sources.readers import read_table, table_path
 from reelkin.sources.scratch import new_folder
 

@@ -8,7 +8,7 @@ from reelkin.operators import listed_pairs, validation
 from reelkin.operators import top_pairs as top
 from reelkin.operators.histories import PAIR, SIZED_PAIR
 from reelkin.plans import twins
-from reelkin.queries.similarity import band_index
+from reelkin.queries.inputs import band_index
 from reelkin.sources import writers
 from reelkin.sources.readers import read_scored_pairs, read_table, table_path
 from reelkin.sources.scratch import new_folder

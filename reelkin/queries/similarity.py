@@ -11,19 +11,11 @@ from reelkin.operators import similar_movies as audiences
 from reelkin.operators.histories import PAIR, Histories
 from reelkin.operators.top_pairs import TopPairSearch
 from reelkin.plans import refresh, twins
+from reelkin.queries.inputs import band_index, hash_family
 from reelkin.sources.readers import read_table, table_path
 from reelkin.sources.scratch import new_folder
 
 
-def _family(spark: SparkSession, data_dir: str) -> minhash.HashFamily:
-    return minhash.HashFamily.from_table(read_table(spark, data_dir, "hash_coefficients"))
-
-
-def band_index(spark: SparkSession, data_dir: str) -> lsh.BandIndex:
-    """The band index of a data folder's active users, under the folder's hash coefficients."""
-    return lsh.BandIndex.of(read_table(spark, data_dir, "ratings"), _family(spark, data_dir))
-
-
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 candidate pairs with the most similar sets of movies, also saved as a CSV."""
     ratings, coefficients = table_path(data_dir, "ratings"), table_path(data_dir, "hash_coefficients")
@@ -57,12 +49,12 @@ def user_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active user's minimum under each hash function."""
     pieces = histories.history_pieces(read_table(spark, data_dir, "ratings"))
-    return minhash.signatures(pieces, _family(spark, data_dir))
+    return minhash.signatures(pieces, hash_family(spark, data_dir))
 
 
 def lsh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active user's bucket in each band."""
-    buckets = lsh.user_buckets(read_table(spark, data_dir, "ratings"), _family(spark, data_dir))
+    buckets = lsh.user_buckets(read_table(spark, data_dir, "ratings"), hash_family(spark, data_dir))
     return buckets.select("user_id", *lsh.BUCKET, "n_movies")
 
 
@@ -83,7 +75,7 @@ def lsh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_banding_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates and close pairs for bands of 8, 16 and 32 hashes."""
-    return search_reports.banding_sweep(read_table(spark, data_dir, "ratings"), _family(spark, data_dir))
+    return search_reports.banding_sweep(read_table(spark, data_dir, "ratings"), hash_family(spark, data_dir))
 
 
 def lsh_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:

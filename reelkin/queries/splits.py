@@ -8,23 +8,12 @@ from pyspark.sql import functions as F
 from reelkin.defaults import HELD_OUT
 from reelkin.operators import evaluation, splits
 from reelkin.plans import ingest
+from reelkin.queries.inputs import labelled_ratings, saved_splits
 from reelkin.sources import split_store
 from reelkin.sources.readers import read_table, table_path
 from reelkin.sources.scratch import new_folder
 
 
-def labelled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default split of a data folder's ratings, not saved; for steps that read it once."""
-    return splits.split_ratings(read_table(spark, data_dir, "ratings"))
-
-
-def saved_splits(spark: SparkSession, data_dir: str) -> str:
-    """Run the split job with its defaults, and return the folder of the three sets."""
-    output = new_folder(spark, "split")
-    ingest.split(spark, table_path(data_dir, "ratings"), output)
-    return ingest.splits_folder(output)
-
-
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean rating with its place in the user's shuffle and its 60/20/20 set; the sets are saved."""
     return ingest.split(spark, table_path(data_dir, "ratings"), new_folder(spark, "split"))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
@@ -22,9 +21,10 @@ TIGHT_LIMITS = {
     limits.JOIN_ROWS.key: 6,
     limits.BUCKET_USERS.key: 2,
     limits.BROADCAST_BYTES.key: -1,
-    limits.TILE_VECTORS.key: 300,
-    limits.TASK_VALUES.key: 20,
+    limits.TILE_VECTORS.key: 60,
+    limits.TASK_VALUES.key: 300,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 2,
 }
 
 
@@ -47,20 +47,12 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session of the same application with other settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return session
 
 
 def run_sql(data_dir: str, statement: str, **extra: pa.Table) -> pa.Table:
