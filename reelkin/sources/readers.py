@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from reelkin.sources import files, schemas
 
+# The first and the last second that a timestamp can hold, in the years 1 and 9999.
+_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -81,7 +84,7 @@ def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 def _as_ratings(rows: DataFrame, source: str) -> DataFrame:
     if "timestamp" in rows.columns and isinstance(rows.schema["timestamp"].dataType, T.IntegralType):
-        seconds = F.when(F.col("timestamp").between(0, 9_999_999_999), F.col("timestamp"))
+        seconds = F.when(F.col("timestamp").between(*_EPOCH_SECONDS), F.col("timestamp"))
         rows = rows.withColumn("timestamp", F.timestamp_seconds(seconds))
     return schemas.conform(rows.withColumnsRenamed(schemas.EXPORT_HEADERS), schemas.RATINGS, source)
 

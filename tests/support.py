@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections.abc import Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin import limits
 from reelkin.session import build_session
-from reelkin.sources import schemas
+from reelkin.sources import files, schemas
 
 # Limits so low that small tables take every path meant for hot keys and for tables too large to broadcast.
 TIGHT_LIMITS = {
@@ -56,8 +59,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
 
 
 def run_sql(data_dir: str, statement: str, **extra: pa.Table) -> pa.Table:
-    """Run DuckDB over a data folder's tables and any further named tables."""
-    with duckdb.connect() as connection:
+    """Run DuckDB, in memory only, over a data folder's tables and any further named tables."""
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in schemas.TABLES:
             path = Path(data_dir) / f"{name}.parquet"
@@ -93,3 +96,25 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples; nulls sort first."""
     picked = rows.select(*columns) if columns else rows
     return sorted(map(tuple, picked.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_writing(*fragments: str):
+    """Within the block, kill a job just before it writes a marker whose path holds one of the fragments."""
+    write_text = files.write_text
+
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if any(fragment in path for fragment in fragments):
+            raise Stop(path)
+        write_text(spark, path, text)
+
+    return mock.patch.object(files, "write_text", write_or_stop)
