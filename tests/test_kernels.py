@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ def vector_table(vectors: dict[int, list[float]], **more: pa.Array) -> pa.Table:
 @given(st.dictionaries(IDS, VECTORS), st.dictionaries(IDS, VECTORS, max_size=60), st.integers(1, 5), st.data())
 def test_best_matches_equal_a_full_sort(queries, items, k, data):
     banned = [data.draw(st.none() | st.lists(IDS)) for _ in queries]
-    found = top_scores.best_matches(vector_table(queries, banned=pa.array(banned, ID_LISTS)), vector_table(items), k, None)
+    asked = vector_table(queries, banned=pa.array(banned, ID_LISTS))
+    with mock.patch.multiple(top_scores, _FIRST_ITEMS=data.draw(st.sampled_from([3, 100])), _QUERIES_PER_STEP=4):
+        found = top_scores.best_matches(asked, vector_table(items), k, data.draw(st.sampled_from([None, 2])))
     assert found["id"].to_pylist() == list(queries)
     for row, query, skipped in zip(found.to_pylist(), queries.values(), banned):
         ranked = sorted((-np.dot(query, vector), item) for item, vector in items.items() if item not in (skipped or []))
