@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.operators.als import FactorModel
 from reelkin.plans import baseline, factors, ingest, refresh, studies, twins
 from reelkin.queries.catalog import named_queries
 from reelkin.session import build_session
@@ -22,10 +23,9 @@ from reelkin.streaming import twins as twin_streams
 from reelkin.streaming.runner import Pace
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run a ready-made query on a folder of tables, and save its result if an output is given."""
-    rows = named_queries()[name](spark, data_dir)
-    return rows if output is None else write_table(rows, output)
+def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made query on a folder of tables."""
+    return named_queries()[name](spark, data_dir)
 
 
 COMMANDS: dict[str, Callable] = {
@@ -61,6 +61,9 @@ COMMANDS: dict[str, Callable] = {
     "query": query,
 }
 
+# These commands neither save nor log their result, so they print its first rows unless told otherwise.
+_WITHOUT_OUTPUT = ("cohort-correlation", "cold-start-audiences", "query")
+
 # How to read each job parameter. Defaults come from the job's own signature.
 OPTIONS: dict[str, dict] = {
     "source": {"help": "file or folder to read"},
@@ -92,6 +95,7 @@ OPTIONS: dict[str, dict] = {
     "reg": {"type": float, "help": "regularization per rating"},
     "regs": {"type": float, "nargs": "+", "help": "regularizations to choose from"},
     "iterations": {"type": int, "help": "alternations of the solver"},
+    "parallelism": {"type": int, "help": "models to fit at a time"},
     "k": {"type": int, "help": "length of the lists"},
     "hold_out": {"action": "store_true", "help": "treat an eighth of the described movies as unrated"},
     "line_table": {"action": "store_true", "help": "the arriving files are Parquet tables of lines"},
@@ -108,7 +112,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (default: 20)")
+        command.add_argument("--save", metavar="FOLDER", help="also write the job's result as a Parquet table")
+        command.add_argument("--show", type=int, metavar="N", help="print this many rows of the job's result")
+        command.set_defaults(show=20 if name in _WITHOUT_OUTPUT else 0)
     return parser
 
 
@@ -127,7 +133,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(build_parser().parse_args(argv))
-    command, n_shown = arguments.pop("command"), arguments.pop("show")
+    command, save_to, n_shown = (arguments.pop(name) for name in ("command", "save", "show"))
     if "every" in arguments:
         arguments["pace"] = Pace(arguments.pop("every"), arguments.pop("files_per_batch"))
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -137,6 +143,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (SchemaError, FileNotFoundError) as problem:
         print(f"reelkin {command}: {problem}", file=sys.stderr)
         return 2
-    if isinstance(result, DataFrame) and n_shown:
-        result.show(n_shown, truncate=60)
+    rows = result.weights() if isinstance(result, FactorModel) else result
+    if save_to:
+        rows = write_table(rows, save_to)
+    if n_shown:
+        rows.show(n_shown, truncate=60)
     return 0

@@ -53,6 +53,12 @@ def reaches(threshold: float | Fraction) -> Column:
     return F.col("n_shared") * bound.denominator >= union_size() * bound.numerator
 
 
+def allowed_difference(size_sum: Column, threshold: Fraction) -> Column:
+    """In how many members two sets with that sum of sizes can differ and still reach the threshold."""
+    p, q = threshold.numerator, threshold.denominator
+    return div((q - p) * size_sum, q + p)
+
+
 def id_list(ids: Column | str) -> Column:
     """An array of ids as text: ascending, in decimal, joined by commas."""
     return F.array_join(F.sort_array(ids).cast("array<string>"), ",")

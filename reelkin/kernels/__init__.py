@@ -5,7 +5,7 @@ They travel with the task, so executors need NumPy and Arrow but no copy of this
 
 from pyspark import cloudpickle
 
-from reelkin.kernels import co_counts, least_squares, links, top_scores
+from reelkin.kernels import least_squares, links, overlaps, top_scores
 
-for _module in (co_counts, least_squares, links, top_scores):
+for _module in (least_squares, links, overlaps, top_scores):
     cloudpickle.register_pickle_by_value(_module)

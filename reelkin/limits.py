@@ -26,7 +26,7 @@ class Limit:
 GROUP_ROWS = Limit("spark.reelkin.groupRows", 20_000)
 # Rows that a join may produce for one key before the key is cut into tiles.
 JOIN_ROWS = Limit("spark.reelkin.joinRows", 100_000)
-# Distinct histories in a band bucket beyond which the top-pairs search stops listing its pairs.
+# Distinct histories in a bucket beyond which its pairs are no longer made by a join.
 BUCKET_USERS = Limit("spark.reelkin.bucketUsers", 300)
 # Measured, uncompressed size up to which a table is broadcast.
 BROADCAST_BYTES = Limit("spark.reelkin.broadcastBytes", 32 * 2**20)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.ratings import HALF_STEPS
 from reelkin.operators import als
+from reelkin.operators.ranking import Groups
 from reelkin.operators.skew import lookup
 from reelkin.sources.scratch import Measured, measure
 
@@ -37,25 +38,42 @@ class Biases:
         """Add the ``baseline`` estimate; pairs with an unknown user or movie drop out."""
         rows = pairs.withColumn("baseline", F.lit(self.mean))
         for key, effects in (("movie_id", self.movies), ("user_id", self.users)):
-            rows = lookup(rows, effects, [key]).select(*pairs.columns, (F.col("baseline") + F.col("bias")).alias("baseline"))
+            rows = lookup(rows, effects, [key]).selectExpr(*pairs.columns, "baseline + bias AS baseline")
         return rows
 
 
 def fit_biases(train: DataFrame, damping: float = DAMPING, sweeps: int = SWEEPS) -> Biases:
-    """Starting from zero, alternately set all movie effects and then all user effects (Koren 2010)."""
+    """Starting from zero, alternately set all movie effects and then all user effects (Koren 2010).
+
+    The ratings are partitioned by user once. A sweep works out the user effects in place, and shuffles only
+    partial sums per movie.
+    """
     stored = measure(train.select("user_id", "movie_id", "rating"), mean=F.avg("rating"))
     mean = stored.totals["mean"] or 0.0
+    residual = F.col("rating") - mean - F.col("bias")
+    groups = Groups.of(stored.rows, ["user_id"])
+    by_user = groups.ordinary.sortWithinPartitions("user_id").persist()
 
     def effects(key: str, explained: DataFrame) -> Measured:
-        bias = F.sum(F.col("rating") - mean - F.col("bias")) / (F.count("*") + damping)
+        bias = F.sum(residual) / (F.count("*") + damping)
         return measure(explained.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias")))
 
-    movies = effects("movie_id", stored.rows.withColumn("bias", F.lit(0.0)))
-    users = effects("user_id", lookup(stored.rows, movies, ["movie_id"]))
-    for _ in range(sweeps - 1):
-        movies = effects("movie_id", lookup(stored.rows, users, ["user_id"]))
-        users = effects("user_id", lookup(stored.rows, movies, ["movie_id"]))
-    return Biases(mean, users, movies)
+    def with_user_effects(movies: Measured) -> DataFrame:
+        user = Window.partitionBy("user_id")
+        bias = F.sum(residual).over(user) / (F.count("*").over(user) + damping)
+        rows = lookup(by_user, movies, ["movie_id"]).withColumn("bias", bias)
+        if groups.hot is None:
+            return rows
+        hot_users = effects("user_id", lookup(groups.hot, movies, ["movie_id"]))
+        return rows.unionByName(lookup(groups.hot, hot_users, ["user_id"]))
+
+    try:
+        movies = effects("movie_id", stored.rows.withColumn("bias", F.lit(0.0)))
+        for _ in range(sweeps - 1):
+            movies = effects("movie_id", with_user_effects(movies))
+    finally:
+        by_user.unpersist()
+    return Biases(mean, effects("user_id", lookup(stored.rows, movies, ["movie_id"])), movies)
 
 
 def predict_ratings(train: DataFrame, pairs: DataFrame, params: als.Params = RESIDUAL_MODEL) -> DataFrame:

@@ -17,7 +17,6 @@ from reelkin.functions.ratings import is_relevant
 from reelkin.functions.sets import id_list
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.reports import group_over
-from reelkin.operators.skew import spread_join
 
 
 def filter_relevant(ratings: DataFrame, threshold: float = RELEVANT_RATING) -> DataFrame:
@@ -37,15 +36,15 @@ def judge(placed: GroupedData) -> DataFrame:
     return placed.agg(F.count("*").alias("n_relevant"), F.sort_array(F.collect_list("pos")).alias("hits"))
 
 
-def judge_personal_lists(lists: DataFrame, splits: DataFrame) -> DataFrame:
-    """Judge one stored list of ``matches`` per user ``id`` in each split. Users without a list drop out.
+def judge_personal_lists(entries: DataFrame, users: DataFrame, splits: DataFrame) -> DataFrame:
+    """Judge the ``user_id, pos, movie_id`` entries of the given users in each set; other users drop out.
 
-    A list is shuffled as one array and searched in place, instead of becoming a row per entry.
+    Entries meet ratings on user and movie together, a key that cannot be hot.
     """
-    own = lists.select(F.col("id").alias("user_id"), "matches")
-    liked = spread_join(filter_relevant(splits).select("split", "user_id", "movie_id"), own, ["user_id"])
-    place = F.nullif(F.array_position("matches", F.col("movie_id")), F.lit(0))
-    return judge(liked.withColumn("pos", place).groupBy("split", "user_id"))
+    key = ["user_id", "movie_id"]
+    # Spark underestimates exploded lists and might broadcast them.
+    placed = filter_relevant(splits).join(entries.select(*key, "pos").hint("merge"), key, "left")
+    return judge(placed.groupBy("split", "user_id")).join(users.select("user_id"), "user_id", "semi")
 
 
 def mean_average_precision(judged: DataFrame, **grid: Sequence) -> DataFrame:

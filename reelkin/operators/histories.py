@@ -125,6 +125,7 @@ class Histories:
     n_users: int
     n_identical_pairs: int
     most_copies: int
+    all_whole: bool
 
     @classmethod
     def of(cls, ratings: DataFrame, min_movies: int = MIN_MOVIES) -> Histories:
@@ -141,7 +142,19 @@ class Histories:
             "piece",
             F.when(leader == F.col("user_id"), F.col("movies")).alias("movies"),
         )
-        return cls(materialize(pieces), stored.totals["n_users"], copies.totals["n_pairs"], copies.totals["most"] or 1)
+        return cls(
+            materialize(pieces),
+            n_users=stored.totals["n_users"],
+            n_identical_pairs=copies.totals["n_pairs"],
+            most_copies=copies.totals["most"] or 1,
+            all_whole=stored.n_rows == stored.totals["n_users"],
+        )
+
+    def at_least(self, min_movies: int) -> Histories:
+        """The histories that pass a higher activity threshold."""
+        kept = replace(self, pieces=self.pieces.where(F.col("n_movies") >= min_movies))
+        n_users, n_partners = kept.members.agg(F.count("*"), total(F.col("n_copies") - 1)).first()
+        return replace(kept, n_users=n_users, n_identical_pairs=n_partners // 2)
 
     @property
     def members(self) -> DataFrame:
@@ -159,18 +172,21 @@ class Histories:
         A movie belongs to the part that its hash picks among ``n_parts``. It is in both arrays of that
         row, and of no other, exactly if both users rated it.
         """
-        spark = self.pieces.sparkSession
-        counts = {number: _piece_count(spark, f"n_movies{number}") for number in (1, 2)}
+        if self.all_whole:
+            whole = self.distinct.drop("n_movies", "piece")
+            rows = pairs.join(side(whole, 1), "user1").join(side(whole, 2), "user2")
+            return rows.withColumns({"n_parts": F.lit(1), "part": F.lit(0)})
+        counts = {number: _piece_count(pairs.sparkSession, f"n_movies{number}") for number in (1, 2)}
         rows = pairs.withColumn("n_parts", F.greatest(*counts.values()))
         rows = rows.withColumn("part", every_slot(F.col("n_parts")))
         for number, n_pieces in counts.items():
             rows = rows.withColumn(f"piece{number}", (F.col("part") % n_pieces).cast("int"))
-            pieces = side(self.distinct.drop("n_movies"), number)
-            rows = rows.join(pieces, [f"user{number}", f"piece{number}"])
+            rows = rows.join(side(self.distinct.drop("n_movies"), number), [f"user{number}", f"piece{number}"])
         return rows
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Turn distinct sized pairs of leaders into scored pairs by comparing their whole histories."""
+        # Summing also keeps Spark from copying the intersection into a later filter on its size.
         shared = F.sum(F.size(F.array_intersect("movies1", "movies2"))).alias("n_shared")
         scored = self.align(pairs).groupBy(*pairs.columns, "n_copies1", "n_copies2").agg(shared)
         return scored.withColumn("similarity", jaccard())
@@ -197,17 +213,21 @@ class Histories:
         return lower_id_first(rows.where(once).drop("leader1", "leader2"))
 
 
+def _other_side(pairs: DataFrame) -> dict[str, str]:
+    """For each column that belongs to one side of a pair, its counterpart."""
+    opposite = {"1": "2", "2": "1"}
+    return {name: name[:-1] + opposite[name[-1]] for name in pairs.columns if name[-1] in opposite}
+
+
 def lower_id_first(pairs: DataFrame) -> DataFrame:
-    """Swap the sides of those sized pairs whose first user has the higher id."""
-    in_order = F.col("user1") <= F.col("user2")
-    other = {"user1": "user2", "user2": "user1", "n_movies1": "n_movies2", "n_movies2": "n_movies1"}
-    return pairs.withColumns({name: F.when(in_order, F.col(name)).otherwise(F.col(other[name])) for name in other})
+    """Swap the sides of those pairs whose first user has the higher id."""
+    swaps = _other_side(pairs).items()
+    return pairs.withColumns({name: F.expr(f"if(user1 <= user2, {name}, {other})") for name, other in swaps})
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair as seen from either side: all columns ending in 1 and 2 change places in the second row."""
-    sided = [name for name in pairs.columns if name[-1] in "12"]
-    mirrored = [F.col(name[:-1] + "21"["12".index(name[-1])]).alias(name) for name in sided]
-    views = F.array(F.struct(*sided), F.struct(*mirrored))
+    """Each pair as seen from either side; a leader's pair with itself stays one row."""
+    swaps = _other_side(pairs)
+    views = F.array(F.struct(*swaps), F.struct(*(F.col(other).alias(name) for name, other in swaps.items())))
     n_views = F.when(F.col("user1") == F.col("user2"), 1).otherwise(2)
-    return pairs.select(F.inline(F.slice(views, 1, n_views)), *(c for c in pairs.columns if c not in sided))
+    return pairs.select(F.inline(F.slice(views, 1, n_views)), *(name for name in pairs.columns if name not in swaps))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin import limits
 from reelkin.functions.ratings import has_ids
 from reelkin.functions.sets import jaccard
 from reelkin.operators.cleaning import interactions, merge_repeats
@@ -117,7 +118,9 @@ def estimate_jaccard(pairs: DataFrame, ratings: DataFrame, size: int = SKETCH_SI
     hashed = _of_listed_users(interactions(ratings), pairs).select("user_id", F.xxhash64("movie_id").alias("hash"))
     lowest = top_per_group(hashed.distinct(), ["user_id"], ["hash"], size)
     sketches = measure(lowest.groupBy("user_id").agg(F.sort_array(F.collect_list("hash")).alias("sketch")))
-    horizon = F.least(F.get("sketch1", size - 1), F.get("sketch2", size - 1), F.lit(2**63 - 1))
-    sampled = F.filter(F.array_union("sketch1", "sketch2"), lambda value: value <= horizon)
-    estimate = F.size(F.array_intersect("sketch1", "sketch2")) / F.size(sampled)
-    return _attach(pairs, sketches, "inner").select(*PAIR, estimate.alias("estimate"))
+    highest = F.greatest(F.array_max("sketch1"), F.array_max("sketch2"))
+    horizon = F.least(F.get("sketch1", size - 1), F.get("sketch2", size - 1), highest)
+    n_sampled = F.array_position(F.sort_array(F.array_union("sketch1", "sketch2")), horizon)
+    estimate = F.size(F.array_intersect("sketch1", "sketch2")) / n_sampled
+    spread = pairs.repartition(limits.shuffle_width(pairs.sparkSession), *PAIR)
+    return _attach(spread, sketches, "inner").select(*PAIR, estimate.alias("estimate"))

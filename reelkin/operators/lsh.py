@@ -2,37 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import MIN_MOVIES
 from reelkin.functions.sets import pairs_among
-from reelkin.operators.histories import SIZED_PAIR, Histories, history_pieces, lower_id_first, side
+from reelkin.operators.buckets import Buckets
+from reelkin.operators.histories import Histories, history_pieces, side
 from reelkin.operators.minhash import HashFamily, band_buckets
-from reelkin.operators.skew import lookup, spread_join
-from reelkin.sources.scratch import materialize
+from reelkin.operators.skew import lookup
 
 BUCKET = ["band", "bucket"]
 
 
-def collisions(entries: DataFrame, keys: Sequence[str], plausible: Column | None = None) -> DataFrame:
-    """The sized pairs of users whose entries share a key, once per shared key, with that key.
-
-    Entries hold ``user_id`` and ``n_movies``. If they have a ``probe`` column, only pairs with a probe
-    on at least one side are made. ``plausible`` sees the entries' columns ending in 1 and 2 and is applied
-    inside the join, so a pair that it rules out is never shuffled. Crowded keys are cut into tiles.
-    """
-    once, probes = F.col("user1") < F.col("user2"), entries
-    if "probe" in entries.columns:
-        once, probes = once | ~F.col("probe2"), entries.where("probe")
-    met = spread_join(side(probes, 1, *keys), side(entries, 2, *keys), keys)
-    met = met.where(once if plausible is None else once & plausible)
-    return lower_id_first(met.select(*keys, *SIZED_PAIR))
-
-
 def user_buckets(ratings: DataFrame, family: HashFamily, min_movies: int = MIN_MOVIES) -> DataFrame:
     """``user_id, n_movies, band, bucket`` for every active user, copies included."""
     return band_buckets(history_pieces(ratings, min_movies).drop("digest"), family)
@@ -49,54 +33,41 @@ def bucket_sizes(buckets: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BandIndex:
-    """Histories with their leaders' stored ``user_id, n_copies, n_movies, band, bucket``."""
+    """Histories, and their leaders' buckets with entries of ``user_id, n_copies, n_movies, band, bucket``."""
 
     histories: Histories
-    buckets: DataFrame
-    family: HashFamily
+    buckets: Buckets
 
     @classmethod
     def of(cls, ratings: DataFrame, family: HashFamily, min_movies: int = MIN_MOVIES) -> BandIndex:
         histories = Histories.of(ratings, min_movies)
-        return cls(histories, materialize(band_buckets(histories.distinct, family)), family)
+        return cls(histories, Buckets.of(band_buckets(histories.distinct, family), BUCKET))
 
     def at_least(self, min_movies: int) -> BandIndex:
         """The index for a higher activity threshold, without hashing anything again."""
-        is_active = F.col("n_movies") >= min_movies
-        leaders = self.histories.distinct.where(is_active & (F.col("piece") == 0))
-        n_users, n_identical, most = leaders.agg(
-            F.sum("n_copies"), F.sum(pairs_among(F.col("n_copies"))), F.max("n_copies")
-        ).first()
-        histories = Histories(self.histories.pieces.where(is_active), n_users or 0, n_identical or 0, most or 1)
-        return BandIndex(histories, self.buckets.where(is_active), self.family)
+        entries = self.buckets.entries.where(F.col("n_movies") >= min_movies)
+        return BandIndex(self.histories.at_least(min_movies), replace(self.buckets, entries=entries))
 
     def member_buckets(self) -> DataFrame:
         """``user_id, n_movies, band, bucket`` for every user: copies sit in their leader's buckets."""
-        keys = self._keys_by_leader().withColumnRenamed("user_id", "leader")
+        leaders = self.buckets.entries.groupBy(F.col("user_id").alias("leader"))
+        keys = leaders.agg(F.collect_list(F.struct(*BUCKET)).alias("keys"))
         return lookup(self.histories.members, keys, ["leader"]).select("user_id", "n_movies", F.inline("keys"))
 
-    def _keys_by_leader(self) -> DataFrame:
-        return self.buckets.groupBy("user_id").agg(F.collect_list(F.struct(*BUCKET)).alias("keys"))
-
-    def leader_candidates(self) -> DataFrame:
-        """Each sized pair of different leaders that share a bucket, with the ``bands`` they agree on."""
-        met = collisions(self.buckets.drop("n_copies"), BUCKET)
-        return met.groupBy(*SIZED_PAIR).agg(F.sort_array(F.collect_list("band")).alias("bands"))
-
-    def scored_candidates(self) -> DataFrame:
-        """All candidates as scored pairs of leaders, with the number of bands they agree on."""
-        met = collisions(self.buckets.drop("n_copies"), BUCKET)
-        different = self.histories.score(met.groupBy(*SIZED_PAIR).agg(F.count("*").alias("n_bands")))
-        identical = self.histories.identical_pairs().withColumn("n_bands", F.lit(len(self.family.bands)))
-        return different.unionByName(identical)
+    def scored_candidates(self, at_least: float = 0) -> DataFrame:
+        """The candidates that reach a similarity, as scored pairs of leaders."""
+        return self.buckets.compare(self.histories, at_least).unionByName(self.histories.identical_pairs())
 
     def candidate_pairs(self) -> DataFrame:
-        """All candidates as pairs of users, with their true similarity."""
-        return self.histories.expand(self.scored_candidates())
-
-    def with_candidacy(self, scored: DataFrame) -> DataFrame:
-        """Tell for any pairs of leaders whether they share a bucket, as ``is_candidate``."""
-        keys = self._keys_by_leader()
-        rows = scored.join(side(keys, 1), "user1", "left").join(side(keys, 2), "user2", "left")
-        shares = F.coalesce(F.arrays_overlap("keys1", "keys2"), F.lit(False))
-        return rows.select(*scored.columns, shares.alias("is_candidate"))
+        """All candidates as pairs of users, with their true similarity and the ``n_bands`` they agree on."""
+        counted = self.with_shared_bands(self.scored_candidates()).withColumn("n_bands", F.size("bands").cast("long"))
+        return self.histories.expand(counted.drop("bands"))
+
+    def with_shared_bands(self, pairs: DataFrame) -> DataFrame:
+        """Give any pairs of leaders the ``bands`` that they agree on, which are none for a non-candidate."""
+        entry = F.struct(F.xxhash64(*BUCKET), "band")
+        keys = self.buckets.entries.groupBy("user_id").agg(F.map_from_entries(F.collect_list(entry)).alias("bands"))
+        rows = pairs.join(side(keys, 1), "user1", "left").join(side(keys, 2), "user2", "left")
+        shared = F.array_intersect(F.map_keys("bands1"), F.map_keys("bands2"))
+        bands = F.sort_array(F.transform(shared, lambda key: F.col("bands1")[key]))
+        return rows.select(*pairs.columns, bands.alias("bands"))

@@ -16,11 +16,12 @@ from reelkin import limits
 from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.functions.vectors import unit_vector
 from reelkin.kernels import top_scores
-from reelkin.operators.ranking import top_per_group
 from reelkin.sources.scratch import measure
 
 MATCHES = "id long, matches array<long>, scores array<double>"
 
+_LISTS_PER_MERGE = 64
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -68,7 +69,7 @@ def top_matches(
         return numbered.repartitionById(height * width, "tile")
 
     lists = match_within(tiled(asked), tiled(offered), "tile", k, decimals)
-    return lists if width == 1 else _merge(lists, k)
+    return lists if width == 1 else _merge(lists, width, k)
 
 
 def match_within(queries: DataFrame, items: DataFrame, tile: str, k: int, decimals: int | None = None) -> DataFrame:
@@ -86,10 +87,16 @@ def _grid(queries: Vectors, items: Vectors) -> tuple[int, int]:
     return max(math.ceil(queries.count / side), math.ceil(limits.cores(spark) / width)), width
 
 
-def _merge(lists: DataFrame, k: int) -> DataFrame:
-    best = top_per_group(ranked_rows(lists, "id", "item").drop("pos"), ["id"], [-F.col("score"), "item"], k)
-    merged = best.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "item", "score"))).alias("best"))
-    return merged.select("id", F.col("best.item").alias("matches"), F.col("best.score").alias("scores"))
+def _merge(lists: DataFrame, n_lists: int, k: int) -> DataFrame:
+    """Merge each query's lists in a tree, so that no row ever gathers more than a few of them."""
+    entries = F.arrays_zip(F.transform("scores", lambda score: -score).alias("cost"), F.col("matches").alias("item"))
+    merged = lists.select("id", entries.alias("entries"))
+    while n_lists > 1:
+        n_lists = math.ceil(n_lists / _LISTS_PER_MERGE)
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("entries"))), 1, k)
+        merged = merged.groupBy("id", hash_slot(n_lists, "entries.item")).agg(best.alias("entries"))
+    scores = F.transform("entries.cost", lambda cost: -cost)
+    return merged.select("id", F.col("entries.item").alias("matches"), scores.alias("scores"))
 
 
 def ranked_rows(lists: DataFrame, query: str, match: str, score: str = "score") -> DataFrame:

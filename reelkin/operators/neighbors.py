@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from reelkin.defaults import LIST_LENGTH, NEIGHBORS, SIMILARITY_SEED
 from reelkin.functions.hashing import hash_slot
 from reelkin.functions.ratings import is_relevant
-from reelkin.functions.sets import as_fraction, reaches
+from reelkin.operators.buckets import Buckets, with_bitmaps
 from reelkin.operators.cleaning import clean_ratings
 from reelkin.operators.histories import PAIR, SIZED_PAIR, Histories, both_directions
 from reelkin.operators.lsh import BandIndex
 from reelkin.operators.minhash import HashFamily, band_minima
 from reelkin.operators.ranking import top_per_group
-from reelkin.operators.set_join import plausible_pairs
 from reelkin.operators.skew import lookup
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import materialize, measure
 
 # Unrelated users agree on about one hash in eight; bands are widened until a bucket holds this few.
 _CHANCE_ODDS = 8
@@ -41,17 +40,16 @@ def nearest_users(
     Similarities are true values. A pair right at the threshold is found with probability ``recall``,
     and a closer pair more surely.
     """
-    bound = as_fraction(threshold)
     family = banding_for(histories.n_users, threshold, recall)
     minima = band_minima(histories.distinct.drop("n_copies"), family)
     entries = minima.select("user_id", "n_movies", F.xxhash64("band", "minima").alias("bucket"))
-    close = histories.score(plausible_pairs(entries, ["bucket"], histories.distinct, bound)).where(reaches(bound))
+    close = Buckets.of(with_bitmaps(entries, histories.distinct), ["bucket"]).compare(histories, threshold, k + 1)
     links = both_directions(close.unionByName(histories.identical_pairs()).select(*PAIR, "similarity"))
 
     # Copies share one list. It has a spare entry, because each of them may have to take itself out.
     nearest_first = [-F.col("similarity"), "neighbor_id"]
-    lowest = top_per_group(histories.members, ["leader"], ["user_id"], k + 1)
-    reachable = links.join(lowest.select(F.col("leader").alias("user2"), F.col("user_id").alias("neighbor_id")), "user2")
+    lowest = top_per_group(histories.members, ["leader"], ["user_id"], k + 1).select("leader", "user_id")
+    reachable = links.join(lowest.toDF("user2", "neighbor_id"), "user2")
     shared = top_per_group(reachable, ["user1"], nearest_first, k + 1)
     rows = _hand_to_members(histories, shared, "neighbor_id", "similarity").where("user_id != neighbor_id")
     return top_per_group(rows, ["user_id"], nearest_first, k).select("user_id", "neighbor_id", "pos", "similarity")
@@ -73,10 +71,10 @@ def twin_recommendations(index: BandIndex, ratings: DataFrame, k: int = LIST_LEN
         .where(hash_slot(F.col("n_parts"), "movie_id") == F.col("part"))
         .select(*PAIR, "similarity", "movie_id")
     )
-    twins = histories.members.select("user_id", F.col("leader").alias("user2")).join(links, "user2", "semi")
-    twins = materialize(twins)
-    liked = clean_ratings(lookup(ratings, twins.select("user_id"), ["user_id"], "semi")).where(is_relevant())
-    backers = liked.join(twins, "user_id").groupBy("user2", "movie_id").agg(F.count("*").alias("n_backers"))
+    members = histories.members.select("user_id", F.col("leader").alias("user2"))
+    twins = measure(members.join(links.select("user2").distinct(), "user2"))
+    liked = clean_ratings(lookup(ratings, twins, ["user_id"], "semi")).where(is_relevant())
+    backers = lookup(liked, twins, ["user_id"]).groupBy("user2", "movie_id").agg(F.count("*").alias("n_backers"))
     backed = lookup(offered, backers, ["user2", "movie_id"]).groupBy("user1", "movie_id").agg(
         F.sum("n_backers").alias("n_twins"),
         F.round(F.sum(F.col("n_backers") * F.col("similarity")), 9).alias("score"),

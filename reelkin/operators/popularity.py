@@ -152,15 +152,23 @@ def recommend_unseen(clean: DataFrame, beta: int = BETA, k: int = LIST_LENGTH) -
     ranked = rank_movies(damped_scores(movie_stats(clean), beta))
     ranking = measure(ranked.select("movie_id", "score", F.col("pos").alias("rank")))
     seen = Groups.of(lookup(clean, ranking, ["movie_id"]).select("user_id", "rank"), ["user_id"])
-
-    # After `listed` entries, the list has stepped over `skipped` seen movies; at most k + 1 such steps count.
-    listed = F.least(F.col("rank") - F.col("row_num"), F.lit(k)).alias("listed")
-    steps = seen.numbered(["user_id"], ["rank"]).groupBy("user_id", listed).agg(F.max("row_num").alias("skipped"))
-    in_order = Window.partitionBy("user_id").orderBy("listed")
-    bounded = steps.withColumns({"until": F.lead("listed", 1, k).over(in_order), "is_first": F.row_number().over(in_order) == 1})
-    zero = F.lit(0).cast("long")
-    opening = F.when(F.col("is_first"), F.col("listed")).otherwise(zero)
-    gaps = bounded.select("user_id", F.stack(F.lit(2), zero, opening, zero, "listed", "until", "skipped").alias("after", "until", "skipped"))
-    entries = gaps.where("after < until").withColumn("pos", F.explode(F.sequence(F.col("after") + 1, "until")))
-    wanted = entries.select("user_id", "pos", (F.col("pos") + F.col("skipped")).alias("rank"))
-    return lookup(wanted, ranking, ["rank"]).select("user_id", "pos", "movie_id", "score")
+    entries = _first_free_ranks(seen.numbered(["user_id"], ["rank"]), k)
+    return lookup(entries, ranking, ["rank"]).select("user_id", "pos", "movie_id", "score")
+
+
+def _first_free_ranks(taken: DataFrame, k: int) -> DataFrame:
+    """From each user's taken ``rank`` values, numbered by ``row_num``, the k lowest others with their ``pos``."""
+    # After its first `after` entries, a list has stepped over `skipped` ranks. At most k + 1 such steps differ.
+    free_before = F.least(F.col("rank") - F.col("row_num"), F.lit(k))
+    steps = taken.groupBy("user_id", free_before.alias("after")).agg(F.max("row_num").alias("skipped"))
+    in_order = Window.partitionBy("user_id").orderBy("after")
+    bounded = steps.withColumns(
+        {
+            "until": F.lead("after", default=k).over(in_order),
+            "opening": F.when(F.row_number().over(in_order) == 1, F.col("after")),
+        }
+    )
+    # A run of free ranks follows each step, and one more opens the list before the first step.
+    runs = bounded.selectExpr("user_id", "stack(2, after, until, skipped, 0L, opening, 0L) AS (after, until, skipped)")
+    entries = runs.where("after < until").withColumn("pos", F.explode(F.sequence(F.col("after") + 1, "until")))
+    return entries.select("user_id", "pos", (F.col("pos") + F.col("skipped")).alias("rank"))

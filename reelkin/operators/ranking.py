@@ -94,6 +94,10 @@ class Groups:
         """Apply a step that treats each group on its own."""
         return Groups(step(self.ordinary), None if self.hot is None else step(self.hot))
 
+    def rows(self) -> DataFrame:
+        """The rows of all groups together again."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
     def numbered(self, keys: Sequence[str], order: Order) -> DataFrame:
         """All rows with ``row_num`` and ``group_size``; ``keys`` may subdivide the routed groups."""
         ordered = Window.partitionBy(*keys).orderBy(*order)

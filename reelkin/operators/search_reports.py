@@ -32,10 +32,9 @@ def banding_sweep(
     agrees on a wide band exactly if it agrees on all the narrow ones inside.
     """
     unit = math.gcd(*widths)
-    index = BandIndex.of(ratings, family.rebanded(unit), min_movies)
-    histories, n_narrow = index.histories, len(index.family.bands)
-    identical = histories.identical_pairs().withColumn("bands", F.lit(list(range(n_narrow))).cast("array<long>"))
-    scored = histories.score(index.leader_candidates()).unionByName(identical)
+    narrow = family.rebanded(unit)
+    index, n_narrow = BandIndex.of(ratings, narrow, min_movies), len(narrow.bands)
+    by_pattern = index.with_shared_bands(index.scored_candidates()).groupBy("bands", reaches(close).alias("is_close"))
     span = div(F.col("band_width"), unit)
 
     def opens_full_band(band: Column) -> Column:
@@ -43,24 +42,25 @@ def banding_sweep(
         return (band % span == 0) & (F.size(F.array_except(inside, "bands")) == 0)
 
     agreeing = (
-        scored.withColumn("band_width", each_of(widths))
-        .withColumns({"n_bands": F.size(F.filter("bands", opens_full_band)), "weight": user_pair_count()})
+        by_pattern.agg(F.sum(user_pair_count()).alias("weight"))
+        .withColumn("band_width", each_of(widths))
+        .withColumn("n_bands", F.size(F.filter("bands", opens_full_band)))
         .where(F.col("n_bands") > 0)
     )
     return group_over(agreeing, band_width=widths).agg(
-        F.lit(histories.n_users).cast("long").alias("n_users"),
+        F.lit(index.histories.n_users).cast("long").alias("n_users"),
         total(F.col("weight") * F.col("n_bands")).alias("n_collisions"),
         total("weight").alias("n_pairs"),
-        total(F.when(reaches(close), F.col("weight"))).alias("n_close"),
+        total(F.when(F.col("is_close"), F.col("weight"))).alias("n_close"),
     )
 
 
 def recall_report(index: BandIndex, from_pct: int = 80, step_pct: int = 5) -> DataFrame:
     """Per level of similarity: all pairs at that level, and the share of them that the bands find."""
-    pairs = index.with_candidacy(close_pairs(index.histories, from_pct / 100)).select(
-        similarity_level(step_pct).alias("level_pct"), user_pair_count().alias("weight"), "is_candidate"
+    pairs = index.with_shared_bands(close_pairs(index.histories, from_pct / 100)).select(
+        similarity_level(step_pct).alias("level_pct"), user_pair_count().alias("weight"), "bands"
     )
     counts = group_over(pairs, level_pct=range(from_pct, 101, step_pct)).agg(
-        total("weight").alias("n_pairs"), total(F.when(F.col("is_candidate"), F.col("weight"))).alias("n_found")
+        total("weight").alias("n_pairs"), total(F.when(F.size("bands") > 0, F.col("weight"))).alias("n_found")
     )
     return counts.withColumn("recall", F.try_divide("n_found", "n_pairs"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import MIN_MOVIES, TWIN_SIMILARITY
-from reelkin.functions.sets import reaches
 from reelkin.functions.vectors import unit_vector
 from reelkin.operators import als
 from reelkin.operators.components import lowest_connected
@@ -22,9 +21,10 @@ TASTE_MODEL = als.Params(rank=16, reg=0.1, iterations=6, nonnegative=False)
 
 def twin_segments(index: BandIndex, threshold: float = TWIN_SIMILARITY) -> DataFrame:
     """Per user with a twin: the segment that chains of twins put them in, and their own ``n_twins``."""
-    links = materialize(index.scored_candidates().where(reaches(threshold)).select(*PAIR, "n_copies1", "n_copies2"))
+    links = materialize(index.scored_candidates(threshold).select(*PAIR, "n_copies1", "n_copies2"))
     partners = F.col("n_copies2") - (F.col("user1") == F.col("user2")).cast("long")
-    leaders = both_directions(links).groupBy("user1", "n_copies1").agg(F.sum(partners)).toDF("leader", "n_copies", "n_twins")
+    degrees = both_directions(links).groupBy("user1", "n_copies1").agg(F.sum(partners))
+    leaders = degrees.toDF("leader", "n_copies", "n_twins")
     roots = lowest_connected(links.select(*PAIR)).toDF("leader", "root")
     labelled = leaders.join(roots, "leader", "left").withColumn("label", F.coalesce("root", "leader"))
     return _segment_members(index.histories, labelled).select("user_id", "segment_id", "segment_size", "n_twins")
@@ -40,7 +40,7 @@ def taste_segments(
     """
     histories = Histories.of(ratings, min_movies)
     watched = histories.distinct.select("user_id", F.explode("movies").alias("movie_id"), F.lit(3.0).alias("rating"))
-    tastes = als.fit(watched, params).users.select(F.col("user_id").alias("leader"), unit_vector("factors").alias("taste"))
+    tastes = als.fit(watched, params).users.select("user_id", unit_vector("factors")).toDF("leader", "taste")
     if histories.n_users:
         k_means = KMeans(k=n_segments, featuresCol="taste", predictionCol="label", seed=params.seed)
         clustered = k_means.fit(tastes).transform(tastes)
@@ -54,5 +54,7 @@ def taste_segments(
 def _segment_members(histories: Histories, labelled_leaders: DataFrame) -> DataFrame:
     """Name each label by its lowest user, size it, and hand both to all copies of its leaders."""
     leaders = materialize(labelled_leaders)
-    segments = leaders.groupBy("label").agg(F.min("leader").alias("segment_id"), F.sum("n_copies").alias("segment_size"))
+    segments = leaders.groupBy("label").agg(
+        F.min("leader").alias("segment_id"), F.sum("n_copies").alias("segment_size")
+    )
     return lookup(histories.members, lookup(leaders.drop("n_copies"), segments, ["label"]), ["leader"])

@@ -22,7 +22,7 @@ CUTOFFS = (10, 100)
 
 def list_entries(lists: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """One row per list and ``pos``: array order, without null movies or later repeats, cut to k."""
-    served = lists.withColumns({"_movies": F.col("recommendations.movie_id"), "_scores": F.col("recommendations.score")})
+    served = lists.selectExpr("*", "recommendations.movie_id AS _movies", "recommendations.score AS _scores")
     kept = F.slice(F.array_except("_movies", F.array(F.lit(None).cast("long"))), 1, k)
     return served.select("*", F.posexplode(kept).alias("_index", "movie_id")).select(
         *(name for name in lists.columns if name != "recommendations"),
@@ -41,7 +41,8 @@ def judge_lists(lists: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> D
     served = lookup(ratings, lists.select("user_id").distinct(), ["user_id"], "semi")
     liked = measure(evaluation.filter_relevant(clean_ratings(served)).select("user_id", "movie_id"))
     entries = list_entries(lists, k).select("list_id", "user_id", "movie_id", "pos")
-    hits = lookup(entries, liked, ["user_id", "movie_id"]).groupBy("list_id").agg(F.sort_array(F.collect_list("pos")).alias("hits"))
+    matched = lookup(entries, liked, ["user_id", "movie_id"])
+    hits = matched.groupBy("list_id").agg(F.sort_array(F.collect_list("pos")).alias("hits"))
     counts = liked.rows.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
     judged = lookup(lists.select("list_id", "user_id", "ranker"), counts, ["user_id"]).join(hits, "list_id", "left")
     return judged.withColumn("hits", F.coalesce("hits", F.array().cast("array<long>")))
@@ -102,10 +103,9 @@ def first_likes(entries: DataFrame, likes: DataFrame, hours: int = WEEK_HOURS) -
     and a like also joins the period before its own.
     """
     own_period = period("liked_at", hours)
-    timeline = entries.withColumns({"_time": F.col("served_at"), "_period": period("served_at", hours)}).unionByName(
-        likes.withColumn("_time", F.col("liked_at")).withColumn("_period", F.explode(F.array(own_period, own_period - 1))),
-        allowMissingColumns=True,
-    )
+    asked = entries.withColumns({"_time": F.col("served_at"), "_period": period("served_at", hours)})
+    offered = likes.withColumn("_period", F.explode(F.array(own_period, own_period - 1)))
+    timeline = asked.unionByName(offered.withColumn("_time", F.col("liked_at")), allowMissingColumns=True)
     from_now_on = Window.partitionBy("user_id", "movie_id", "_period").orderBy(F.desc("_time"))
     matched = timeline.withColumn("liked_at", F.min("liked_at").over(from_now_on))
     return matched.where(is_within("served_at", "liked_at", hours)).select(*entries.columns, "liked_at")

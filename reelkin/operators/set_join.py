@@ -14,45 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import hash_slot
-from reelkin.functions.sets import as_fraction, bit_length, div, power_of_two, reaches
-from reelkin.operators.histories import SIZED_PAIR, Histories
-from reelkin.operators.lsh import collisions
+from reelkin.functions.sets import allowed_difference, as_fraction, bit_length, div, power_of_two
+from reelkin.operators.buckets import Buckets, with_bitmaps
+from reelkin.operators.histories import Histories
 from reelkin.operators.ranking import Groups
 from reelkin.operators.skew import lookup
 from reelkin.sources.scratch import materialize
 
-_BITMAP_WORDS = 8
-
-
-def _allowed_difference(size_sum: Column, threshold: Fraction, strict: bool = False) -> Column:
-    """In how many movies two histories can differ and still reach, or if strict exceed, the threshold."""
-    p, q = threshold.numerator, threshold.denominator
-    return div((q - p) * size_sum - int(strict), q + p)
-
-
-def plausible_pairs(
-    entries: DataFrame, keys: Sequence[str], pieces: DataFrame, threshold: Fraction, strict: bool = False
-) -> DataFrame:
-    """The distinct sized pairs that share a key and are not provably below the threshold.
-
-    Each entry carries a 512-bit parity bitmap of its history. Two bitmaps differ in no more bits than
-    the histories differ in movies (Sandes et al. 2020), so a few bit counts inside the join discard most
-    chance meetings and never a true pair.
-    """
-    movies = pieces.select("user_id", F.explode("movies").alias("movie_id"))
-    bits = movies.select("user_id", hash_slot(64 * _BITMAP_WORDS, F.lit("bitmap"), "movie_id").alias("bit"))
-    words = range(_BITMAP_WORDS)
-    bitmaps = bits.groupBy("user_id").agg(
-        *(F.expr(f"bit_xor(if(bit div 64 = {w}, shiftleft(1L, bit % 64), 0L)) AS word{w}_") for w in words)
-    )
-    difference = F.greatest(
-        F.expr(" + ".join(f"bit_count(word{w}_1 ^ word{w}_2)" for w in words)),
-        F.abs(F.col("n_movies1") - F.col("n_movies2")),
-    )
-    allowed = _allowed_difference(F.col("n_movies1") + F.col("n_movies2"), threshold, strict)
-    described = materialize(entries.join(bitmaps.hint("shuffle_hash"), "user_id"))
-    return collisions(described, keys, difference <= allowed).select(*SIZED_PAIR).distinct()
-
 
 def _rarest_first(tokens: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Number the tokens of each user and scope, rarest first, and keep those that someone else has too."""
@@ -76,32 +44,28 @@ def close_pairs(histories: Histories, threshold: float) -> DataFrame:
         raise ValueError("The similarity threshold must be above 0 and at most 1.")
     n_movies = F.col("n_movies")
     longest_partner = div(n_movies * bound.denominator, bound.numerator)
+    size_classes = F.sequence(bit_length(n_movies), bit_length(longest_partner))
     class_limit = power_of_two(F.col("size_class")) - 1
-    n_parts = div(3 * _allowed_difference(2 * class_limit, bound), 2) + 1
 
     # The null movie adds a token that all users share, for histories crammed into very few parts.
     movies = F.when(F.col("piece") == 0, F.array_append("movies", F.lit(None))).otherwise(F.col("movies"))
-    placed = (
-        histories.distinct.withColumn("size_class", F.explode(F.sequence(bit_length(n_movies), bit_length(longest_partner))))
-        .withColumn("n_parts", n_parts)
+    tokens = (
+        histories.distinct.withColumn("size_class", F.explode(size_classes))
+        .withColumn("n_parts", div(3 * allowed_difference(2 * class_limit, bound), 2) + 1)
         .withColumn("movie_id", F.explode(movies))
         .withColumn("part", F.when(F.col("movie_id").isNotNull(), hash_slot(F.col("n_parts"), "movie_id")))
+        .groupBy("user_id", "n_movies", "size_class", "part")
+        .agg(F.bit_xor(F.xxhash64(F.lit("token"), "movie_id")).alias("token"))
     )
-    tokens = placed.groupBy("user_id", "n_movies", "size_class", "part").agg(
-        F.bit_xor(F.xxhash64(F.lit("token"), "movie_id")).alias("token")
-    )
-    may_lack = _allowed_difference(n_movies + F.least(longest_partner, class_limit), bound)
-    entries = (
-        _rarest_first(tokens.drop("part"), ["size_class"])
-        .where(F.col("row_num") <= may_lack + 1)
-        .select("user_id", "n_movies", "size_class", "token", (F.col("size_class") == bit_length(n_movies)).alias("probe"))
-    )
-    pairs = plausible_pairs(entries, ["size_class", "token"], histories.distinct, bound)
-    return histories.score(pairs).where(reaches(bound)).unionByName(histories.identical_pairs())
+    may_lack = allowed_difference(n_movies + F.least(longest_partner, class_limit), bound)
+    prefixes = _rarest_first(tokens.drop("part"), ["size_class"]).where(F.col("row_num") <= may_lack + 1)
+    entries = with_bitmaps(prefixes.select("user_id", "n_movies", "size_class", "token"), histories.distinct)
+    different = Buckets.of(entries, ["size_class", "token"]).compare(histories, bound)
+    return different.unionByName(histories.identical_pairs())
 
 
-def rival_pairs(pieces: DataFrame, floor: Fraction, last_user: int) -> DataFrame:
-    """Sized pairs that may exceed ``floor``, or tie with it while having a user up to ``last_user``.
+def rival_pairs(histories: Histories, floor: Fraction, last_user: int) -> DataFrame:
+    """Scored pairs that include all above ``floor``, and all at it that have a user up to ``last_user``.
 
     This join is for near copies, whose common movies tell nothing. With single movies as tokens, a
     history's first tokens are the few that set it apart, so copies that merely tie never meet. The shorter
@@ -110,12 +74,12 @@ def rival_pairs(pieces: DataFrame, floor: Fraction, last_user: int) -> DataFrame
     """
     p, q = floor.numerator, floor.denominator
     n_movies, earlier = F.col("n_movies"), F.col("row_num") - 1
-    tokens = pieces.select("user_id", "n_movies", F.explode("movies").alias("token"))
+    tokens = histories.distinct.select("user_id", "n_movies", F.explode("movies").alias("token"))
     ranked = materialize(_rarest_first(tokens, []).where(earlier * q <= n_movies * (q - p)))
 
-    def pairs(entries: DataFrame, probe: Column, strict: bool) -> DataFrame:
-        entries = entries.select("user_id", "n_movies", "token", probe.alias("probe"))
-        return plausible_pairs(entries, ["token"], pieces, floor, strict)
+    def pairs(prefixes: DataFrame, probe: Column) -> DataFrame:
+        entries = prefixes.select("user_id", "n_movies", "token", probe.alias("probe"))
+        return Buckets.of(with_bitmaps(entries, histories.distinct), ["token"]).compare(histories, floor)
 
-    above = pairs(ranked.where(earlier * q < n_movies * (q - p)), earlier * (q + p) < n_movies * (q - p), True)
-    return above.union(pairs(ranked, F.col("user_id") <= last_user, False)).distinct()
+    above = pairs(ranked.where(earlier * q < n_movies * (q - p)), earlier * (q + p) < n_movies * (q - p))
+    return above.unionByName(pairs(ranked, F.col("user_id") <= last_user)).distinct()

@@ -8,15 +8,16 @@ task takes two blocks of movies and a shard of the users, and adds up counts in
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reelkin import limits
 from reelkin.defaults import MIN_AUDIENCE, NEIGHBORS
 from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.functions.sets import pairs_among
-from reelkin.kernels import co_counts
+from reelkin.kernels import overlaps
 from reelkin.operators.cleaning import interactions
 from reelkin.operators.profiling import audience_sizes
 from reelkin.operators.ranking import top_per_group
@@ -24,37 +25,61 @@ from reelkin.operators.reports import total
 from reelkin.operators.skew import lookup
 from reelkin.sources.scratch import measure
 
+_MIN_BLOCKS = 3
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """One task per shard of the users and tile of the matrix's upper triangle."""
+
+    n_blocks: int
+    n_shards: int
+
+    def task(self, block: str, other_block: str, shard: Column) -> Column:
+        tile = pairs_among(F.greatest(block, other_block) + 1) + F.least(block, other_block)
+        return (tile * self.n_shards + shard).cast("int").alias("task")
+
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        n_tasks = self.n_blocks * (self.n_blocks + 1) // 2 * self.n_shards
+        return rows.repartitionById(n_tasks, "task").groupBy("task")
+
 
 def similar_movies(ratings: DataFrame, k: int = NEIGHBORS, min_audience: int = MIN_AUDIENCE) -> DataFrame:
     """Per often-rated movie, the k others with the highest exact Jaccard similarity of audiences."""
-    spark = ratings.sparkSession
     often_rated = measure(audience_sizes(ratings).where(F.col("audience") >= min_audience), n_ratings=total("audience"))
-    budget = limits.TASK_VALUES.of(spark)
-    n_blocks = max(math.ceil(often_rated.n_rows / math.isqrt(budget)), 3)
-    n_shards = max(math.ceil(2 * often_rated.totals["n_ratings"] / n_blocks / budget), 1)
-    n_tasks = n_blocks * (n_blocks + 1) // 2 * n_shards
-
-    def task(first: str, second: str, shard: Column) -> Column:
-        tile = pairs_among(F.greatest(first, second) + 1) + F.least(first, second)
-        return (tile * n_shards + shard).cast("int").alias("task")
-
-    movies = measure(
-        often_rated.rows.withColumn("block", hash_slot(n_blocks, "movie_id")).withColumn(
-            "offset", F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
-        )
+    budget = limits.TASK_VALUES.of(ratings.sparkSession)
+    n_blocks = max(math.ceil(often_rated.n_rows / math.isqrt(budget)), _MIN_BLOCKS)
+    layout = _Layout(n_blocks, n_shards=max(math.ceil(2 * often_rated.totals["n_ratings"] / n_blocks / budget), 1))
+
+    offset = F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
+    movies = measure(often_rated.rows.withColumn("block", hash_slot(n_blocks, "movie_id")).withColumn("offset", offset))
+    users = _users_by_task(lookup(interactions(ratings), movies, ["movie_id"]), layout)
+    # A task that sees all users has final counts, and can keep just the best cells.
+    final_k = k if layout.n_shards == 1 else None
+    cells = users.cogroup(_movies_by_task(movies.rows, layout)).applyInArrow(
+        lambda rated, listed: overlaps.movie_pairs(rated, listed, final_k), "movie1 long, movie2 long, n_shared long"
     )
-    per_block = lookup(interactions(ratings), movies, ["movie_id"]).groupBy("user_id", "block").agg(F.collect_set("offset"))
-    users = (
+    if final_k is None:
+        cells = cells.groupBy("movie1", "movie2").agg(F.sum("n_shared").alias("n_shared"))
+    return _rank_neighbors(cells, often_rated.for_join, k)
+
+
+def _users_by_task(placed_ratings: DataFrame, layout: _Layout) -> GroupedData:
+    """A user's offsets in the two blocks of each tile that they touch. A block bounds either array."""
+    per_block = placed_ratings.groupBy("user_id", "block").agg(F.collect_set("offset"))
+    return layout.grouped(
         per_block.toDF("user_id", "row_block", "rows")
         .join(per_block.toDF("user_id", "column_block", "columns").hint("merge"), "user_id")
         .where(F.col("row_block") <= F.col("column_block"))
-        .select(task("row_block", "column_block", hash_slot(n_shards, "user_id")), "rows", "columns")
+        .select(layout.task("row_block", "column_block", hash_slot(layout.n_shards, "user_id")), "rows", "columns")
     )
-    axes = (
-        movies.rows.withColumn("other", every_slot(n_blocks))
-        .withColumn("shard", every_slot(n_shards))
-        .select(
-            task("block", "other", F.col("shard")),
+
+
+def _movies_by_task(movies: DataFrame, layout: _Layout) -> GroupedData:
+    copies = movies.withColumn("other", every_slot(layout.n_blocks)).withColumn("shard", every_slot(layout.n_shards))
+    return layout.grouped(
+        copies.select(
+            layout.task("block", "other", F.col("shard")),
             "movie_id",
             "audience",
             "offset",
@@ -62,23 +87,15 @@ def similar_movies(ratings: DataFrame, k: int = NEIGHBORS, min_audience: int = M
             (F.col("block") >= F.col("other")).alias("is_column"),
         )
     )
-    final_k = k if n_shards == 1 else None
-    tasks = [rows.repartitionById(n_tasks, "task").groupBy("task") for rows in (users, axes)]
-    cells = tasks[0].cogroup(tasks[1]).applyInArrow(
-        lambda rated, listed: co_counts.tile_cells(rated, listed, final_k), "movie1 long, movie2 long, n_shared long"
-    )
-    if n_shards > 1:
-        cells = cells.groupBy("movie1", "movie2").agg(F.sum("n_shared").alias("n_shared"))
-    return _rank_neighbors(cells, often_rated.for_join, k)
 
 
 def _rank_neighbors(cells: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
-    sized = cells.join(audiences.toDF("movie1", "audience1"), "movie1").join(audiences.toDF("movie2", "audience2"), "movie2")
-    union = F.col("audience1") + F.col("audience2") - F.col("n_shared")
-    directed = sized.select(
-        F.stack(F.lit(2), "movie1", "movie2", "movie2", "movie1").alias("movie_id", "neighbor_id"),
+    for number in (1, 2):
+        cells = cells.join(audiences.toDF(f"movie{number}", f"audience{number}"), f"movie{number}")
+    directed = cells.selectExpr(
+        "stack(2, movie1, movie2, movie2, movie1) AS (movie_id, neighbor_id)",
         "n_shared",
-        (F.col("n_shared") / union).alias("similarity"),
+        "n_shared / (audience1 + audience2 - n_shared) AS similarity",
     )
     best = top_per_group(directed, ["movie_id"], [-F.col("similarity"), "neighbor_id"], k)
     return best.select("movie_id", "pos", "neighbor_id", "n_shared", "similarity")

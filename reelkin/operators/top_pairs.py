@@ -6,22 +6,22 @@ are exact.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin import limits
 from reelkin.defaults import TOP_PAIRS
 from reelkin.functions.sets import pairs_among, union_size
+from reelkin.operators.buckets import Buckets
 from reelkin.operators.histories import PAIR, SIZED_PAIR, side
-from reelkin.operators.lsh import BUCKET, BandIndex, collisions
+from reelkin.operators.lsh import BUCKET, BandIndex
 from reelkin.operators.ranking import top_per_group, top_rows
 from reelkin.operators.reports import total
 from reelkin.operators.set_join import rival_pairs
-from reelkin.operators.skew import hot_keys, spread_join
-from reelkin.sources.scratch import Measured, materialize
+from reelkin.operators.skew import spread_join
+from reelkin.sources.scratch import materialize, measure
 
 
 def top_pairs(pairs: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
@@ -29,98 +29,83 @@ def top_pairs(pairs: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     return top_rows(pairs, [-F.col("similarity"), *PAIR], k)
 
 
-@dataclass(frozen=True)
-class TopPairSearch:
-    """A band index, a list length, and the buckets that are too crowded to list."""
-
-    index: BandIndex
-    k: int
-    crowded: Measured
-
-    @classmethod
-    def of(cls, index: BandIndex, k: int = TOP_PAIRS) -> TopPairSearch:
-        max_users = max(limits.BUCKET_USERS.of(index.buckets.sparkSession), k + 1)
-        return cls(index, k, hot_keys(index.buckets, BUCKET, max_users))
-
-    def most_similar(self) -> DataFrame:
-        """The k most similar candidates as ``pos, user1, user2, n_movies1, n_movies2, similarity``.
-
-        The best pair of users under a pair of leaders is the leaders themselves, so the k best pairs of
-        leaders, each with its k + 1 lowest copies, contain the answer. With k identical pairs in hand,
-        nothing needs comparing at all.
-        """
-        histories = self.index.histories
-        scored = histories.identical_pairs()
-        if histories.n_identical_pairs < self.k:
-            scored = scored.unionByName(self._best_different_leaders())
-        members = histories.members
-        if histories.most_copies > self.k + 1:
-            members = top_per_group(members, ["leader"], ["user_id"], self.k + 1)
-        bounded = replace(histories, most_copies=min(histories.most_copies, self.k + 1))
-        pairs = bounded.expand(top_pairs(scored, self.k).drop("pos"), members)
-        return top_pairs(pairs.select(*SIZED_PAIR, "similarity"), self.k)
-
-    def _best_different_leaders(self) -> DataFrame:
-        """Scored candidates that include the k best.
-
-        The k + 1 lowest ids of each crowded bucket yield a provisional top list, whose last entry is a
-        floor. An exact join over the crowded users then finds whatever can beat that floor.
-        """
-        histories, buckets = self.index.histories, self.index.buckets.drop("n_copies")
-
-        def scored(entries: DataFrame) -> DataFrame:
-            return histories.score(collisions(entries, BUCKET).select(*SIZED_PAIR).distinct())
-
-        if not self.crowded.n_rows:
-            return scored(buckets)
-        crowd = buckets.join(self.crowded.for_join, BUCKET, "semi")
-        first = top_per_group(crowd, BUCKET, ["user_id"], self.k + 1).drop("pos")
-        entries = buckets.join(self.crowded.for_join, BUCKET, "anti").unionByName(materialize(first))
-        provisional = materialize(top_pairs(scored(entries), self.k))
-        shared, union, last_user = provisional.where(F.col("pos") == self.k).select("n_shared", union_size(), "user1").first()
-        pieces = materialize(histories.distinct.join(crowd, "user_id", "semi"))
-        rivals = self.index.with_candidacy(rival_pairs(pieces, Fraction(shared, union), last_user))
-        rivals = histories.score(rivals.where("is_candidate").drop("is_candidate"))
-        return provisional.drop("pos").unionByName(rivals).distinct()
-
-    def counts(self) -> DataFrame:
-        """One row: ``n_users`` active users, ``n_pairs`` candidates, ``n_collisions`` once per shared band."""
-        histories, buckets = self.index.histories, self.index.buckets.drop("n_movies")
-        per_bucket = buckets.groupBy(*BUCKET).agg(pairs_among(F.sum("n_copies")).alias("n_collisions"))
-        terms = self._crowded_pair_counts(buckets) if self.crowded.n_rows else _pair_counts(buckets)
-        return per_bucket.unionByName(terms, allowMissingColumns=True).agg(
-            F.lit(histories.n_users).cast("long").alias("n_users"),
-            (total("n_pairs") + histories.n_identical_pairs).alias("n_pairs"),
-            total("n_collisions").alias("n_collisions"),
-        )
+def most_similar(index: BandIndex, k: int = TOP_PAIRS) -> DataFrame:
+    """The k most similar candidates as ``pos, user1, user2, n_movies1, n_movies2, similarity``.
+
+    The best pair of users under a pair of leaders is the leaders themselves, so the k best pairs of leaders,
+    each with its k + 1 lowest copies, contain the answer. With k identical pairs in hand, nothing needs
+    comparing at all.
+    """
+    histories = index.histories
+    scored = histories.identical_pairs()
+    if histories.n_identical_pairs < k:
+        scored = scored.unionByName(_best_different_leaders(index, k))
+    members = histories.members
+    if histories.most_copies > k + 1:
+        members = top_per_group(members, ["leader"], ["user_id"], k + 1)
+    bounded = replace(histories, most_copies=min(histories.most_copies, k + 1))
+    pairs = bounded.expand(scored.orderBy(-F.col("similarity"), *PAIR).limit(k), members)
+    return top_pairs(pairs.select(*SIZED_PAIR, "similarity"), k)
+
+
+def _best_different_leaders(index: BandIndex, k: int) -> DataFrame:
+    """Scored candidates that include the k best.
+
+    The k + 1 lowest ids of each crowded bucket yield a provisional top list, whose last entry is a floor. An
+    exact join over the crowded users then finds whatever can beat that floor.
+    """
+    histories, buckets = index.histories, index.buckets
+    if not buckets.crowded.n_rows:
+        return buckets.compare(histories)
+    first = top_per_group(buckets.in_crowded, BUCKET, ["user_id"], k + 1)
+    cutoffs = measure(first.groupBy(*BUCKET).agg(F.max("user_id").alias("cutoff")))
+    kept = buckets.entries.join(cutoffs.for_join, BUCKET, "left").where("cutoff IS NULL OR user_id <= cutoff")
+    thinned = replace(buckets, entries=kept.drop("cutoff"))
+    provisional = materialize(top_pairs(thinned.compare(histories, best=k), k))
+    last = provisional.where(F.col("pos") == k).select("n_shared", union_size().alias("n_union"), "user1").first()
+    if last is None:
+        # Fewer than k pairs: no bucket had more than k + 1 users, so none was left out.
+        return provisional.drop("pos")
+    crowd = replace(histories, pieces=materialize(histories.pieces.join(buckets.in_crowded, "user_id", "semi")))
+    rivals = index.with_shared_bands(rival_pairs(crowd, Fraction(last["n_shared"], last["n_union"]), last["user1"]))
+    return provisional.drop("pos").unionByName(rivals.where(F.size("bands") > 0).drop("bands")).distinct()
+
+
+def candidate_counts(index: BandIndex) -> DataFrame:
+    """One row: ``n_users`` active users, ``n_pairs`` candidates, and ``n_collisions``, one per shared band."""
+    histories, buckets = index.histories, index.buckets
+    per_bucket = buckets.entries.groupBy(*BUCKET).agg(pairs_among(F.sum("n_copies")).alias("n_collisions"))
+    terms = _crowded_pair_counts(buckets) if buckets.crowded.n_rows else _pair_counts(buckets.meetings())
+    return per_bucket.unionByName(terms, allowMissingColumns=True).agg(
+        F.lit(histories.n_users).cast("long").alias("n_users"),
+        (total("n_pairs") + histories.n_identical_pairs).alias("n_pairs"),
+        total("n_collisions").alias("n_collisions"),
+    )
+
+
+def _pair_counts(meetings: DataFrame) -> DataFrame:
+    """For each two leaders who meet, the pairs of users that they stand for."""
+    weighted = meetings.select(*PAIR, (F.col("n_copies1") * F.col("n_copies2")).alias("n_pairs"))
+    return weighted.distinct().select("n_pairs")
 
-    def _crowded_pair_counts(self, buckets: DataFrame) -> DataFrame:
-        """Terms that add up to the candidates under different leaders.
-
-        Users who sit in the same crowded buckets are interchangeable there, so they are counted as one
-        heavy user. Pairs from small buckets count only if they share no crowded bucket.
-        """
-        crowd = buckets.join(self.crowded.for_join, BUCKET, "semi").groupBy("user_id", "n_copies")
-        seats = materialize(crowd.agg(F.sort_array(F.collect_list(F.struct(*BUCKET))).alias("seats")))
-        alike = materialize(
-            seats.groupBy("seats").agg(
-                F.min("user_id").alias("user_id"),
-                F.sum("n_copies").alias("n_copies"),
-                (pairs_among(F.sum("n_copies")) - F.sum(pairs_among(F.col("n_copies")))).alias("n_pairs"),
-            )
-        )
-        small = buckets.join(self.crowded.for_join, BUCKET, "anti").join(seats.drop("n_copies"), "user_id", "left")
-        return (
-            alike.select("n_pairs")
-            .union(_pair_counts(alike.select("user_id", "n_copies", F.inline("seats"))))
-            .union(_pair_counts(materialize(small)))
-        )
 
+def _crowded_pair_counts(buckets: Buckets) -> DataFrame:
+    """Terms that add up to the candidates under different leaders.
 
-def _pair_counts(entries: DataFrame) -> DataFrame:
-    """For each two entries that share a bucket but no ``seats``, the pairs of users they stand for."""
-    met = spread_join(side(entries, 1, *BUCKET), side(entries, 2, *BUCKET), BUCKET).where("user1 < user2")
-    if "seats" in entries.columns:
-        met = met.where(~F.arrays_overlap("seats1", "seats2").eqNullSafe(True))
-    weighted = met.select(*PAIR, (F.col("n_copies1") * F.col("n_copies2")).alias("n_pairs"))
-    return weighted.distinct().select("n_pairs")
+    Users who sit in the same crowded buckets are interchangeable there, so they are counted as one heavy
+    user. Pairs from small buckets count only if they share no crowded bucket.
+    """
+    crowd = buckets.in_crowded.groupBy("user_id", "n_copies")
+    seats = materialize(crowd.agg(F.sort_array(F.collect_list(F.struct(*BUCKET))).alias("seats")))
+    alike = materialize(
+        seats.groupBy("seats").agg(
+            F.min("user_id").alias("user_id"),
+            F.sum("n_copies").alias("n_copies"),
+            (pairs_among(F.sum("n_copies")) - F.sum(pairs_among(F.col("n_copies")))).alias("n_pairs"),
+        )
+    )
+    heavy = alike.select("user_id", "n_copies", F.inline("seats"))
+    in_crowds = spread_join(side(heavy, 1, *BUCKET), side(heavy, 2, *BUCKET), BUCKET).where("user1 < user2")
+    seated = replace(buckets, entries=buckets.entries.join(seats.drop("n_copies"), "user_id", "left"))
+    elsewhere = seated.meetings().where(~F.arrays_overlap("seats1", "seats2").eqNullSafe(True))
+    return alike.select("n_pairs").union(_pair_counts(in_crowds)).union(_pair_counts(elsewhere))

@@ -18,7 +18,9 @@ from reelkin.sources.writers import write_table
 log = logging.getLogger(__name__)
 
 
-def evaluate_popularity(spark: SparkSession, splits: str, betas: Sequence[int] = (BETA,), k: int = LIST_LENGTH) -> DataFrame:
+def evaluate_popularity(
+    spark: SparkSession, splits: str, betas: Sequence[int] = (BETA,), k: int = LIST_LENGTH
+) -> DataFrame:
     """Choose beta on the saved validation set, and report mean average precision on all three sets."""
     sets = read_splits(spark, splits)
     beta = betas[0] if len(betas) == 1 else best_beta(report(log, "Validation", popularity.tune(sets, betas, k)))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelkin.defaults import MIN_MOVIES
-from reelkin.functions.sets import reaches
 from reelkin.operators import changes as feed
-from reelkin.operators.histories import PAIR, SIZED_PAIR, Histories
-from reelkin.operators.lsh import BUCKET, BandIndex, collisions, user_buckets
+from reelkin.operators.buckets import Buckets
+from reelkin.operators.histories import PAIR, Histories
+from reelkin.operators.lsh import BUCKET, BandIndex, user_buckets
 from reelkin.operators.minhash import HashFamily
 from reelkin.operators.popularity import movie_stats
 from reelkin.operators.skew import lookup
@@ -36,19 +36,19 @@ USER_BUCKETS = declare(user_id=LONG, band=LONG, bucket=STRING, n_movies=LONG)
 RatingSource = Callable[[RowFilter], DataFrame]
 
 
-def among(keys: DataFrame | Measured) -> RowFilter:
-    """A filter for the rows that match one of the given distinct keys."""
-    stored = keys if isinstance(keys, Measured) else measure(keys)
-    return lambda rows: lookup(rows, stored, stored.rows.columns, "semi")
+def among(table: DataFrame | Measured, *keys: str) -> RowFilter:
+    """A filter for the rows that match a table on its unique keys, which are by default all its columns."""
+    stored = table if isinstance(table, Measured) else measure(table)
+    return lambda rows: lookup(rows, stored, keys or stored.rows.columns, "semi")
 
 
 def add_up(table: VersionedTable, version: int, increments: DataFrame) -> None:
     """Add one row of increments per key to a table of running totals."""
     if version > 0:
-        increments = materialize(increments)
-        before = table.read(version - 1, among(increments.select(*table.keys)))
+        stored = measure(increments)
+        before = table.read(version - 1, among(stored, *table.keys))
         totals = (F.sum(name).alias(name) for name in table.schema.names if name not in table.keys)
-        increments = before.unionByName(increments).groupBy(*table.keys).agg(*totals)
+        increments = before.unionByName(stored.rows).groupBy(*table.keys).agg(*totals)
     table.upsert(version, increments)
 
 
@@ -74,16 +74,16 @@ class RatingStore:
         """Store clean ratings as version 0, unless the store exists already."""
         self.ratings.replace(0, clean.withColumns({"change_id": F.lit(None), "previous_rating": F.lit(None)}))
 
-    def current(self, version: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
+    def current(self, version: int | None = None, only: RowFilter | None = None) -> DataFrame:
         """The ratings that stand, with the ``change_id`` that set them, if any."""
         return self.ratings.read(version, only).where(F.col("rating").isNotNull()).drop("previous_rating")
 
     def apply(self, version: int, changes: DataFrame) -> None:
         """Write the changes that take effect as the given version."""
         self.quarantine.upsert(version, feed.unusable_changes(changes))
-        latest = materialize(feed.latest_changes(changes))
-        before = self.ratings.read(version - 1, among(latest.select(*feed.RATING_KEY)))
-        self.ratings.upsert(version, feed.effective_changes(latest, before))
+        latest = measure(feed.latest_changes(changes))
+        before = self.ratings.read(version - 1, among(latest, *feed.RATING_KEY))
+        self.ratings.upsert(version, feed.effective_changes(latest.rows, before))
 
     def refresh_stats(self) -> None:
         """Bring the statistics up to the ratings' version, touching only the movies that changed."""
@@ -98,7 +98,12 @@ class TwinStore:
     """The band buckets of the active users, and their candidate pairs from a minimum similarity."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, family: HashFamily, min_movies: int = MIN_MOVIES, min_similarity: float = 0.0
+        self,
+        spark: SparkSession,
+        folder: str,
+        family: HashFamily,
+        min_movies: int = MIN_MOVIES,
+        min_similarity: float = 0.0,
     ):
         self.buckets = VersionedTable(spark, files.join(folder, "user_buckets"), USER_BUCKETS, ["user_id", "band"])
         self.pairs = VersionedTable(spark, files.join(folder, "pairs"), SCORED_PAIRS, PAIR)
@@ -108,7 +113,7 @@ class TwinStore:
         """Compute both tables from all ratings."""
         index = BandIndex.of(ratings, self.family, self.min_movies)
         self.buckets.replace(version, index.member_buckets())
-        self.pairs.replace(version, index.histories.expand(index.scored_candidates().where(reaches(self.min_similarity))))
+        self.pairs.replace(version, index.histories.expand(index.scored_candidates(self.min_similarity)))
 
     def update_buckets(self, version: int, touched: Measured, ratings_of: RatingSource) -> None:
         """Hash the touched users again; those who are no longer active leave the index."""
@@ -123,8 +128,8 @@ class TwinStore:
         histories = Histories.of(ratings_of(among(mates.select("user_id").distinct())), self.min_movies)
         flagged = _flag(histories.members, touched, "user_id")
         leaders = flagged.groupBy(F.col("leader").alias("user_id")).agg(F.bool_or("user_id_touched").alias("probe"))
-        candidates = collisions(materialize(mates.join(leaders, "user_id")), BUCKET).select(*SIZED_PAIR).distinct()
-        scored = histories.score(candidates).unionByName(histories.identical_pairs()).where(reaches(self.min_similarity))
+        buckets = Buckets.of(mates.join(leaders, "user_id"), BUCKET)
+        scored = buckets.compare(histories, self.min_similarity).unionByName(histories.identical_pairs())
 
         def of_touched(pairs: DataFrame) -> DataFrame:
             either = _flag(_flag(pairs, touched, "user1"), touched, "user2").where("user1_touched OR user2_touched")
@@ -136,5 +141,5 @@ class TwinStore:
 
 def _flag(rows: DataFrame, users: Measured, column: str) -> DataFrame:
     """Add ``<column>_touched``: whether that column holds one of the users."""
-    flags = users.renamed(lambda ids: ids.select(F.col("user_id").alias(column), F.lit(True).alias(f"{column}_touched")))
+    flags = users.renamed(lambda ids: ids.selectExpr(f"user_id AS {column}", f"true AS {column}_touched"))
     return lookup(rows, flags, [column], "left").fillna(False, [f"{column}_touched"])

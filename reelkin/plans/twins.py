@@ -13,7 +13,7 @@ from reelkin.defaults import ACTIVITY_THRESHOLDS, MIN_MOVIES, SIMILARITY_SEED, T
 from reelkin.operators import validation
 from reelkin.operators.lsh import BandIndex
 from reelkin.operators.minhash import HashFamily
-from reelkin.operators.top_pairs import TopPairSearch
+from reelkin.operators.top_pairs import candidate_counts, most_similar
 from reelkin.plans.reporting import report
 from reelkin.sources import files, readers, schemas
 from reelkin.sources.scratch import materialize
@@ -39,10 +39,8 @@ def similar_users(
 ) -> DataFrame:
     """Find the pairs of active users with the most similar sets of movies, and save them as one CSV."""
     index = BandIndex.of(readers.read_ratings(spark, ratings), load_family(spark, coefficients), min_movies)
-    search = TopPairSearch.of(index, n_pairs)
-    counts = search.counts().first()
-    log.info("%d active users, %d candidate pairs", counts["n_users"], counts["n_pairs"])
-    return _publish(search, output)
+    log.info("%d active users, %d candidate pairs, %d band collisions", *candidate_counts(index).first())
+    return _publish(most_similar(index, n_pairs), output)
 
 
 def similar_users_by_threshold(
@@ -58,15 +56,15 @@ def similar_users_by_threshold(
     index = BandIndex.of(readers.read_ratings(spark, ratings), load_family(spark, coefficients), lowest)
 
     def publish(min_movies: int) -> DataFrame:
-        search = TopPairSearch.of(index if min_movies == lowest else index.at_least(min_movies), n_pairs)
-        pairs = _publish(search, files.join(output, f"min_movies_{min_movies}"))
+        best = most_similar(index if min_movies == lowest else index.at_least(min_movies), n_pairs)
+        pairs = _publish(best, files.join(output, f"min_movies_{min_movies}"))
         return pairs.select(F.lit(min_movies).cast("long").alias("min_movies"), "*")
 
     return reduce(DataFrame.unionByName, map(publish, sorted(set(thresholds))))
 
 
-def _publish(search: TopPairSearch, path: str) -> DataFrame:
-    pairs = materialize(search.most_similar())
+def _publish(top_pairs: DataFrame, path: str) -> DataFrame:
+    pairs = materialize(top_pairs)
     write_pairs_csv(pairs, path)
     return pairs
 
@@ -82,5 +80,5 @@ def validate_similarity(
 
 def cohort_correlation(spark: SparkSession, ratings: str, pairs: str) -> DataFrame:
     """Give the mean rating correlation of each cohort in a CSV or table of ``user1, user2, cohort``."""
-    listed = readers.read_user_pairs(spark, pairs)
-    return validation.mean_correlation(validation.cohort_correlations(listed, readers.read_ratings(spark, ratings)), "cohort")
+    listed, rows = readers.read_user_pairs(spark, pairs), readers.read_ratings(spark, ratings)
+    return validation.mean_correlation(validation.cohort_correlations(listed, rows), "cohort")

@@ -87,7 +87,8 @@ def split_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's held-out precision, recall, MAP and NDCG at 100, overall and by user activity."""
     report = popularity.metrics_by_activity(labelled_ratings(spark, data_dir))
-    return report.select("split", "activity", "n_users", "precision_at_100", "recall_at_100", "map_at_100", "ndcg_at_100")
+    scores = "precision_at_100", "recall_at_100", "map_at_100", "ndcg_at_100"
+    return report.select("split", "activity", "n_users", *scores)
 
 
 def map_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:

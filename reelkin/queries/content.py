@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import content
-from reelkin.operators.cleaning import clean_ratings
 from reelkin.sources.readers import read_table
 
 
@@ -16,5 +15,5 @@ def movie_tag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the ten movies that nobody has rated whose content best matches what they liked."""
-    clean = clean_ratings(read_table(spark, data_dir, "ratings"))
-    return content.recommend_cold_movies(clean, read_table(spark, data_dir, "movie_genome"))
+    ratings = read_table(spark, data_dir, "ratings")
+    return content.recommend_cold_movies(ratings, read_table(spark, data_dir, "movie_genome"))

@@ -7,7 +7,9 @@ RECOMMENDATION_LISTS = """
 SELECT list_id, row_number() OVER (PARTITION BY list_id ORDER BY place) AS pos, user_id, ranker, movie_id, score
 FROM (
     SELECT list_id, user_id, ranker, place, entry.movie_id, entry.score
-    FROM (SELECT *, unnest(recommendations) AS entry, generate_subscripts(recommendations, 1) AS place FROM ranked_lists)
+    FROM (
+        SELECT *, unnest(recommendations) AS entry, generate_subscripts(recommendations, 1) AS place FROM ranked_lists
+    )
     WHERE entry.movie_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY list_id, entry.movie_id ORDER BY place) = 1
 ) QUALIFY pos <= 100

@@ -15,7 +15,8 @@ from reelkin.sources.scratch import new_folder
 
 
 def _listed(spark: SparkSession, data_dir: str) -> listed_pairs.PairOverlap:
-    return listed_pairs.PairOverlap.of(read_table(spark, data_dir, "user_pairs"), read_table(spark, data_dir, "ratings"))
+    pairs = read_table(spark, data_dir, "user_pairs")
+    return listed_pairs.PairOverlap.of(pairs, read_table(spark, data_dir, "ratings"))
 
 
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed pair's similarity, estimated from at most 128 numbers per user."""
-    return listed_pairs.estimate_jaccard(read_table(spark, data_dir, "user_pairs"), read_table(spark, data_dir, "ratings"))
+    pairs = read_table(spark, data_dir, "user_pairs")
+    return listed_pairs.estimate_jaccard(pairs, read_table(spark, data_dir, "ratings"))
 
 
 def top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +92,5 @@ def validate_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def twin_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's test of the most similar users against all active users paired at random."""
     index = band_index(spark, data_dir)
-    similar, control = top.TopPairSearch.of(index).most_similar(), validation.pair_everyone(index.histories.members)
+    similar, control = top.most_similar(index), validation.pair_everyone(index.histories.members)
     return validation.welch_test(similar, control, read_table(spark, data_dir, "ratings"))

@@ -9,7 +9,7 @@ from reelkin.functions.sets import union_size
 from reelkin.operators import histories, lsh, minhash, neighbors, search_reports, segments, set_join
 from reelkin.operators import similar_movies as audiences
 from reelkin.operators.histories import PAIR, Histories
-from reelkin.operators.top_pairs import TopPairSearch
+from reelkin.operators.top_pairs import candidate_counts
 from reelkin.plans import refresh, twins
 from reelkin.queries.inputs import band_index, hash_family
 from reelkin.sources.readers import read_table, table_path
@@ -70,7 +70,7 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of active users, of candidate pairs, and of their collisions over all bands."""
-    return TopPairSearch.of(band_index(spark, data_dir)).counts()
+    return candidate_counts(band_index(spark, data_dir))
 
 
 def lsh_banding_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

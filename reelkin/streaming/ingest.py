@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.operators import csv_lines
 from reelkin.sources import files, schemas
@@ -22,7 +23,11 @@ def ingest_lines(
         lines = read_parquet_stream(spark, source, schemas.RATING_LINES, pace)
     else:
         lines = text_lines(pace.reader(spark), watched_path(spark, source))
-    outputs = {"ratings": csv_lines.accepted_ratings(lines), "quarantine": csv_lines.rejected_lines(lines)}
-    sinks = {name: rows.writeStream.format("parquet").option("path", files.join(target, name)) for name, rows in outputs.items()}
-    wait_for(*(pace.start(sink, files.join(target, "checkpoint", name)) for name, sink in sinks.items()))
-    return spark.read.schema(outputs["ratings"].schema).parquet(files.join(target, "ratings"))
+
+    def append(rows: DataFrame, name: str) -> StreamingQuery:
+        sink = rows.writeStream.format("parquet").option("path", files.join(target, name))
+        return pace.start(sink, files.join(target, "checkpoint", name))
+
+    accepted = csv_lines.accepted_ratings(lines)
+    wait_for(append(accepted, "ratings"), append(csv_lines.rejected_lines(lines), "quarantine"))
+    return spark.read.schema(accepted.schema).parquet(files.join(target, "ratings"))

@@ -26,13 +26,19 @@ def merge_ratings(spark: SparkSession, changes: str, store: str, pace: Pace = Pa
     stored = RatingStore(spark, store)
     stream = read_parquet_stream(spark, changes, RATING_CHANGES, pace)
     run_batches(stream, lambda rows, batch_id: stored.apply(batch_id, rows), store, pace)
-    return stored.ratings.read().select(
-        *feed.RATING_KEY, "rating", F.col("rating").isNull().alias("deleted"), F.col("rated_at").alias("changed_at"), "change_id"
+    return stored.ratings.read().selectExpr(
+        *feed.RATING_KEY, "rating", "rating IS NULL AS deleted", "rated_at AS changed_at", "change_id"
     )
 
 
 def top_movies(
-    spark: SparkSession, ratings: str, changes: str, store: str, beta: int = BETA, k: int = LIST_LENGTH, pace: Pace = Pace()
+    spark: SparkSession,
+    ratings: str,
+    changes: str,
+    store: str,
+    beta: int = BETA,
+    k: int = LIST_LENGTH,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Start from the clean ratings, and publish the popularity top list after every batch of changes."""
     stored = open_store(spark, store, ratings)

@@ -28,6 +28,7 @@ TIGHT_LIMITS = {
     limits.TASK_VALUES.key: 300,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.shuffle.partitions": 2,
+    "spark.sql.unionOutputPartitioning": "true",
 }
 
 
@@ -37,6 +38,8 @@ def start_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -27,7 +27,7 @@ def run(spark, caplog):
 
     def command(line: str) -> str:
         caplog.clear()
-        assert cli.main([*line.split(), "--show", "0"]) == 0
+        assert cli.main(line.split()) == 0
         return caplog.text
 
     return command
@@ -93,7 +93,8 @@ def test_csv_ratings_are_copied_split_and_scored(spark, run, export, odd_tables,
     log = run(f"split --ratings {ratings} --output {tmp_path}")
     assert spark.read.parquet(f"{tmp_path}/ratings").count() == len(odd_tables["ratings"])
     assert_same_rows(read_splits(spark, f"{tmp_path}/splits"), run_sql(tables, splits_sql.WRITE_SPLITS))
-    assert all("{split} {n_ratings}".format(**row) in log for row in run_sql(tables, splits_sql.SPLIT_COUNTS).to_pylist())
+    for row in run_sql(tables, splits_sql.SPLIT_COUNTS).to_pylist():
+        assert "{split} {n_ratings}".format(**row) in log
     log = run(f"evaluate-popularity --splits {tmp_path}/splits --betas 0 9000001 9000000")
     assert log.count("beta=9000001,") == 4
 
@@ -103,7 +104,8 @@ def test_bad_rows_and_lines_are_quarantined_with_their_reason(spark, run, odd_di
     reasons = spark.read.parquet(f"{tmp_path}/clean/quarantine").select("reason").distinct()
     assert tuples(reasons) == [("invalid_rating",), ("null_movie",), ("null_rating",), ("null_user",)]
     # A made-up delivery with a stray carriage return and deliberately broken lines.
-    (tmp_path / "day1.csv").write_bytes(b"userId,movieId,rating,timestamp\r\n1,\r2,4.5,\r\n\r\n1,2\n1,2,9,3\n\xff,2,3,4")
+    delivery = b"userId,movieId,rating,timestamp\r\n1,\r2,4.5,\r\n\r\n1,2\n1,2,9,3\n\xff,2,3,4"
+    (tmp_path / "day1.csv").write_bytes(delivery)
     run(f"ingest --source {tmp_path}/day1.csv --target {tmp_path}/typed")
     assert tuples(spark.read.parquet(f"{tmp_path}/typed/ratings")) == [(1, 2, 4.5, None)]
     rejected = tuples(spark.read.parquet(f"{tmp_path}/typed/quarantine"), "file_name", "reason")
@@ -154,8 +156,9 @@ def test_a_restarted_comparison_does_not_train_again(spark, odd_dir, tmp_path, f
 def test_newcomers_are_added_to_the_saved_model_once(spark, run, odd_dir, tmp_path):
     run(f"train --splits {saved_splits(spark, odd_dir)} --model {tmp_path} --rank 3 --iterations 2")
     before = ModelStore(spark, str(tmp_path)).load()
+    inputs = f"--ratings {odd_dir}/ratings.parquet --changes {odd_dir}/rating_changes.parquet"
     for _ in range(2):
-        run(f"fold-in --ratings {odd_dir}/ratings.parquet --changes {odd_dir}/rating_changes.parquet --model {tmp_path}")
+        run(f"fold-in {inputs} --model {tmp_path}")
     after = ModelStore(spark, str(tmp_path)).load()
     added = dict(tuples(after.users.exceptAll(before.users)))
     assert after.users.count() == before.users.count() + 3 and tuples(after.movies) == tuples(before.movies)
@@ -177,8 +180,10 @@ def test_batches_add_up_to_a_full_rebuild_despite_stops_and_repeats(spark, odd_d
         refresh.refresh_twin_pairs(spark, ratings, second, store)
 
     pairs = refresh.refresh_twin_pairs(spark, ratings, second, store)
-    rebuilt = f"SELECT user1, user2, new_similarity FROM ({similarity_sql.REFRESH_TWIN_PAIRS}) WHERE status <> 'removed'"
-    assert_same_rows(pairs.where("status = 'same'").drop("old_similarity", "status"), run_sql(odd_dir, rebuilt))
+    rebuilt = f"FROM ({similarity_sql.REFRESH_TWIN_PAIRS}) WHERE status <> 'removed'"
+    current = ["user1", "user2", "new_similarity"]
+    assert tuples(pairs.select("status").distinct()) == [("same",)]
+    assert_same_rows(pairs.select(*current), run_sql(odd_dir, rebuilt).select(current))
     stats = refresh.refresh_movie_stats(spark, ratings, first, store).where("old_sum = rating_sum")
     recounted = f"SELECT * EXCLUDE (old_count, old_sum) FROM ({ratings_sql.REFRESH_MOVIE_STATS}) WHERE rating_count > 0"
     assert_same_rows(stats.drop("old_count", "old_sum"), run_sql(odd_dir, recounted))

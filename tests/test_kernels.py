@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from unittest import mock
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelkin.kernels import co_counts, least_squares, links, top_scores
+from reelkin.kernels import least_squares, links, overlaps, top_scores
 
 IDS = st.integers(-40, 40)
 VECTORS = st.lists(st.integers(-2, 3).map(float), min_size=3, max_size=3)
@@ -59,9 +58,12 @@ def test_links_lead_to_the_lowest_connected_node(edges):
 
 
 @repeatable
-@given(st.lists(st.tuples(st.sets(st.integers(0, 4)), st.sets(st.integers(0, 6)))))
-def test_shared_counts_equal_counting_every_pair(users):
-    table = pa.table({name: pa.array([list(u[i]) for u in users], ID_LISTS) for i, name in enumerate(["rows", "columns"])})
-    counts = co_counts.count_shared(table, 5, 7)
-    expected = Counter((row, column) for rows, columns in users for row in rows for column in columns)
-    assert {cell: n for cell, n in np.ndenumerate(counts) if n} == expected
+@given(st.lists(st.sets(IDS)), st.lists(st.sets(IDS)), st.sampled_from([0, 8, 200]))
+def test_shared_counts_equal_set_intersections(rows, columns, dense_speedup):
+    def members(sets: list[set[int]]) -> overlaps.Members:
+        pairs = [(number, member) for number, one in enumerate(sets) for member in one]
+        return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
+
+    with mock.patch.multiple(overlaps, _DENSE_SPEEDUP=dense_speedup, _CELLS_PER_STEP=3):
+        counts = overlaps.count_shared(members(rows), members(columns), (len(rows), len(columns)))
+    assert counts.tolist() == [[len(row & column) for column in columns] for row in rows]

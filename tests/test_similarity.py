@@ -14,7 +14,7 @@ from reelkin.operators.listed_pairs import PairOverlap
 from reelkin.operators.lsh import BandIndex
 from reelkin.operators.minhash import Hash, HashFamily, signatures
 from reelkin.operators.set_join import close_pairs, rival_pairs
-from reelkin.operators.top_pairs import TopPairSearch
+from reelkin.operators.top_pairs import candidate_counts, most_similar
 from reelkin.queries.inputs import hash_family
 from tests import world
 from tests.support import tuples
@@ -62,18 +62,20 @@ def test_signatures_are_exact_for_extreme_ids_and_uneven_bands(spark):
 @pytest.mark.parametrize("kind", ["one-private-extra", "shared-extras", "drops-and-extras", "many-copies"])
 def test_top_pairs_and_counts_are_exact_in_crowded_buckets(tight, kind):
     histories, family, k = farm(kind), HashFamily.seeded(), 7
-    keys = {user: {(band, minima(movies, hs)) for band, hs in family.bands.items()} for user, movies in histories.items()}
+    bands = family.bands.items()
+    keys = {user: {(band, minima(movies, hashes)) for band, hashes in bands} for user, movies in histories.items()}
     candidates = [(-similarity, a, b) for a, b, similarity in all_pairs(histories) if keys[a] & keys[b]]
-    search = TopPairSearch.of(BandIndex.of(ratings_of(tight, histories), family), k)
-    assert search.crowded.n_rows or kind == "many-copies"
+    index = BandIndex.of(ratings_of(tight, histories), family)
+    assert index.buckets.crowded.n_rows or kind == "many-copies"
     expected = [(pos, a, b, float(-negated)) for pos, (negated, a, b) in enumerate(sorted(candidates)[:k], 1)]
-    assert tuples(search.most_similar(), "pos", "user1", "user2", "similarity") == expected
-    assert tuples(search.counts()) == [(60, len(candidates), sum(len(keys[a] & keys[b]) for _, a, b in candidates))]
+    assert tuples(most_similar(index, k), "pos", "user1", "user2", "similarity") == expected
+    n_collisions = sum(len(keys[a] & keys[b]) for _, a, b in candidates)
+    assert tuples(candidate_counts(index)) == [(60, len(candidates), n_collisions)]
 
 
 def test_near_copies_that_merely_tie_do_not_meet(spark):
     histories = Histories.of(ratings_of(spark, {user: SCRIPT | {1_000 + user} for user in range(400)}))
-    rivals = rival_pairs(histories.distinct, Fraction(50, 52), last_user=0)
+    rivals = rival_pairs(histories, Fraction(50, 52), last_user=0)
     assert tuples(rivals, "user1", "user2") == [(0, user) for user in range(1, 400)]
 
 
@@ -82,7 +84,7 @@ def test_exact_join_misses_no_pair_of_any_size(either, threshold):
     draw = random.Random(threshold)
     sizes = [*range(1, 9), 12, 15, 16, 20, 25, 31, 32, 40, 50, 52, 63, 64, 65, 80, 100, 125, 128, 160]
     histories = {user: set(range(size)) for user, size in enumerate(sizes + sizes[::7])}
-    histories |= {100 + user: set(draw.sample(range(size + size // 8 + 1), size)) for user, size in enumerate(sizes * 2)}
+    histories |= {user: set(draw.sample(range(n + n // 8 + 1), n)) for user, n in enumerate(sizes * 2, 100)}
     stored = Histories.of(ratings_of(either, histories), min_movies=1)
     expected = [(a, b, float(s)) for a, b, s in all_pairs(histories) if s >= Fraction(str(threshold))]
     assert tuples(stored.expand(close_pairs(stored, threshold)), "user1", "user2", "similarity") == expected

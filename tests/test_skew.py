@@ -45,7 +45,7 @@ def test_a_table_is_broadcast_only_below_the_limit(spark):
     session = session_with(spark, {limits.BROADCAST_BYTES.key: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1})
 
     def plan(text_length: int) -> str:
-        table = measure(session.range(20).select(F.col("id").alias("key"), F.repeat(F.lit("x"), text_length).alias("text")))
+        table = measure(session.range(20).selectExpr("id AS key", f"repeat('x', {text_length}) AS text"))
         return physical_plan(lookup(skewed(session), table, ["key"]))
 
     assert "BroadcastHashJoin" in plan(10)
@@ -71,7 +71,8 @@ def test_numbering_carries_on_across_ranges(spark):
 def test_groups_are_cut_before_they_meet_for_any_k(spark):
     assert "Partial" in physical_plan(top_per_group(skewed(spark), ["key"], ["draw"], 5))
     salted = top_per_group(skewed(spark, 9_000), ["key"], ["id"], 2_000).where("key = 0")
-    assert tuples(salted, "pos", "id") == list(enumerate([i for i in range(9_000) if not i % 3 or not i % 50][:2_000], 1))
+    ids = [i for i in range(9_000) if not i % 3 or not i % 50]
+    assert tuples(salted, "pos", "id") == list(enumerate(ids[:2_000], 1))
 
 
 def test_no_piece_holds_a_long_history_whole(tight):

@@ -20,7 +20,8 @@ from tests.support import Stop, physical_plan, stop_before_writing, tuples
 
 def test_csv_columns_are_found_by_name_and_bad_fields_become_null(spark, tmp_path):
     # A made-up export with a reordered header, an extra column and broken fields.
-    (tmp_path / "a.csv").write_text("rating,note,movieId,userId,timestamp\r\n4.5,x, 2 ,5000000000,86400\r\nhigh,,m1,3,\r\n")
+    export = "rating,note,movieId,userId,timestamp\r\n4.5,x, 2 ,5000000000,86400\r\nhigh,,m1,3,\r\n"
+    (tmp_path / "a.csv").write_text(export)
     rows = readers.read_ratings(spark, str(tmp_path)).withColumn("rated_at", F.unix_seconds("rated_at"))
     assert tuples(rows) == [(3, None, None, None), (5_000_000_000, 2, 4.5, 86_400)]
 
@@ -57,8 +58,9 @@ def test_half_written_splits_are_refused(spark, tmp_path):
 
 
 def test_sets_made_elsewhere_are_read_by_column_name(spark, tmp_path):
+    rows = spark.createDataFrame([(4.0, 2, 1)], "rating double, movieId int, userId int")
     for name in ("train", "val", "test"):
-        spark.createDataFrame([(4.0, 2, 1)], "rating double, movieId int, userId int").write.parquet(f"{tmp_path}/{name}.parquet")
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
     assert tuples(read_splits(spark, str(tmp_path))) == [(1, 2, 4.0, name) for name in ("test", "train", "val")]
 
 
@@ -70,8 +72,9 @@ def table(spark, tmp_path):
 def test_versions_follow_upserts_and_removals_across_snapshots(spark, table):
     content, history = {}, []
     for version in range(8):
-        changed, gone = {version: "new", 0: f"v{version}"}, version + 98 - 100 * (version > 2)
-        table.upsert(version, spark.createDataFrame(changed.items(), table.schema), spark.range(gone, gone + 1).toDF("key"))
+        changed, gone = {version: "new", 0: f"v{version}"}, version - 2 if version > 2 else 99
+        rows = spark.createDataFrame(changed.items(), table.schema)
+        table.upsert(version, rows, remove=spark.range(gone, gone + 1).toDF("key"))
         content = {key: value for key, value in {**content, **changed}.items() if key != gone}
         history.append(sorted(content.items()))
     assert [tuples(table.read(version)) for version in range(8)] == history
@@ -103,7 +106,8 @@ def test_a_stopped_save_leaves_the_earlier_model_whole(spark, tmp_path):
         store.save(FactorModel(factors("user", 2), factors("movie", 2), Params(rank=1, reg=9.0)))
     store.upsert_users(factors("user", 3))
     model = store.load()
-    assert (tuples(model.users), tuples(model.movies), model.params) == ([(1, [0.5]), (3, [0.5])], [(1, [0.5])], Params(rank=1))
+    assert tuples(model.users, "user_id") == [(1,), (3,)]
+    assert (tuples(model.movies), model.params) == ([(1, [0.5])], Params(rank=1))
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):

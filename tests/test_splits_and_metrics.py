@@ -40,19 +40,22 @@ def test_unusable_weights_are_refused(spark, weights):
 
 
 def test_damping_trades_mean_stars_for_total_stars(spark):
-    stats = spark.createDataFrame([(1, 5.0, 1), (2, 16.0, 4), (3, 20.0, 10)], ["movie_id", "rating_sum", "rating_count"])
+    rows = [(1, 5.0, 1), (2, 16.0, 4), (3, 20.0, 10)]
+    stats = spark.createDataFrame(rows, ["movie_id", "rating_sum", "rating_count"])
     for beta, order in ((0, [1, 2, 3]), (1, [2, 1, 3]), (90_000, [3, 2, 1])):
-        assert tuples(popularity.top_movies(popularity.damped_scores(stats, beta)), "pos", "movie_id") == [*enumerate(order, 1)]
+        ranking = popularity.top_movies(popularity.damped_scores(stats, beta))
+        assert tuples(ranking, "pos", "movie_id") == list(enumerate(order, 1))
     with pytest.raises(ValueError, match="below zero"):
         popularity.damped_scores(stats, -1)
 
 
 def test_metrics_agree_with_sparks_evaluator(spark):
     draw = random.Random(3)
-    users = [(u, draw.sample(range(40), draw.randrange(1, 11)), draw.sample(range(40), draw.randrange(1, 25))) for u in range(30)]
-    both = spark.createDataFrame(users, "id long, matches array<long>, liked array<long>")
-    liked = both.select(F.col("id").alias("user_id"), F.explode("liked").alias("movie_id"))
-    judged = evaluation.judge_personal_lists(both, liked.withColumns({"rating": F.lit(3.0), "split": F.lit("val")}))
+    users = [(user, *(draw.sample(range(40), draw.randint(1, most)) for most in (10, 24))) for user in range(30)]
+    both = spark.createDataFrame(users, "user_id long, matches array<long>, liked array<long>")
+    liked = both.selectExpr("user_id", "explode(liked) AS movie_id", "3D AS rating", "'val' AS split")
+    entries = both.selectExpr("user_id", "posexplode(matches) AS (pos, movie_id)").withColumn("pos", F.col("pos") + 1)
+    judged = evaluation.judge_personal_lists(entries, both, liked)
     as_doubles = both.select(*(F.col(name).cast("array<double>") for name in ("matches", "liked")))
     expected = [
         RankingEvaluator(predictionCol="matches", labelCol="liked", metricName=name, k=10).evaluate(as_doubles)

@@ -20,6 +20,7 @@ from tests import world
 from tests.support import assert_same_rows, run_sql, stop_before_writing, tuples
 
 ONE_BY_ONE = Pace(files_per_batch=1)
+FEED = ["rating_changes"]
 
 
 class Stream(NamedTuple):
@@ -30,12 +31,12 @@ class Stream(NamedTuple):
 
 
 STREAMS = {
-    "merge": Stream(ratings.merge_ratings, ["rating_changes"], "ratings/0000000001", streams_sql.STREAM_MERGE_RATINGS),
-    "top": Stream(ratings.top_movies, ["rating_changes"], "top_movies/0000000002", streams_sql.STREAM_TOP_MOVIES),
-    "daily": Stream(ratings.daily_movie_stats, ["rating_changes"], "daily/0000000001", streams_sql.STREAM_DAILY_MOVIE_STATS),
+    "merge": Stream(ratings.merge_ratings, FEED, "ratings/0000000001", streams_sql.STREAM_MERGE_RATINGS),
+    "top": Stream(ratings.top_movies, FEED, "top_movies/0000000002", streams_sql.STREAM_TOP_MOVIES),
+    "daily": Stream(ratings.daily_movie_stats, FEED, "daily/0000000001", streams_sql.STREAM_DAILY_MOVIE_STATS),
     "bands": Stream(twins.user_bands, ["ratings"], "user_buckets/0000000001", streams_sql.STREAM_USER_BANDS),
     "twins": Stream(twins.twin_pairs, ["ratings"], "pairs/0000000001", streams_sql.STREAM_TWIN_PAIRS),
-    "hits": Stream(hits.list_hits, ["ranked_lists", "rating_changes"], "hits/0000000001", streams_sql.STREAM_LIST_HITS),
+    "hits": Stream(hits.list_hits, ["ranked_lists", *FEED], "hits/0000000001", streams_sql.STREAM_LIST_HITS),
 }
 
 

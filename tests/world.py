@@ -125,8 +125,9 @@ def _changes(draw: random.Random, ratings: list[tuple], histories: dict[int, set
     def moment() -> datetime:
         return NEW_YEAR + timedelta(hours=draw.randrange(-48, 400, 12))
 
+    kinds = ["upsert", "upsert", "delete"]
     acts = [
-        (user, movie, draw.choice(["upsert", "upsert", "delete"]), draw.choice(HALF_STEPS), draw.choice([time, moment()]))
+        (user, movie, draw.choice(kinds), draw.choice(HALF_STEPS), draw.choice([time, moment()]))
         for user, movie, _, time in draw.sample(ratings, 120) * 2
     ]
     acts += [(GUEST, draw.choice(MOVIES), "upsert", draw.choice(HALF_STEPS), moment()) for _ in range(150)]
@@ -160,7 +161,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     users, ratings = list(histories), _ratings(draw, histories)
     cohorts = ["household", "Household", "friends", None]
     pairs = [(*draw.choices([*users, None, 600, 601, 10**9], k=2), draw.choice(cohorts)) for _ in range(200)]
-    pairs += [(user, GUEST, "invited") for user in users[::3]] + [(305, 301, None), (301, 305, None), (601, 602, "none")]
+    pairs += [(user, GUEST, "invited") for user in users[::3]]
+    pairs += [(305, 301, None), (301, 305, None), (601, 602, "none")]
     lines = [f"{user},{movie},{rating},{draw.randrange(10**9)}" for user, movie, rating, _ in ratings[:900]] + ODD_LINES
     tags = [None, "", "  ", "Quiet", " quiet ", "QUIET", "\tquiet", "ÉPIQUE", "épique", "Тихо", "🍿", "long" * 500]
     genres = [None, "", "|", "Drama", " Drama |Drama", "drama|Space", "Space||Sport "]
