@@ -14,6 +14,7 @@ from reelkin.operators.als import FactorModel
 from reelkin.plans import baseline, factors, ingest, refresh, studies, twins
 from reelkin.queries.catalog import named_queries
 from reelkin.session import build_session
+from reelkin.sources import files
 from reelkin.sources.schemas import SchemaError
 from reelkin.sources.writers import write_table
 from reelkin.streaming import hits
@@ -112,7 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save", metavar="FOLDER", help="also write the job's result as a Parquet table")
+        command.add_argument("--save", metavar="FOLDER", help="write the result to FOLDER/<command or query>")
         command.add_argument("--show", type=int, metavar="N", help="print this many rows of the job's result")
         command.set_defaults(show=20 if name in _WITHOUT_OUTPUT else 0)
     return parser
@@ -145,7 +146,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
     rows = result.weights() if isinstance(result, FactorModel) else result
     if save_to:
-        rows = write_table(rows, save_to)
+        rows = write_table(rows, files.join(save_to, arguments.get("name", command)))
     if n_shown:
         rows.show(n_shown, truncate=60)
     return 0

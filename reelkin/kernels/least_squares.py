@@ -1,4 +1,4 @@
-"""Non-negative least squares for a batch of small systems."""
+"""Least squares, plain or non-negative, for a batch of small systems."""
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,14 @@ def solve_nonnegative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.maximum(solutions, 0)
 
 
-def solve_rows(systems: pa.Array, ridges: pa.Array, shared: np.ndarray) -> pa.Array:
+def solve_rows(systems: pa.Array, ridges: pa.Array, shared: np.ndarray, nonnegative: bool) -> pa.Array:
     """Solve flattened ``[A | b]`` systems after adding a shared matrix and each row's ridge to A."""
     rank = len(shared)
     augmented = systems.flatten().to_numpy().reshape(-1, rank, rank + 1)
     matrices = augmented[:, :, :rank] + shared + ridges.to_numpy()[:, None, None] * np.eye(rank)
-    solutions = solve_nonnegative(matrices, augmented[:, :, rank]).astype(np.float32)
-    return pa.ListArray.from_arrays(np.arange(0, solutions.size + 1, rank, dtype=np.int32), solutions.ravel())
+    if nonnegative:
+        solutions = solve_nonnegative(matrices, augmented[:, :, rank])
+    else:
+        solutions = np.linalg.solve(matrices, augmented[:, :, rank:])
+    offsets = np.arange(0, solutions.size + 1, rank, dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, solutions.astype(np.float32).ravel())

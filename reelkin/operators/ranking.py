@@ -1,6 +1,7 @@
 """Numbering and top lists that never send an unbounded group through one task.
 
-An ``order`` is a list of ascending sort keys that leaves no ties; negate a score to put the best first.
+An ``order`` is a list of ascending sort keys that ends in an id and leaves no ties; negate a score to put
+the best first.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
         return candidates.withColumn("pos", place).where(F.col("pos") <= k)
 
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_of(rows, *keys, hash_slot(limits.shuffle_width(spark), *order)).drop("pos")
+        rows = first_of(rows, *keys, hash_slot(limits.shuffle_width(spark), order[-1])).drop("pos")
     return first_of(rows, *keys).withColumn("pos", F.col("pos").cast("long"))
 
 

@@ -98,14 +98,29 @@ def catalog_coverage(lists: DataFrame, ratings: DataFrame, movies: DataFrame) ->
 def first_likes(entries: DataFrame, likes: DataFrame, hours: int = WEEK_HOURS) -> DataFrame:
     """The entries whose user liked the movie within ``hours`` of ``served_at``, with the first ``liked_at``.
 
-    This is an as-of join: entries and likes go on one timeline, which is read backwards, so many entries
-    and many likes of one movie are never multiplied. Timelines are cut into periods as long as the wait,
-    and a like also joins the period before its own.
+    This is an as-of join, so many entries and many likes of one movie are never multiplied. A timeline spans
+    only one hour: it holds that hour's entries and likes, and the first like after the hour, which is found
+    beforehand from one row per hour.
     """
-    own_period = period("liked_at", hours)
-    asked = entries.withColumns({"_time": F.col("served_at"), "_period": period("served_at", hours)})
-    offered = likes.withColumn("_period", F.explode(F.array(own_period, own_period - 1)))
-    timeline = asked.unionByName(offered.withColumn("_time", F.col("liked_at")), allowMissingColumns=True)
-    from_now_on = Window.partitionBy("user_id", "movie_id", "_period").orderBy(F.desc("_time"))
-    matched = timeline.withColumn("liked_at", F.min("liked_at").over(from_now_on))
+    slot = ["user_id", "movie_id", "_hour"]
+    asked = entries.withColumn("_hour", period("served_at", 1))
+    offered = likes.withColumn("_hour", period("liked_at", 1))
+
+    # Hours are taken in spans as long as the wait, and an hour's first like also joins the span before.
+    span = F.floor(F.col("_hour") / hours)
+    hour_ends = asked.select(*slot).distinct().withColumns({"_span": span, "_time": F.col("_hour") + 1})
+    hour_firsts = offered.groupBy(*slot).agg(F.min("liked_at").alias("liked_at")).withColumn("_time", F.col("_hour"))
+    hour_firsts = hour_firsts.withColumn("_span", F.explode(F.array(span, span - 1)))
+    later = _next_like(hour_ends, hour_firsts, ["user_id", "movie_id", "_span"]).dropna(subset="liked_at")
+
+    reachable = offered.unionByName(later.select(*offered.columns)).withColumn("_time", F.col("liked_at"))
+    matched = _next_like(asked.withColumn("_time", F.col("served_at")), reachable, slot)
     return matched.where(is_within("served_at", "liked_at", hours)).select(*entries.columns, "liked_at")
+
+
+def _next_like(rows: DataFrame, likes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row the first ``liked_at`` among the likes with the same keys and no earlier ``_time``."""
+    timeline = rows.withColumn("_is_asked", F.lit(True)).unionByName(likes, allowMissingColumns=True)
+    from_now_on = Window.partitionBy(*keys).orderBy(F.desc("_time"), F.asc_nulls_first("_is_asked"))
+    first = F.min("liked_at").over(from_now_on.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return timeline.withColumn("liked_at", first).where("_is_asked").select(*rows.columns, "liked_at")

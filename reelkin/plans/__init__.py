@@ -1 +1,4 @@
-"""Whole jobs: each reads from paths, runs operators, saves its outputs and logs what it found."""
+"""Whole jobs: each reads from paths, runs operators, saves its outputs and logs what it found.
+
+A job replaces only the subfolders that it names inside its output folder, and leaves the rest alone.
+"""

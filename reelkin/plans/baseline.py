@@ -11,6 +11,7 @@ from reelkin.defaults import BETA, LIST_LENGTH
 from reelkin.operators import popularity
 from reelkin.operators.cleaning import clean_ratings
 from reelkin.plans.reporting import report
+from reelkin.sources import files
 from reelkin.sources.readers import read_ratings
 from reelkin.sources.split_store import read_splits
 from reelkin.sources.writers import write_table
@@ -34,5 +35,6 @@ def best_beta(tuning: DataFrame) -> int:
 def publish_popular_unseen(
     spark: SparkSession, ratings: str, output: str, beta: int = BETA, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Write for every user the most popular movies that they have not rated."""
-    return write_table(popularity.recommend_unseen(clean_ratings(read_ratings(spark, ratings)), beta, k), output)
+    """Write for every user the most popular movies that they have not rated, to ``<output>/popular_lists``."""
+    lists = popularity.recommend_unseen(clean_ratings(read_ratings(spark, ratings)), beta, k)
+    return write_table(lists, files.join(output, "popular_lists"))

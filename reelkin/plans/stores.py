@@ -6,6 +6,7 @@ a stop therefore sees the same input, and skips the tables that it had already w
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,16 @@ USER_BUCKETS = declare(user_id=LONG, band=LONG, bucket=STRING, n_movies=LONG)
 RatingSource = Callable[[RowFilter], DataFrame]
 
 
+def pin_parameters(spark: SparkSession, store: str, **parameters) -> None:
+    """Record the parameters that a store is built with, and refuse to update it under others."""
+    path, wanted = files.join(store, "_parameters.json"), json.dumps(parameters, sort_keys=True) + "\n"
+    recorded = files.read_text(spark, path) or ""
+    if not recorded.endswith("\n"):
+        files.write_text(spark, path, wanted)
+    elif recorded != wanted:
+        raise ValueError(f"The store {store} was built with other parameters; see {path}.")
+
+
 def among(table: DataFrame | Measured, *keys: str) -> RowFilter:
     """A filter for the rows that match a table on its unique keys, which are by default all its columns."""
     stored = table if isinstance(table, Measured) else measure(table)
@@ -71,7 +82,7 @@ class RatingStore:
         self.stats = VersionedTable(spark, files.join(folder, "movie_stats"), MOVIE_STATS, ["movie_id"])
 
     def start_from(self, clean: DataFrame) -> None:
-        """Store clean ratings as version 0, unless the store exists already."""
+        """Store clean ratings as version 0."""
         self.ratings.replace(0, clean.withColumns({"change_id": F.lit(None), "previous_rating": F.lit(None)}))
 
     def current(self, version: int | None = None, only: RowFilter | None = None) -> DataFrame:
@@ -108,6 +119,7 @@ class TwinStore:
         self.buckets = VersionedTable(spark, files.join(folder, "user_buckets"), USER_BUCKETS, ["user_id", "band"])
         self.pairs = VersionedTable(spark, files.join(folder, "pairs"), SCORED_PAIRS, PAIR)
         self.family, self.min_movies, self.min_similarity = family, min_movies, min_similarity
+        pin_parameters(spark, folder, hashes=family.hashes, min_movies=min_movies, min_similarity=min_similarity)
 
     def build(self, version: int, ratings: DataFrame) -> None:
         """Compute both tables from all ratings."""

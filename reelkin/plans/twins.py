@@ -37,10 +37,18 @@ def similar_users(
     n_pairs: int = TOP_PAIRS,
     coefficients: str | None = None,
 ) -> DataFrame:
-    """Find the pairs of active users with the most similar sets of movies, and save them as one CSV."""
+    """Find the pairs of active users with the most similar sets of movies, and save them.
+
+    The pairs go to one headed CSV file in ``<output>/similar_users``.
+    """
     index = BandIndex.of(readers.read_ratings(spark, ratings), load_family(spark, coefficients), min_movies)
     log.info("%d active users, %d candidate pairs, %d band collisions", *candidate_counts(index).first())
-    return _publish(most_similar(index, n_pairs), output)
+    return _publish(most_similar(index, n_pairs), pairs_folder(output))
+
+
+def pairs_folder(output: str) -> str:
+    """Where ``similar_users`` puts its CSV file."""
+    return files.join(output, "similar_users")
 
 
 def similar_users_by_threshold(

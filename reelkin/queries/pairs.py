@@ -86,7 +86,7 @@ def validate_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean correlation of the most similar users, read from their saved CSV, beside that of random pairs."""
     ratings, saved = table_path(data_dir, "ratings"), new_folder(spark, "pairs")
     twins.similar_users(spark, ratings, saved, coefficients=table_path(data_dir, "hash_coefficients"))
-    return twins.validate_similarity(spark, ratings, saved)
+    return twins.validate_similarity(spark, ratings, twins.pairs_folder(saved))
 
 
 def twin_significance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now, store them in the shared folder and return the stored copy."""
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

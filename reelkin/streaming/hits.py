@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkin.defaults import WEEK_HOURS
 from reelkin.operators import changes as feed
 from reelkin.operators.served_lists import first_likes, list_entries
-from reelkin.plans.stores import among
+from reelkin.plans.stores import among, pin_parameters
 from reelkin.sources import files
 from reelkin.sources.schemas import LONG, RANKED_LISTS, RATING_CHANGES, STRING, TIMESTAMP, declare
 from reelkin.sources.scratch import materialize
@@ -24,8 +24,8 @@ def list_hits(
 ) -> DataFrame:
     """Credit a served list when its user likes one of its movies within the wait, whichever arrives first.
 
-    Both streams are logged. A batch matches again only the users and movies that it has news about, so a
-    late, earlier like corrects its hit.
+    Both streams are logged. A batch matches again only the users that it has news about, and writes the hits
+    that are new or that a late, earlier like has corrected.
     """
     served = VersionedTable(spark, files.join(store, "lists"), RANKED_LISTS)
     likes = VersionedTable(spark, files.join(store, "likes"), LIKES)
@@ -34,13 +34,15 @@ def list_hits(
     def update(rows: DataFrame, batch_id: int) -> None:
         served.upsert(batch_id, rows.dropna(subset=["list_id", "user_id", "served_at"]))
         likes.upsert(batch_id, feed.likes(rows.where(F.col("list_id").isNull())))
-        news = (list_entries(served.written_in(batch_id)), likes.written_in(batch_id))
-        of_users = among(DataFrame.union(*(part.select("user_id") for part in news)).distinct())
-        with_news = DataFrame.union(*(part.select(*feed.RATING_KEY) for part in news)).distinct()
-        liked = materialize(likes.read(batch_id, of_users).join(with_news, feed.RATING_KEY, "semi"))
-        entries = list_entries(served.read(batch_id, of_users)).drop("score")
-        hits.upsert(batch_id, first_likes(among(liked.select(*feed.RATING_KEY).distinct())(entries), liked, wait_hours))
-
+        news = served.written_in(batch_id).select("user_id").union(likes.written_in(batch_id).select("user_id"))
+        of_users = among(news.distinct())
+        liked = materialize(likes.read(batch_id, of_users))
+        were_liked = among(liked.select(*feed.RATING_KEY).distinct())
+        entries = materialize(were_liked(list_entries(served.read(batch_id, of_users)).drop("score")))
+        found = first_likes(entries, liked, wait_hours)
+        hits.upsert(batch_id, found.join(hits.read(batch_id - 1, of_users), ["list_id", "pos", "liked_at"], "anti"))
+
+    pin_parameters(spark, store, wait_hours=wait_hours)
     both = read_parquet_stream(spark, lists, RANKED_LISTS, pace).unionByName(
         read_parquet_stream(spark, changes, RATING_CHANGES, pace), allowMissingColumns=True
     )

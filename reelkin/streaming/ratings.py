@@ -10,7 +10,7 @@ from reelkin.defaults import BETA, LIST_LENGTH, WEEK_HOURS
 from reelkin.operators import changes as feed
 from reelkin.operators import popularity
 from reelkin.plans.refresh import open_store
-from reelkin.plans.stores import RatingStore, add_up, append_unseen
+from reelkin.plans.stores import RatingStore, add_up, append_unseen, pin_parameters
 from reelkin.sources import files
 from reelkin.sources.schemas import DOUBLE, LONG, RATING_CHANGES, declare
 from reelkin.sources.scratch import materialize
@@ -53,7 +53,8 @@ def top_movies(
         stored.apply(batch_id + 1, rows)
         publish(batch_id + 1)
 
-    publish(0)
+    if published.version < 0:
+        publish(0)
     run_batches(read_parquet_stream(spark, changes, RATING_CHANGES, pace), update, store, pace)
     return published.read()
 
@@ -75,5 +76,6 @@ def daily_movie_stats(
         too_late.upsert(batch_id, new.where(~feed.is_on_time(max_delay_hours)))
         add_up(daily, batch_id, feed.daily_totals(new.where(feed.is_on_time(max_delay_hours))))
 
+    pin_parameters(spark, store, max_delay_hours=max_delay_hours)
     run_batches(read_parquet_stream(spark, changes, RATING_CHANGES, pace), update, store, pace)
     return daily.read().withColumn("mean_rating", F.try_divide("rating_sum", "n_upserts")).drop("rating_sum")

@@ -68,11 +68,13 @@ def test_a_wrong_table_stops_the_job_with_a_message(spark, odd_dir, tmp_path, ca
 
 def test_similar_users_are_saved_as_one_csv_and_validated_from_it(run, export, tmp_path):
     ratings, tables = export
+    (tmp_path / "notes.txt").write_text("not the job's to replace")
     run(f"similar-users --ratings {ratings} --output {tmp_path} --min-movies 100 --n-pairs 3")
     log = run(f"similar-users --ratings {ratings} --output {tmp_path}")
     (counts,) = run_sql(tables, similarity_sql.LSH_COUNTS).to_pylist()
     assert "{n_users} active users, {n_pairs} candidate pairs".format(**counts) in log
-    (saved,) = tmp_path.glob("*.csv")
+    (saved,) = tmp_path.glob("similar_users/*.csv")
+    assert (tmp_path / "notes.txt").exists()
     ranked = run_sql(tables, similarity_sql.SIMILAR_USERS).sort_by("pos").to_pylist()
     lines = ["{user1},{user2},{similarity}".format(**row) for row in ranked]
     assert saved.read_text().split() == ["user1,user2,similarity", *lines]
@@ -81,6 +83,12 @@ def test_similar_users_are_saved_as_one_csv_and_validated_from_it(run, export, t
         assert ", ".join(f"{name}={value}" for name, value in row.items()) in log
 
 
+def test_a_query_is_printed_and_saved(spark, run, odd_dir, tmp_path, capsys):
+    run(f"query --name split_counts --data-dir {odd_dir} --save {tmp_path}")
+    assert "n_cold_users" in capsys.readouterr().out
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/split_counts"), run_sql(odd_dir, splits_sql.SPLIT_COUNTS))
+
+
 def test_an_undefined_mean_is_reported_as_such(run, export, tmp_path):
     (tmp_path / "pairs.csv").write_text("user1,user2,similarity\n")
     log = run(f"validate-similarity --ratings {export[0]} --pairs {tmp_path} --seed 1")
@@ -179,6 +187,8 @@ def test_batches_add_up_to_a_full_rebuild_despite_stops_and_repeats(spark, odd_d
     with stop_before_writing("pairs/0000000002"), pytest.raises(Stop):
         refresh.refresh_twin_pairs(spark, ratings, second, store)
 
+    with pytest.raises(ValueError, match="other parameters"):
+        refresh.refresh_twin_pairs(spark, ratings, second, store, min_movies=5)
     pairs = refresh.refresh_twin_pairs(spark, ratings, second, store)
     rebuilt = f"FROM ({similarity_sql.REFRESH_TWIN_PAIRS}) WHERE status <> 'removed'"
     current = ["user1", "user2", "new_similarity"]

@@ -94,6 +94,8 @@ def test_a_stopped_write_is_invisible_and_a_repeated_one_does_nothing(spark, tab
     put(1, "new")
     put(1, "again")
     assert (table.version, tuples(table.read())) == (1, [(1, "new")])
+    with pytest.raises(ValueError, match="is at version 1"):
+        put(0, "from a writer that started over")
 
 
 def test_a_stopped_save_leaves_the_earlier_model_whole(spark, tmp_path):
