@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkin import limits
 from reelkin.functions.ratings import HALF_STEPS
 from reelkin.operators import als
 from reelkin.operators.ranking import Groups
@@ -17,6 +18,8 @@ DAMPING = 10
 SWEEPS = 10
 RESIDUAL_MODEL = als.Params(rank=8, reg=0.2, iterations=6, implicit=False, nonnegative=False)
 
+_CACHED_ROWS_PER_TASK = 5_000_000
+
 
 @dataclass(frozen=True)
 class Biases:
@@ -52,7 +55,9 @@ def fit_biases(train: DataFrame, damping: float = DAMPING, sweeps: int = SWEEPS)
     mean = stored.totals["mean"] or 0.0
     residual = F.col("rating") - mean - F.col("bias")
     groups = Groups.of(stored.rows, ["user_id"])
-    by_user = groups.ordinary.sortWithinPartitions("user_id").persist()
+    # Cached partitions are never merged at run time, so their number follows the data.
+    n_partitions = max(limits.cores(train.sparkSession), stored.n_rows // _CACHED_ROWS_PER_TASK)
+    by_user = groups.ordinary.repartition(n_partitions, "user_id").sortWithinPartitions("user_id").persist()
 
     def effects(key: str, explained: DataFrame) -> Measured:
         bias = F.sum(residual) / (F.count("*") + damping)

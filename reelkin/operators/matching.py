@@ -16,6 +16,7 @@ from reelkin import limits
 from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.functions.vectors import unit_vector
 from reelkin.kernels import top_scores
+from reelkin.operators.skew import ready_to_copy
 from reelkin.sources.scratch import measure
 
 MATCHES = "id long, matches array<long>, scores array<double>"
@@ -54,7 +55,7 @@ def top_matches(
     precision, or ``decimals`` decimals, which needs them to lie in -1..1.
     """
     height, width = _grid(queries, items)
-    asked = queries.rows.withColumn("column", every_slot(width))
+    asked = ready_to_copy(queries.rows, "id", queries.count * width).withColumn("column", every_slot(width))
     if banned is None:
         asked = asked.withColumn("banned", F.lit(None).cast("array<long>"))
     else:
@@ -62,7 +63,8 @@ def top_matches(
         pairs = banned.toDF("id", "item").groupBy("id", hash_slot(width, "item").alias("column"))
         asked = asked.join(pairs.agg(F.collect_set("item").alias("banned")), ["id", "column"], "left")
     asked = asked.withColumn("row", hash_slot(height, "id"))
-    offered = items.rows.withColumn("column", hash_slot(width, "id")).withColumn("row", every_slot(height))
+    offered = ready_to_copy(items.rows, "id", items.count * height).withColumn("column", hash_slot(width, "id"))
+    offered = offered.withColumn("row", every_slot(height))
 
     def tiled(vectors: DataFrame) -> DataFrame:
         numbered = vectors.withColumn("tile", F.col("row") * width + F.col("column")).drop("row", "column")

@@ -22,8 +22,8 @@ from reelkin.operators.cleaning import interactions
 from reelkin.operators.profiling import audience_sizes
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.reports import total
-from reelkin.operators.skew import lookup
-from reelkin.sources.scratch import measure
+from reelkin.operators.skew import lookup, ready_to_copy
+from reelkin.sources.scratch import Measured, measure
 
 _MIN_BLOCKS = 3
 
@@ -56,7 +56,7 @@ def similar_movies(ratings: DataFrame, k: int = NEIGHBORS, min_audience: int = M
     users = _users_by_task(lookup(interactions(ratings), movies, ["movie_id"]), layout)
     # A task that sees all users has final counts, and can keep just the best cells.
     final_k = k if layout.n_shards == 1 else None
-    cells = users.cogroup(_movies_by_task(movies.rows, layout)).applyInArrow(
+    cells = users.cogroup(_movies_by_task(movies, layout)).applyInArrow(
         lambda rated, listed: overlaps.movie_pairs(rated, listed, final_k), "movie1 long, movie2 long, n_shared long"
     )
     if final_k is None:
@@ -75,8 +75,10 @@ def _users_by_task(placed_ratings: DataFrame, layout: _Layout) -> GroupedData:
     )
 
 
-def _movies_by_task(movies: DataFrame, layout: _Layout) -> GroupedData:
-    copies = movies.withColumn("other", every_slot(layout.n_blocks)).withColumn("shard", every_slot(layout.n_shards))
+def _movies_by_task(movies: Measured, layout: _Layout) -> GroupedData:
+    """Each movie in every task whose tile has its block for rows or columns."""
+    spread = ready_to_copy(movies.rows, "movie_id", movies.n_rows * layout.n_blocks * layout.n_shards)
+    copies = spread.withColumn("other", every_slot(layout.n_blocks)).withColumn("shard", every_slot(layout.n_shards))
     return layout.grouped(
         copies.select(
             layout.task("block", "other", F.col("shard")),

@@ -13,6 +13,7 @@ from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.sources.scratch import Measured, measure
 
 _TILES_PER_TASK = 8
+_COPIES_PER_TASK = 1_000_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Measured:
@@ -20,6 +21,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Measured:
     return measure(rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys))
 
 
+def ready_to_copy(rows: DataFrame, key: str, n_copied_rows: int) -> DataFrame:
+    """Spread a small table over enough tasks before it is copied to that many rows."""
+    n_tasks = min(n_copied_rows // _COPIES_PER_TASK, limits.shuffle_width(rows.sparkSession))
+    return rows.repartition(n_tasks, key) if n_tasks > 1 else rows
+
+
 def lookup(
     rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -12,10 +12,11 @@ _AGREEMENT = "count(user1) AS n_pairs, count(correlation) AS n_defined, round(av
 
 def _co_ratings(pairs: str) -> str:
     return f"""
-    WITH clean AS ({CLEAN_RATINGS})
-    SELECT user1, user2, a.movie_id, a.rating AS rating1, b.rating AS rating2
-    FROM (SELECT DISTINCT user1, user2 FROM ({pairs}))
-    JOIN clean a ON a.user_id = user1 JOIN clean b ON b.user_id = user2 AND b.movie_id = a.movie_id
+    WITH clean AS ({CLEAN_RATINGS}), firsts AS MATERIALIZED (
+        SELECT user1, user2, movie_id, rating AS rating1
+        FROM (SELECT DISTINCT user1, user2 FROM ({pairs})) JOIN clean ON user_id = user1
+    )
+    SELECT firsts.*, rating AS rating2 FROM firsts JOIN clean ON user_id = user2 AND clean.movie_id = firsts.movie_id
     """
 
 

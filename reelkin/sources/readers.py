@@ -77,9 +77,12 @@ def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of text files with their file's name. Only a line feed ends a line."""
-    lines = reader.schema("value string").text(str(path), lineSep="\n")
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))
+    """The lines of all files under a path, each with its file's full name. Only a line feed ends a line.
+
+    Lines are kept whole, so that a rejected one can be quarantined exactly as it was delivered.
+    """
+    lines = reader.schema(schemas.EXPORT_LINE).text(str(path), lineSep="\n", recursiveFileLookup=True)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), "line_text")
 
 
 def _as_ratings(rows: DataFrame, source: str) -> DataFrame:

@@ -19,6 +19,7 @@ def declare(**columns: T.DataType) -> T.StructType:
 
 RATINGS = declare(user_id=LONG, movie_id=LONG, rating=DOUBLE, rated_at=TIMESTAMP)
 SPLIT_RATINGS = declare(user_id=LONG, movie_id=LONG, rating=DOUBLE)
+EXPORT_LINE = declare(line_text=STRING)
 RATING_LINES = declare(line_id=LONG, file_name=STRING, line_text=STRING)
 RATING_CHANGES = declare(
     change_id=LONG,

@@ -117,7 +117,8 @@ def test_bad_rows_and_lines_are_quarantined_with_their_reason(spark, run, odd_di
     run(f"ingest --source {tmp_path}/day1.csv --target {tmp_path}/typed")
     assert tuples(spark.read.parquet(f"{tmp_path}/typed/ratings")) == [(1, 2, 4.5, None)]
     rejected = tuples(spark.read.parquet(f"{tmp_path}/typed/quarantine"), "file_name", "reason")
-    assert rejected == [("day1.csv", reason) for reason in ("bad_id", "bad_rating", "field_count")]
+    delivered = (tmp_path / "day1.csv").as_uri().replace("///", "/")
+    assert rejected == [(delivered, reason) for reason in ("bad_id", "bad_rating", "field_count")]
 
 
 def test_a_study_keeps_finished_stages_and_redoes_stopped_or_outdated_ones(spark, odd_tables, tmp_path, caplog):

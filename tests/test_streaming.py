@@ -99,8 +99,11 @@ def test_twins_are_added_updated_and_withdrawn(tight, tmp_path):
 
 
 def test_arriving_csv_lines_are_loaded_exactly_once(spark, tmp_path):
+    def by_file(rows, *columns: str) -> list[tuple]:
+        return [(Path(file).name, *values) for file, *values in tuples(rows, "file_name", *columns)]
+
     def load() -> list[tuple]:
-        return tuples(ingest.ingest_lines(spark, str(inbox), str(target), pace=ONE_BY_ONE), "file_name", "user_id")
+        return by_file(ingest.ingest_lines(spark, str(inbox), str(target), pace=ONE_BY_ONE), "user_id")
 
     inbox, target = tmp_path / "inbox", tmp_path / "target"
     inbox.mkdir()
@@ -112,4 +115,5 @@ def test_arriving_csv_lines_are_loaded_exactly_once(spark, tmp_path):
         record.unlink()
     (inbox / "b.csv").write_text("5,6,0.5,\n")
     assert load() == [("a.csv", 1), ("a.csv", 1), ("b.csv", 5)]
-    assert tuples(spark.read.parquet(f"{target}/quarantine")) == [("a.csv", "1;2;3;4", "field_count")]
+    rejected = spark.read.parquet(f"{target}/quarantine")
+    assert by_file(rejected, "line_text", "reason") == [("a.csv", "1;2;3;4", "field_count")]
