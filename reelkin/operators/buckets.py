@@ -19,7 +19,8 @@ from reelkin import limits
 from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.functions.sets import allowed_difference, as_fraction, jaccard, reaches
 from reelkin.kernels import overlaps
-from reelkin.operators.histories import SIZED_PAIR, Histories, lower_id_first, side
+from reelkin.operators.histories import Histories
+from reelkin.operators.pairs import SIZED_PAIR, lower_id_first, side
 from reelkin.operators.skew import hot_keys
 from reelkin.sources.scratch import Measured, materialize, measure
 

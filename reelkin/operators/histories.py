@@ -18,13 +18,11 @@ from reelkin.defaults import MIN_MOVIES
 from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.functions.sets import bit_length, div, id_list, jaccard, pairs_among, power_of_two
 from reelkin.operators.cleaning import interactions
+from reelkin.operators.pairs import PAIR, lower_id_first, side
 from reelkin.operators.reports import total
 from reelkin.operators.skew import hot_keys, lookup, spread_join
 from reelkin.sources.scratch import materialize, measure
 
-PAIR = ["user1", "user2"]
-SIZED_PAIR = [*PAIR, "n_movies1", "n_movies2"]
-
 
 def movie_sets(ratings: DataFrame, min_movies: int = MIN_MOVIES) -> DataFrame:
     """Each active user's whole history as one text, for export. Searches use pieces instead."""
@@ -101,12 +99,6 @@ def identical_history_groups(ratings: DataFrame) -> DataFrame:
     )
 
 
-def side(rows: DataFrame, number: int, *keep: str) -> DataFrame:
-    """Name a table's columns for one side of a pair: ``user1, n_movies1`` and so on."""
-    names = {name: f"{name}{number}" for name in rows.columns if name not in keep}
-    return rows.withColumnsRenamed({**names, "user_id": f"user{number}"})
-
-
 def user_pair_count() -> Column:
     """How many pairs of users a scored pair of leaders stands for."""
     within = pairs_among(F.col("n_copies1"))
@@ -211,23 +203,3 @@ class Histories:
             rows = spread_join(materialize(rows), users, key) if is_crowded else rows.join(users, key)
         once = (F.col("leader1") != F.col("leader2")) | (F.col("user1") < F.col("user2"))
         return lower_id_first(rows.where(once).drop("leader1", "leader2"))
-
-
-def _other_side(pairs: DataFrame) -> dict[str, str]:
-    """For each column that belongs to one side of a pair, its counterpart."""
-    opposite = {"1": "2", "2": "1"}
-    return {name: name[:-1] + opposite[name[-1]] for name in pairs.columns if name[-1] in opposite}
-
-
-def lower_id_first(pairs: DataFrame) -> DataFrame:
-    """Swap the sides of those pairs whose first user has the higher id."""
-    swaps = _other_side(pairs).items()
-    return pairs.withColumns({name: F.expr(f"if(user1 <= user2, {name}, {other})") for name, other in swaps})
-
-
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair as seen from either side; a leader's pair with itself stays one row."""
-    swaps = _other_side(pairs)
-    views = F.array(F.struct(*swaps), F.struct(*(F.col(other).alias(name) for name, other in swaps.items())))
-    n_views = F.when(F.col("user1") == F.col("user2"), 1).otherwise(2)
-    return pairs.select(F.inline(F.slice(views, 1, n_views)), *(name for name in pairs.columns if name not in swaps))

@@ -12,7 +12,7 @@ from reelkin import limits
 from reelkin.functions.ratings import has_ids
 from reelkin.functions.sets import jaccard
 from reelkin.operators.cleaning import interactions, merge_repeats
-from reelkin.operators.histories import PAIR, side
+from reelkin.operators.pairs import PAIR, side
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.skew import lookup, spread_join
 from reelkin.sources.scratch import Measured, materialize, measure

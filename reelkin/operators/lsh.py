@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from reelkin.defaults import MIN_MOVIES
 from reelkin.functions.sets import pairs_among
 from reelkin.operators.buckets import Buckets
-from reelkin.operators.histories import Histories, history_pieces, side
+from reelkin.operators.histories import Histories, history_pieces
 from reelkin.operators.minhash import HashFamily, band_buckets
+from reelkin.operators.pairs import side
 from reelkin.operators.skew import lookup
 
 BUCKET = ["band", "bucket"]

@@ -12,9 +12,10 @@ from reelkin.functions.hashing import hash_slot
 from reelkin.functions.ratings import is_relevant
 from reelkin.operators.buckets import Buckets, with_bitmaps
 from reelkin.operators.cleaning import clean_ratings
-from reelkin.operators.histories import PAIR, SIZED_PAIR, Histories, both_directions
+from reelkin.operators.histories import Histories
 from reelkin.operators.lsh import BandIndex
 from reelkin.operators.minhash import HashFamily, band_minima
+from reelkin.operators.pairs import PAIR, SIZED_PAIR, both_directions
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.skew import lookup
 from reelkin.sources.scratch import materialize, measure

@@ -10,8 +10,9 @@ from reelkin.defaults import MIN_MOVIES, TWIN_SIMILARITY
 from reelkin.functions.vectors import unit_vector
 from reelkin.operators import als
 from reelkin.operators.components import lowest_connected
-from reelkin.operators.histories import PAIR, Histories, both_directions
+from reelkin.operators.histories import Histories
 from reelkin.operators.lsh import BandIndex
+from reelkin.operators.pairs import PAIR, both_directions
 from reelkin.operators.skew import lookup
 from reelkin.sources.scratch import materialize
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from reelkin.defaults import TOP_PAIRS
 from reelkin.functions.sets import pairs_among, union_size
 from reelkin.operators.buckets import Buckets
-from reelkin.operators.histories import PAIR, SIZED_PAIR, side
 from reelkin.operators.lsh import BUCKET, BandIndex
+from reelkin.operators.pairs import PAIR, SIZED_PAIR, side
 from reelkin.operators.ranking import top_per_group, top_rows
 from reelkin.operators.reports import total
 from reelkin.operators.set_join import rival_pairs

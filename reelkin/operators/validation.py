@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelkin.defaults import SIMILARITY_SEED, TOP_PAIRS
 from reelkin.functions.hashing import shuffle_key
 from reelkin.functions.sets import div, similarity_level
-from reelkin.operators.histories import PAIR
 from reelkin.operators.listed_pairs import PairOverlap, distinct_pairs
+from reelkin.operators.pairs import PAIR
 from reelkin.operators.profiling import distinct_users
 from reelkin.operators.ranking import number_in_ranges, top_rows
 from reelkin.operators.reports import group_over

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import BETA, MIN_MOVIES
 from reelkin.operators.cleaning import clean_ratings
-from reelkin.operators.histories import PAIR
+from reelkin.operators.pairs import PAIR
 from reelkin.operators.popularity import damped_scores
 from reelkin.plans.stores import RatingStore, TwinStore
 from reelkin.plans.twins import load_family

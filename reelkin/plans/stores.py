@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 from reelkin.defaults import MIN_MOVIES
 from reelkin.operators import changes as feed
 from reelkin.operators.buckets import Buckets
-from reelkin.operators.histories import PAIR, Histories
+from reelkin.operators.histories import Histories
 from reelkin.operators.lsh import BUCKET, BandIndex, user_buckets
 from reelkin.operators.minhash import HashFamily
+from reelkin.operators.pairs import PAIR
 from reelkin.operators.popularity import movie_stats
 from reelkin.operators.skew import lookup
 from reelkin.sources import files

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import listed_pairs, validation
 from reelkin.operators import top_pairs as top
-from reelkin.operators.histories import PAIR, SIZED_PAIR
+from reelkin.operators.pairs import PAIR, SIZED_PAIR
 from reelkin.plans import twins
 from reelkin.queries.inputs import band_index
 from reelkin.sources import writers

@@ -8,7 +8,8 @@ from reelkin.defaults import CLOSE_SIMILARITY
 from reelkin.functions.sets import union_size
 from reelkin.operators import histories, lsh, minhash, neighbors, search_reports, segments, set_join
 from reelkin.operators import similar_movies as audiences
-from reelkin.operators.histories import PAIR, Histories
+from reelkin.operators.histories import Histories
+from reelkin.operators.pairs import PAIR
 from reelkin.operators.top_pairs import candidate_counts
 from reelkin.plans import refresh, twins
 from reelkin.queries.inputs import band_index, hash_family

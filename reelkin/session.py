@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Writing the three splits side by side spares a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Spark 4.1.2 can plan a join on a union's shared partitioning and then fail to keep it.
     "spark.sql.unionOutputPartitioning": "false",
     # A job is many short plans: keep their generated code, and skip a call-site lookup per expression.

@@ -1 +1 @@
-"""Reading and writing: schemas, files, saved splits and models, and tables that take updates."""
+"""Reading and writing: schemas, files, saved splits and stages, and tables that take updates."""

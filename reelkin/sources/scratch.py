@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from reelkin import limits
 from reelkin.sources import files
 
+# Small row groups bound what a reader decodes at once, also where rows hold long arrays.
+_WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 _ROW_OVERHEAD_BYTES = 16
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -75,7 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now, store them in the shared folder and return the stored copy."""
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,10 +12,10 @@ import pytest
 from reelkin import cli
 from reelkin.operators import als
 from reelkin.plans import factors, refresh, studies
+from reelkin.plans.model_store import ModelStore
 from reelkin.plans.stores import RatingStore
 from reelkin.queries import baseline_sql, pairs_sql, ratings_sql, similarity_sql, splits_sql
 from reelkin.queries.inputs import saved_splits
-from reelkin.sources.model_store import ModelStore
 from reelkin.sources.split_store import read_splits
 from tests import world
 from tests.support import Stop, assert_same_rows, run_sql, stop_before_writing, tuples

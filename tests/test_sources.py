@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.operators.als import FactorModel, Params
+from reelkin.plans.model_store import ModelStore
 from reelkin.sources import files, readers, scratch
-from reelkin.sources.model_store import ModelStore
 from reelkin.sources.schemas import LONG, STRING, SchemaError, declare
 from reelkin.sources.split_store import read_splits, write_splits
 from reelkin.sources.versioned import VersionedTable
