@@ -19,6 +19,7 @@ from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.functions.sets import bit_length, div, id_list, jaccard, pairs_among, power_of_two
 from reelkin.operators.cleaning import interactions
 from reelkin.operators.pairs import PAIR, lower_id_first, side
+from reelkin.operators.ranking import top_per_group
 from reelkin.operators.reports import total
 from reelkin.operators.skew import hot_keys, lookup, spread_join
 from reelkin.sources.scratch import materialize, measure
@@ -39,7 +40,7 @@ def history_pieces(ratings: DataFrame, min_movies: int = MIN_MOVIES) -> DataFram
     nearly all have no other.
     """
     rated = interactions(ratings)
-    hot = hot_keys(rated, ["user_id"], limits.GROUP_ROWS.of(ratings.sparkSession))
+    hot = hot_keys(ratings, ["user_id"], limits.GROUP_ROWS.of(ratings.sparkSession))
     if hot.n_rows:
         whole = _whole_histories(rated.join(hot.for_join, "user_id", "anti"))
         pieces = whole.unionByName(_cut_histories(rated.join(hot.for_join, "user_id", "semi")))
@@ -193,13 +194,22 @@ class Histories:
             F.lit(1.0).alias("similarity"),
         )
 
-    def expand(self, scored: DataFrame, members: DataFrame | None = None) -> DataFrame:
-        """Turn scored pairs of leaders into the pairs of users, ``user1 < user2``, that they stand for."""
-        members = (self.members if members is None else members).select("user_id", "leader")
-        is_crowded = self.most_copies**2 > limits.JOIN_ROWS.of(scored.sparkSession)
-        rows = scored.drop("n_copies1", "n_copies2").withColumnsRenamed({"user1": "leader1", "user2": "leader2"})
+    def expand(self, scored: DataFrame, lowest: int | None = None) -> DataFrame:
+        """Turn scored pairs of leaders into the pairs of users, ``user1 < user2``, that they stand for.
+
+        A top list, in which ties go to the lower ids, can ask for just the ``lowest`` copies of each leader.
+        """
+        copies, most = self.members.where(F.col("n_copies") > 1), self.most_copies
+        if lowest is not None and lowest < most:
+            copies, most = top_per_group(copies, ["leader"], ["user_id"], lowest), lowest
+        rows = scored.withColumnsRenamed({"user1": "leader1", "user2": "leader2"})
         for number in (1, 2):
-            key, users = [f"leader{number}"], side(members, number)
-            rows = spread_join(materialize(rows), users, key) if is_crowded else rows.join(users, key)
+            leader, user, users = f"leader{number}", f"user{number}", side(copies.select("user_id", "leader"), number)
+            if most**2 <= limits.JOIN_ROWS.of(scored.sparkSession):
+                rows = rows.join(users, leader, "left").withColumn(user, F.coalesce(user, leader))
+            else:
+                stored, is_single = materialize(rows), F.col(f"n_copies{number}") == 1
+                multiplied = spread_join(stored.where(~is_single), users, [leader])
+                rows = stored.where(is_single).withColumn(user, F.col(leader)).unionByName(multiplied)
         once = (F.col("leader1") != F.col("leader2")) | (F.col("user1") < F.col("user2"))
-        return lower_id_first(rows.where(once).drop("leader1", "leader2"))
+        return lower_id_first(rows.where(once).drop("leader1", "leader2", "n_copies1", "n_copies2"))

@@ -14,8 +14,9 @@ from reelkin.functions.sets import jaccard
 from reelkin.operators.cleaning import interactions, merge_repeats
 from reelkin.operators.pairs import PAIR, side
 from reelkin.operators.ranking import top_per_group
+from reelkin.operators.reports import total
 from reelkin.operators.skew import lookup, spread_join
-from reelkin.sources.scratch import Measured, materialize, measure
+from reelkin.sources.scratch import Measured, measure
 
 SKETCH_SIZE = 128
 
@@ -58,15 +59,20 @@ class PairOverlap:
         pairs = distinct_pairs(pairs)
         rated = measure(merge_repeats(_of_listed_users(ratings, pairs)).drop("n_rows"))
         sizes = measure(rated.rows.groupBy("user_id").agg(F.count("*").alias("n_movies")))
-        sized = materialize(_attach(pairs, sizes, "left").fillna(0, ["n_movies1", "n_movies2"]))
+        n_steps = F.least("n_movies1", "n_movies2")
+        sized = measure(_attach(pairs, sizes, "left").fillna(0, ["n_movies1", "n_movies2"]), n_steps=total(n_steps))
 
         def either(first: str, second: str) -> Column:
             return F.when(F.col("first_is_shorter"), F.col(first)).otherwise(F.col(second))
 
-        walks = sized.withColumn("first_is_shorter", F.col("n_movies1") <= F.col("n_movies2")).select(
-            *PAIR, "first_is_shorter", either("user1", "user2").alias("user_id")
+        walks = sized.rows.withColumn("first_is_shorter", F.col("n_movies1") <= F.col("n_movies2")).select(
+            *PAIR, "first_is_shorter", either("user1", "user2").alias("user_id"), n_steps.alias("n_steps")
         )
-        walked = spread_join(walks, rated.rows.withColumnRenamed("rating", "walked_rating"), ["user_id"])
+        steps = rated.rows.withColumnRenamed("rating", "walked_rating")
+        if sized.totals["n_steps"] <= limits.JOIN_ROWS.of(pairs.sparkSession):
+            walked = walks.join(steps, "user_id")
+        else:
+            walked = spread_join(walks, steps, ["user_id"], n_partners=F.greatest("n_steps", F.lit(1)))
         probes = walked.withColumn("user_id", either("user2", "user1"))
         shared = lookup(probes, rated, ["user_id", "movie_id"]).select(
             *PAIR,
@@ -74,7 +80,7 @@ class PairOverlap:
             either("walked_rating", "rating").alias("rating1"),
             either("rating", "walked_rating").alias("rating2"),
         )
-        return cls(sized, shared)
+        return cls(sized.rows, shared)
 
     def co_ratings(self) -> DataFrame:
         """The shared movies for which both users have a clean rating."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,8 +17,8 @@ _COPIES_PER_TASK = 1_000_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Measured:
-    """The keys with more than ``max_rows`` rows, found by a count that is combined before the shuffle."""
-    return measure(rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys))
+    """The non-null keys with more than ``max_rows`` rows. Only the keys are read, and counts are combined early."""
+    return measure(rows.dropna(subset=keys).groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys))
 
 
 def ready_to_copy(rows: DataFrame, key: str, n_copied_rows: int) -> DataFrame:
@@ -38,18 +38,21 @@ def lookup(
     stored = table if isinstance(table, Measured) else measure(table)
     if stored.is_small:
         return rows.join(F.broadcast(stored.rows), list(keys), how)
-    return spread_join(rows, stored.rows, keys, how)
+    return spread_join(rows, stored.rows, keys, how, n_partners=F.lit(1))
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", n_partners: Column | None = None
+) -> DataFrame:
     """Equi-join in which each key with too much output is cut into a grid of tiles.
 
     A left row falls in one row of its key's grid and is copied along it, a right row likewise in one
-    column, so every two rows still meet exactly once. Both inputs are read twice, first for their keys
-    alone. Joins other than inner need unique keys on the right.
+    column, so every two rows still meet exactly once. The keys of both inputs are counted first, or only
+    those on the left if ``n_partners`` says how many right rows a left row meets. Joins other than inner need
+    unique keys on the right.
     """
     keys = list(keys)
-    grids = measure(_tile_grids(left, right, keys))
+    grids = measure(_tile_grids(_key_counts(left, right, keys, n_partners), keys))
     if not grids.n_rows:
         return left.join(right, keys, how)
     tile = [*keys, "_left_tile", "_right_tile"]
@@ -72,16 +75,20 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_left_tile", "_right_tile")
 
 
-def _tile_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _key_counts(left: DataFrame, right: DataFrame, keys: list[str], n_partners: Column | None) -> DataFrame:
+    if n_partners is None:
+        sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+        counts = sides.groupBy(*keys).agg(F.count_if("_is_left"), F.count_if(~F.col("_is_left")))
+    else:
+        counts = left.groupBy(*keys).agg(F.count("*"), F.max(n_partners))
+    return counts.toDF(*keys, "_n_left", "_n_right")
+
+
+def _tile_grids(sizes: DataFrame, keys: list[str]) -> DataFrame:
     """For each crowded key, a grid of roughly square tiles, which copies the fewest rows."""
-    spark = left.sparkSession
+    spark = sizes.sparkSession
     max_rows = limits.JOIN_ROWS.of(spark)
-    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
-    sizes = sides.groupBy(*keys).agg(
-        F.count_if("_is_left").cast("double").alias("_n_left"),
-        F.greatest(F.count_if(~F.col("_is_left")), F.lit(1)).alias("_n_right"),
-    )
-    n_left, n_right = F.col("_n_left"), F.col("_n_right")
+    n_left, n_right = F.col("_n_left").cast("double"), F.col("_n_right")
     tiles = F.least(F.ceil(n_left * n_right / max_rows), F.lit(_TILES_PER_TASK * limits.shuffle_width(spark)))
     left_tiles = F.least(F.ceil(F.sqrt(tiles * n_left / n_right)), tiles)
     return sizes.where(n_left * n_right > max_rows).select(

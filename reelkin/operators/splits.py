@@ -15,7 +15,7 @@ from reelkin.defaults import SPLIT_SEED, SPLIT_WEIGHTS, SPLITS
 from reelkin.functions.hashing import shuffle_key
 from reelkin.functions.ratings import is_relevant
 from reelkin.functions.sets import div
-from reelkin.operators.cleaning import clean_ratings, valid_ratings
+from reelkin.operators.cleaning import clean_ratings
 from reelkin.operators.ranking import Groups
 from reelkin.operators.reports import each_of, group_over, total
 
@@ -23,7 +23,7 @@ _RATING = ["user_id", "movie_id", "rating"]
 
 
 def _by_user(ratings: DataFrame) -> Groups:
-    return Groups.of(valid_ratings(ratings), ["user_id"]).transform(clean_ratings)
+    return Groups.of(ratings, ["user_id"]).transform(clean_ratings)
 
 
 def _shuffle_ranks(ratings: DataFrame, seeds: Sequence[int]) -> DataFrame:

@@ -40,11 +40,7 @@ def most_similar(index: BandIndex, k: int = TOP_PAIRS) -> DataFrame:
     scored = histories.identical_pairs()
     if histories.n_identical_pairs < k:
         scored = scored.unionByName(_best_different_leaders(index, k))
-    members = histories.members
-    if histories.most_copies > k + 1:
-        members = top_per_group(members, ["leader"], ["user_id"], k + 1)
-    bounded = replace(histories, most_copies=min(histories.most_copies, k + 1))
-    pairs = bounded.expand(scored.orderBy(-F.col("similarity"), *PAIR).limit(k), members)
+    pairs = histories.expand(scored.orderBy(-F.col("similarity"), *PAIR).limit(k), lowest=k + 1)
     return top_pairs(pairs.select(*SIZED_PAIR, "similarity"), k)
 
 

@@ -7,7 +7,7 @@ a stop therefore sees the same input, and skips the tables that it had already w
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +48,22 @@ def pin_parameters(spark: SparkSession, store: str, **parameters) -> None:
         raise ValueError(f"The store {store} was built with other parameters; see {path}.")
 
 
-def among(table: DataFrame | Measured, *keys: str) -> RowFilter:
-    """A filter for the rows that match a table on its unique keys, which are by default all its columns."""
-    stored = table if isinstance(table, Measured) else measure(table)
-    return lambda rows: lookup(rows, stored, keys or stored.rows.columns, "semi")
+def among(keys: DataFrame | Measured) -> RowFilter:
+    """A filter for the rows that match one of the given distinct keys, however many rows a key has."""
+    stored = keys if isinstance(keys, Measured) else measure(keys)
+    return lambda rows: lookup(rows, stored, stored.rows.columns, "semi")
+
+
+def keyed_like(batch: Measured, keys: Sequence[str]) -> RowFilter:
+    """A filter for the stored rows that have the same unique key as a row of a batch. No such key can be hot."""
+    return lambda rows: rows.join(batch.for_join, list(keys), "semi")
 
 
 def add_up(table: VersionedTable, version: int, increments: DataFrame) -> None:
     """Add one row of increments per key to a table of running totals."""
     if version > 0:
         stored = measure(increments)
-        before = table.read(version - 1, among(stored, *table.keys))
+        before = table.read(version - 1, keyed_like(stored, table.keys))
         totals = (F.sum(name).alias(name) for name in table.schema.names if name not in table.keys)
         increments = before.unionByName(stored.rows).groupBy(*table.keys).agg(*totals)
     table.upsert(version, increments)
@@ -69,7 +74,8 @@ def append_unseen(table: VersionedTable, version: int, rows: DataFrame) -> DataF
     rows = rows.select(*table.schema.names).distinct()
     if version > 0:
         offered = measure(rows)
-        rows = offered.rows.join(table.read(version - 1, among(offered)), table.schema.names, "anti")
+        known = table.read(version - 1, keyed_like(offered, rows.columns))
+        rows = offered.rows.join(known, rows.columns, "anti")
     table.upsert(version, rows)
     return table.written_in(version)
 
@@ -94,7 +100,7 @@ class RatingStore:
         """Write the changes that take effect as the given version."""
         self.quarantine.upsert(version, feed.unusable_changes(changes))
         latest = measure(feed.latest_changes(changes))
-        before = self.ratings.read(version - 1, among(latest, *feed.RATING_KEY))
+        before = self.ratings.read(version - 1, keyed_like(latest, feed.RATING_KEY))
         self.ratings.upsert(version, feed.effective_changes(latest.rows, before))
 
     def refresh_stats(self) -> None:

@@ -41,6 +41,8 @@ def start_session() -> SparkSession:
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            # Any join that loses its condition fails the test that runs it.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
