@@ -35,7 +35,7 @@ TILE_VECTORS = Limit("spark.reelkin.tileVectors", 100_000)
 # Plain values (ids, scores or links) that one task loads into NumPy arrays.
 TASK_VALUES = Limit("spark.reelkin.taskValues", 4_000_000)
 # Ratings of one movie or user up to which Spark's own ALS trains, which gathers them on one executor.
-SOLVER_RATINGS = Limit("spark.reelkin.solverRatings", 2_000_000)
+SOLVER_RATINGS = Limit("spark.reelkin.solverRatings", 10_000_000)
 
 
 def cores(spark: SparkSession) -> int:

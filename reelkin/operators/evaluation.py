@@ -1,7 +1,7 @@
 """Scoring ranked lists against the movies that users liked.
 
-Each way of matching yields *judged* rows with ``n_relevant`` and ``hits``, on which all the metrics of
-``functions.metrics`` work. A user without a relevant movie is not judged.
+Matching a list yields an *outcome*, a row with ``n_relevant`` and ``hits``, on which all the metrics of
+``functions.metrics`` work. A user without a relevant movie has no outcome.
 """
 
 from __future__ import annotations
@@ -31,30 +31,30 @@ def relevant_movies(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def judge(placed: GroupedData) -> DataFrame:
-    """Reduce groups of relevant ratings, each with its ``pos`` in the list or null, to judged rows."""
+def gather_hits(placed: GroupedData) -> DataFrame:
+    """Reduce groups of relevant ratings, each with its ``pos`` in the list or null, to outcomes."""
     return placed.agg(F.count("*").alias("n_relevant"), F.sort_array(F.collect_list("pos")).alias("hits"))
 
 
-def judge_personal_lists(entries: DataFrame, users: DataFrame, splits: DataFrame) -> DataFrame:
-    """Judge the ``user_id, pos, movie_id`` entries of the given users in each set; other users drop out.
+def personal_outcomes(entries: DataFrame, users: DataFrame, splits: DataFrame) -> DataFrame:
+    """The outcome of the given users' ``user_id, pos, movie_id`` entries in each set; other users drop out.
 
     Entries meet ratings on user and movie together, a key that cannot be hot.
     """
     key = ["user_id", "movie_id"]
     # Spark underestimates exploded lists and might broadcast them.
     placed = filter_relevant(splits).join(entries.select(*key, "pos").hint("merge"), key, "left")
-    return judge(placed.groupBy("split", "user_id")).join(users.select("user_id"), "user_id", "semi")
+    return gather_hits(placed.groupBy("split", "user_id")).join(users.select("user_id"), "user_id", "semi")
 
 
-def mean_average_precision(judged: DataFrame, **grid: Sequence) -> DataFrame:
+def mean_average_precision(outcomes: DataFrame, **grid: Sequence) -> DataFrame:
     """``n_users`` and ``mean_ap`` for every combination of the given values; null without users."""
-    scored = judged.select(*grid, metrics.average_precision().alias("ap"))
+    scored = outcomes.select(*grid, metrics.average_precision().alias("ap"))
     return group_over(scored, **grid).agg(F.count("ap").alias("n_users"), F.avg("ap").alias("mean_ap"))
 
 
 def mean_metrics(k: int | Column = LIST_LENGTH, suffix: str | None = None) -> list[Column]:
-    """Aggregates of judged rows: ``mean_ap``, then MAP, precision, recall and NDCG at k."""
+    """Aggregates of outcomes: ``mean_ap``, then MAP, precision, recall and NDCG at k."""
     at = f"_at_{suffix or k}"
     return [
         F.avg(metrics.average_precision(k)).alias("mean_ap"),

@@ -86,27 +86,27 @@ def place_in_ranking(
     return ratings.withColumn("beta", each_of(betas)).join(F.broadcast(rankings), [*keys, "movie_id"], "left")
 
 
-def judge_baseline(
+def baseline_outcomes(
     splits: DataFrame,
     on: Sequence[str] = SPLITS,
     betas: Sequence[int] = (BETA,),
     k: int = LIST_LENGTH,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Judged rows per beta, set and user for the ranking learned on train. Seen movies stay in the list."""
+    """Outcomes per beta, set and user for the ranking learned on train. Seen movies stay in the list."""
     liked = evaluation.filter_relevant(splits).where(F.col("split").isin(*on))
     placed = place_in_ranking(liked, train_stats(splits, by), betas, k, by)
-    return evaluation.judge(placed.groupBy("user_id", *by, "beta", "split"))
+    return evaluation.gather_hits(placed.groupBy("user_id", *by, "beta", "split"))
 
 
 def evaluate(splits: DataFrame, beta: int = BETA, k: int = LIST_LENGTH) -> DataFrame:
     """Mean average precision on all three sets."""
-    return evaluation.mean_average_precision(judge_baseline(splits, SPLITS, [beta], k), split=SPLITS, beta=[beta])
+    return evaluation.mean_average_precision(baseline_outcomes(splits, SPLITS, [beta], k), split=SPLITS, beta=[beta])
 
 
 def tune(splits: DataFrame, betas: Sequence[int] = BETA_GRID, k: int = LIST_LENGTH) -> DataFrame:
     """Mean average precision on val for every beta, in one pass, with the ``best`` marked."""
-    scores = evaluation.mean_average_precision(judge_baseline(splits, ["val"], betas, k), beta=betas)
+    scores = evaluation.mean_average_precision(baseline_outcomes(splits, ["val"], betas, k), beta=betas)
     indexed = scores.withColumn("grid_index", F.array_position(F.lit(list(betas)), F.col("beta")))
     return evaluation.mark_best(indexed, len(betas), _TIE_DECIMALS).drop("grid_index")
 
@@ -114,8 +114,8 @@ def tune(splits: DataFrame, betas: Sequence[int] = BETA_GRID, k: int = LIST_LENG
 def stability(seeded_splits: DataFrame, seeds: Sequence[int], beta: int = BETA) -> DataFrame:
     """Held-out mean average precision per seed, with its standard deviation over the seeds as ``spread``."""
     stored = materialize(seeded_splits.drop("row_num", "user_count"))
-    judged = judge_baseline(stored, HELD_OUT, [beta], by=["seed"])
-    scores = evaluation.mean_average_precision(judged, seed=seeds, split=HELD_OUT)
+    outcomes = baseline_outcomes(stored, HELD_OUT, [beta], by=["seed"])
+    scores = evaluation.mean_average_precision(outcomes, seed=seeds, split=HELD_OUT)
     return scores.withColumn("spread", F.round(F.stddev_samp("mean_ap").over(Window.partitionBy("split")), 12))
 
 
@@ -124,7 +124,7 @@ def metrics_by_activity(
 ) -> DataFrame:
     """Held-out ranking metrics for ``cold``, ``light`` and ``heavy`` users by train size, and for ``all``."""
 
-    def judged_in(name: str) -> Column:
+    def outcome_in(name: str) -> Column:
         counts = (F.col("split") == name) & is_relevant()
         hits = F.sort_array(F.collect_list(F.when(counts, F.col("pos"))))
         return F.struct(F.lit(name).alias("split"), F.count_if(counts).alias("n_relevant"), hits.alias("hits"))
@@ -132,14 +132,14 @@ def metrics_by_activity(
     n_train = F.count_if(F.col("split") == "train")
     users = place_in_ranking(splits, train_stats(splits), [beta], k).groupBy("user_id").agg(
         F.when(n_train == 0, "cold").when(n_train < heavy_from, "light").otherwise("heavy").alias("activity"),
-        F.array(*map(judged_in, HELD_OUT)).alias("judged"),
+        F.array(*map(outcome_in, HELD_OUT)).alias("outcomes"),
     )
-    judged = (
-        users.select("activity", F.inline("judged"))
+    outcomes = (
+        users.select("activity", F.inline("outcomes"))
         .where(F.col("n_relevant") > 0)
         .withColumn("activity", F.explode(F.array("activity", F.lit("all"))))
     )
-    return judged.groupBy("split", "activity").agg(F.count("*").alias("n_users"), *evaluation.mean_metrics(k))
+    return outcomes.groupBy("split", "activity").agg(F.count("*").alias("n_users"), *evaluation.mean_metrics(k))
 
 
 def recommend_unseen(clean: DataFrame, beta: int = BETA, k: int = LIST_LENGTH) -> DataFrame:

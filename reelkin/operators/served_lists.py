@@ -32,8 +32,8 @@ def list_entries(lists: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     )
 
 
-def judge_lists(lists: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """A judged row for every list whose user has a relevant clean rating, empty lists included.
+def list_outcomes(lists: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The outcome of every list whose user has a relevant clean rating, empty lists included.
 
     Entries meet ratings on user and movie together, so an account with many lists and many ratings costs
     their sum and not their product.
@@ -44,25 +44,25 @@ def judge_lists(lists: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> D
     matched = lookup(entries, liked, ["user_id", "movie_id"])
     hits = matched.groupBy("list_id").agg(F.sort_array(F.collect_list("pos")).alias("hits"))
     counts = liked.rows.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
-    judged = lookup(lists.select("list_id", "user_id", "ranker"), counts, ["user_id"]).join(hits, "list_id", "left")
-    return judged.withColumn("hits", F.coalesce("hits", F.array().cast("array<long>")))
+    outcomes = lookup(lists.select("list_id", "user_id", "ranker"), counts, ["user_id"]).join(hits, "list_id", "left")
+    return outcomes.withColumn("hits", F.coalesce("hits", F.array().cast("array<long>")))
 
 
-def average_precisions(judged: DataFrame) -> DataFrame:
-    """Each judged list's number of hits and average precision."""
-    n_hits = F.size("hits").cast("long").alias("n_hits")
-    return judged.select("list_id", "user_id", "ranker", "n_relevant", n_hits, metrics.average_precision().alias("ap"))
+def average_precisions(outcomes: DataFrame) -> DataFrame:
+    """Each scored list's number of hits and average precision."""
+    n_hits, ap = F.size("hits").cast("long"), metrics.average_precision()
+    return outcomes.select("list_id", "user_id", "ranker", "n_relevant", n_hits.alias("n_hits"), ap.alias("ap"))
 
 
-def ranking_metrics(judged: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
+def ranking_metrics(outcomes: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
     """Mean metrics per ranker and cutoff ``k``."""
-    at_cutoffs = judged.withColumn("k", each_of(cutoffs)).groupBy("ranker", "k")
+    at_cutoffs = outcomes.withColumn("k", each_of(cutoffs)).groupBy("ranker", "k")
     return at_cutoffs.agg(F.count("*").alias("n_lists"), *evaluation.mean_metrics(F.col("k"), suffix="k"))
 
 
-def compare_rankers(judged: DataFrame) -> DataFrame:
+def compare_rankers(outcomes: DataFrame) -> DataFrame:
     """For each two rankers, a paired comparison of mean average precision on the users they both served."""
-    scores = materialize(judged.groupBy("user_id", "ranker").agg(F.avg(metrics.average_precision()).alias("score")))
+    scores = materialize(outcomes.groupBy("user_id", "ranker").agg(F.avg(metrics.average_precision()).alias("score")))
     first, second = (scores.toDF("user_id", f"ranker{number}", f"score{number}") for number in (1, 2))
     difference = F.round(F.col("score1") - F.col("score2"), 12)
     return spread_join(first, second, ["user_id"]).where("ranker1 < ranker2").groupBy("ranker1", "ranker2").agg(

@@ -57,16 +57,19 @@ def spread_join(
         return left.join(right, keys, how)
     tile = [*keys, "_left_tile", "_right_tile"]
     width = limits.shuffle_width(left.sparkSession)
+    # A null key meets nothing, but an outer join keeps its rows, so it needs its tiles too.
+    grid = grids.for_join.withColumnsRenamed({key: f"_grid_{key}" for key in keys})
+    same_key = [F.col(key).eqNullSafe(F.col(f"_grid_{key}")) for key in keys]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         # Only whole numbers pick the tile: a recomputed float sum could differ and move its row.
         ids = [field.name for field in rows.schema if isinstance(field.dataType, T.IntegralType)]
         return (
-            rows.join(grids.for_join, keys, "left")
+            rows.join(grid, same_key, "left")
             .fillna(1, ["_left_tiles", "_right_tiles"])
             .withColumn(f"_{own}_tile", hash_slot(F.col(f"_{own}_tiles"), *keys, *ids))
             .withColumn(f"_{other}_tile", every_slot(F.col(f"_{other}_tiles")))
-            .drop("_left_tiles", "_right_tiles")
+            .drop(*grid.columns)
             # A fixed width, because adaptive execution would merge tiles by their small input.
             .repartition(width, *tile)
         )

@@ -46,16 +46,16 @@ def attach_global_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_predictions_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per held-out set and user: the places where the baseline's list holds a liked movie, and their score."""
-    judged = popularity.judge_baseline(labelled_ratings(spark, data_dir), HELD_OUT)
-    return judged.select(
+    outcomes = popularity.baseline_outcomes(labelled_ratings(spark, data_dir), HELD_OUT)
+    return outcomes.select(
         "split", "user_id", "n_relevant", id_list("hits").alias("hit_places"), metrics.average_precision().alias("ap")
     )
 
 
 def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's mean average precision on the held-out sets, without saving the splits."""
-    judged = popularity.judge_baseline(labelled_ratings(spark, data_dir), HELD_OUT)
-    return evaluation.mean_average_precision(judged, split=HELD_OUT)
+    outcomes = popularity.baseline_outcomes(labelled_ratings(spark, data_dir), HELD_OUT)
+    return evaluation.mean_average_precision(outcomes, split=HELD_OUT)
 
 
 def evaluate_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +93,8 @@ def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% bootstrap interval around the baseline's held-out mean average precision."""
-    judged = popularity.judge_baseline(labelled_ratings(spark, data_dir), HELD_OUT)
-    interval = bootstrap.mean_interval(judged.withColumn("ap", metrics.average_precision()), "split", "ap")
+    outcomes = popularity.baseline_outcomes(labelled_ratings(spark, data_dir), HELD_OUT)
+    interval = bootstrap.mean_interval(outcomes.withColumn("ap", metrics.average_precision()), "split", "ap")
     return interval.withColumnsRenamed({"n": "n_users", "mean": "mean_ap"})
 
 

@@ -15,14 +15,14 @@ def ideal_gain(k: str) -> str:
 
 
 def _baseline(splits: str = SPLIT_RATINGS, betas: str = "90000") -> str:
-    """The tables ``splits``, ``judged`` per user, and ``scores`` per beta and set."""
+    """The tables ``splits``, ``outcomes`` per user, and ``scores`` per beta and set."""
     return f"""
     splits AS ({splits}), betas AS (SELECT unnest([{betas}])::BIGINT AS beta),
     ranking AS (
         SELECT beta, movie_id,
                row_number() OVER (PARTITION BY beta ORDER BY sum(rating) / (count(*) + beta) DESC, movie_id) AS pos
         FROM splits, betas WHERE split = 'train' GROUP BY beta, movie_id QUALIFY pos <= 100
-    ), judged AS (
+    ), outcomes AS (
         SELECT *, {PRECISION_SUM} / n_relevant AS ap FROM (
             SELECT beta, split, user_id, count(*) AS n_relevant,
                    coalesce(list(pos ORDER BY pos) FILTER (pos IS NOT NULL), []) AS hits
@@ -31,7 +31,7 @@ def _baseline(splits: str = SPLIT_RATINGS, betas: str = "90000") -> str:
         )
     ), scores AS (
         SELECT split, beta, count(ap) AS n_users, avg(ap) AS mean_ap
-        FROM {SPLIT_NAMES} CROSS JOIN betas LEFT JOIN judged USING (split, beta) GROUP BY split, beta
+        FROM {SPLIT_NAMES} CROSS JOIN betas LEFT JOIN outcomes USING (split, beta) GROUP BY split, beta
     )"""
 
 
@@ -46,7 +46,7 @@ ATTACH_GLOBAL_RANKING = f"SELECT user_id, pos, movie_id FROM ({RELEVANT_ITEMS}),
 JOIN_PREDICTIONS_LABELS = f"""
 WITH {_baseline()}
 SELECT split, user_id, n_relevant, coalesce(array_to_string(hits, ','), '') AS hit_places, ap
-FROM judged WHERE split <> 'train'
+FROM outcomes WHERE split <> 'train'
 """
 
 EVALUATE_POPULARITY = f"WITH {_baseline()} SELECT * FROM scores"
@@ -80,14 +80,14 @@ WITH {_baseline()}, users AS (
 SELECT split, activity, count(*) AS n_users, avg(len(hits) / 100) AS precision_at_100,
        avg(len(hits) / n_relevant) AS recall_at_100, avg({PRECISION_SUM} / least(n_relevant, 100)) AS map_at_100,
        avg({GAIN} / {ideal_gain("100")}) AS ndcg_at_100
-FROM judged JOIN users USING (user_id) WHERE split <> 'train' GROUP BY split, activity
+FROM outcomes JOIN users USING (user_id) WHERE split <> 'train' GROUP BY split, activity
 """
 
 BASELINE_ON_TRAINED_USERS = f"""
 WITH {_baseline()}
 SELECT split, count(*) AS n_users, avg(ap) AS mean_ap, avg(len(hits) / 100) AS precision_at_100,
        avg(len(hits) / n_relevant) AS recall_at_100, avg({GAIN} / {ideal_gain("100")}) AS ndcg_at_100
-FROM judged WHERE split <> 'train' AND user_id IN (SELECT user_id FROM splits WHERE split = 'train') GROUP BY split
+FROM outcomes WHERE split <> 'train' AND user_id IN (SELECT user_id FROM splits WHERE split = 'train') GROUP BY split
 """
 
 _OVERALL_SCORES = f"""

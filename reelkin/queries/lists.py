@@ -8,8 +8,9 @@ from reelkin.operators import served_lists
 from reelkin.sources.readers import read_table
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return served_lists.judge_lists(read_table(spark, data_dir, "ranked_lists"), read_table(spark, data_dir, "ratings"))
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    lists = read_table(spark, data_dir, "ranked_lists")
+    return served_lists.list_outcomes(lists, read_table(spark, data_dir, "ratings"))
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,17 +21,17 @@ def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served list's average precision against the movies that its user liked."""
-    return served_lists.average_precisions(_judged(spark, data_dir))
+    return served_lists.average_precisions(_outcomes(spark, data_dir))
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ranker's mean average precision, and its MAP, precision, recall and NDCG at 10 and 100."""
-    return served_lists.ranking_metrics(_judged(spark, data_dir))
+    return served_lists.ranking_metrics(_outcomes(spark, data_dir))
 
 
 def ranker_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rankers head to head on the users they both served."""
-    return served_lists.compare_rankers(_judged(spark, data_dir))
+    return served_lists.compare_rankers(_outcomes(spark, data_dir))
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ FROM (
 ) QUALIFY pos <= 100
 """
 
-_JUDGED = f"""
+_OUTCOMES = f"""
 SELECT list_id, user_id, ranker, k::BIGINT AS k, count(*) AS n_relevant,
        coalesce(list(pos ORDER BY pos) FILTER (pos <= k), []) AS hits
 FROM ranked_lists JOIN ({FILTER_RELEVANT}) USING (user_id)
@@ -26,14 +26,14 @@ GROUP BY list_id, user_id, ranker, cutoffs.k
 
 LIST_AVERAGE_PRECISION = f"""
 SELECT list_id, user_id, ranker, n_relevant, len(hits) AS n_hits, {PRECISION_SUM} / n_relevant AS ap
-FROM ({_JUDGED}) WHERE k = 100
+FROM ({_OUTCOMES}) WHERE k = 100
 """
 
 RANKING_METRICS = f"""
 SELECT ranker, k, count(*) AS n_lists, avg({PRECISION_SUM} / n_relevant) AS mean_ap,
        avg({PRECISION_SUM} / least(n_relevant, k)) AS map_at_k, avg(len(hits) / k) AS precision_at_k,
        avg(len(hits) / n_relevant) AS recall_at_k, avg({GAIN} / {ideal_gain("k")}) AS ndcg_at_k
-FROM ({_JUDGED}) GROUP BY ranker, k
+FROM ({_OUTCOMES}) GROUP BY ranker, k
 """
 
 RANKER_COMPARISON = f"""

@@ -1,10 +1,32 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from reelkin.queries.catalog import named_queries
 from tests import support, world
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: item.get_closest_marker("runs_ahead") is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request):
+    """Run the queries of the ``runs_ahead`` tests beside all others, as a small query leaves most cores idle."""
+    queries = named_queries()
+    cases = [item.callspec.params for item in request.session.items if item.get_closest_marker("runs_ahead")]
+    with ThreadPoolExecutor(3) as pool:
+
+        def start(name: str, session: str, folder: str):
+            arguments = request.getfixturevalue(session), request.getfixturevalue(folder)
+            return (name, session, folder), pool.submit(lambda: queries[name](*arguments).toArrow())
+
+        yield dict(start(**case) for case in cases)
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def spark():
     return support.start_session()

@@ -43,6 +43,7 @@ def start_session() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # Any join that loses its condition fails the test that runs it.
             "spark.sql.crossJoin.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -113,12 +114,12 @@ class Stop(Exception):
     """Stands for a job being killed."""
 
 
-def stop_before_writing(*fragments: str):
-    """Within the block, kill a job just before it writes a marker whose path holds one of the fragments."""
+def stop_before_writing(folder: Path, *fragments: str):
+    """Within the block, kill a job just before it writes a marker in a folder, with a fragment in its path."""
     write_text = files.write_text
 
     def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
-        if any(fragment in path for fragment in fragments):
+        if path.startswith(str(folder)) and any(fragment in path for fragment in fragments):
             raise Stop(path)
         write_text(spark, path, text)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import logging
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,6 +22,11 @@ from tests import world
 from tests.support import Stop, assert_same_rows, run_sql, stop_before_writing, tuples
 
 
+def own_messages(caplog) -> list[str]:
+    """What this thread has logged; other tests' queries may be running beside it."""
+    return [record.getMessage() for record in caplog.records if record.thread == threading.get_ident()]
+
+
 @pytest.fixture
 def run(spark, caplog):
     """Run a command line and return what it logged."""
@@ -28,7 +34,7 @@ def run(spark, caplog):
     def command(line: str) -> str:
         caplog.clear()
         assert cli.main(line.split()) == 0
-        return caplog.text
+        return "\n".join(own_messages(caplog))
 
     return command
 
@@ -128,10 +134,10 @@ def test_a_study_keeps_finished_stages_and_redoes_stopped_or_outdated_ones(spark
             scores = studies.baseline_study(spark, f"{tables}/rating_lines.parquet", f"{tmp_path}/study", **options)
         if not options:
             assert_same_rows(scores, run_sql(tables, baseline_sql.BASELINE_STUDY_FROM_CSV))
-        return [message.split()[-1] for message in caplog.messages if message.startswith("Running stage")]
+        return [message.split()[-1] for message in own_messages(caplog) if message.startswith("Running stage")]
 
     tables = world.write_folder(tmp_path / "tables", rating_lines=odd_tables["rating_lines"])
-    with stop_before_writing("_sizes"), pytest.raises(Stop):
+    with stop_before_writing(tmp_path, "_sizes"), pytest.raises(Stop):
         stages_run()
     assert stages_run() == ["splits", "tuning", "scores"]
     assert stages_run() == []
@@ -142,7 +148,7 @@ def test_a_study_keeps_finished_stages_and_redoes_stopped_or_outdated_ones(spark
 
 def test_tuning_resumes_and_keeps_the_best_model(spark, odd_dir, tmp_path, fits):
     splits, grid = saved_splits(spark, odd_dir), {"ranks": [2], "regs": [50.0, 0.1]}
-    with stop_before_writing("reg_0.1"), pytest.raises(Stop):
+    with stop_before_writing(tmp_path, "reg_0.1"), pytest.raises(Stop):
         factors.tune_als(spark, splits, str(tmp_path), **grid)
     best = factors.tune_als(spark, splits, str(tmp_path), **grid).where("best").first()
     assert sorted(params.reg for params in fits) == [0.1, 50.0]
@@ -155,7 +161,7 @@ def test_tuning_resumes_and_keeps_the_best_model(spark, odd_dir, tmp_path, fits)
 
 
 def test_a_restarted_comparison_does_not_train_again(spark, odd_dir, tmp_path, fits):
-    with stop_before_writing("als_lists"), pytest.raises(Stop):
+    with stop_before_writing(tmp_path, "als_lists"), pytest.raises(Stop):
         studies.compare_recommenders(spark, f"{odd_dir}/ratings.parquet", str(tmp_path), rank=2)
     report = studies.compare_recommenders(spark, f"{odd_dir}/ratings.parquet", str(tmp_path), rank=2)
     assert len(fits) == 1
@@ -185,7 +191,7 @@ def test_batches_add_up_to_a_full_rebuild_despite_stops_and_repeats(spark, odd_d
     first, second = write_batches(odd_tables["rating_changes"], tmp_path, 2)
     ratings, store = f"{odd_dir}/ratings.parquet", f"{tmp_path}/store"
     refresh.refresh_movie_stats(spark, ratings, first, store)
-    with stop_before_writing("pairs/0000000002"), pytest.raises(Stop):
+    with stop_before_writing(tmp_path, "pairs/0000000002"), pytest.raises(Stop):
         refresh.refresh_twin_pairs(spark, ratings, second, store)
 
     with pytest.raises(ValueError, match="other parameters"):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -26,22 +25,9 @@ def statement(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.fixture(scope="module")
-def results(request):
-    """The selected cases, run side by side: at this size a query mostly waits for its own planning."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
-
-        def start(name: str, setting: str):
-            session, folder = map(request.getfixturevalue, SETTINGS[setting])
-            return pool.submit(lambda: QUERIES[name](session, folder).toArrow())
-
-        yield {(case["name"], case["setting"]): start(**case) for case in cases}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("setting", SETTINGS)
+@pytest.mark.runs_ahead
+@pytest.mark.parametrize(("session", "folder"), list(SETTINGS.values()), ids=list(SETTINGS))
 @pytest.mark.parametrize("name", list(filter(statement, QUERIES)))
-def test_query_matches_sql(request, results, name, setting):
-    folder = request.getfixturevalue(SETTINGS[setting][1])
-    assert_same_rows(results[name, setting].result(), run_sql(folder, statement(name)))
+def test_query_matches_sql(request, query_results, name, session, folder):
+    expected = run_sql(request.getfixturevalue(folder), statement(name))
+    assert_same_rows(query_results[name, session, folder].result(), expected)

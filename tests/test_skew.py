@@ -41,6 +41,13 @@ def test_lookup_equals_a_plain_join(either, how):
     assert tuples(lookup(rows, table, ["key"], how)) == tuples(rows.join(table, "key", how))
 
 
+def test_a_hot_null_key_is_spread_too(spark):
+    session = session_with(spark, {limits.JOIN_ROWS.key: 20, limits.BROADCAST_BYTES.key: -1})
+    rows = skewed(session).withColumn("key", F.nullif("key", F.lit(0)))
+    joined = lookup(rows, session.range(50).toDF("key"), ["key"], "left")
+    assert joined.count() == 900 and largest_share(joined) < 0.3
+
+
 def test_a_table_is_broadcast_only_below_the_limit(spark):
     session = session_with(spark, {limits.BROADCAST_BYTES.key: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1})
 

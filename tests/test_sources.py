@@ -51,7 +51,7 @@ def test_splits_are_replaced_whole_and_read_separately(spark, tmp_path):
 
 def test_half_written_splits_are_refused(spark, tmp_path):
     rows = spark.createDataFrame([(1, 1, 1.0, "train")], "user_id long, movie_id long, rating double, split string")
-    with stop_before_writing("_sizes"), pytest.raises(Stop):
+    with stop_before_writing(tmp_path, "_sizes"), pytest.raises(Stop):
         write_splits(rows, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="half-written"):
         read_splits(spark, str(tmp_path))
@@ -83,12 +83,12 @@ def test_versions_follow_upserts_and_removals_across_snapshots(spark, table):
     assert {Path(folder).name[:10] for folder in table.superseded()} == {f"{version:010d}" for version in range(6)}
 
 
-def test_a_stopped_write_is_invisible_and_a_repeated_one_does_nothing(spark, table):
+def test_a_stopped_write_is_invisible_and_a_repeated_one_does_nothing(spark, table, tmp_path):
     def put(version: int, value: str) -> None:
         table.upsert(version, spark.createDataFrame([(1, value)], table.schema))
 
     put(0, "old")
-    with stop_before_writing("_COMMITTED"), pytest.raises(Stop):
+    with stop_before_writing(tmp_path, "_COMMITTED"), pytest.raises(Stop):
         put(1, "lost")
     assert (table.version, tuples(table.read())) == (0, [(1, "old")])
     put(1, "new")
@@ -104,7 +104,7 @@ def test_a_stopped_save_leaves_the_earlier_model_whole(spark, tmp_path):
 
     store = ModelStore(spark, str(tmp_path))
     store.save(FactorModel(factors("user", 1), factors("movie", 1), Params(rank=1)))
-    with stop_before_writing("manifests"), pytest.raises(Stop):
+    with stop_before_writing(tmp_path, "manifests"), pytest.raises(Stop):
         store.save(FactorModel(factors("user", 2), factors("movie", 2), Params(rank=1, reg=9.0)))
     store.upsert_users(factors("user", 3))
     model = store.load()

@@ -55,10 +55,10 @@ def test_metrics_agree_with_sparks_evaluator(spark):
     both = spark.createDataFrame(users, "user_id long, matches array<long>, liked array<long>")
     liked = both.selectExpr("user_id", "explode(liked) AS movie_id", "3D AS rating", "'val' AS split")
     entries = both.selectExpr("user_id", "posexplode(matches) AS (pos, movie_id)").withColumn("pos", F.col("pos") + 1)
-    judged = evaluation.judge_personal_lists(entries, both, liked)
+    outcomes = evaluation.personal_outcomes(entries, both, liked)
     as_doubles = both.select(*(F.col(name).cast("array<double>") for name in ("matches", "liked")))
     expected = [
         RankingEvaluator(predictionCol="matches", labelCol="liked", metricName=name, k=10).evaluate(as_doubles)
         for name in ("meanAveragePrecision", "meanAveragePrecisionAtK", "precisionAtK", "recallAtK", "ndcgAtK")
     ]
-    assert list(judged.agg(*evaluation.mean_metrics(10)).first()) == pytest.approx(expected)
+    assert list(outcomes.agg(*evaluation.mean_metrics(10)).first()) == pytest.approx(expected)

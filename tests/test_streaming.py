@@ -65,7 +65,7 @@ def finished(spark, odd_tables, odd_dir, folder):
         return job(*(str(folder / name / table) for table in stream.inputs), f"{folder}/{name}/store", pace=ONE_BY_ONE)
 
     with ThreadPoolExecutor(len(STREAMS)) as pool:
-        with stop_before_writing(*(f"{name}/store/{stream.last_write}" for name, stream in STREAMS.items())):
+        with stop_before_writing(folder, *(f"{name}/store/{stream.last_write}" for name, stream in STREAMS.items())):
             attempts = [pool.submit(run, name, [slice(30, None, 2), slice(31, None, 4)]) for name in STREAMS]
             assert all(isinstance(attempt.exception(), StreamingQueryException) for attempt in attempts)
         return {name: pool.submit(run, name, [slice(33, None, 4), slice(30)]) for name in STREAMS}
