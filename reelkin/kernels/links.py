@@ -1,17 +1,15 @@
-"""Connected components of a bounded batch of links."""
+"""Connected components of the links within one tile."""
 
 import numpy as np
-import pyarrow as pa
 
 
-def link_to_lowest(links: pa.Table) -> pa.Table:
-    """Replace ``high, low`` links by one link from each node to the lowest node that it is connected to."""
-    nodes, ends = np.unique(np.concatenate([links["high"], links["low"]]), return_inverse=True)
-    first, second = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[first] != root[second]).any():
-        np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
+def lowest_linked(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, and links between them: the lowest node that each is connected to."""
+    root = np.arange(n_nodes)
+    while len(first):
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
         while (root[root] != root).any():
             root = root[root]
-    joined = root != np.arange(len(nodes))
-    return pa.table({"high": nodes[joined], "low": nodes[root[joined]]})
+        first, second = root[first], root[second]
+        first, second = first[first != second], second[first != second]
+    return root

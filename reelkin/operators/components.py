@@ -9,39 +9,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import limits
-from reelkin.kernels import links as link_kernel
 from reelkin.operators.skew import lookup
 from reelkin.sources.scratch import Measured, materialize, measure
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
     """For links between the nodes in two columns: each ``node`` above its component's lowest, its ``root``."""
-    ends = links.columns
-    current = _stored(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
-    while current.n_rows > limits.TASK_VALUES.of(links.sparkSession):
-        previous, current = current, _stored(_small_star(materialize(_large_star(current.rows))))
-        if (previous.n_rows, previous.totals) == (current.n_rows, current.totals):
-            return current.rows.toDF("node", "root")
-    # The count has shown that the remaining links fit in one task, which saves all further shuffles.
-    batch = current.rows.withColumn("batch", F.lit(0)).groupBy("batch")
-    return batch.applyInArrow(link_kernel.link_to_lowest, "high long, low long").toDF("node", "root")
-
-
-def _stored(links: DataFrame) -> Measured:
-    return measure(links.where("high > low").distinct(), digest=F.bit_xor(F.xxhash64("high", "low")))
+    spark, ends = links.sparkSession, links.columns
+    given = measure(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low"))
+    # No step adds links, so their first count sizes every shuffle.
+    n_tasks = max(limits.cores(spark), given.n_rows // limits.JOIN_ROWS.of(spark))
+    current = given.rows
+    while True:
+        parents = measure(_lowest_below(current).coalesce(n_tasks), n_unsettled=F.count_if("is_unsettled"))
+        if not parents.totals["n_unsettled"]:
+            return parents.rows.select("node", F.col("lowest").alias("root"))
+        lowered = _large_star(current, parents)
+        lowered = lowered if parents.is_small else materialize(lowered)
+        current = materialize(_small_star(lowered, n_tasks).distinct().coalesce(n_tasks))
 
 
 def _lowest_below(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+    """Each node's ``lowest`` lower neighbour. A node is settled if that is its only neighbour."""
+    both_ways = links.toDF("node", "other").union(links.select("low", "high"))
+    nodes = both_ways.groupBy("node").agg(F.min("other").alias("lowest"), F.max("other").alias("highest"))
+    return nodes.where("lowest < node").select("node", "lowest", F.expr("highest > lowest").alias("is_unsettled"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, parents: Measured) -> DataFrame:
     """Move each link's lower end down to that end's lowest neighbour."""
-    lowered = lookup(links, _lowest_below(links).withColumnRenamed("high", "low"), ["low"], "left")
-    return lowered.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    lowered = lookup(links, parents.renamed(lambda rows: rows.withColumnRenamed("node", "low")), ["low"], "left")
+    return lowered.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, n_tasks: int) -> DataFrame:
     """Attach each node and all its lower neighbours to the lowest of them."""
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).coalesce(n_tasks)
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return lookup(links, _lowest_below(links), ["high"]).select(node.alias("high"), F.col("lowest").alias("low"))
+    return lookup(links, lowest, ["high"]).select(node.alias("high"), F.col("lowest").alias("low"))
