@@ -31,7 +31,7 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
 
     def hashes(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        each = F.transform(starts, lambda start: F.shiftrightunsigned(F.xxhash64(F.slice(words, start, shingle_words)), 1))
+        each = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1))
         return F.when(F.size(words) > 0, each).otherwise(F.array().cast("array<long>"))
 
     return _bottom(once(F.array_remove(F.split(F.lower(valid_text(text)), r"\s"), ""), hashes), k)

@@ -115,7 +115,8 @@ def _linked(docs: DataFrame, shingle_words: int, threshold: float | Fraction, n_
 
 def _described_sets(docs: DataFrame, n_words: int, threshold: Fraction, n_fragments: int) -> DataFrame:
     packs = Packs.of(docs)
-    ngrams = packs.apply(partial(shingle_sets.list_ngrams, n_words=n_words, n_parts=packs.n_parts(2)), shingle_sets.NGRAMS)
+    list_ngrams = partial(shingle_sets.list_ngrams, n_words=n_words, n_parts=packs.n_parts(2))
+    ngrams = packs.apply(list_ngrams, shingle_sets.NGRAMS)
     levels = ngrams.groupBy("part").applyInArrow(shingle_sets.rate_ngrams, parcels.ANSWERS)
     describe = partial(shingle_sets.describe_sets, n_words=n_words, threshold=threshold, n_fragments=n_fragments)
     with shuffles_released(docs.sparkSession):
@@ -143,7 +144,8 @@ def _neighbourhoods(sets: DataFrame, folded: DataFrame) -> DataFrame:
     n_blocks = F.when(n_sets > CROWD_SETS.of(spark), n_blocks).otherwise(0).cast("int")
     layouts = materialize(members.groupBy("leader").agg(n_blocks.alias("n_blocks")))
     seats = F.sort_array(F.collect_list(F.struct("leader", "n_blocks")))
-    return members.join(layouts, "leader").groupBy("node").agg(F.max("n_copies").alias("n_copies"), seats.alias("seats"))
+    by_set = members.join(layouts, "leader").groupBy("node")
+    return by_set.agg(F.max("n_copies").alias("n_copies"), seats.alias("seats"))
 
 
 def _links(sets: DataFrame, folded: DataFrame, threshold: Fraction, n_fragments: int) -> DataFrame:

@@ -49,7 +49,8 @@ def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[
 
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each distinct value, and none for null."""
-    return [0 if code is None else 1 << code for code in values.combine_chunks().dictionary_encode().indices.to_pylist()]
+    codes = values.combine_chunks().dictionary_encode().indices.to_pylist()
+    return [0 if code is None else 1 << code for code in codes]
 
 
 def pack_group(pieces: pa.Table, capacity: int, n_groups: int) -> pa.Table:

@@ -39,7 +39,8 @@ class Subwords(NamedTuple):
     def shares(self, some: texts.Texts) -> SparseRows:
         """The weight of each vector in each text's average."""
         kinds = list(self.of(some))
-        cells, cell = factorize(np.concatenate([owners_of(counts) << self.bits | hashes for hashes, counts, _ in kinds]))
+        uses = [owners_of(counts) << self.bits | hashes for hashes, counts, _ in kinds]
+        cells, cell = factorize(np.concatenate(uses))
         values = np.bincount(cell, np.concatenate([np.repeat(weight, counts) for _, counts, weight in kinds]))
         offsets = np.searchsorted(cells, np.arange(len(some) + 1) << self.bits)
         return SparseRows((cells & (2**self.bits - 1)).astype(np.int32), values.astype(np.float32), offsets)

@@ -161,4 +161,5 @@ def _hits(some: texts.Texts, indexes: list[PrefixIndex], item_ids: pa.Array) ->
     starts = np.flatnonzero(reach)
     spans = merge_ranges(starts, starts + reach[starts], np.searchsorted(offsets, starts, "right") - 1)
     named = nest(item_ids.take(uses & 0xFFFFFFFF), uses >> 32, len(some))
-    return pa.StructArray.from_arrays([np.diff(offsets), nest_spans(*spans, offsets), named], ["n_words", "spans", "item_ids"])
+    hits = {"n_words": np.diff(offsets), "spans": nest_spans(*spans, offsets), "item_ids": named}
+    return pa.StructArray.from_arrays(list(hits.values()), list(hits))

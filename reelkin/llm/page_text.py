@@ -57,7 +57,7 @@ def extract_text(pages: DataFrame, n_partners: int = N_PARTNERS) -> DataFrame:
         F.when(F.col("content.headline") != "", F.xxhash64("content.headline")).alias("headline"),
     )
     by_path = Window.partitionBy("range", "host").orderBy("side", "order", "outline")
-    nearby = [step("outline", distance).over(by_path) for distance in range(1, n_partners + 1) for step in (F.lag, F.lead)]
+    nearby = [step("outline", n).over(by_path) for n in range(1, n_partners + 1) for step in (F.lag, F.lead)]
     paired = dealt.withColumn("outline", outline).withColumn("neighbours", F.array(*nearby)).where("side = 0")
     neighbours = F.filter("neighbours", lambda other: other.isNotNull() & (F.col("host") != ""))
     compared = paired.select("page_id", "url", "content.lines", compare("outline", neighbours).alias("verdict"))

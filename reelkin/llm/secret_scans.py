@@ -44,7 +44,12 @@ class Rule:
 
 # Credentials assigned to a telling name, cloud access key ids, and long hexadecimal keys.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_chars=6,
+        group=2,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -158,7 +163,8 @@ def scan(versions: DataFrame, ledger: Ledger, keys: Sequence[str] = ("doc_id",))
     """
     ledger.update(versions)
     annotated = ledger.annotate(versions.select(*keys, "text"))
-    return annotated.select(*(F.col("row")[key].alias(key) for key in keys), F.lower(F.hex("blob")).alias("blob"), "findings")
+    named = (F.col("row")[key].alias(key) for key in keys)
+    return annotated.select(*named, F.lower(F.hex("blob")).alias("blob"), "findings")
 
 
 def redact(docs: DataFrame, ledger: Ledger, placeholder: str = "[SECRET]") -> DataFrame:
@@ -172,7 +178,8 @@ def redact(docs: DataFrame, ledger: Ledger, placeholder: str = "[SECRET]") -> Da
     def skip(done: Column, finding: Column) -> Column:
         gap = F.substr(text, done["end"] + 1, finding["start"] - done["end"])
         added = F.when(finding["start"] >= done["end"], F.concat(gap, F.lit(placeholder))).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["end"], finding["end"]).alias("end"))
+        end = F.greatest(done["end"], finding["end"])
+        return F.struct(F.concat(done["text"], added).alias("text"), end.alias("end"))
 
     def rewritten(cleaned: Column) -> Column:
         changed = row.withField("text", cleaned)

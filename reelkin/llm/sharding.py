@@ -40,7 +40,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Level:
-    """The directory entries for prefixes of one depth: each occupied ``slot`` and its ``bucket``, if that is settled."""
+    """The directory entries for prefixes of one depth: each occupied ``slot``, and its ``bucket`` once settled."""
 
     depth: int
     entries: Measured
@@ -187,6 +187,7 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) ->
     dealt.write.option("compression", "zstd").partitionBy("shard").parquet(path)
 
     written = _assignment(docs.sparkSession.read.schema(dealt.schema).parquet(path), directory)
-    totals = written.groupBy("shard", "local_depth").agg(F.count("*").alias("n_docs"), F.sum("n_bytes").alias("n_bytes"))
+    shards = written.groupBy("shard", "local_depth")
+    totals = shards.agg(F.count("*").alias("n_docs"), F.sum("n_bytes").alias("n_bytes"))
     totals.write.parquet(files.join(folder, "manifest"))
     return written

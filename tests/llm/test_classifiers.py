@@ -32,7 +32,8 @@ def multilingual(spark, n, seed):
     draw = random.Random(seed)
     rows = [(prose(draw, draw.randint(8, 40), syllables=SYLLABLES[lang]), lang) for lang in [*SYLLABLES] * n]
     rows += [(None, "aa"), ("", "dd"), ("123", "dd"), (rows[0][0], None), rows[0]]
-    return with_clashes(spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string"))
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    return with_clashes(spark.createDataFrame(numbered, "doc_id long, text string, lang string"))
 
 
 def test_languages_of_held_out_documents(spark, medium_dir):

@@ -78,14 +78,18 @@ def test_clean_rows_stay_whole_and_are_not_shuffled(spark, case):
 
 @pytest.mark.parametrize("documents, items", [([], [(1, "a b")]), ([(1, "a b"), (2, None)], []), ([], [])])
 def test_empty_tables(spark, documents, items):
-    assert bag(find_contamination(frame(spark, documents), benchmark(spark, items))) == bag(brute_force(documents, items))
+    found = find_contamination(frame(spark, documents), benchmark(spark, items))
+    assert bag(found) == bag(brute_force(documents, items))
 
 
 def test_query_digests_match_brute_force(spark, medium_dir):
+    def digest(item_ids):
+        return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+
     tables = stored(medium_dir, "documents", "doc_id", "text"), stored(medium_dir, "benchmark", "item_id", "text")
     expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), n_hit > 0)
-        for doc_id, n_words, n_hit, _, ids in brute_force(*tables)
+        (doc_id, n_words, n_hit, len(item_ids), digest(item_ids), n_hit > 0)
+        for doc_id, n_words, n_hit, _, item_ids in brute_force(*tables)
     ]
     assert any(row[-1] for row in expected)
     assert bag(queries.benchmark_overlap(spark, medium_dir)) == bag(expected)

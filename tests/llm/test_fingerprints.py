@@ -19,7 +19,7 @@ def shingles(text):
 
 
 def estimates(spark, pairs):
-    sketched = spark.createDataFrame(pairs, "a string, b string").select(*(prints.sketch(side).alias(side) for side in "ab"))
+    sketched = spark.createDataFrame(pairs, "a string, b string").select(*map(prints.sketch, "ab")).toDF(*"ab")
     a, b = F.col("a"), F.col("b")
     measures = prints.resemblance(a, b), prints.containment(a, b), prints.distinct_count(prints.merge(a, b))
     return [tuple(row) for row in sketched.select(*measures).collect()]

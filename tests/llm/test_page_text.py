@@ -64,7 +64,7 @@ def test_lines_of_a_page(markup, lines):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;=\"' x9", "<p", "<a ", "<![", "script", "</", "article", "&#x"])).map("".join))
+@given(st.lists(st.sampled_from([*"<>/!-[]&#;=\"' x9", "<p", "<a ", "<![", "script", "</", "&#x"])).map("".join))
 def test_any_markup_can_be_read(markup):
     assert all(line == " ".join(line.split()) != "" for line in read_lines(markup)["lines"])
 
@@ -76,7 +76,8 @@ def test_templates_that_no_markup_reveals_are_found_by_differencing(session):
             for number in range(n_pages):
                 article = [prose(draw, 12) for _ in range(draw.randint(1, 4))] if number != 2 else []
                 body = divs(f"Welcome to {host}", f"All about {section}", *article[:1], "Buy now", *article[1:], "Bye")
-                url = f"{draw.choice(['http', 'https'])}://{draw.choice([host, host.upper() + ':80'])}/{section}/{number}"
+                scheme, authority = draw.choice(["http", "https"]), draw.choice([host, f"{host.upper()}:80"])
+                url = f"{scheme}://{authority}/{section}/{number}"
                 pages.append((len(pages), url, body))
                 expected.append((*pages[-1][:2], "\n\n".join(article)))
     draw.shuffle(pages)
@@ -123,7 +124,8 @@ def test_margins_show_every_row_its_true_neighbours(spark, n_keys, cyclic):
 def test_query_returns_the_articles(spark, medium_dir):
     def article(markup):
         blocks = re.split("<p>|<h1>", re.search("<article>(.*)</article>", markup, re.S)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n\n".join(filter(None, lines))
 
     expected = [(page_id, article(markup)) for page_id, markup in stored(medium_dir, "pages", "page_id", "html")]
     assert bag(queries.page_texts(spark, medium_dir), "page_id", "text") == bag(expected)

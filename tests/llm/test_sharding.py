@@ -41,7 +41,8 @@ def test_odd_documents_match_brute_force_without_python(session, documents, max_
 
 def test_growth_only_splits_shards(spark):
     documents = [(doc_id, "x" * (doc_id % 90)) for doc_id in range(900)]
-    before, after = (dict(bag(assign_shards(frame(spark, documents[:n]), 2_300), "doc_id", "shard").keys()) for n in (800, 900))
+    assignments = (assign_shards(frame(spark, documents[:n]), 2_300) for n in (800, 900))
+    before, after = (dict(assigned.select("doc_id", "shard").collect()) for assigned in assignments)
     assert all(after[doc_id].startswith(shard) for doc_id, shard in before.items())
     assert 0 < sum(after[doc_id] != shard for doc_id, shard in before.items()) < len(before) / 2
 
