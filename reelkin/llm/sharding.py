@@ -20,7 +20,7 @@ from reelkin.llm.corpus import boxed, row_hash, texts_of
 from reelkin.operators.ranking import number_in_ranges
 from reelkin.operators.skew import lookup
 from reelkin.sources import files
-from reelkin.sources.scratch import Measured, measure
+from reelkin.sources.scratch import Measured, materialize, measure
 
 SHARD_BYTES = 16 * 2**20
 _HASH_BITS = 62
@@ -91,7 +91,9 @@ class Directory:
         rows = rows.select("row", "hash", "n_bytes", F.coalesce(*names).alias("bucket"), F.lit(0).alias("page"))
         if self._total("n_overflowing"):
             overflows = _overflows(self.max_bytes)
-            numbered = number_in_ranges(rows.where(overflows), ["hash"], [F.monotonically_increasing_id()])
+            # Stored first, so that a retried task sees the same order.
+            repeats = materialize(rows.where(overflows).withColumn("turn", F.monotonically_increasing_id()))
+            numbered = number_in_ranges(repeats, ["hash"], ["turn"])
             per_page = F.greatest(div(F.lit(self.max_bytes), F.col("n_bytes")), F.lit(1))
             paged = numbered.withColumn("page", div(F.col("row_num") - 1, per_page)).select(*rows.columns)
             rows = rows.where(~overflows).unionByName(paged)
