@@ -1,10 +1,11 @@
-"""Token counts of a batch of texts, and best-fit packing of a bounded group of pieces with conflicts."""
+"""The tokens of a batch of texts, and best-fit packing of a bounded group of pieces with conflicts."""
 
 import base64
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 
@@ -18,14 +19,30 @@ def load_tokenizer(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _encoded(tokenizer: tiktoken.Encoding, text: pa.Scalar) -> np.ndarray:
+    return tokenizer.encode_to_numpy(text.as_py(), disallowed_special=())
+
+
 def count_tokens(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.RecordBatch]:
     """Replace each batch's ``text`` by its ``n_tokens``, which include one end-of-text token."""
     tokenizer = load_tokenizer(rank_file)
     for batch in batches:
-        counts = [len(tokenizer.encode_to_numpy(text.as_py(), disallowed_special=())) + 1 for text in batch["text"]]
+        counts = [len(_encoded(tokenizer, text)) + 1 for text in batch["text"]]
         yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts, pa.int64()))
 
 
+def cut_tokens(batches: Iterator[pa.RecordBatch], rank_file: bytes, capacity: int) -> Iterator[pa.RecordBatch]:
+    """The ``tokens`` of every piece of each ``text``. The id after the last rank ends a text."""
+    tokenizer = load_tokenizer(rank_file)
+    for batch in batches:
+        pieces = []
+        for row_hash, text in zip(batch["row_hash"].to_pylist(), batch["text"]):
+            tokens = np.append(_encoded(tokenizer, text), tokenizer.n_vocab).astype(np.int32)
+            for start in range(0, len(tokens), capacity):
+                pieces.append({"row_hash": row_hash, "token_start": start, "tokens": tokens[start : start + capacity]})
+        yield pa.RecordBatch.from_pylist(pieces)
+
+
 def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[tuple[int, int]]:
     """Yield the bin and the offset in it for each piece, given as its size, source bit and cluster bit.
 
@@ -55,7 +72,7 @@ def _bits(values: pa.ChunkedArray) -> list[int]:
 
 def pack_group(pieces: pa.Table, capacity: int, n_groups: int) -> pa.Table:
     """Pack a group's pieces, the longest first, adding ``sequence_id`` and ``offset``."""
-    ties = [(name, "ascending") for name in ("doc_id", "token_start", "cluster", "source")]
+    ties = [(name, "ascending") for name in ("doc_id", "row_hash", "token_start", "cluster", "source")]
     pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
     described = zip(pieces["n_tokens"].to_pylist(), _bits(pieces["source"]), _bits(pieces["cluster"]))
     bins, offsets = zip(*best_fit(described, capacity))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelkin.functions.hashing import hash_slot
-from reelkin.llm.corpus import valid_text
+from reelkin.llm.corpus import row_hash, valid_text
 from reelkin.llm.kernels import bins
 from reelkin.sources.schemas import LONG, declare
 from reelkin.sources.scratch import measure
@@ -35,7 +35,7 @@ def pack(
     rank_file: str | None = None,
     group_pieces: int = GROUP_PIECES,
 ) -> DataFrame:
-    """A row per piece: ``sequence_id``, its ``offset`` there, ``doc_id, token_start, n_tokens, source, cluster``.
+    """A row per piece: ``sequence_id, offset`` and ``doc_id, token_start, n_tokens, source, cluster, row_hash``.
 
     Every token of every whole text, and an end-of-text token after it, is in exactly one piece. ``source`` may be
     None to allow any mix. ``cluster`` may name the result of a duplicate search; by default equal texts make a
@@ -49,14 +49,15 @@ def pack(
     """
     if capacity < 1 or group_pieces < 1:
         raise ValueError("The capacity and the size of a group must be positive")
-    ranks = Path(rank_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)).read_bytes()
     texts = docs.select(
         F.col("doc_id").cast("long"),
+        row_hash(),
         F.lit(None).cast("string") if source is None else source,
         F.xxhash64(valid_text()) if cluster is None else cluster,
         valid_text(),
-    ).toDF("doc_id", "source", "cluster", "text")
-    counted = texts.mapInArrow(partial(bins.count_tokens, rank_file=ranks), _plus(texts.drop("text"), "n_tokens"))
+    ).toDF("doc_id", "row_hash", "source", "cluster", "text")
+    count = partial(bins.count_tokens, rank_file=_read_ranks(rank_file))
+    counted = texts.mapInArrow(count, _plus(texts.drop("text"), "n_tokens"))
     sized = measure(
         counted.groupBy(*counted.columns).count(), n_pieces=F.sum(F.col("count") * F.ceil(F.col("n_tokens") / capacity))
     )
@@ -65,14 +66,31 @@ def pack(
     pieces = (
         sized.rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
         .withColumn("token_start", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(capacity))))
-        .withColumn("group", hash_slot(n_groups, "doc_id", "source", "cluster", "n_tokens", "repeat", "token_start"))
+        .withColumn("group", hash_slot(n_groups, "row_hash", "source", "cluster", "repeat", "token_start"))
         .withColumn("n_tokens", F.least(F.col("n_tokens") - F.col("token_start"), F.lit(capacity)))
         .drop("count", "repeat")
     )
     packed = pieces.groupBy("group").applyInArrow(
         lambda group: bins.pack_group(group, capacity, n_groups), _plus(pieces, "sequence_id", "offset")
     )
-    return packed.select("sequence_id", "offset", "doc_id", "token_start", "n_tokens", "source", "cluster")
+    return packed.select("sequence_id", "offset", "doc_id", "token_start", "n_tokens", "source", "cluster", "row_hash")
+
+
+def fill_sequences(
+    docs: DataFrame, pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, rank_file: str | None = None
+) -> DataFrame:
+    """Carry out what ``pack`` planned with the same arguments: each ``sequence_id`` with its ``tokens``, unpadded."""
+    cut = partial(bins.cut_tokens, rank_file=_read_ranks(rank_file), capacity=capacity)
+    texts = docs.select(row_hash().alias("row_hash"), valid_text().alias("text")).dropDuplicates(["row_hash"])
+    placed = texts.mapInArrow(cut, "row_hash long, token_start long, tokens array<int>").join(
+        pieces, ["row_hash", "token_start"]
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
+    return placed.groupBy("sequence_id").agg(F.flatten(in_order["tokens"]).alias("tokens"))
+
+
+def _read_ranks(rank_file: str | None) -> bytes:
+    return Path(rank_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)).read_bytes()
 
 
 def _plus(rows: DataFrame, *names: str) -> T.StructType:

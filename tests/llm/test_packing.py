@@ -57,6 +57,18 @@ def test_odd_documents_are_packed_whole_whatever_their_order(spark, documents, t
     assert bag(packing.pack(frame(spark, documents[::-1]).repartition(3), 700, group_pieces=100)) == bag(packed)
 
 
+def test_filled_sequences_give_every_text_back(spark, documents, tokenizer):
+    docs = frame(spark, documents)
+    pieces = packing.pack(docs, 700)
+    sequences, texts = dict(packing.fill_sequences(docs, pieces, 700).collect()), defaultdict(dict)
+    for row in pieces.orderBy("token_start").collect():
+        texts[row.doc_id, row.row_hash][row.token_start] = sequences[row.sequence_id][row.offset :][: row.n_tokens]
+    tokens = [(doc_id, sum(parts.values(), [])) for (doc_id, _), parts in texts.items()]
+    assert all(ids[-1] == tokenizer.n_vocab for _, ids in tokens)
+    decoded = {(doc_id, tokenizer.decode(ids[:-1])) for doc_id, ids in tokens}
+    assert decoded == {(doc_id, text or "") for doc_id, text in documents}
+
+
 def test_copies_sources_and_given_clusters_are_kept_apart(spark, tokenizer):
     def n_sequences(documents, **options):
         return sequences_of(packing.pack(frame(spark, documents), **options), documents, tokenizer, 2_048)
