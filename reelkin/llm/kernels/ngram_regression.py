@@ -58,7 +58,7 @@ class Ftrl(NamedTuple):
 
     alpha: float = 1.0
     beta: float = 0.1
-    l1: float = 0.002
+    l1: float = 0.01
     l2: float = 0.01
     epochs: int = 3
     batch_rows: int = 16
