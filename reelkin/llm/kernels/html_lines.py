@@ -4,8 +4,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import islice
+from itertools import groupby, islice
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,13 @@ import pyarrow as pa
 # How plainly the markup says that text belongs to the page's content. FURNITURE says that it does not.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 
-# Elements that end a line, that have no content, and that never hold an article's text.
+# Elements that end a line, that group lines, that have no content, and that never hold an article's text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form header hgroup hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
+_BOXES = frozenset("article div main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form iframe label menu nav noscript object script select style svg "
@@ -38,10 +40,14 @@ _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|te
 _DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MENU_LINK_SHARE = 0.8
+_SLOT_SHARE = 0.25
 
 
 def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
     """The zone of an element, given that of the element around it."""
+    kind = attributes.get("role") or tag
+    if kind == "main" and "hidden" not in attributes:
+        return max(outer, MAIN)
     if outer == FURNITURE or tag in _FURNITURE_TAGS:
         return FURNITURE
     words = {tag}
@@ -57,20 +63,32 @@ def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
             return FURNITURE
     if "header" in words and outer == UNMARKED:
         return FURNITURE
-    kind = attributes.get("role") or tag
-    return max(outer, ARTICLE if kind == "article" else MAIN if kind == "main" else UNMARKED)
+    return ARTICLE if kind == "article" else outer
+
+
+class _Element(NamedTuple):
+    tag: str
+    zone: int
+    box: int
+
+
+class _Line(NamedTuple):
+    text: str
+    zone: int
+    box: int
+    heading: str | None
 
 
 class _LineReader(HTMLParser):
-    """Collects one line per block of text, with its zone. Tags need not be closed or properly nested."""
+    """Collects one line per block of text, and the tree of the boxes. Tags need not be closed or properly nested."""
 
     def __init__(self):
         super().__init__()
-        self.lines: list[tuple[int, str, bool]] = []
-        self.title = ""
-        self._open, self._n_open = [("", UNMARKED)], Counter()
+        self.lines: list[_Line] = []
+        self.title, self.outer_boxes = "", [0]
+        self._open, self._n_open = [_Element("", UNMARKED, 0)], Counter()
         self._pieces: list[str] = []
-        self._line_zone, self._n_linked, self._is_heading, self._after_break = UNMARKED, 0, False, False
+        self._holder, self._n_linked, self._heading, self._after_break = None, 0, None, False
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS or (tag == "br" and self._after_break):
@@ -78,52 +96,77 @@ class _LineReader(HTMLParser):
         if tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        if tag in _ENDED_BY.get(self._open[-1][0], ()):
-            self.handle_endtag(self._open[-1][0])
+        if tag in _ENDED_BY.get(self._open[-1].tag, ()):
+            self.handle_endtag(self._open[-1].tag)
         if tag not in _VOID:
+            _, zone, box = self._open[-1]
+            if tag in _BOXES:
+                self.outer_boxes.append(box)
+                box = len(self.outer_boxes) - 1
             # By the standard, an article inside another is a comment on it.
             is_comment = tag == "article" and self._n_open[tag]
-            self._open.append((tag, FURNITURE if is_comment else _zone(tag, dict(attrs), self._open[-1][1])))
+            self._open.append(_Element(tag, FURNITURE if is_comment else _zone(tag, dict(attrs), zone), box))
             self._n_open[tag] += 1
-            self._is_heading |= tag in _HEADINGS
+            self._heading = tag if tag in _HEADINGS else self._heading
 
     def handle_endtag(self, tag):
         if tag in _BLOCKS:
             self.end_line()
         closed = None if self._n_open[tag] else tag
         while closed != tag:
-            closed, _ = self._open.pop()
+            closed = self._open.pop().tag
             self._n_open[closed] -= 1
 
     def handle_data(self, data):
-        tag, zone = self._open[-1]
-        if zone != FURNITURE:
+        element = self._open[-1]
+        if element.zone != FURNITURE:
             self._pieces.append(data)
-            if not data.isspace():
-                self._line_zone, self._after_break = max(zone, self._line_zone), False
+            if data.strip():
+                self._holder, self._after_break = element, False
                 self._n_linked += len(data.strip()) if self._n_open["a"] else 0
-        elif tag == "title" and not self._n_open["svg"]:
+        elif element.tag == "title" and not self._n_open["svg"]:
             self.title += data
 
     def end_line(self):
-        line = " ".join("".join(self._pieces).split())
-        if line and (self._line_zone == ARTICLE or self._n_linked < _MENU_LINK_SHARE * len(line)):
-            self.lines.append((self._line_zone, line, self._is_heading))
+        text = " ".join("".join(self._pieces).split())
+        if text and (self._holder.zone == ARTICLE or self._n_linked < _MENU_LINK_SHARE * len(text)):
+            self.lines.append(_Line(text, self._holder.zone, self._holder.box, self._heading))
         self._pieces.clear()
-        self._line_zone, self._n_linked, self._is_heading, self._after_break = UNMARKED, 0, False, False
+        self._holder, self._n_linked, self._heading, self._after_break = None, 0, None, False
+
+
+def _side_boxes(lines: list[_Line], headline: _Line, outer_boxes: list[int]) -> list[int]:
+    """For each line the largest box around it that has neither the headline nor the fullest box; 0 if there is none."""
+    sizes, central = Counter(), {0}
+    for line in lines:
+        sizes[line.box] += len(line.text)
+    for box in (headline.box, max(sizes, key=sizes.get)):
+        while box not in central:
+            central.add(box)
+            box = outer_boxes[box]
+    sides = []
+    for box, outer in enumerate(outer_boxes):
+        sides.append(0 if box in central else sides[outer] or box)
+    return [sides[line.box] for line in lines]
 
 
 def read_lines(html: str) -> dict:
-    """The ``lines`` of a page's most plainly marked zone, whether that ``is_article``, and a ``headline`` for it."""
+    """The ``lines`` of a page's most plainly marked zone, their side ``boxes``, ``is_article``, and a ``headline``."""
     reader = _LineReader()
     # The parser rejects unknown marked sections, which browsers skip like comments.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.end_line()
-    zone = max((zone for zone, _, _ in reader.lines), default=UNMARKED)
-    kept = [(line, is_heading) for line_zone, line, is_heading in reader.lines if line_zone == zone]
-    heading = next((line for line, is_heading in kept if is_heading), "")
-    return {"lines": [line for line, _ in kept], "is_article": zone == ARTICLE, "headline": reader.title + heading}
+    zone = max((line.zone for line in reader.lines), default=UNMARKED)
+    lines = [line for line in reader.lines if line.zone == zone]
+    headings = (line for line in lines if line.heading)
+    headline = min(headings, key=lambda line: (line.heading, -len(line.text)), default=None)
+    return {
+        "lines": [line.text for line in lines],
+        "boxes": _side_boxes(lines, headline, reader.outer_boxes) if headline else [0] * len(lines),
+        "is_article": zone == ARTICLE,
+        "headline": reader.title + (headline.text if headline else ""),
+    }
 
 
 def _subsequence_lengths(first: list, second: list) -> np.ndarray:
@@ -155,7 +198,17 @@ def common_subsequence(first: list, second: list) -> list[int]:
     return [*places[:head], *(places[head + place] for place in inner), *places[len(places) - tail :]]
 
 
-def template_lines(page: dict, neighbours: list[dict], n_partners: int) -> dict:
+def _with_their_boxes(is_shared: list[bool], boxes: list[int]) -> list[bool]:
+    """Also mark the side boxes that a shared line introduces, or that are riddled with them, as comments are."""
+    marked = []
+    for box, members in groupby(zip(boxes, is_shared), key=lambda member: member[0]):
+        flags = [flag for _, flag in members]
+        is_slot = box != 0 and (flags[0] or sum(flags) >= max(2, _SLOT_SHARE * len(flags)))
+        marked += [is_slot or flag for flag in flags]
+    return marked
+
+
+def template_lines(page: dict, boxes: list[int], neighbours: list[dict], n_partners: int) -> dict:
     """Align a page with its nearest neighbours: whether each line ``is_shared``, and the ``partner_ids``."""
     votes, partners = [0] * len(page["lines"]), []
     for other in sorted(neighbours, key=lambda other: -len(commonprefix([page["path"], other["path"]]))):
@@ -169,12 +222,13 @@ def template_lines(page: dict, neighbours: list[dict], n_partners: int) -> dict:
             for place in shared:
                 votes[place] += 1
     needed = max(len(partners), 2) if page["is_article"] else len(partners) // 2 + 1
-    return {"is_shared": [count >= needed for count in votes], "partner_ids": partners}
+    return {"is_shared": _with_their_boxes([count >= needed for count in votes], boxes), "partner_ids": partners}
 
 
 def read_pages(pages: pa.Array) -> pa.Array:
     """``read_lines`` for a batch of HTML texts."""
-    kind = pa.struct({"lines": pa.list_(pa.string()), "is_article": pa.bool_(), "headline": pa.string()})
+    per_line = {"lines": pa.list_(pa.string()), "boxes": pa.list_(pa.int32())}
+    kind = pa.struct({**per_line, "is_article": pa.bool_(), "headline": pa.string()})
     return pa.array([read_lines(html.as_py()) for html in pages], kind)
 
 
@@ -186,9 +240,9 @@ def _outlines(pages: pa.StructArray) -> Iterator[dict]:
         yield dict(zip(names, values), lines=hashes[start:end].tolist())
 
 
-def compare_pages(pages: pa.Array, neighbours: pa.Array, n_partners: int) -> pa.Array:
+def compare_pages(pages: pa.Array, boxes: pa.Array, neighbours: pa.Array, n_partners: int) -> pa.Array:
     """``template_lines`` for a batch of pages, each with a list of neighbours."""
     kind = pa.struct({"is_shared": pa.list_(pa.bool_()), "partner_ids": pa.list_(pa.int64())})
     others, counts = _outlines(neighbours.flatten()), neighbours.value_lengths().to_pylist()
-    each = zip(_outlines(pages), counts)
-    return pa.array([template_lines(page, list(islice(others, count)), n_partners) for page, count in each], kind)
+    each = zip(_outlines(pages), boxes.to_pylist(), (list(islice(others, count)) for count in counts))
+    return pa.array([template_lines(*page, n_partners) for page in each], kind)

@@ -3,8 +3,9 @@
 Pages that lie close together on a host come from one template. So a page's lines are aligned with those of its
 partners by longest common subsequence, and the shared lines are deleted.
 
-Differencing cannot see furniture that changes from page to page, such as adverts and comments. What the markup
-itself declares as such, and lines outside an article that are nothing but links, are left out when the page is read.
+Adverts and comments change from page to page, so they are never shared themselves. They go with the shared label that
+opens their box, or because the markup declares them as such: that, and lines outside an article that are nothing but
+links, are left out when the page is read.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ def extract_text(pages: DataFrame, n_partners: int = N_PARTNERS) -> DataFrame:
     """
     if n_partners < 1:
         raise ValueError(f"n_partners must be positive, not {n_partners}")
-    read = batch_function(html_lines.read_pages, "lines array<string>, is_article boolean, headline string")
+    read = batch_function(
+        html_lines.read_pages, "lines array<string>, boxes array<int>, is_article boolean, headline string"
+    )
     compare = batch_function(
         partial(html_lines.compare_pages, n_partners=n_partners), "is_shared array<boolean>, partner_ids array<long>"
     )
@@ -60,7 +63,8 @@ def extract_text(pages: DataFrame, n_partners: int = N_PARTNERS) -> DataFrame:
     nearby = [step("outline", n).over(by_path) for n in range(1, n_partners + 1) for step in (F.lag, F.lead)]
     paired = dealt.withColumn("outline", outline).withColumn("neighbours", F.array(*nearby)).where("side = 0")
     neighbours = F.filter("neighbours", lambda other: other.isNotNull() & (F.col("host") != ""))
-    compared = paired.select("page_id", "url", "content.lines", compare("outline", neighbours).alias("verdict"))
+    verdict = compare("outline", "content.boxes", neighbours)
+    compared = paired.select("page_id", "url", "content.lines", verdict.alias("verdict"))
 
     kept = F.filter("lines", lambda _, place: ~F.col("verdict.is_shared")[place])
     return compared.withColumn("kept", kept).select(

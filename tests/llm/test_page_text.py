@@ -84,6 +84,17 @@ def test_templates_that_no_markup_reveals_are_found_by_differencing(session):
     assert texts_of(session, pages) == bag(expected)
 
 
+def test_a_shared_label_takes_its_box_along(spark):
+    def page(i):
+        advert = divs(f"<p>Paid for<p>Offer {i}")
+        story = f"<p>You are here<h1>Story {i}</h1><p>The long first part of story {i}</p>{advert}"
+        return divs(story, f"<p>Second part {i}<p>Print", divs(*(f"<p>Opinion {i}.{n}<p>Answer" for n in range(2))))
+
+    pages = [(i, f"https://a.example/{i}", page(i)) for i in range(3)]
+    expected = [(i, url, f"Story {i}\n\nThe long first part of story {i}\n\nSecond part {i}") for i, url, _ in pages]
+    assert texts_of(spark, pages) == bag(expected)
+
+
 def test_articles_lose_only_what_all_their_partners_share(spark):
     articles = [[f"Story {i}", *["A famous saying"] * (i % 2), f"Body {i}"] for i in range(8)]
     articles += [articles[1], [*articles[1], "An update"]]
