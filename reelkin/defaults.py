@@ -6,6 +6,14 @@ SIMILARITY_SEED = 2504
 BANDS = 8
 BAND_WIDTH = 16
 
+# The band widths tried when tuning the search, and the share of the close pairs that it should find.
+BAND_WIDTH_GRID = (32, 16, 8, 4)
+MIN_RECALL = 0.95
+
+# Nearest-neighbour search: these bands find 97% of the pairs at a similarity of 0.5.
+NEIGHBOR_BANDS = 27
+NEIGHBOR_BAND_WIDTH = 3
+
 # A user is active from this many distinct movies; a movie is often rated from this many users.
 MIN_MOVIES = 40
 MIN_AUDIENCE = 40
@@ -26,6 +34,9 @@ SPLITS = ("train", "val", "test")
 HELD_OUT = ("val", "test")
 SPLIT_WEIGHTS = (6, 2, 2)
 
+# The years that a backtest replays.
+TEST_YEARS = (2022, 2023, 2024)
+
 # A rating of this many stars or more says that the user liked the movie.
 RELEVANT_RATING = 3.0
 
@@ -38,6 +49,7 @@ ALS_RANK = 20
 ALS_REG = 0.2
 ALS_ITERATIONS = 12
 ALS_SEED = 5024
+ALS_BLOCKS = 8
 RANK_GRID = (10, 20)
 REG_GRID = (0.02, 0.2)
 

@@ -14,6 +14,11 @@ def vector_sum(vector: str, length: int, weight: str = "1D") -> Column:
     return F.expr(f"array({', '.join(f'sum(({weight}) * {vector}[{i}])' for i in range(length))})")
 
 
+def dot_product(first: str, second: str, length: int) -> Column:
+    """The dot product of two vector columns, in double precision and as generated code."""
+    return F.expr(" + ".join(f"CAST({first}[{i}] AS double) * {second}[{i}]" for i in range(length)))
+
+
 def unit_vector(vector: Column | str) -> Column:
     """The vector scaled to length 1; a zero vector stays zero."""
 

@@ -27,8 +27,8 @@ def solve_nonnegative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
         solutions[pending], free[pending] = x[:, :, 0], is_free ^ wrong
         pending = pending[wrong.any(axis=1)]
         if not len(pending):
-            break
-    return np.maximum(solutions, 0)
+            return solutions
+    raise ArithmeticError(f"{len(pending)} non-negative least-squares systems did not settle in {_MAX_STEPS} steps.")
 
 
 def solve_rows(systems: pa.Array, ridges: pa.Array, shared: np.ndarray, nonnegative: bool) -> pa.Array:

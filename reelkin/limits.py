@@ -1,4 +1,4 @@
-"""Size limits that steer how work is laid out. They never change an exact result.
+"""Size limits that steer how work is laid out. They never change a result.
 
 Each limit is a session setting, so a cluster can tune it with ``--conf`` and tests can lower it to
 send small tables down the paths meant for large ones.
@@ -34,8 +34,8 @@ BROADCAST_BYTES = Limit("spark.reelkin.broadcastBytes", 32 * 2**20)
 TILE_VECTORS = Limit("spark.reelkin.tileVectors", 100_000)
 # Plain values (ids, scores or links) that one task loads into NumPy arrays.
 TASK_VALUES = Limit("spark.reelkin.taskValues", 4_000_000)
-# Ratings of one movie or user up to which Spark's own ALS trains, which gathers them on one executor.
-SOLVER_RATINGS = Limit("spark.reelkin.solverRatings", 10_000_000)
+# Folders into which a new stored table is divided by key. An existing table keeps its number.
+STORE_SHARDS = Limit("spark.reelkin.storeShards", 16)
 
 
 def cores(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,6 +47,13 @@ def test_non_negative_solutions_are_optimal(seed, rank):
     assert (x >= 0).all() and (slope > -1e-7).all() and np.abs(slope[x > 0]).max(initial=0) < 1e-7
 
 
+def test_a_system_that_does_not_settle_is_an_error():
+    matrices, targets = np.array([[[1.0, 0.9], [0.9, 1.0]]]), np.array([[1.0, 0.1]])
+    assert least_squares.solve_nonnegative(matrices, targets).tolist() == [[1.0, 0.0]]
+    with mock.patch.object(least_squares, "_MAX_STEPS", 1), pytest.raises(ArithmeticError, match="did not settle"):
+        least_squares.solve_nonnegative(matrices, targets)
+
+
 @repeatable
 @given(st.lists(st.tuples(IDS, IDS), min_size=1, max_size=70))
 def test_links_lead_to_the_lowest_connected_node(edges):
@@ -53,8 +61,8 @@ def test_links_lead_to_the_lowest_connected_node(edges):
     for first, second in edges:
         merged = group[first] | group[second]
         group.update(dict.fromkeys(merged, merged))
-    found = links.link_to_lowest(pa.table({"high": list(map(max, edges)), "low": list(map(min, edges))})).to_pydict()
-    assert dict(zip(found["high"], found["low"])) == {n: min(g) for n, g in group.items() if n != min(g)}
+    roots = links.lowest_linked(*(np.array(edges).T + 40), n_nodes=81) - 40
+    assert roots.tolist() == [min(group.get(node, [node])) for node in range(-40, 41)]
 
 
 @repeatable
