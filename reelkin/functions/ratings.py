@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelkin.defaults import RELEVANT_RATING
+from reelkin.functions.sets import div
 
 # The star values that a user can give.
 HALF_STEPS = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
@@ -27,20 +28,21 @@ def is_relevant(threshold: float = RELEVANT_RATING) -> Column:
     return F.col("rating") >= threshold
 
 
-def recency() -> Column:
-    """One number that orders valid ratings by time, null oldest, and then by stars.
+def latest_rating() -> Column:
+    """Aggregate: the ``rating`` and ``rated_at`` of the latest valid row. A null time is oldest; more stars win a tie.
 
-    The maximum of a number stays in Spark's hash aggregation; that of a struct would force a sort.
+    Time and stars are packed into one number, whose maximum stays in Spark's hash aggregation where that of a
+    struct would force a sort. Only times over 18,000 years away need the slower decimal.
     """
-    micros = F.coalesce(F.unix_micros("rated_at"), F.lit(_BEFORE_ALL_TIME))
-    return micros * 2**_STAR_BITS + (F.col("rating") * 2).cast("long")
-
-
-def rating_of(packed: Column) -> Column:
-    """The stars inside a ``recency`` value."""
-    return packed.bitwiseAND(2**_STAR_BITS - 1) / 2
-
-
-def time_of(packed: Column) -> Column:
-    """The time inside a ``recency`` value."""
-    return F.timestamp_micros(F.nullif(F.shiftright(packed, _STAR_BITS), F.lit(_BEFORE_ALL_TIME)))
+    micros, stars, n_codes = F.unix_micros("rated_at"), (F.col("rating") * 2).cast("long"), 2**_STAR_BITS
+    is_near = micros.isNull() | ((micros > _BEFORE_ALL_TIME) & (micros < -_BEFORE_ALL_TIME))
+    near = F.max(F.when(has_valid_rating() & is_near, F.coalesce(micros, F.lit(_BEFORE_ALL_TIME)) * n_codes + stars))
+    far = F.max(F.when(~is_near & has_valid_rating(), micros.cast("decimal(19, 0)") * n_codes + stars))
+
+    near_time = F.nullif(F.shiftright(near, _STAR_BITS), F.lit(_BEFORE_ALL_TIME))
+    far_stars = F.pmod(far, F.lit(n_codes))
+    far_wins = far.isNotNull() & ((far > 0) | near_time.isNull())
+    return F.struct(
+        (F.when(far_wins, far_stars.cast("long")).otherwise(near.bitwiseAND(n_codes - 1)) / 2).alias("rating"),
+        F.timestamp_micros(F.when(far_wins, div(far - far_stars, n_codes)).otherwise(near_time)).alias("rated_at"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.ratings import has_ids, has_valid_rating, rating_of, recency, time_of
+from reelkin.functions.ratings import has_ids, has_valid_rating, latest_rating
 
 
 def interactions(ratings: DataFrame) -> DataFrame:
@@ -31,18 +31,12 @@ def invalid_ratings(ratings: DataFrame) -> DataFrame:
 
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """Per user and movie, the latest valid row: a null time is oldest, and more stars win a tie."""
-    latest = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(F.max(recency()).alias("latest"))
-    return latest.select(
-        "user_id",
-        "movie_id",
-        rating_of(F.col("latest")).alias("rating"),
-        time_of(F.col("latest")).alias("rated_at"),
-    )
+    latest = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(latest_rating().alias("latest"))
+    return latest.select("user_id", "movie_id", "latest.*")
 
 
 def merge_repeats(ratings: DataFrame) -> DataFrame:
     """Every user and movie of the log once, with its ``n_rows`` and its clean ``rating``, if any."""
-    latest = F.max(F.when(has_valid_rating(), recency()))
     return ratings.groupBy("user_id", "movie_id").agg(
-        F.count("*").alias("n_rows"), rating_of(latest).alias("rating")
+        F.count("*").alias("n_rows"), latest_rating()["rating"].alias("rating")
     )

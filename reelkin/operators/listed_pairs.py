@@ -15,8 +15,8 @@ from reelkin.operators.cleaning import interactions, merge_repeats
 from reelkin.operators.pairs import PAIR, side
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.reports import total
-from reelkin.operators.skew import lookup, spread_join
-from reelkin.sources.scratch import Measured, measure
+from reelkin.operators.skew import hot_keys, lookup, spread_join
+from reelkin.sources.scratch import Measured, materialize, measure
 
 SKETCH_SIZE = 128
 
@@ -39,6 +39,14 @@ def _attach(pairs: DataFrame, per_user: Measured, how: str) -> DataFrame:
     return pairs
 
 
+def _probe(probes: DataFrame, rated: Measured, probed_users: DataFrame) -> DataFrame:
+    """Join by user and movie, computing the probes once. No key has more of them than its user has pairs."""
+    key = ["user_id", "movie_id"]
+    if rated.is_small or not hot_keys(probed_users, ["user_id"], limits.JOIN_ROWS.of(probes.sparkSession)).n_rows:
+        return probes.join(rated.for_join, key)
+    return lookup(materialize(probes), rated, key)
+
+
 @dataclass(frozen=True)
 class PairOverlap:
     """Distinct sized ``pairs``, and one ``shared`` row per pair and movie that both users rated.
@@ -74,7 +82,7 @@ class PairOverlap:
         else:
             walked = spread_join(walks, steps, ["user_id"], n_partners=F.greatest("n_steps", F.lit(1)))
         probes = walked.withColumn("user_id", either("user2", "user1"))
-        shared = lookup(probes, rated, ["user_id", "movie_id"]).select(
+        shared = _probe(probes, rated, walks.select(either("user2", "user1").alias("user_id"))).select(
             *PAIR,
             "movie_id",
             either("walked_rating", "rating").alias("rating1"),

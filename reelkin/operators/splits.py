@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.defaults import SPLIT_SEED, SPLIT_WEIGHTS, SPLITS
@@ -18,6 +18,7 @@ from reelkin.functions.sets import div
 from reelkin.operators.cleaning import clean_ratings
 from reelkin.operators.ranking import Groups
 from reelkin.operators.reports import each_of, group_over, total
+from reelkin.operators.skew import lookup
 
 _RATING = ["user_id", "movie_id", "rating"]
 
@@ -46,6 +47,16 @@ def time_rank(ratings: DataFrame) -> DataFrame:
     return numbered.select(*_RATING, "row_num", F.col("group_size").alias("user_count"))
 
 
+def attach_user_counts(ratings: DataFrame) -> DataFrame:
+    """The clean ratings with their user's ``user_count`` of them. A hot user is counted apart, and stays spread."""
+    users = _by_user(ratings)
+    counted = users.ordinary.withColumn("user_count", F.count("*").over(Window.partitionBy("user_id")))
+    if users.hot is not None:
+        counts = users.hot.groupBy("user_id").agg(F.count("*").alias("user_count"))
+        counted = counted.unionByName(lookup(users.hot, counts, ["user_id"]))
+    return counted.select(*_RATING, "user_count")
+
+
 def label_splits(ranked: DataFrame, weights: Sequence[int] = SPLIT_WEIGHTS) -> DataFrame:
     """Add ``split`` by whole-number weights. Both cuts are taken down, so a lone rating goes to test."""
     if len(weights) != len(SPLITS) or min(weights) < 0 or not sum(weights):

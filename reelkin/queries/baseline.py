@@ -14,6 +14,7 @@ from reelkin.plans import baseline, studies
 from reelkin.queries.inputs import labelled_ratings, saved_splits
 from reelkin.sources.readers import read_table, table_path
 from reelkin.sources.scratch import new_folder
+from reelkin.sources.split_store import read_splits
 
 STABILITY_SEEDS = range(SPLIT_SEED, SPLIT_SEED + 5)
 
@@ -40,8 +41,10 @@ def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_global_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's list handed to every user who is scored on the validation set."""
-    scored = evaluation.filter_relevant(splits.select_split(labelled_ratings(spark, data_dir), "val"))
-    return popularity.attach_ranking(distinct_users(scored), top_items(spark, data_dir).drop("score"))
+    sets = read_splits(spark, saved_splits(spark, data_dir))
+    scored = evaluation.filter_relevant(splits.select_split(sets, "val"))
+    top_list = popularity.top_movies(popularity.damped_scores(popularity.train_stats(sets)))
+    return popularity.attach_ranking(distinct_users(scored), top_list.select("pos", "movie_id"))
 
 
 def join_predictions_labels(spark: SparkSession, data_dir: str) -> DataFrame:

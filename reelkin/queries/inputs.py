@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators.lsh import BandIndex
 from reelkin.operators.minhash import HashFamily
 from reelkin.operators.splits import split_ratings
-from reelkin.plans import ingest
-from reelkin.sources.readers import read_table, table_path
+from reelkin.sources.readers import read_table
 from reelkin.sources.scratch import new_folder
+from reelkin.sources.split_store import write_splits
 
 
 def hash_family(spark: SparkSession, data_dir: str) -> HashFamily:
@@ -28,7 +28,7 @@ def labelled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_splits(spark: SparkSession, data_dir: str) -> str:
-    """Run the split job with its defaults, and return the folder of the three sets."""
-    output = new_folder(spark, "split")
-    ingest.split(spark, table_path(data_dir, "ratings"), output)
-    return ingest.splits_folder(output)
+    """Save the default split, and return the folder of the three sets."""
+    folder = new_folder(spark, "splits")
+    write_splits(labelled_ratings(spark, data_dir), folder)
+    return folder

@@ -32,7 +32,7 @@ def shuffle_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean rating with the number of clean ratings that its user has."""
-    return splits.time_rank(read_table(spark, data_dir, "ratings")).drop("row_num")
+    return splits.attach_user_counts(read_table(spark, data_dir, "ratings"))
 
 
 def label_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
@@ -51,12 +51,28 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     Times are epoch seconds. A field that does not parse becomes null, so the rows are as dirty as a
     raw ratings table may be; ``operators.csv_lines`` is the strict way in.
     """
-    declared = {**{field.name: field.dataType for field in schemas.RATINGS}, "timestamp": schemas.LONG}
-    declared.update(userId=schemas.LONG, movieId=schemas.LONG)
-    rows = _read_headed_csv(spark, path, declared)
-    if not {"timestamp", "rated_at"} & set(rows.columns):
-        rows = rows.withColumn("rated_at", F.lit(None).cast(schemas.TIMESTAMP))
-    return _as_ratings(rows, path)
+    return read_whole_export(spark, path).select(*schemas.RATINGS.names)
+
+
+def read_whole_export(spark: SparkSession, path: str, unreadable: Observation | None = None) -> DataFrame:
+    """``read_ratings_csv``, followed by any other columns as text.
+
+    ``unreadable`` learns for each of the four columns how many of its fields did not parse.
+    """
+    fields = _read_headed_csv(spark, path, dict.fromkeys(schemas.RATINGS.names, schemas.STRING))
+    in_seconds = "timestamp" in fields.columns
+    fields = fields.withColumnsRenamed(schemas.EXPORT_HEADERS)
+    if "rated_at" not in fields.columns:
+        fields = fields.withColumn("rated_at", F.lit(None).cast(schemas.STRING))
+    parsed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schemas.RATINGS if f.name in fields.columns}
+    if in_seconds:
+        parsed["rated_at"] = _from_epoch_seconds(F.col("rated_at").try_cast(schemas.LONG))
+    if unreadable is not None:
+        lost = (F.count_if(F.col(name).isNotNull() & value.isNull()).alias(name) for name, value in parsed.items())
+        fields = fields.observe(unreadable, *lost)
+    rows = fields.withColumns(parsed)
+    known = schemas.conform(rows, schemas.RATINGS, path).schema
+    return rows.to(T.StructType([*known, *(field for field in rows.schema if field.name not in known.names)]))
 
 
 def read_scored_pairs(spark: SparkSession, path: str) -> DataFrame:
@@ -85,10 +101,13 @@ def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return lines.select(F.col("_metadata.file_path").alias("file_name"), "line_text")
 
 
+def _from_epoch_seconds(seconds: Column) -> Column:
+    return F.timestamp_seconds(F.when(seconds.between(*_EPOCH_SECONDS), seconds))
+
+
 def _as_ratings(rows: DataFrame, source: str) -> DataFrame:
     if "timestamp" in rows.columns and isinstance(rows.schema["timestamp"].dataType, T.IntegralType):
-        seconds = F.when(F.col("timestamp").between(*_EPOCH_SECONDS), F.col("timestamp"))
-        rows = rows.withColumn("timestamp", F.timestamp_seconds(seconds))
+        rows = rows.withColumn("timestamp", _from_epoch_seconds(F.col("timestamp")))
     return schemas.conform(rows.withColumnsRenamed(schemas.EXPORT_HEADERS), schemas.RATINGS, source)
 
 

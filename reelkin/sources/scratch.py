@@ -7,12 +7,15 @@ broadcast rests. Each application works in a folder of its own making, which goe
 
 from __future__ import annotations
 
+import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,31 +28,38 @@ from reelkin.sources import files
 # Small row groups bound what a reader decodes at once, also where rows hold long arrays.
 _WRITE_OPTIONS = {"parquet.block.size": 16 * 2**20, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 _ROW_OVERHEAD_BYTES = 16
+_CHECKPOINTS = "reelkin-checkpoints"
 _application_folders: dict[tuple[str, str], str] = {}
+_making_folder = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="reelkin-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    folder = spark.conf.get("spark.checkpoint.dir", None) or _callers_checkpoint_folder(spark)
+    if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return folder or Path(tempfile.gettempdir()).as_uri()
+
+
+def _callers_checkpoint_folder(spark: SparkSession) -> str | None:
+    folder = spark.sparkContext.getCheckpointDir()
+    return None if folder and f"/{_CHECKPOINTS}/" in folder else folder
 
 
 def _application_folder(spark: SparkSession) -> str:
+    """The application's own folder. Spark's checkpoints go there too, unless the caller chose a place by hand."""
     key = (spark.sparkContext.applicationId, shared_folder(spark))
-    if key not in _application_folders:
-        folder = files.join(key[1], f"reelkin-{uuid.uuid4().hex}")
-        system, location = files.resolve(spark, folder)
-        system.mkdirs(location)
-        system.deleteOnExit(location)
-        _application_folders[key] = folder
+    with _making_folder:
+        if key not in _application_folders:
+            folder = files.join(key[1], f"reelkin-{uuid.uuid4().hex}")
+            system, location = files.resolve(spark, folder)
+            system.mkdirs(location)
+            system.deleteOnExit(location)
+            if key[1] != _callers_checkpoint_folder(spark):
+                spark.sparkContext.setCheckpointDir(files.join(folder, _CHECKPOINTS))
+            _application_folders[key] = folder
     return _application_folders[key]
 
 
