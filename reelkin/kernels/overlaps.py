@@ -1,7 +1,5 @@
 """Intersection sizes of two blocks of sets: one tile of a user-by-user or movie-by-movie matrix."""
 
-from fractions import Fraction
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,12 +39,13 @@ def count_shared(rows: Members, columns: Members, shape: tuple[int, int]) -> np.
     return counts
 
 
-def _unnest(lists: pa.ChunkedArray) -> Members:
+def unnest(lists: pa.ChunkedArray) -> Members:
+    """The memberships of a column of lists."""
     lengths = pc.list_value_length(lists).to_numpy()
     return np.repeat(np.arange(len(lists)), lengths), pc.list_flatten(lists).to_numpy().astype(np.int64)
 
 
-def _among_best(similarity: np.ndarray, k: int) -> np.ndarray:
+def among_best(similarity: np.ndarray, k: int) -> np.ndarray:
     """Mark the k highest cells of each row and of each column, the first ones among equals."""
 
     def in_rows(values: np.ndarray) -> np.ndarray:
@@ -59,56 +58,47 @@ def _among_best(similarity: np.ndarray, k: int) -> np.ndarray:
     return in_rows(similarity) | in_rows(similarity.T.copy()).T
 
 
-def _in_batches(columns: dict[str, np.ndarray]) -> pa.Table:
+def in_batches(columns: dict[str, np.ndarray]) -> pa.Table:
+    """A table that is handed to Spark a bounded batch at a time."""
     table = pa.table(columns)
     return pa.Table.from_batches(table.to_batches(_ROWS_PER_BATCH), table.schema)
 
 
-def movie_pairs(users: pa.Table, movies: pa.Table, k: int | None) -> pa.Table:
-    """A tile's movies with shared users, as ``movie1, movie2, n_shared``, each unordered pair once.
+def _packed(task: pa.Scalar, counts: np.ndarray) -> pa.Table:
+    return pa.table({"task": pa.repeat(task, 1), "counts": [pa.compress(counts.ravel(), "zstd", asbytes=True)]})
+
+
+def _summed(blocks: pa.Table, side: int) -> np.ndarray:
+    total = np.zeros(side * side, np.uint32)
+    for block in blocks["counts"]:
+        total += np.frombuffer(pa.decompress(block.as_buffer(), total.nbytes, "zstd"), np.uint32)
+    return total.reshape(side, side)
+
+
+def count_block(users: pa.Table, side: int) -> pa.Table:
+    """One row with a tile's square of shared audiences among some users, who list the offsets that they rated."""
+    counts = count_shared(unnest(users["rows"])[::-1], unnest(users["columns"])[::-1], (side, side))
+    return _packed(users["task"][0], counts)
+
+
+def add_blocks(blocks: pa.Table, side: int) -> pa.Table:
+    """The sum of some of a tile's blocks."""
+    return _packed(blocks["task"][0], _summed(blocks, side))
 
-    ``movies`` lists the tile's rows and columns by ``offset``, which rises with the id, and ``users`` the
-    offsets that each user rated. With k, the counts are taken to be final, and only pairs that are among
-    the k most similar of either movie are kept.
+
+def movie_pairs(blocks: pa.Table, movies: pa.Table, side: int, k: int) -> pa.Table:
+    """From all of a tile's blocks, the pairs that are among the k most similar of either movie, each once.
+
+    ``movies`` lists the tile's rows and columns by ``offset``, which rises with the id.
     """
     movies = movies.sort_by("offset")
     down, across = (movies.filter(movies[axis]) for axis in ("is_row", "is_column"))
-    counts = count_shared(_unnest(users["rows"])[::-1], _unnest(users["columns"])[::-1], (len(down), len(across)))
+    counts = _summed(blocks, side)[: len(down), : len(across)]
     is_diagonal = len(down) == len(movies)
     if is_diagonal:
         np.fill_diagonal(counts, 0)
-    keep = counts > 0
-    if k is not None:
-        unions = np.add.outer(down["audience"].to_numpy(), across["audience"].to_numpy()) - counts
-        keep &= _among_best(counts / unions, k)
+    unions = np.add.outer(down["audience"].to_numpy(), across["audience"].to_numpy()) - counts
+    keep = (counts > 0) & among_best(counts / unions, k)
     row, column = np.nonzero(np.triu(keep) if is_diagonal else keep)
     ids = {"movie1": down["movie_id"].to_numpy()[row], "movie2": across["movie_id"].to_numpy()[column]}
-    return _in_batches({**ids, "n_shared": counts[row, column].astype(np.int64)})
-
-
-def user_pairs(probes: pa.Table, others: pa.Table, at_least: Fraction, k: int | None) -> pa.Table:
-    """A tile's pairs of users that reach a similarity, with both sides' sizes and their ``n_shared``.
-
-    The inputs have a row per piece of a history. Two users who share one of their ``earlier`` buckets are
-    left to that bucket. With k, only pairs that are among the k most similar of either user are kept.
-    """
-
-    def unpack(pieces: pa.Table) -> tuple[dict[str, np.ndarray], list[Members]]:
-        ids, first_piece, user_of = np.unique(pieces["user_id"].to_numpy(), return_index=True, return_inverse=True)
-        users = {name: pieces[name].to_numpy()[first_piece] for name in ("n_movies", "n_copies", "probe")}
-        lists = map(_unnest, (pieces["movies"], pieces["earlier"]))
-        return {"user": ids, **users}, [(user_of[piece], member) for piece, member in lists]
-
-    (down, down_sets), (across, across_sets) = unpack(probes), unpack(others)
-    shape = len(down["user"]), len(across["user"])
-    counts, met_before = (count_shared(rows, columns, shape) for rows, columns in zip(down_sets, across_sets))
-    unions = np.add.outer(down["n_movies"], across["n_movies"]) - counts
-    keep = (met_before == 0) & (np.less.outer(down["user"], across["user"]) | ~across["probe"])
-    keep &= counts * np.int64(at_least.denominator) >= unions * at_least.numerator
-    if k is not None:
-        keep &= _among_best(np.where(keep, counts / unions, -1.0), k)
-    row, column = np.nonzero(keep)
-    pairs = {}
-    for name in ("user", "n_movies", "n_copies"):
-        pairs[f"{name}1"], pairs[f"{name}2"] = down[name][row], across[name][column]
-    return _in_batches({**pairs, "n_shared": counts[row, column].astype(np.int64)})
+    return in_batches({**ids, "n_shared": counts[row, column].astype(np.int64)})

@@ -2,23 +2,26 @@
 
 Small buckets are joined with themselves on bare ids, and each distinct pair then fetches its two
 histories. That would shuffle a row per pair, so a crowded bucket goes another way: it is cut into tiles of
-bounded size, and each task compares its two blocks of histories by one matrix product.
+bounded size, and each task compares its two blocks of histories by one matrix product. A caller that
+only needs sums or links of a crowd's pairs has each tile reduce them, so that they never become rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import limits
 from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.functions.sets import allowed_difference, as_fraction, jaccard, reaches
-from reelkin.kernels import overlaps
+from reelkin.kernels import user_tiles
 from reelkin.operators.histories import Histories
 from reelkin.operators.pairs import SIZED_PAIR, lower_id_first, side
 from reelkin.operators.skew import hot_keys
@@ -79,18 +82,26 @@ class Buckets:
         A caller that only wants each user's ``best`` partners can say so; tiles then hold back pairs that
         cannot be among them.
         """
+        scored = self.compare_small(histories, at_least)
+        if self.crowded.n_rows:
+            tiled = self.reduce_tiles(histories.distinct, at_least, partial(user_tiles.pairs, k=best), _TILE_PAIRS)
+            scored = scored.unionByName(tiled.withColumn("similarity", jaccard()))
+        return lower_id_first(scored).distinct() if "probe" in self.entries.columns else scored
+
+    def compare_small(self, histories: Histories, at_least: float | Fraction = 0) -> DataFrame:
+        """Those pairs of ``compare`` that meet in a small bucket."""
         bound = as_fraction(at_least)
         difference = F.abs(F.col("n_movies1") - F.col("n_movies2"))
         if _BITMAP[0] in self.entries.columns:
             difference = F.greatest(difference, F.expr(" + ".join(f"bit_count({w}1 ^ {w}2)" for w in _BITMAP)))
         met = self.meetings().where(difference <= allowed_difference(F.col("n_movies1") + F.col("n_movies2"), bound))
-        scored = histories.score(met.select(*SIZED_PAIR).distinct()).where(reaches(bound))
-        if self.crowded.n_rows:
-            scored = scored.unionByName(self._compare_in_tiles(histories, bound, best))
-        return lower_id_first(scored).distinct() if "probe" in self.entries.columns else scored
+        return histories.score(met.select(*SIZED_PAIR).distinct()).where(reaches(bound))
 
-    def _compare_in_tiles(self, histories: Histories, bound: Fraction, best: int | None) -> DataFrame:
-        spark = self.entries.sparkSession
+    def reduce_tiles(
+        self, pieces: DataFrame, at_least: float | Fraction, kernel: Callable[[user_tiles.Tile], pa.Table], schema: str
+    ) -> DataFrame:
+        """Run a kernel on the tiles that hold all other pairs. ``pieces`` are the leaders', with what it needs."""
+        spark, bound = self.entries.sparkSession, as_fraction(at_least)
         probe = F.col("probe") if "probe" in self.entries.columns else F.lit(True)
         budget = limits.TASK_VALUES.of(spark)
 
@@ -100,7 +111,7 @@ class Buckets:
 
         shape = blocks(probe).alias("rows"), blocks(F.lit(True)).alias("columns")
         grids = measure(self.in_crowded.groupBy(*self.keys).agg(*shape).where(F.col("rows") > 0))
-        seated = self._seats(grids, probe).join(histories.distinct.drop("piece"), "user_id")
+        seated = self._seats(grids, probe).join(pieces.drop("piece"), "user_id")
         tile = [*self.keys, "row", "column"]
 
         def tiled(seats: DataFrame, own: str, other: str):
@@ -109,8 +120,7 @@ class Buckets:
             return copied.toDF(*copied.columns).repartition(limits.shuffle_width(spark), *tile).groupBy(*tile)
 
         tiles = tiled(seated.where("probe"), "row", "column").cogroup(tiled(seated, "column", "row"))
-        pairs = tiles.applyInArrow(lambda down, across: overlaps.user_pairs(down, across, bound, best), _TILE_PAIRS)
-        return pairs.withColumn("similarity", jaccard())
+        return tiles.applyInArrow(lambda down, across: kernel(user_tiles.Tile.of(down, across, bound)), schema)
 
     def _seats(self, grids: Measured, probe: Column) -> DataFrame:
         """The entries of crowded buckets with their grid and the ranks of their user's ``earlier`` buckets.

@@ -18,7 +18,7 @@ from reelkin.defaults import MIN_MOVIES
 from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.functions.sets import bit_length, div, id_list, jaccard, pairs_among, power_of_two
 from reelkin.operators.cleaning import interactions
-from reelkin.operators.pairs import PAIR, lower_id_first, side
+from reelkin.operators.pairs import PAIR, both_directions, lower_id_first, side
 from reelkin.operators.ranking import top_per_group
 from reelkin.operators.reports import total
 from reelkin.operators.skew import hot_keys, lookup, spread_join
@@ -54,6 +54,11 @@ def _piece_count(spark: SparkSession, n_movies: str) -> Column:
     return power_of_two(bit_length(div(F.col(n_movies) - 1, limits.GROUP_ROWS.of(spark))))
 
 
+def piece_of_movie(spark: SparkSession) -> Column:
+    """The piece that holds ``movie_id`` in a history of ``n_movies``."""
+    return hash_slot(_piece_count(spark, "n_movies"), "movie_id")
+
+
 def _digest(texts: Column) -> Column:
     return F.sha2(F.array_join(texts.cast("array<string>"), ","), 256)
 
@@ -70,10 +75,9 @@ def _whole_histories(rated: DataFrame) -> DataFrame:
 
 
 def _cut_histories(rated: DataFrame) -> DataFrame:
-    n_pieces = _piece_count(rated.sparkSession, "n_movies")
     distinct = materialize(rated.distinct())
     sizes = measure(distinct.groupBy("user_id").agg(F.count("*").alias("n_movies")))
-    placed = lookup(distinct, sizes, ["user_id"]).withColumn("piece", hash_slot(n_pieces, "movie_id"))
+    placed = lookup(distinct, sizes, ["user_id"]).withColumn("piece", piece_of_movie(rated.sparkSession))
     pieces = materialize(
         placed.unionByName(sizes.rows.withColumn("piece", F.lit(0)), allowMissingColumns=True)
         .groupBy("user_id", "n_movies", "piece")
@@ -126,17 +130,23 @@ class Histories:
         copies = measure(
             _copy_groups(stored.rows), n_pairs=total(pairs_among(F.col("n_copies"))), most=F.max("n_copies")
         )
-        leader = F.coalesce("leader", "user_id")
-        pieces = lookup(stored.rows, copies, ["digest", "n_movies"], "left").select(
+        history = ["digest", "n_movies"]
+        if copies.is_small:
+            led = stored.rows.join(copies.for_join, history, "left")
+        else:
+            # A farm is a hot key here, so the leaders are looked up once, without the arrays.
+            users = stored.rows.where(F.col("piece") == 0).select("user_id", *history)
+            led = stored.rows.join(materialize(lookup(users, copies, history).drop(*history)), "user_id", "left")
+        pieces = led.select(
             "user_id",
-            leader.alias("leader"),
+            F.coalesce("leader", "user_id").alias("leader"),
             F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
             "n_movies",
             "piece",
-            F.when(leader == F.col("user_id"), F.col("movies")).alias("movies"),
+            "movies",
         )
         return cls(
-            materialize(pieces),
+            pieces,
             n_users=stored.totals["n_users"],
             n_identical_pairs=copies.totals["n_pairs"],
             most_copies=copies.totals["most"] or 1,
@@ -213,3 +223,16 @@ class Histories:
                 rows = stored.where(is_single).withColumn(user, F.col(leader)).unionByName(multiplied)
         once = (F.col("leader1") != F.col("leader2")) | (F.col("user1") < F.col("user2"))
         return lower_id_first(rows.where(once).drop("leader1", "leader2", "n_copies1", "n_copies2"))
+
+    def expand_around(self, scored: DataFrame, members: DataFrame) -> DataFrame:
+        """``expand``, but only into pairs with a chosen user. ``members`` has ``user_id, leader, is_chosen``.
+
+        One side is narrowed first, so a chosen user in a farm makes a row per partner and not per pair of the farm.
+        """
+        rows = both_directions(scored.select(*PAIR, "similarity")).toDF("leader1", "leader2", "similarity")
+        for number, users in ((1, members.where("is_chosen")), (2, members)):
+            if self.most_copies**2 <= limits.JOIN_ROWS.of(scored.sparkSession):
+                rows = rows.join(side(users, number), f"leader{number}")
+            else:
+                rows = spread_join(materialize(rows), side(users, number), [f"leader{number}"])
+        return lower_id_first(rows.where("user1 < user2 OR NOT is_chosen2").select(*PAIR, "similarity"))

@@ -32,6 +32,8 @@ class HashFamily:
     @classmethod
     def seeded(cls, seed: int = SIMILARITY_SEED, bands: int = BANDS, width: int = BAND_WIDTH) -> HashFamily:
         """Draw ``bands * width`` functions from a seed."""
+        if min(bands, width) < 1 or bands * width > MAX_HASHES:
+            raise ValueError(f"A signature needs at least one band, and from 1 to {MAX_HASHES} hash functions.")
         draw = random.Random(seed).randrange
         return cls(tuple(Hash(i, i // width, draw(1, HASH_PRIME), draw(HASH_PRIME)) for i in range(bands * width)))
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.defaults import LIST_LENGTH, NEIGHBORS, SIMILARITY_SEED
+from reelkin.defaults import LIST_LENGTH, NEIGHBOR_BAND_WIDTH, NEIGHBOR_BANDS, NEIGHBORS, SIMILARITY_SEED
 from reelkin.functions.hashing import hash_slot
 from reelkin.functions.ratings import is_relevant
+from reelkin.kernels import user_tiles
 from reelkin.operators.buckets import Buckets, with_bitmaps
 from reelkin.operators.cleaning import clean_ratings
-from reelkin.operators.histories import Histories
+from reelkin.operators.histories import Histories, piece_of_movie
 from reelkin.operators.lsh import BandIndex
 from reelkin.operators.minhash import HashFamily, band_minima
 from reelkin.operators.pairs import PAIR, SIZED_PAIR, both_directions
@@ -20,28 +21,25 @@ from reelkin.operators.ranking import top_per_group
 from reelkin.operators.skew import lookup
 from reelkin.sources.scratch import materialize, measure
 
-# Unrelated users agree on about one hash in eight; bands are widened until a bucket holds this few.
-_CHANCE_ODDS = 8
-_CHANCE_MEETINGS = 100
-
-
-def banding_for(n_users: int, threshold: float, recall: float, seed: int = SIMILARITY_SEED) -> HashFamily:
-    """Bands wide enough to keep unrelated users apart, and enough of them to reach the recall."""
-    width = max(3, math.ceil(math.log(max(n_users, 1) / _CHANCE_MEETINGS, _CHANCE_ODDS)))
-    miss = 1 - threshold**width
-    bands = math.ceil(math.log(1 - recall, miss)) if miss else 1
-    return HashFamily.seeded(seed, bands, width)
+_SCORE_DECIMALS = 9
+_BACKING = "user1 long, movie_id long, n_twins long, score double"
 
 
 def nearest_users(
-    histories: Histories, threshold: float = 0.5, k: int = NEIGHBORS, recall: float = 0.97
+    histories: Histories,
+    threshold: float = 0.5,
+    k: int = NEIGHBORS,
+    bands: int = NEIGHBOR_BANDS,
+    band_width: int = NEIGHBOR_BAND_WIDTH,
+    seed: int = SIMILARITY_SEED,
 ) -> DataFrame:
     """Up to k nearest users of each user, as ``user_id, neighbor_id, pos, similarity``.
 
-    Similarities are true values. A pair right at the threshold is found with probability ``recall``,
-    and a closer pair more surely.
+    Similarities are true values. A pair of similarity s is found with probability ``1 - (1 - s^band_width)^bands``,
+    whoever else is in the data. Each further hash per band cuts the chance meetings of unrelated users about
+    eightfold, so a large service does better with 55 bands of 4, or 111 of 5, which have the same recall at 0.5.
     """
-    family = banding_for(histories.n_users, threshold, recall)
+    family = HashFamily.seeded(seed, bands, band_width)
     minima = band_minima(histories.distinct.drop("n_copies"), family)
     entries = minima.select("user_id", "n_movies", F.xxhash64("band", "minima").alias("bucket"))
     close = Buckets.of(with_bitmaps(entries, histories.distinct), ["bucket"]).compare(histories, threshold, k + 1)
@@ -60,28 +58,52 @@ def twin_recommendations(index: BandIndex, ratings: DataFrame, k: int = LIST_LEN
     """Per user, the k unrated movies with the highest summed similarity of the candidates who liked them.
 
     Copies have the same candidates and the same unrated movies, so a list is worked out once per leader.
-    Only the few movies in which two candidates differ are ever looked up.
     """
-    histories = index.histories
-    links = materialize(
-        both_directions(index.scored_candidates().where("user1 != user2").select(*SIZED_PAIR, "similarity"))
+    backed = twin_backing(index, ratings, k).groupBy("user1", "movie_id").agg(
+        F.sum("n_twins").alias("n_twins"), F.round(F.sum("score"), _SCORE_DECIMALS).alias("score")
     )
+    best = top_per_group(backed, ["user1"], [-F.col("score"), "movie_id"], k)
+    return _hand_to_members(index.histories, best, "pos", "movie_id", "n_twins", "score")
+
+
+def twin_backing(index: BandIndex, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Terms that add up, per leader ``user1``, to the ``n_twins`` and ``score`` of their k best movies at least.
+
+    In small buckets, only the few movies in which two candidates differ are looked up. A tile of a crowd sums
+    its own terms.
+    """
+    histories, buckets = index.histories, index.buckets
+    links = materialize(both_directions(buckets.compare_small(histories).select(*SIZED_PAIR, "similarity")))
+    leaders = links.select(F.col("user2").alias("leader")).union(buckets.in_crowded.select("user_id")).distinct()
+    twins = measure(histories.members.join(leaders, "leader"))
+    liked = clean_ratings(lookup(ratings, twins, ["user_id"], "semi")).where(is_relevant())
+    by_leader = lookup(liked, twins, ["user_id"]).groupBy(F.col("leader").alias("user2"), "n_movies", "movie_id")
+    backers = measure(by_leader.agg(F.count("*").alias("n_backers")))
+
     offered = materialize(
         histories.align(links)
         .withColumn("movie_id", F.explode(F.array_except("movies2", "movies1")))
         .where(hash_slot(F.col("n_parts"), "movie_id") == F.col("part"))
         .select(*PAIR, "similarity", "movie_id")
     )
-    members = histories.members.select("user_id", F.col("leader").alias("user2"))
-    twins = measure(members.join(links.select("user2").distinct(), "user2"))
-    liked = clean_ratings(lookup(ratings, twins, ["user_id"], "semi")).where(is_relevant())
-    backers = lookup(liked, twins, ["user_id"]).groupBy("user2", "movie_id").agg(F.count("*").alias("n_backers"))
-    backed = lookup(offered, backers, ["user2", "movie_id"]).groupBy("user1", "movie_id").agg(
-        F.sum("n_backers").alias("n_twins"),
-        F.round(F.sum(F.col("n_backers") * F.col("similarity")), 9).alias("score"),
+    terms = lookup(offered, backers, ["user2", "movie_id"]).selectExpr(
+        "user1", "movie_id", "n_backers AS n_twins", "n_backers * similarity AS score"
     )
-    best = top_per_group(backed, ["user1"], [-F.col("score"), "movie_id"], k)
-    return _hand_to_members(histories, best, "pos", "movie_id", "n_twins", "score")
+    if buckets.crowded.n_rows:
+        add_up = partial(user_tiles.backing, k=k, decimals=_SCORE_DECIMALS)
+        terms = terms.union(buckets.reduce_tiles(_with_backers(histories, backers.rows), 0, add_up, _BACKING))
+    return terms
+
+
+def _with_backers(histories: Histories, backers: DataFrame) -> DataFrame:
+    """The leaders' pieces, each with the ``liked`` movies in it and their ``n_backers`` here and in all."""
+    totals = backers.groupBy("movie_id").agg(F.sum("n_backers").alias("n_backers_in_all"))
+    piece = F.col("user2").alias("user_id"), piece_of_movie(backers.sparkSession).alias("piece")
+    entry = F.struct(F.col("movie_id").alias("liked"), "n_backers", "n_backers_in_all")
+    gathered = lookup(backers, totals, ["movie_id"]).groupBy(*piece).agg(F.collect_list(entry).alias("entries"))
+    names, entries = ("liked", "n_backers", "n_backers_in_all"), F.coalesce("entries", F.array())
+    pieces = histories.distinct.join(gathered, ["user_id", "piece"], "left")
+    return pieces.withColumns({name: entries[name] for name in names}).drop("entries")
 
 
 def _hand_to_members(histories: Histories, top_lists: DataFrame, *columns: str) -> DataFrame:

@@ -1,22 +1,78 @@
-"""Reports for tuning the banded search. Copies are counted by weight, never listed pair by pair."""
+"""Reports for tuning the banded search. Copies are counted by weight and crowds by tile, never pair by pair."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import CLOSE_SIMILARITY, MIN_MOVIES
-from reelkin.functions.sets import div, reaches, similarity_level
+from reelkin.functions.sets import as_fraction, reaches
+from reelkin.kernels import user_tiles
+from reelkin.operators.buckets import Buckets
 from reelkin.operators.histories import user_pair_count
-from reelkin.operators.lsh import BandIndex
+from reelkin.operators.lsh import BUCKET, BandIndex
 from reelkin.operators.minhash import HashFamily
-from reelkin.operators.reports import each_of, group_over, total
-from reelkin.operators.set_join import close_pairs
+from reelkin.operators.pairs import side
+from reelkin.operators.reports import group_over, total
+from reelkin.operators.set_join import close_buckets
 
 BAND_WIDTHS = (8, 16, 32)
+_TALLIES = "banding long, n_bands long, level long, n_pairs long"
+
+
+def tally_pairs(
+    index: BandIndex, buckets: Buckets, at_least: Fraction, cutoffs: Sequence[Fraction], spans: Sequence[int] = (1,)
+) -> DataFrame:
+    """Terms that count the ``n_pairs`` of users who meet in some buckets and reach a similarity.
+
+    Each ``banding`` joins that span of the index's bands into one. The pairs are told apart by the ``n_bands``
+    that they agree on in it, and by their ``level``: how many of the cut-offs their similarity reaches.
+    """
+    histories, keys = index.histories, _band_keys(index, spans)
+    pairs = buckets.compare_small(histories, at_least).unionByName(histories.identical_pairs())
+    n_bands = F.zip_with("bandings1", "bandings2", lambda first, second: F.size(F.array_intersect(first, second)))
+    terms = pairs.join(side(keys, 1), "user1").join(side(keys, 2), "user2").select(
+        F.posexplode(n_bands).alias("banding", "n_bands"),
+        sum((reaches(cutoff).cast("long") for cutoff in cutoffs), F.lit(0)).alias("level"),
+        user_pair_count().alias("n_pairs"),
+    )
+    if buckets.crowded.n_rows:
+        in_first_piece = F.transform("bandings", lambda bands: F.filter(bands, lambda _: F.col("piece") == 0))
+        pieces = histories.distinct.join(keys, "user_id").withColumn("bandings", in_first_piece)
+        tally = partial(user_tiles.tally, cutoffs=cutoffs, n_bandings=len(spans))
+        terms = terms.union(buckets.reduce_tiles(pieces, at_least, tally, _TALLIES))
+    return terms
+
+
+def _band_keys(index: BandIndex, spans: Sequence[int]) -> DataFrame:
+    """Per leader their ``bandings``: for each span, a key per run of so many of the index's bands."""
+
+    def keys(span: int) -> Column:
+        runs = F.transform("narrow", lambda _, place: F.xxhash64(F.slice("narrow", place + 1, span)))
+        return F.filter(runs, lambda _, place: place % span == 0)
+
+    entries = index.buckets.entries.select("user_id", F.struct(*BUCKET).alias("entry"))
+    leaders = entries.unionByName(index.histories.distinct.select("user_id"), allowMissingColumns=True)
+    gathered = leaders.groupBy("user_id").agg(F.sort_array(F.collect_list("entry")).alias("narrow"))
+    return gathered.select("user_id", F.array(*map(keys, spans)).alias("bandings"))
+
+
+def _narrow_index(
+    ratings: DataFrame, family: HashFamily, widths: Sequence[int], min_movies: int
+) -> tuple[BandIndex, list[int], Column]:
+    """One index for all widths, their spans in it, and the ``band_width`` of a ``banding``.
+
+    Its bands are as narrow as the widths' greatest common divisor, and a pair agrees on a wide band exactly if it
+    agrees on all the narrow ones inside.
+    """
+    widths, unit = sorted(set(widths)), math.gcd(*widths)
+    band_width = F.get(F.lit(widths), F.col("banding").cast("int")).cast("long")
+    return BandIndex.of(ratings, family.rebanded(unit), min_movies), [width // unit for width in widths], band_width
 
 
 def banding_sweep(
@@ -26,41 +82,39 @@ def banding_sweep(
     close: float = CLOSE_SIMILARITY,
     min_movies: int = MIN_MOVIES,
 ) -> DataFrame:
-    """Per band width: the collisions, the distinct candidates, and how many of those are close.
-
-    One search serves all widths. It uses bands as narrow as their greatest common divisor, and a pair
-    agrees on a wide band exactly if it agrees on all the narrow ones inside.
-    """
-    unit = math.gcd(*widths)
-    narrow = family.rebanded(unit)
-    index, n_narrow = BandIndex.of(ratings, narrow, min_movies), len(narrow.bands)
-    by_pattern = index.with_shared_bands(index.scored_candidates()).groupBy("bands", reaches(close).alias("is_close"))
-    span = div(F.col("band_width"), unit)
-
-    def opens_full_band(band: Column) -> Column:
-        inside = F.sequence(band, F.least(band + span, F.lit(n_narrow)) - 1)
-        return (band % span == 0) & (F.size(F.array_except(inside, "bands")) == 0)
-
-    agreeing = (
-        by_pattern.agg(F.sum(user_pair_count()).alias("weight"))
-        .withColumn("band_width", each_of(widths))
-        .withColumn("n_bands", F.size(F.filter("bands", opens_full_band)))
-        .where(F.col("n_bands") > 0)
-    )
-    return group_over(agreeing, band_width=widths).agg(
+    """Per band width: the collisions, the distinct candidates, and how many of those are close."""
+    index, spans, band_width = _narrow_index(ratings, family, widths, min_movies)
+    terms = tally_pairs(index, index.buckets, Fraction(0), [as_fraction(close)], spans).where("n_bands > 0")
+    return group_over(terms.withColumn("band_width", band_width), band_width=widths).agg(
         F.lit(index.histories.n_users).cast("long").alias("n_users"),
-        total(F.col("weight") * F.col("n_bands")).alias("n_collisions"),
-        total("weight").alias("n_pairs"),
-        total(F.when(F.col("is_close"), F.col("weight"))).alias("n_close"),
+        total(F.col("n_pairs") * F.col("n_bands")).alias("n_collisions"),
+        total("n_pairs").alias("n_pairs"),
+        total(F.col("n_pairs") * F.col("level")).alias("n_close"),
     )
 
 
+def _found() -> list[Column]:
+    return [total("n_pairs").alias("n_pairs"), total(F.when(F.col("n_bands") > 0, F.col("n_pairs"))).alias("n_found")]
+
+
 def recall_report(index: BandIndex, from_pct: int = 80, step_pct: int = 5) -> DataFrame:
     """Per level of similarity: all pairs at that level, and the share of them that the bands find."""
-    pairs = index.with_shared_bands(close_pairs(index.histories, from_pct / 100)).select(
-        similarity_level(step_pct).alias("level_pct"), user_pair_count().alias("weight"), "bands"
-    )
-    counts = group_over(pairs, level_pct=range(from_pct, 101, step_pct)).agg(
-        total("weight").alias("n_pairs"), total(F.when(F.size("bands") > 0, F.col("weight"))).alias("n_found")
-    )
-    return counts.withColumn("recall", F.try_divide("n_found", "n_pairs"))
+    levels = range(from_pct, 101, step_pct)
+    lowest, *cutoffs = (Fraction(level, 100) for level in levels)
+    terms = tally_pairs(index, close_buckets(index.histories, lowest), lowest, cutoffs)
+    by_level = group_over(terms.withColumn("level_pct", from_pct + step_pct * F.col("level")), level_pct=levels)
+    return by_level.agg(*_found()).withColumn("recall", F.try_divide("n_found", "n_pairs"))
+
+
+def recall_by_width(
+    ratings: DataFrame,
+    family: HashFamily,
+    widths: Sequence[int],
+    close: float = CLOSE_SIMILARITY,
+    min_movies: int = MIN_MOVIES,
+) -> DataFrame:
+    """Per band width: all close pairs, and the share of them that are candidates, which is 1 if there are none."""
+    index, spans, band_width = _narrow_index(ratings, family, widths, min_movies)
+    terms = tally_pairs(index, close_buckets(index.histories, close), as_fraction(close), [], spans)
+    counts = group_over(terms.withColumn("band_width", band_width), band_width=widths).agg(*_found())
+    return counts.withColumn("recall", F.coalesce(F.try_divide("n_found", "n_pairs"), F.lit(1.0)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import MIN_MOVIES, TWIN_SIMILARITY
 from reelkin.functions.vectors import unit_vector
+from reelkin.kernels import user_tiles
 from reelkin.operators import als
 from reelkin.operators.components import lowest_connected
 from reelkin.operators.histories import Histories
@@ -18,19 +19,49 @@ from reelkin.sources.scratch import materialize
 
 TASTE_SEGMENTS = 10
 TASTE_MODEL = als.Params(rank=16, reg=0.1, iterations=6, nonnegative=False)
+_LINKS = "user1 long, user2 long, n_partners long"
+
+
+def twin_links(index: BandIndex, threshold: float = TWIN_SIMILARITY) -> DataFrame:
+    """Links of leaders that connect just what twins connect, and whose ``n_partners`` add up to ``user1``'s twins.
+
+    A tile of a crowd gives a spanning forest in place of its pairs.
+    """
+    histories, buckets = index.histories, index.buckets
+    pairs = buckets.compare_small(histories, threshold).unionByName(histories.identical_pairs())
+    n_partners = F.col("n_copies2") - (F.col("user1") == F.col("user2")).cast("long")
+    links = both_directions(pairs).select(*PAIR, n_partners.alias("n_partners"))
+    if buckets.crowded.n_rows:
+        links = links.union(buckets.reduce_tiles(histories.distinct, threshold, user_tiles.forest, _LINKS))
+    return links
 
 
 def twin_segments(index: BandIndex, threshold: float = TWIN_SIMILARITY) -> DataFrame:
     """Per user with a twin: the segment that chains of twins put them in, and their own ``n_twins``."""
-    links = materialize(index.scored_candidates(threshold).select(*PAIR, "n_copies1", "n_copies2"))
-    partners = F.col("n_copies2") - (F.col("user1") == F.col("user2")).cast("long")
-    degrees = both_directions(links).groupBy("user1", "n_copies1").agg(F.sum(partners))
-    leaders = degrees.toDF("leader", "n_copies", "n_twins")
+    links = materialize(twin_links(index, threshold))
+    degrees = links.groupBy(F.col("user1").alias("user_id")).agg(F.sum("n_partners").alias("n_twins"))
+    leaders = degrees.join(index.histories.members, "user_id").select("leader", "n_copies", "n_twins")
     roots = lowest_connected(links.select(*PAIR)).toDF("leader", "root")
     labelled = leaders.join(roots, "leader", "left").withColumn("label", F.coalesce("root", "leader"))
     return _segment_members(index.histories, labelled).select("user_id", "segment_id", "segment_size", "n_twins")
 
 
+def merge_accounts(clean: DataFrame, owners: DataFrame) -> DataFrame:
+    """Give the clean ratings of each ``user_id`` in ``owners`` to its ``owner_id``, keeping one per movie.
+
+    The latest stands, then the highest, then that of the lowest account, which is its ``source_user_id``.
+    ``n_accounts`` counts the owner's accounts that rated the movie.
+    """
+    owned = lookup(clean, owners.select("user_id", "owner_id"), ["user_id"], "left")
+    standing = F.max(F.struct("rated_at", "rating", F.bitwise_not("user_id"), F.col("user_id").alias("source_user_id")))
+    merged = owned.groupBy(F.coalesce("owner_id", "user_id").alias("owner"), "movie_id").agg(
+        standing.alias("standing"), F.count("*").alias("n_accounts")
+    )
+    return merged.selectExpr(
+        "owner AS user_id", "movie_id", "standing.rating", "standing.rated_at", "standing.source_user_id", "n_accounts"
+    )
+
+
 def taste_segments(
     ratings: DataFrame, n_segments: int = TASTE_SEGMENTS, min_movies: int = MIN_MOVIES, params: als.Params = TASTE_MODEL
 ) -> DataFrame:

@@ -32,7 +32,12 @@ def _rarest_first(tokens: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def close_pairs(histories: Histories, threshold: float) -> DataFrame:
-    """Every scored pair of leaders whose similarity is at least the threshold, which must exceed 0.
+    """Every scored pair of leaders whose similarity is at least the threshold, which must exceed 0."""
+    return close_buckets(histories, threshold).compare(histories, threshold).unionByName(histories.identical_pairs())
+
+
+def close_buckets(histories: Histories, threshold: float | Fraction) -> Buckets:
+    """Buckets in which every two leaders meet whose similarity is at least the threshold.
 
     Single movies make poor tokens when users far outnumber movies, since even the rarest has many
     raters. So the catalog is hashed into parts, and a token is all that a user rated within one part
@@ -60,8 +65,7 @@ def close_pairs(histories: Histories, threshold: float) -> DataFrame:
     may_lack = allowed_difference(n_movies + F.least(longest_partner, class_limit), bound)
     prefixes = _rarest_first(tokens.drop("part"), ["size_class"]).where(F.col("row_num") <= may_lack + 1)
     entries = with_bitmaps(prefixes.select("user_id", "n_movies", "size_class", "token"), histories.distinct)
-    different = Buckets.of(entries, ["size_class", "token"]).compare(histories, bound)
-    return different.unionByName(histories.identical_pairs())
+    return Buckets.of(entries, ["size_class", "token"])
 
 
 def rival_pairs(histories: Histories, floor: Fraction, last_user: int) -> DataFrame:

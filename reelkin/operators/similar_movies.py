@@ -1,31 +1,36 @@
-"""Movies with the most similar audiences.
+"""Movies with the most similar audiences, and the recommendations that follow from them.
 
 Shared audiences are the product of the user-by-movie matrix with itself. Listing each user's pairs of
 movies would make rows by the square of their history, so the product is computed in tiles instead: a
-task takes two blocks of movies and a shard of the users, and adds up counts in memory.
+task takes two blocks of movies and a shard of the users, and adds up counts in memory. A tile's shards are
+then summed as whole blocks of counts, and only each movie's best cells become rows.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reelkin import limits
-from reelkin.defaults import MIN_AUDIENCE, NEIGHBORS
+from reelkin.defaults import LIST_LENGTH, MIN_AUDIENCE, NEIGHBORS
 from reelkin.functions.hashing import every_slot, hash_slot
-from reelkin.functions.sets import pairs_among
+from reelkin.functions.ratings import is_relevant
+from reelkin.functions.sets import div, pairs_among
 from reelkin.kernels import overlaps
 from reelkin.operators.cleaning import interactions
 from reelkin.operators.profiling import audience_sizes
-from reelkin.operators.ranking import top_per_group
+from reelkin.operators.ranking import Groups, top_per_group
 from reelkin.operators.reports import total
 from reelkin.operators.skew import lookup, ready_to_copy
 from reelkin.sources.scratch import Measured, measure
 
 _MIN_BLOCKS = 3
+_SHARDS_PER_SUM = 8
+_SCORE_DECIMALS = 9
+_COUNTS = "task int, counts binary"
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,12 @@ class _Layout:
         tile = pairs_among(F.greatest(block, other_block) + 1) + F.least(block, other_block)
         return (tile * self.n_shards + shard).cast("int").alias("task")
 
+    def merged(self, counts: DataFrame, n_shards: int) -> tuple[_Layout, GroupedData]:
+        """A layout with fewer shards, and the rows of this one's tasks dealt out to its tasks."""
+        fewer, task = replace(self, n_shards=n_shards), F.col("task")
+        renumbered = div(task, self.n_shards) * n_shards + task % self.n_shards % n_shards
+        return fewer, fewer.grouped(counts.withColumn("task", renumbered.cast("int")))
+
     def grouped(self, rows: DataFrame) -> GroupedData:
         n_tasks = self.n_blocks * (self.n_blocks + 1) // 2 * self.n_shards
         return rows.repartitionById(n_tasks, "task").groupBy("task")
@@ -52,15 +63,18 @@ def similar_movies(ratings: DataFrame, k: int = NEIGHBORS, min_audience: int = M
     layout = _Layout(n_blocks, n_shards=max(math.ceil(2 * often_rated.totals["n_ratings"] / n_blocks / budget), 1))
 
     offset = F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
-    movies = measure(often_rated.rows.withColumn("block", hash_slot(n_blocks, "movie_id")).withColumn("offset", offset))
+    placed = often_rated.rows.withColumn("block", hash_slot(n_blocks, "movie_id")).withColumn("offset", offset)
+    movies = measure(placed, last=F.max("offset"))
+    side = (movies.totals["last"] or 0) + 1
     users = _users_by_task(lookup(interactions(ratings), movies, ["movie_id"]), layout)
-    # A task that sees all users has final counts, and can keep just the best cells.
-    final_k = k if layout.n_shards == 1 else None
-    cells = users.cogroup(_movies_by_task(movies, layout)).applyInArrow(
-        lambda rated, listed: overlaps.movie_pairs(rated, listed, final_k), "movie1 long, movie2 long, n_shared long"
+    counts = users.applyInArrow(lambda rated: overlaps.count_block(rated, side), _COUNTS)
+    while layout.n_shards > _SHARDS_PER_SUM:
+        layout, shards = layout.merged(counts, math.ceil(layout.n_shards / _SHARDS_PER_SUM))
+        counts = shards.applyInArrow(lambda blocks: overlaps.add_blocks(blocks, side), _COUNTS)
+    layout, shards = layout.merged(counts, 1)
+    cells = shards.cogroup(_movies_by_task(movies, layout)).applyInArrow(
+        lambda blocks, listed: overlaps.movie_pairs(blocks, listed, side, k), "movie1 long, movie2 long, n_shared long"
     )
-    if final_k is None:
-        cells = cells.groupBy("movie1", "movie2").agg(F.sum("n_shared").alias("n_shared"))
     return _rank_neighbors(cells, often_rated.for_join, k)
 
 
@@ -76,12 +90,12 @@ def _users_by_task(placed_ratings: DataFrame, layout: _Layout) -> GroupedData:
 
 
 def _movies_by_task(movies: Measured, layout: _Layout) -> GroupedData:
-    """Each movie in every task whose tile has its block for rows or columns."""
-    spread = ready_to_copy(movies.rows, "movie_id", movies.n_rows * layout.n_blocks * layout.n_shards)
-    copies = spread.withColumn("other", every_slot(layout.n_blocks)).withColumn("shard", every_slot(layout.n_shards))
+    """Each movie in every tile that has its block for rows or columns."""
+    spread = ready_to_copy(movies.rows, "movie_id", movies.n_rows * layout.n_blocks)
+    copies = spread.withColumn("other", every_slot(layout.n_blocks))
     return layout.grouped(
         copies.select(
-            layout.task("block", "other", F.col("shard")),
+            layout.task("block", "other", F.lit(0)),
             "movie_id",
             "audience",
             "offset",
@@ -101,3 +115,27 @@ def _rank_neighbors(cells: DataFrame, audiences: DataFrame, k: int) -> DataFrame
     )
     best = top_per_group(directed, ["movie_id"], [-F.col("similarity"), "neighbor_id"], k)
     return best.select("movie_id", "pos", "neighbor_id", "n_shared", "similarity")
+
+
+def recommend_by_neighbors(train: DataFrame, neighbors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Per user, the k unrated movies with the highest summed similarity to the liked movies that list them.
+
+    A movie's neighbours travel as one short list, and are summed where the user's ratings already lie together.
+    """
+    entries = F.collect_list(F.struct("neighbor_id", "similarity")).alias("entries")
+    gathered = neighbors.groupBy("movie_id").agg(entries)
+    lists = measure(gathered.select("movie_id", "entries.neighbor_id", "entries.similarity"))
+
+    def backed(ratings: DataFrame) -> DataFrame:
+        # A rated movie joins the offers without a similarity, which marks it as seen.
+        own = F.array(F.struct(F.col("movie_id").alias("neighbor_id"), F.lit(None).cast("double").alias("similarity")))
+        offers = F.coalesce(F.when(is_relevant(), F.concat(own, F.arrays_zip("neighbor_id", "similarity"))), own)
+        offered = lookup(ratings, lists, ["movie_id"], "left").select("user_id", F.inline(offers))
+        sums = offered.groupBy("user_id", F.col("neighbor_id").alias("movie_id")).agg(
+            F.count("similarity").alias("n_backers"), F.sum("similarity").alias("score"), F.count("*").alias("n_offers")
+        )
+        return sums.where("n_backers = n_offers")
+
+    best_first = [-F.round("score", _SCORE_DECIMALS), "movie_id"]
+    best = Groups.of(train, ["user_id"]).transform(lambda rows: top_per_group(backed(rows), ["user_id"], best_first, k))
+    return best.rows().select("user_id", "pos", "movie_id", "n_backers", "score")

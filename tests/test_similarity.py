@@ -5,19 +5,30 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelkin import limits
 from reelkin.defaults import HASH_PRIME
+from reelkin.operators import similar_movies
 from reelkin.operators.histories import Histories
 from reelkin.operators.listed_pairs import PairOverlap
 from reelkin.operators.lsh import BandIndex
 from reelkin.operators.minhash import Hash, HashFamily, signatures
+from reelkin.operators.neighbors import twin_backing
+from reelkin.operators.search_reports import tally_pairs
+from reelkin.operators.segments import twin_links
 from reelkin.operators.set_join import close_pairs, rival_pairs
+from reelkin.operators.skew import spread_join
 from reelkin.operators.top_pairs import candidate_counts, most_similar
-from reelkin.queries.inputs import hash_family
+from reelkin.queries import similarity as similarity_queries
+from reelkin.queries import similarity_sql
+from reelkin.queries.inputs import band_index, hash_family
+from reelkin.sources.readers import read_table
 from tests import world
-from tests.support import tuples
+from tests.support import assert_same_rows, run_sql, session_with, tuples
 
 SCRIPT = frozenset(range(50))
 
@@ -108,3 +119,61 @@ def test_overlap_and_correlation_by_hand(spark):
         (5, 1 / 6, None),
         (6, 0.0, None),
     ]
+
+
+CROWD_SIZE = 700
+
+
+@pytest.fixture(scope="module")
+def crowd_dir(tmp_path_factory):
+    """A crowd of near copies, each with a movie of its own, and a long drifting chain."""
+    # Consecutive ids would let some of the linear hashes break the crowd up into small buckets.
+    movies = random.Random(1).sample(range(10**4, 10**9), CROWD_SIZE + 50)
+    histories = {user: {movies[user], *movies[CROWD_SIZE:]} for user in range(CROWD_SIZE)}
+    histories |= {2_000 + 37 * step % 60: set(range(5_000 + 2 * step, 5_200 + 2 * step)) for step in range(60)}
+    rows = [(user, movie, 4.0, None) for user, rated in histories.items() for movie in rated]
+    return world.write_folder(tmp_path_factory.mktemp("crowd"), ratings=rows)
+
+
+@pytest.mark.parametrize("name", ["twin_segments", "twin_recommendations", "lsh_banding_sweep", "lsh_recall_report"])
+def test_a_crowd_and_a_chain_at_the_default_limits(spark, crowd_dir, name):
+    expected = run_sql(crowd_dir, getattr(similarity_sql, name.upper()))
+    assert_same_rows(getattr(similarity_queries, name)(spark, crowd_dir), expected)
+
+
+def test_tiles_reduce_the_pairs_of_a_crowd(spark, crowd_dir):
+    index = band_index(spark, crowd_dir)
+    assert index.buckets.crowded.n_rows and index.scored_candidates().count() > 300 * CROWD_SIZE
+    assert twin_links(index).count() < 10 * CROWD_SIZE
+    assert tally_pairs(index, index.buckets, Fraction(0), [Fraction(4, 5)], [1, 2]).count() < 3 * CROWD_SIZE
+    terms = twin_backing(index, read_table(spark, crowd_dir, "ratings"), k=3)
+    assert terms.where(F.col("user1") < CROWD_SIZE).count() < 24 * CROWD_SIZE
+
+
+def test_sharded_movie_tiles_still_emit_only_their_best_cells(spark):
+    draw = random.Random(1)
+    histories = {user: set(draw.sample(range(90), 30)) for user in range(600)}
+
+    def neighbors(session) -> tuple[list[tuple], int]:
+        with mock.patch.object(similar_movies, "_rank_neighbors", wraps=similar_movies._rank_neighbors) as rank:
+            found = tuples(similar_movies.similar_movies(ratings_of(session, histories), k=2))
+        return found, next(call.args[0] for call in rank.call_args_list if call.args[2] == 2).count()
+
+    found, n_cells = neighbors(spark)
+    assert neighbors(session_with(spark, {limits.TASK_VALUES.key: 900})) == (found, n_cells) and n_cells <= 90 * 3 * 2
+
+
+def test_one_newcomer_to_a_farm_makes_one_row_per_partner(spark):
+    histories = Histories.of(ratings_of(spark, dict.fromkeys(range(1_000), SCRIPT)))
+    members = histories.members.select("user_id", "leader", (F.col("user_id") == 500).alias("is_chosen"))
+    joined = []
+
+    def watched_join(left, right, keys):
+        rows = spread_join(left, right, keys)
+        joined.extend([rows.count()] if "is_chosen1" in rows.columns and rows.sparkSession is spark else [])
+        return rows
+
+    with mock.patch("reelkin.operators.histories.spread_join", watched_join):
+        pairs = histories.expand_around(histories.identical_pairs(), members)
+    assert tuples(pairs) == [(min(user, 500), max(user, 500), 1.0) for user in range(1_000) if user != 500]
+    assert joined == [1, 1_000]

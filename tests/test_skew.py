@@ -89,10 +89,8 @@ def test_no_piece_holds_a_long_history_whole(tight):
     assert max(len(piece.movies) for piece in pieces) < 2 * limits.GROUP_ROWS.of(tight)
 
 
-@pytest.mark.parametrize("task_values", [5, 10**6])
-def test_components_follow_long_chains_and_large_stars(spark, task_values):
-    session = session_with(spark, {limits.TASK_VALUES.key: task_values})
+def test_components_follow_long_chains_and_large_stars(either):
     chain = [(37 * step) % 101 for step in range(101)]
     edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 560)), (2_000, 2_000)]
-    roots = lowest_connected(session.createDataFrame(edges, "a long, b long"))
+    roots = lowest_connected(either.createDataFrame(edges, "a long, b long"))
     assert tuples(roots) == [(node, 0) for node in range(1, 101)] + [(node, 500) for node in [*range(501, 560), 900]]
