@@ -1,7 +1,8 @@
 """Stored tables that are kept current version by version, by batch jobs and streams alike.
 
 Every update reads its tables as of the version before and writes the next one. Repeating an update after
-a stop therefore sees the same input, and skips the tables that it had already written.
+a stop therefore sees the same input, and skips the tables that it had already written. Tables that grow are
+sharded by the key that updates look up, so an update opens only the shards that its batch touches.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ USER_BUCKETS = declare(user_id=LONG, band=LONG, bucket=STRING, n_movies=LONG)
 RatingSource = Callable[[RowFilter], DataFrame]
 
 
+def tables_in(spark: SparkSession, store: str) -> Callable[..., VersionedTable]:
+    """A function that opens a store's tables by name."""
+    return lambda name, *layout, **options: VersionedTable(spark, files.join(store, name), *layout, **options)
+
+
 def pin_parameters(spark: SparkSession, store: str, **parameters) -> None:
     """Record the parameters that a store is built with, and refuse to update it under others."""
     path, wanted = files.join(store, "_parameters.json"), json.dumps(parameters, sort_keys=True) + "\n"
@@ -51,12 +57,12 @@ def pin_parameters(spark: SparkSession, store: str, **parameters) -> None:
 def among(keys: DataFrame | Measured) -> RowFilter:
     """A filter for the rows that match one of the given distinct keys, however many rows a key has."""
     stored = keys if isinstance(keys, Measured) else measure(keys)
-    return lambda rows: lookup(rows, stored, stored.rows.columns, "semi")
+    return RowFilter(stored.rows, lambda rows: lookup(rows, stored, stored.rows.columns, "semi"))
 
 
 def keyed_like(batch: Measured, keys: Sequence[str]) -> RowFilter:
     """A filter for the stored rows that have the same unique key as a row of a batch. No such key can be hot."""
-    return lambda rows: rows.join(batch.for_join, list(keys), "semi")
+    return RowFilter(batch.rows, lambda rows: rows.join(batch.for_join, list(keys), "semi"))
 
 
 def add_up(table: VersionedTable, version: int, increments: DataFrame) -> None:
@@ -84,9 +90,10 @@ class RatingStore:
     """Each user's latest rating per movie, the changes that were unusable, and per-movie statistics."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.ratings = VersionedTable(spark, files.join(folder, "ratings"), STORED_RATINGS, feed.RATING_KEY)
-        self.quarantine = VersionedTable(spark, files.join(folder, "quarantine"), QUARANTINED_CHANGES, ["change_id"])
-        self.stats = VersionedTable(spark, files.join(folder, "movie_stats"), MOVIE_STATS, ["movie_id"])
+        table = tables_in(spark, folder)
+        self.ratings = table("ratings", STORED_RATINGS, feed.RATING_KEY, sharded_by=["user_id"])
+        self.quarantine = table("quarantine", QUARANTINED_CHANGES, ["change_id"], sharded_by=["change_id"])
+        self.stats = table("movie_stats", MOVIE_STATS, ["movie_id"])
 
     def start_from(self, clean: DataFrame) -> None:
         """Store clean ratings as version 0."""
@@ -113,7 +120,7 @@ class RatingStore:
 
 
 class TwinStore:
-    """The band buckets of the active users, and their candidate pairs from a minimum similarity."""
+    """The active users' band buckets, by user and by bucket, and their candidate pairs from a minimum similarity."""
 
     def __init__(
         self,
@@ -123,15 +130,18 @@ class TwinStore:
         min_movies: int = MIN_MOVIES,
         min_similarity: float = 0.0,
     ):
-        self.buckets = VersionedTable(spark, files.join(folder, "user_buckets"), USER_BUCKETS, ["user_id", "band"])
-        self.pairs = VersionedTable(spark, files.join(folder, "pairs"), SCORED_PAIRS, PAIR)
+        table = tables_in(spark, folder)
+        self.buckets = table("user_buckets", USER_BUCKETS, ["user_id", "band"], sharded_by=["user_id"])
+        self.members = table("bucket_users", USER_BUCKETS, [*BUCKET, "user_id"], sharded_by=BUCKET)
+        self.pairs = table("pairs", SCORED_PAIRS, PAIR, sharded_by=["user1"])
         self.family, self.min_movies, self.min_similarity = family, min_movies, min_similarity
         pin_parameters(spark, folder, hashes=family.hashes, min_movies=min_movies, min_similarity=min_similarity)
 
     def build(self, version: int, ratings: DataFrame) -> None:
-        """Compute both tables from all ratings."""
+        """Compute all tables from all ratings."""
         index = BandIndex.of(ratings, self.family, self.min_movies)
         self.buckets.replace(version, index.member_buckets())
+        self.members.replace(version, self.buckets.read(version))
         self.pairs.replace(version, index.histories.expand(index.scored_candidates(self.min_similarity)))
 
     def update_buckets(self, version: int, touched: Measured, ratings_of: RatingSource) -> None:
@@ -142,20 +152,27 @@ class TwinStore:
 
     def update_pairs(self, version: int, touched: Measured, ratings_of: RatingSource) -> None:
         """Replace the pairs of the touched users, loading only the histories of their bucket mates."""
-        changed = self.buckets.read(version, among(touched)).select(*BUCKET).distinct()
-        mates = materialize(among(changed)(self.buckets.read(version)))
+        before, after = materialize(self.buckets.read(version - 1, among(touched))), self.buckets.written_in(version)
+        self.members.upsert(version, after, remove=before.join(after, list(self.members.keys), "anti"))
+
+        mates = materialize(self.members.read(version, among(after.select(*BUCKET).distinct())))
         histories = Histories.of(ratings_of(among(mates.select("user_id").distinct())), self.min_movies)
         flagged = _flag(histories.members, touched, "user_id")
-        leaders = flagged.groupBy(F.col("leader").alias("user_id")).agg(F.bool_or("user_id_touched").alias("probe"))
+        members = materialize(flagged.select("user_id", "leader", F.col("user_id_touched").alias("is_chosen")))
+        leaders = members.groupBy(F.col("leader").alias("user_id")).agg(F.bool_or("is_chosen").alias("probe"))
         buckets = Buckets.of(mates.join(leaders, "user_id"), BUCKET)
         scored = buckets.compare(histories, self.min_similarity).unionByName(histories.identical_pairs())
+        fresh = materialize(histories.expand_around(scored, members))
+
+        # Whoever was paired with a touched user was in one of their buckets, which tells the shards of those pairs.
+        former_mates = self.members.read(version - 1, among(before.select(*BUCKET).distinct()))
 
         def of_touched(pairs: DataFrame) -> DataFrame:
             either = _flag(_flag(pairs, touched, "user1"), touched, "user2").where("user1_touched OR user2_touched")
             return either.select(*pairs.columns)
 
-        fresh = materialize(of_touched(histories.expand(scored)))
-        self.pairs.upsert(version, fresh, remove=self.pairs.read(version - 1, of_touched).join(fresh, PAIR, "anti"))
+        former = self.pairs.read(version - 1, RowFilter(former_mates.withColumnRenamed("user_id", "user1"), of_touched))
+        self.pairs.upsert(version, fresh, remove=former.join(fresh, PAIR, "anti"))
 
 
 def _flag(rows: DataFrame, users: Measured, column: str) -> DataFrame:

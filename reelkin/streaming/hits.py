@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from reelkin.defaults import WEEK_HOURS
 from reelkin.operators import changes as feed
 from reelkin.operators.served_lists import first_likes, list_entries
-from reelkin.plans.stores import among, pin_parameters
-from reelkin.sources import files
+from reelkin.plans.stores import among, pin_parameters, tables_in
 from reelkin.sources.schemas import LONG, RANKED_LISTS, RATING_CHANGES, STRING, TIMESTAMP, declare
 from reelkin.sources.scratch import materialize
-from reelkin.sources.versioned import VersionedTable
 from reelkin.streaming.runner import Pace, read_parquet_stream, run_batches
 
 LIKES = declare(user_id=LONG, movie_id=LONG, liked_at=TIMESTAMP)
@@ -27,9 +25,10 @@ def list_hits(
     Both streams are logged. A batch matches again only the users that it has news about, and writes the hits
     that are new or that a late, earlier like has corrected.
     """
-    served = VersionedTable(spark, files.join(store, "lists"), RANKED_LISTS)
-    likes = VersionedTable(spark, files.join(store, "likes"), LIKES)
-    hits = VersionedTable(spark, files.join(store, "hits"), HITS, ["list_id", "pos"])
+    table = tables_in(spark, store)
+    served = table("lists", RANKED_LISTS, sharded_by=["user_id"])
+    likes = table("likes", LIKES, sharded_by=["user_id"])
+    hits = table("hits", HITS, ["list_id", "pos"], sharded_by=["user_id"])
 
     def update(rows: DataFrame, batch_id: int) -> None:
         served.upsert(batch_id, rows.dropna(subset=["list_id", "user_id", "served_at"]))
@@ -38,7 +37,7 @@ def list_hits(
         of_users = among(news.distinct())
         liked = materialize(likes.read(batch_id, of_users))
         were_liked = among(liked.select(*feed.RATING_KEY).distinct())
-        entries = materialize(were_liked(list_entries(served.read(batch_id, of_users)).drop("score")))
+        entries = materialize(were_liked.picks(list_entries(served.read(batch_id, of_users)).drop("score")))
         found = first_likes(entries, liked, wait_hours)
         hits.upsert(batch_id, found.join(hits.read(batch_id - 1, of_users), ["list_id", "pos", "liked_at"], "anti"))
 

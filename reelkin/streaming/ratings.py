@@ -10,11 +10,9 @@ from reelkin.defaults import BETA, LIST_LENGTH, WEEK_HOURS
 from reelkin.operators import changes as feed
 from reelkin.operators import popularity
 from reelkin.plans.refresh import open_store
-from reelkin.plans.stores import RatingStore, add_up, append_unseen, pin_parameters
-from reelkin.sources import files
+from reelkin.plans.stores import RatingStore, add_up, append_unseen, pin_parameters, tables_in
 from reelkin.sources.schemas import DOUBLE, LONG, RATING_CHANGES, declare
 from reelkin.sources.scratch import materialize
-from reelkin.sources.versioned import VersionedTable
 from reelkin.streaming.runner import Pace, read_parquet_stream, run_batches
 
 TOP_MOVIES = declare(pos=LONG, movie_id=LONG, rating_count=LONG, score=DOUBLE)
@@ -42,7 +40,7 @@ def top_movies(
 ) -> DataFrame:
     """Start from the clean ratings, and publish the popularity top list after every batch of changes."""
     stored = open_store(spark, store, ratings)
-    published = VersionedTable(spark, files.join(store, "top_movies"), TOP_MOVIES)
+    published = tables_in(spark, store)("top_movies", TOP_MOVIES)
 
     def publish(version: int) -> None:
         stored.refresh_stats()
@@ -66,9 +64,10 @@ def daily_movie_stats(
 
     Lateness is read from the change itself, so the result does not depend on when the stream ran.
     """
-    counted = VersionedTable(spark, files.join(store, "counted_changes"), declare(change_id=LONG))
-    too_late = VersionedTable(spark, files.join(store, "too_late"), RATING_CHANGES)
-    daily = VersionedTable(spark, files.join(store, "daily"), DAILY_TOTALS, ["change_day", "movie_id"])
+    table, day_and_movie = tables_in(spark, store), ["change_day", "movie_id"]
+    counted = table("counted_changes", declare(change_id=LONG), sharded_by=["change_id"])
+    too_late = table("too_late", RATING_CHANGES)
+    daily = table("daily", DAILY_TOTALS, day_and_movie, sharded_by=day_and_movie)
 
     def update(rows: DataFrame, batch_id: int) -> None:
         usable = materialize(feed.usable_changes(rows).distinct())

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.defaults import MIN_MOVIES, TWIN_SIMILARITY
 from reelkin.operators.cleaning import interactions
-from reelkin.plans.stores import TwinStore, append_unseen
+from reelkin.plans.stores import TwinStore, append_unseen, tables_in
 from reelkin.plans.twins import load_family
-from reelkin.sources import files
 from reelkin.sources.schemas import LONG, RATINGS, declare
 from reelkin.sources.scratch import Measured, measure
 from reelkin.sources.versioned import VersionedTable
@@ -19,7 +18,7 @@ from reelkin.streaming.runner import Pace, read_parquet_stream, run_batches
 
 def _history_log(spark: SparkSession, store: str) -> VersionedTable:
     """Every distinct user and movie seen so far, one row each, so that no history is ever one value."""
-    return VersionedTable(spark, files.join(store, "interactions"), declare(user_id=LONG, movie_id=LONG))
+    return tables_in(spark, store)("interactions", declare(user_id=LONG, movie_id=LONG), sharded_by=["user_id"])
 
 
 def _users_of(new_interactions: DataFrame) -> Measured:

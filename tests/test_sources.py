@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.als import FactorModel, Params
 from reelkin.plans.model_store import ModelStore
+from reelkin.plans.stores import RatingStore, among
 from reelkin.sources import files, readers, scratch
 from reelkin.sources.schemas import LONG, STRING, SchemaError, declare
 from reelkin.sources.split_store import read_splits, write_splits
 from reelkin.sources.versioned import VersionedTable
+from tests import world
 from tests.support import Stop, physical_plan, stop_before_writing, tuples
 
 
@@ -66,10 +69,10 @@ def test_sets_made_elsewhere_are_read_by_column_name(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), declare(key=LONG, value=STRING), ["key"], snapshot_every=3)
+    return VersionedTable(spark, str(tmp_path), declare(key=LONG, value=STRING), ["key"], ["key"], merge_every=3)
 
 
-def test_versions_follow_upserts_and_removals_across_snapshots(spark, table):
+def test_versions_follow_upserts_and_removals_across_merges(spark, table):
     content, history = {}, []
     for version in range(8):
         changed, gone = {version: "new", 0: f"v{version}"}, version - 2 if version > 2 else 99
@@ -78,9 +81,33 @@ def test_versions_follow_upserts_and_removals_across_snapshots(spark, table):
         content = {key: value for key, value in {**content, **changed}.items() if key != gone}
         history.append(sorted(content.items()))
     assert [tuples(table.read(version)) for version in range(8)] == history
-    assert tuples(table.read(only=lambda rows: rows.where("key < 7"))) == history[-1][:-1]
+    assert tuples(table.read(only=among(spark.range(7).toDF("key")))) == history[-1][:-1]
     assert tuples(table.written_in(6)) == [(0, "v6"), (6, "new")]
-    assert {Path(folder).name[:10] for folder in table.superseded()} == {f"{version:010d}" for version in range(6)}
+    in_use = {Path(urlparse(file).path).parent for version in (6, 7) for file in table.read(version).inputFiles()}
+    unused = set(Path(table.path).glob("000000000[0-5]/*/shard=*")) - in_use
+    assert unused and set(map(Path, table.superseded())) == unused
+
+
+def test_a_batch_of_one_user_reads_and_merges_only_that_users_shard(spark, tmp_path):
+    store = RatingStore(spark, str(tmp_path))
+    store.ratings = replace(store.ratings, merge_every=2)
+    columns = "id div 10 AS user_id", "id AS movie_id", "3D AS rating", "null AS rated_at"
+    store.start_from(spark.range(80_000).selectExpr(*columns))
+    one_user = store.ratings.read(only=among(spark.range(7, 8).toDF("user_id")))
+    assert one_user.count() == 10 and spark.read.parquet(*one_user.inputFiles()).count() < 80_000 / 12
+
+    change = 1, 7, 70, "upsert", 5.0, world.NEW_YEAR, world.NEW_YEAR
+    store.apply(1, spark.createDataFrame(world.table("rating_changes", [change])))
+    assert 10 < spark.read.parquet(f"{tmp_path}/ratings/0000000001/merged").count() < 80_000 / 12
+    assert tuples(store.current().groupBy("rating").count()) == [(3.0, 79_999), (5.0, 1)]
+
+
+def test_a_log_merges_each_row_only_once(spark, tmp_path):
+    log = VersionedTable(spark, str(tmp_path), declare(id=LONG), merge_every=2)
+    for version in range(5):
+        log.upsert(version, spark.range(10 * version, 10 * version + 10))
+    assert tuples(log.read()) == tuples(spark.range(50))
+    assert tuples(spark.read.parquet(f"{tmp_path}/*/merged/*"), "id") == tuples(spark.range(40))
 
 
 def test_a_stopped_write_is_invisible_and_a_repeated_one_does_nothing(spark, table, tmp_path):
@@ -119,7 +146,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not files.exists(spark, path)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_sparks_own_checkpoints_lie_in_the_folder_that_goes_with_the_application(spark):
+    application = Path(urlparse(scratch.new_folder(spark, "any")).path).parent
+    assert application in Path(urlparse(spark.sparkContext.getCheckpointDir()).path).parents
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
