@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.als import FactorModel
-from reelkin.plans import baseline, factors, ingest, refresh, studies, twins
+from reelkin.plans import baseline, factors, ingest, recommenders, refresh, studies, twins
 from reelkin.queries.catalog import named_queries
 from reelkin.session import build_session
 from reelkin.sources import files
@@ -38,6 +38,7 @@ COMMANDS: dict[str, Callable] = {
     "similar-users-by-threshold": twins.similar_users_by_threshold,
     "validate-similarity": twins.validate_similarity,
     "cohort-correlation": twins.cohort_correlation,
+    "merge-twin-accounts": twins.merge_twin_accounts,
     "evaluate-popularity": baseline.evaluate_popularity,
     "publish-popular": baseline.publish_popular_unseen,
     "train": factors.train,
@@ -47,6 +48,10 @@ COMMANDS: dict[str, Callable] = {
     "fold-in": factors.fold_in_users,
     "predict-ratings": factors.predict_ratings,
     "cold-start-audiences": factors.cold_start_audiences,
+    "movie-neighbor-recommender": recommenders.movie_neighbor_recommender,
+    "hybrid-recommender": recommenders.hybrid_recommender,
+    "backtest": studies.backtest_recommenders,
+    "twin-study": studies.twin_study,
     "baseline-study": studies.baseline_study,
     "compare-recommenders": studies.compare_recommenders,
     "merge-changes": refresh.merge_changes,
@@ -84,6 +89,11 @@ OPTIONS: dict[str, dict] = {
     "min_movies": {"type": int, "help": "distinct movies from which a user is active"},
     "thresholds": {"type": int, "nargs": "+", "help": "activity thresholds, one list for each"},
     "min_similarity": {"type": float, "help": "Jaccard similarity from which a pair is kept"},
+    "bands": {"type": int, "help": "number of bands of the signatures"},
+    "band_width": {"type": int, "help": "hash functions per band"},
+    "band_widths": {"type": int, "nargs": "+", "help": "band widths to choose from"},
+    "min_recall": {"type": float, "help": "share of the close pairs that the bands should find"},
+    "skip_counts": {"action": "store_true", "help": "do not count the candidate pairs for the log"},
     "n_pairs": {"type": int, "help": "number of pairs to keep"},
     "n_random": {"type": int, "help": "number of random pairs to compare with"},
     "seed": {"type": int, "help": "seed of the random choices"},
@@ -96,6 +106,10 @@ OPTIONS: dict[str, dict] = {
     "reg": {"type": float, "help": "regularization per rating"},
     "regs": {"type": float, "nargs": "+", "help": "regularizations to choose from"},
     "iterations": {"type": int, "help": "alternations of the solver"},
+    "blocks": {"type": int, "help": "tasks that share the users, and the movies, in training"},
+    "min_rating": {"type": float, "help": "stars from which a rating is relevant"},
+    "min_ratings": {"type": float, "nargs": "+", "help": "relevance thresholds, one score for each"},
+    "years": {"type": int, "nargs": "+", "help": "years to replay"},
     "parallelism": {"type": int, "help": "models to fit at a time"},
     "k": {"type": int, "help": "length of the lists"},
     "hold_out": {"action": "store_true", "help": "treat an eighth of the described movies as unrated"},

@@ -17,6 +17,7 @@ from reelkin.functions.ratings import is_relevant
 from reelkin.functions.sets import id_list
 from reelkin.operators.ranking import top_rows
 from reelkin.operators.reports import group_over
+from reelkin.operators.skew import lookup
 
 
 def filter_relevant(ratings: DataFrame, threshold: float = RELEVANT_RATING) -> DataFrame:
@@ -36,15 +37,27 @@ def gather_hits(placed: GroupedData) -> DataFrame:
     return placed.agg(F.count("*").alias("n_relevant"), F.sort_array(F.collect_list("pos")).alias("hits"))
 
 
-def personal_outcomes(entries: DataFrame, users: DataFrame, splits: DataFrame) -> DataFrame:
-    """The outcome of the given users' ``user_id, pos, movie_id`` entries in each set; other users drop out.
+def place_in_lists(ratings: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add each rating's ``pos``, or null, in its user's list of ``id, matches``; other users drop out.
 
-    Entries meet ratings on user and movie together, a key that cannot be hot.
+    A list stays one array, so the work follows the number of ratings and not the length of the lists.
     """
-    key = ["user_id", "movie_id"]
-    # Spark underestimates exploded lists and might broadcast them.
-    placed = filter_relevant(splits).join(entries.select(*key, "pos").hint("merge"), key, "left")
-    return gather_hits(placed.groupBy("split", "user_id")).join(users.select("user_id"), "user_id", "semi")
+    listed = lookup(ratings, lists.select(F.col("id").alias("user_id"), "matches"), ["user_id"])
+    return listed.withColumn("pos", F.nullifzero(F.array_position("matches", F.col("movie_id")))).drop("matches")
+
+
+def personal_outcomes(lists: DataFrame, splits: DataFrame, min_rating: float = RELEVANT_RATING) -> DataFrame:
+    """The outcome in each set of every user who has a list of ``id, matches``."""
+    return gather_hits(place_in_lists(filter_relevant(splits, min_rating), lists).groupBy("split", "user_id"))
+
+
+def as_lists(entries: DataFrame, users: DataFrame) -> DataFrame:
+    """Top lists of ``user_id, pos, movie_id`` as ``id, matches``, with an empty one for any other of the users."""
+    padded = entries.select("user_id", F.struct("pos", "movie_id").alias("entry")).unionByName(
+        users.select("user_id"), allowMissingColumns=True
+    )
+    in_order = F.sort_array(F.collect_list("entry"))
+    return padded.groupBy(F.col("user_id").alias("id")).agg(in_order["movie_id"].alias("matches"))
 
 
 def mean_average_precision(outcomes: DataFrame, **grid: Sequence) -> DataFrame:

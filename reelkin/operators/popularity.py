@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.defaults import BETA, BETA_GRID, HELD_OUT, LIST_LENGTH, MIN_MOVIES, SPLITS
+from reelkin.defaults import BETA, BETA_GRID, HELD_OUT, LIST_LENGTH, MIN_MOVIES, RELEVANT_RATING, SPLITS
 from reelkin.functions.ratings import is_relevant
 from reelkin.operators import evaluation
 from reelkin.operators.ranking import Groups, number_in_ranges, top_per_group, top_rows
@@ -92,22 +92,36 @@ def baseline_outcomes(
     betas: Sequence[int] = (BETA,),
     k: int = LIST_LENGTH,
     by: Sequence[str] = (),
+    min_rating: float = RELEVANT_RATING,
 ) -> DataFrame:
     """Outcomes per beta, set and user for the ranking learned on train. Seen movies stay in the list."""
-    liked = evaluation.filter_relevant(splits).where(F.col("split").isin(*on))
+    liked = evaluation.filter_relevant(splits, min_rating).where(F.col("split").isin(*on))
     placed = place_in_ranking(liked, train_stats(splits, by), betas, k, by)
     return evaluation.gather_hits(placed.groupBy("user_id", *by, "beta", "split"))
 
 
-def evaluate(splits: DataFrame, beta: int = BETA, k: int = LIST_LENGTH) -> DataFrame:
+def evaluate(
+    splits: DataFrame, beta: int = BETA, k: int = LIST_LENGTH, min_rating: float = RELEVANT_RATING
+) -> DataFrame:
     """Mean average precision on all three sets."""
-    return evaluation.mean_average_precision(baseline_outcomes(splits, SPLITS, [beta], k), split=SPLITS, beta=[beta])
+    outcomes = baseline_outcomes(splits, SPLITS, [beta], k, min_rating=min_rating)
+    return evaluation.mean_average_precision(outcomes, split=SPLITS, beta=[beta])
+
 
+def tune(
+    splits: DataFrame,
+    betas: Sequence[int] = BETA_GRID,
+    k: int = LIST_LENGTH,
+    min_rating: float = RELEVANT_RATING,
+    first_wins: bool = False,
+) -> DataFrame:
+    """Mean average precision on val for every beta, in one pass, with the ``best`` marked.
 
-def tune(splits: DataFrame, betas: Sequence[int] = BETA_GRID, k: int = LIST_LENGTH) -> DataFrame:
-    """Mean average precision on val for every beta, in one pass, with the ``best`` marked."""
-    scores = evaluation.mean_average_precision(baseline_outcomes(splits, ["val"], betas, k), beta=betas)
-    indexed = scores.withColumn("grid_index", F.array_position(F.lit(list(betas)), F.col("beta")))
+    A tie goes to the smallest beta, or with ``first_wins`` to the one listed first.
+    """
+    outcomes = baseline_outcomes(splits, ["val"], betas, k, min_rating=min_rating)
+    place = F.array_position(F.lit(list(betas) if first_wins else sorted(betas)), F.col("beta"))
+    indexed = evaluation.mean_average_precision(outcomes, beta=betas).withColumn("grid_index", place)
     return evaluation.mark_best(indexed, len(betas), _TIE_DECIMALS).drop("grid_index")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.defaults import SIMILARITY_SEED, TOP_PAIRS
@@ -84,6 +84,19 @@ def compare_with_random(
     return group_over(cohort_correlations(pairs, ratings), cohort=["similar", "random"]).agg(*_agreement())
 
 
+def describe_cohorts(similar: DataFrame, ratings: DataFrame, n_random: int = TOP_PAIRS) -> DataFrame:
+    """A top list of pairs and as many random ones, each with its similarity, correlation and cohort's ``mean_corr``."""
+    cohorts = {"similar": similar, "random": random_pairs(ratings, n_random).withColumnRenamed("pair_no", "pos")}
+    first, second = (pairs.select(F.lit(name).alias("cohort"), "pos", *PAIR) for name, pairs in cohorts.items())
+    listed = materialize(first.union(second))
+    return listed.join(PairOverlap.of(listed, ratings).summary(), PAIR).select(
+        *listed.columns,
+        "similarity",
+        F.round("correlation", DECIMALS).alias("correlation"),
+        F.round(F.avg("correlation").over(Window.partitionBy("cohort")), DECIMALS).alias("mean_corr"),
+    )
+
+
 def welch_test(similar: DataFrame, control: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row with both cohorts' mean correlation and Welch's t for their difference."""
     correlations = cohort_correlations(_as_cohorts(similar=similar, control=control), ratings)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.defaults import BETA, LIST_LENGTH
+from reelkin.defaults import BETA, LIST_LENGTH, RELEVANT_RATING
 from reelkin.operators import popularity
 from reelkin.operators.cleaning import clean_ratings
 from reelkin.plans.reporting import report
@@ -20,12 +20,19 @@ log = logging.getLogger(__name__)
 
 
 def evaluate_popularity(
-    spark: SparkSession, splits: str, betas: Sequence[int] = (BETA,), k: int = LIST_LENGTH
+    spark: SparkSession,
+    splits: str,
+    betas: Sequence[int] = (BETA,),
+    k: int = LIST_LENGTH,
+    min_rating: float = RELEVANT_RATING,
 ) -> DataFrame:
-    """Choose beta on the saved validation set, and report mean average precision on all three sets."""
+    """Choose beta on the saved validation set, the first on ties, and report mean average precision on all sets."""
     sets = read_splits(spark, splits)
-    beta = betas[0] if len(betas) == 1 else best_beta(report(log, "Validation", popularity.tune(sets, betas, k)))
-    return report(log, "Popularity baseline", popularity.evaluate(sets, beta, k))
+    if len(betas) == 1:
+        beta = betas[0]
+    else:
+        beta = best_beta(report(log, "Validation", popularity.tune(sets, betas, k, min_rating, first_wins=True)))
+    return report(log, "Popularity baseline", popularity.evaluate(sets, beta, k, min_rating))
 
 
 def best_beta(tuning: DataFrame) -> int:

@@ -1,4 +1,4 @@
-"""Jobs that find the most similar users and check that they also rate alike."""
+"""Jobs that find the most similar users, check that they also rate alike, and merge their accounts."""
 
 from __future__ import annotations
 
@@ -9,23 +9,41 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.defaults import ACTIVITY_THRESHOLDS, MIN_MOVIES, SIMILARITY_SEED, TOP_PAIRS
-from reelkin.operators import validation
+from reelkin.defaults import (
+    ACTIVITY_THRESHOLDS,
+    BAND_WIDTH,
+    BANDS,
+    MIN_MOVIES,
+    SIMILARITY_SEED,
+    TOP_PAIRS,
+    TWIN_SIMILARITY,
+)
+from reelkin.operators import segments, validation
+from reelkin.operators.cleaning import clean_ratings
 from reelkin.operators.lsh import BandIndex
 from reelkin.operators.minhash import HashFamily
+from reelkin.operators.reports import total
 from reelkin.operators.top_pairs import candidate_counts, most_similar
 from reelkin.plans.reporting import report
 from reelkin.sources import files, readers, schemas
 from reelkin.sources.scratch import materialize
-from reelkin.sources.writers import write_pairs_csv
+from reelkin.sources.writers import write_pairs_csv, write_table
 
 log = logging.getLogger(__name__)
 
 
-def load_family(spark: SparkSession, coefficients: str | None) -> HashFamily:
-    """The hash functions of a coefficients table, or the default ones without it."""
+def load_family(
+    spark: SparkSession,
+    coefficients: str | None,
+    bands: int = BANDS,
+    band_width: int = BAND_WIDTH,
+    seed: int = SIMILARITY_SEED,
+) -> HashFamily:
+    """The hash functions of a coefficients table, or without it those drawn from a seed."""
     if coefficients is None:
-        return HashFamily.seeded()
+        return HashFamily.seeded(seed, bands, band_width)
+    if (bands, band_width, seed) != (BANDS, BAND_WIDTH, SIMILARITY_SEED):
+        raise ValueError("Give either a table of coefficients, or bands, their width and a seed.")
     return HashFamily.from_table(readers.read_parquet(spark, coefficients, schemas.HASH_COEFFICIENTS))
 
 
@@ -35,14 +53,20 @@ def similar_users(
     output: str,
     min_movies: int = MIN_MOVIES,
     n_pairs: int = TOP_PAIRS,
+    bands: int = BANDS,
+    band_width: int = BAND_WIDTH,
+    seed: int = SIMILARITY_SEED,
     coefficients: str | None = None,
+    skip_counts: bool = False,
 ) -> DataFrame:
     """Find the pairs of active users with the most similar sets of movies, and save them.
 
     The pairs go to one headed CSV file in ``<output>/similar_users``.
     """
-    index = BandIndex.of(readers.read_ratings(spark, ratings), load_family(spark, coefficients), min_movies)
-    log.info("%d active users, %d candidate pairs, %d band collisions", *candidate_counts(index).first())
+    family = load_family(spark, coefficients, bands, band_width, seed)
+    index = BandIndex.of(readers.read_ratings(spark, ratings), family, min_movies)
+    if not skip_counts:
+        log.info("%d active users, %d candidate pairs, %d band collisions", *candidate_counts(index).first())
     return _publish(most_similar(index, n_pairs), pairs_folder(output))
 
 
@@ -57,11 +81,14 @@ def similar_users_by_threshold(
     output: str,
     thresholds: Sequence[int] = ACTIVITY_THRESHOLDS,
     n_pairs: int = TOP_PAIRS,
+    bands: int = BANDS,
+    band_width: int = BAND_WIDTH,
+    seed: int = SIMILARITY_SEED,
     coefficients: str | None = None,
 ) -> DataFrame:
     """Save a list of similar users per activity threshold, in ``<output>/min_movies_<n>``, hashing only once."""
-    lowest = min(thresholds)
-    index = BandIndex.of(readers.read_ratings(spark, ratings), load_family(spark, coefficients), lowest)
+    lowest, family = min(thresholds), load_family(spark, coefficients, bands, band_width, seed)
+    index = BandIndex.of(readers.read_ratings(spark, ratings), family, lowest)
 
     def publish(min_movies: int) -> DataFrame:
         best = most_similar(index if min_movies == lowest else index.at_least(min_movies), n_pairs)
@@ -90,3 +117,24 @@ def cohort_correlation(spark: SparkSession, ratings: str, pairs: str) -> DataFra
     """Give the mean rating correlation of each cohort in a CSV or table of ``user1, user2, cohort``."""
     listed, rows = readers.read_user_pairs(spark, pairs), readers.read_ratings(spark, ratings)
     return validation.mean_correlation(validation.cohort_correlations(listed, rows), "cohort")
+
+
+def merge_twin_accounts(
+    spark: SparkSession,
+    ratings: str,
+    output: str,
+    min_similarity: float = TWIN_SIMILARITY,
+    min_movies: int = MIN_MOVIES,
+    coefficients: str | None = None,
+) -> DataFrame:
+    """Merge chains of near-identical accounts into their lowest id, so that copies count once.
+
+    The merged clean ratings go to ``<output>/merged_ratings``, and each such account's owner to ``<output>/owners``.
+    """
+    rows = readers.read_ratings(spark, ratings)
+    found = segments.twin_segments(BandIndex.of(rows, load_family(spark, coefficients), min_movies), min_similarity)
+    owners = write_table(found.select("user_id", F.col("segment_id").alias("owner_id")), files.join(output, "owners"))
+    merged = write_table(segments.merge_accounts(clean_ratings(rows), owners), files.join(output, "merged_ratings"))
+    n_ratings = merged.agg(total(F.col("n_accounts") - 1)).first()[0]
+    log.info("Merged away %d accounts and %d ratings", owners.where("user_id != owner_id").count(), n_ratings)
+    return merged

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators import listed_pairs, validation
 from reelkin.operators import top_pairs as top
 from reelkin.operators.pairs import PAIR, SIZED_PAIR
-from reelkin.plans import twins
+from reelkin.plans import studies, twins
 from reelkin.queries.inputs import band_index
 from reelkin.sources import writers
 from reelkin.sources.readers import read_scored_pairs, read_table, table_path
@@ -85,7 +85,7 @@ def random_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean correlation of the most similar users, read from their saved CSV, beside that of random pairs."""
     ratings, saved = table_path(data_dir, "ratings"), new_folder(spark, "pairs")
-    twins.similar_users(spark, ratings, saved, coefficients=table_path(data_dir, "hash_coefficients"))
+    twins.similar_users(spark, ratings, saved, coefficients=table_path(data_dir, "hash_coefficients"), skip_counts=True)
     return twins.validate_similarity(spark, ratings, twins.pairs_folder(saved))
 
 
@@ -94,3 +94,9 @@ def twin_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     index = band_index(spark, data_dir)
     similar, control = top.most_similar(index), validation.pair_everyone(index.histories.members)
     return validation.welch_test(similar, control, read_table(spark, data_dir, "ratings"))
+
+
+def twin_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top pairs under the widest bands that find 95% of the close pairs, beside random pairs."""
+    ratings, coefficients = table_path(data_dir, "ratings"), table_path(data_dir, "hash_coefficients")
+    return studies.twin_study(spark, ratings, new_folder(spark, "study"), coefficients=coefficients)

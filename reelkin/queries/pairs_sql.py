@@ -1,7 +1,7 @@
 """DuckDB statements of the results of ``queries.pairs``."""
 
 from reelkin.queries.ratings_sql import CLEAN_RATINGS, DISTINCT_USERS, FILTER_ACTIVE_USERS, INTERACTIONS
-from reelkin.queries.similarity_sql import SIMILAR_USERS
+from reelkin.queries.similarity_sql import SIMILAR_PAIRS_EXACT, SIMILAR_USERS, candidates_at
 
 _COHORT_PAIRS = """
 SELECT DISTINCT cohort, least(a, b) AS user1, greatest(a, b) AS user2
@@ -31,6 +31,16 @@ def _with_correlation(pairs: str) -> str:
     """
 
 
+def _with_similarity(pairs: str) -> str:
+    return f"""
+    WITH sets AS (SELECT user_id, list(movie_id) AS movies FROM ({INTERACTIONS}) GROUP BY ALL)
+    SELECT pairs.*, coalesce(len(a.movies), 0) AS n_movies1, coalesce(len(b.movies), 0) AS n_movies2,
+           coalesce(len(list_intersect(a.movies, b.movies)), 0) AS n_shared,
+           n_shared / greatest(n_movies1 + n_movies2 - n_shared, 1) AS similarity
+    FROM ({pairs}) pairs LEFT JOIN sets a ON a.user_id = user1 LEFT JOIN sets b ON b.user_id = user2
+    """
+
+
 def _shuffled(users: str) -> str:
     return f"SELECT row_number() OVER (ORDER BY md5('2504:' || user_id)) AS pos, user_id FROM ({users})"
 
@@ -44,13 +54,7 @@ def _paired_off(shuffled: str) -> str:
 
 DISTINCT_PAIRS = f"SELECT DISTINCT user1, user2 FROM ({_COHORT_PAIRS})"
 
-PAIR_JACCARD = f"""
-WITH sets AS (SELECT user_id, list(movie_id) AS movies FROM ({INTERACTIONS}) GROUP BY ALL)
-SELECT user1, user2, coalesce(len(a.movies), 0) AS n_movies1, coalesce(len(b.movies), 0) AS n_movies2,
-       coalesce(len(list_intersect(a.movies, b.movies)), 0) AS n_shared,
-       n_shared / greatest(n_movies1 + n_movies2 - n_shared, 1) AS similarity
-FROM ({DISTINCT_PAIRS}) LEFT JOIN sets a ON a.user_id = user1 LEFT JOIN sets b ON b.user_id = user2
-"""
+PAIR_JACCARD = _with_similarity(DISTINCT_PAIRS)
 
 TOP_PAIRS = f"""
 SELECT row_number() OVER (ORDER BY similarity DESC, user1, user2) AS pos, user1, user2, similarity
@@ -89,3 +93,24 @@ SELECT a.n AS n_similar, round(a.mean, 9) AS mean_similar, b.n AS n_control, rou
 FROM ({_MOMENTS} FROM ({_with_correlation(SIMILAR_USERS)})) a,
      ({_MOMENTS} FROM ({_with_correlation(_paired_off(_shuffled(FILTER_ACTIVE_USERS)))})) b
 """
+
+_STUDIED_WIDTHS = [32, 16, 8, 4]
+_BANDED = " UNION ALL ".join(f"SELECT {n} AS band_width, * FROM ({candidates_at(n)})" for n in _STUDIED_WIDTHS)
+
+TWIN_STUDY = f"""
+WITH banded AS MATERIALIZED ({_BANDED}), close AS MATERIALIZED ({SIMILAR_PAIRS_EXACT}), recalls AS (
+    SELECT band_width, coalesce(count(user1) / nullif((SELECT count(*) FROM close), 0), 1) AS recall
+    FROM (SELECT unnest({_STUDIED_WIDTHS})::BIGINT AS band_width)
+    LEFT JOIN (FROM banded SEMI JOIN close USING (user1, user2)) USING (band_width)
+    GROUP BY band_width
+), chosen AS MATERIALIZED (
+    FROM recalls ORDER BY if(recall >= 0.95, -band_width, band_width) LIMIT 1
+), cohorts AS MATERIALIZED (
+    SELECT 'similar' AS cohort, row_number() OVER (ORDER BY similarity DESC, user1, user2) AS pos, user1, user2
+    FROM banded SEMI JOIN chosen USING (band_width) QUALIFY pos <= 100
+    UNION ALL SELECT 'random', * FROM ({RANDOM_PAIRS})
+)
+SELECT cohort, pos, user1, user2, similarity, round(pairs.correlation, 9) AS correlation,
+       round(avg(pairs.correlation) OVER (PARTITION BY cohort), 9) AS mean_corr, band_width, recall
+FROM ({_with_correlation(_with_similarity("FROM cohorts"))}) pairs, chosen
+"""

@@ -11,8 +11,8 @@ from reelkin.operators import similar_movies as audiences
 from reelkin.operators.histories import Histories
 from reelkin.operators.pairs import PAIR
 from reelkin.operators.top_pairs import candidate_counts
-from reelkin.plans import refresh, twins
-from reelkin.queries.inputs import band_index, hash_family
+from reelkin.plans import recommenders, refresh, twins
+from reelkin.queries.inputs import band_index, hash_family, saved_splits
 from reelkin.sources.readers import read_table, table_path
 from reelkin.sources.scratch import new_folder
 
@@ -119,3 +119,14 @@ def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each often-rated movie, the ten movies with the most similar audience."""
     return audiences.similar_movies(read_table(spark, data_dir, "ratings"))
+
+
+def merge_twin_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ratings after each chain of near-identical accounts has been merged into one user."""
+    ratings, coefficients = table_path(data_dir, "ratings"), table_path(data_dir, "hash_coefficients")
+    return twins.merge_twin_accounts(spark, ratings, new_folder(spark, "merged"), coefficients=coefficients)
+
+
+def movie_neighbor_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's 100 unseen movies that are most similar, by train audience, to those they liked."""
+    return recommenders.movie_neighbor_recommender(spark, saved_splits(spark, data_dir), new_folder(spark, "lists"))

@@ -1,6 +1,7 @@
 """DuckDB statements of the results of ``queries.similarity``."""
 
 from reelkin.queries.ratings_sql import CLEAN_RATINGS, INTERACTIONS, MERGE_RATING_CHANGES
+from reelkin.queries.splits_sql import SELECT_SPLIT
 
 
 def _search(interactions: str = INTERACTIONS, band: str = "band") -> str:
@@ -29,6 +30,11 @@ def _search(interactions: str = INTERACTIONS, band: str = "band") -> str:
     )"""
 
 
+def candidates_at(width: int) -> str:
+    """The candidates when the hashes are cut, in their order, into bands of a width."""
+    return f"WITH {_search(band=f'(row_number() OVER (ORDER BY hash_id) - 1) // {width}')} SELECT * FROM candidates"
+
+
 USER_ITEM_SETS = f"""
 SELECT user_id, count(*) AS n_movies, string_agg(movie_id, ',' ORDER BY movie_id) AS movie_ids
 FROM ({INTERACTIONS}) GROUP BY user_id
@@ -122,14 +128,42 @@ SELECT * FROM (SELECT user_id, min(other) AS segment_id, count(*) AS segment_siz
 JOIN (SELECT user_id, count(*) AS n_twins FROM links GROUP BY ALL) USING (user_id)
 """
 
-SIMILAR_MOVIES = f"""
-WITH often_rated AS (SELECT *, count(*) OVER (PARTITION BY movie_id) AS n FROM ({INTERACTIONS}) QUALIFY n >= 40),
-pairs AS (
-    SELECT a.movie_id, b.movie_id AS neighbor_id, count(*) AS n_shared, n_shared / (a.n + b.n - n_shared) AS similarity
-    FROM often_rated a JOIN often_rated b USING (user_id) WHERE a.movie_id <> b.movie_id
-    GROUP BY a.movie_id, b.movie_id, a.n, b.n
+MERGE_TWIN_ACCOUNTS = f"""
+SELECT owner AS user_id, movie_id, rating, rated_at, account AS source_user_id,
+       count(*) OVER (PARTITION BY owner, movie_id) AS n_accounts
+FROM (
+    SELECT coalesce(segment_id, user_id) AS owner, user_id AS account, movie_id, rating, rated_at
+    FROM ({CLEAN_RATINGS}) LEFT JOIN ({TWIN_SEGMENTS}) USING (user_id)
+)
+QUALIFY row_number() OVER (PARTITION BY owner, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC, account) = 1
+"""
+
+
+def _movie_neighbors(interactions: str, min_audience: int, k: int) -> str:
+    return f"""
+    WITH often_rated AS (
+        SELECT *, count(*) OVER (PARTITION BY movie_id) AS n FROM ({interactions}) QUALIFY n >= {min_audience}
+    ), pairs AS (
+        SELECT a.movie_id, b.movie_id AS neighbor_id, count(*) AS n_shared,
+               n_shared / (a.n + b.n - n_shared) AS similarity
+        FROM often_rated a JOIN often_rated b USING (user_id) WHERE a.movie_id <> b.movie_id
+        GROUP BY a.movie_id, b.movie_id, a.n, b.n
+    )
+    SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, neighbor_id) AS pos,
+           neighbor_id, n_shared, similarity
+    FROM pairs QUALIFY pos <= {k}
+    """
+
+
+SIMILAR_MOVIES = _movie_neighbors(INTERACTIONS, 40, 10)
+
+MOVIE_NEIGHBOR_RECOMMENDER = f"""
+WITH train AS ({SELECT_SPLIT}), backed AS (
+    SELECT user_id, neighbor_id AS movie_id, count(*) AS n_backers, sum(similarity) AS score
+    FROM train JOIN ({_movie_neighbors("FROM train", 1, 100)}) USING (movie_id)
+    WHERE rating >= 3 GROUP BY user_id, neighbor_id
 )
-SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, neighbor_id) AS pos,
-       neighbor_id, n_shared, similarity
-FROM pairs QUALIFY pos <= 10
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS pos,
+       movie_id, n_backers, score
+FROM backed ANTI JOIN train USING (user_id, movie_id) QUALIFY pos <= 100
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import logging
+import re
 import threading
 from pathlib import Path
 
@@ -113,6 +114,61 @@ def test_csv_ratings_are_copied_split_and_scored(spark, run, export, odd_tables,
     assert log.count("beta=9000001,") == 4
 
 
+def test_a_csv_copy_keeps_further_columns_and_counts_unreadable_fields(spark, run, tmp_path):
+    # A made-up export with a fifth column and deliberately broken fields.
+    export = "userId,device.name,movieId,rating,timestamp\n1,007,2,4.5,\nx,,y,,soon\nz,tv,3,1,\n"
+    (tmp_path / "a.csv").write_text(export)
+    log = run(f"csv-to-parquet --source {tmp_path}/a.csv --target {tmp_path}")
+    copy = spark.read.parquet(f"{tmp_path}/ratings")
+    assert copy.columns == ["user_id", "movie_id", "rating", "rated_at", "device.name"]
+    assert tuples(copy) == [(None,) * 5, (None, 3, 1.0, None, "tv"), (1, 2, 4.5, None, "007")]
+    assert "Unreadable fields: user_id 2, movie_id 1, rating 0, rated_at 1" in log
+
+
+@pytest.mark.parametrize(
+    "line, options",
+    [
+        ("similar-users --ratings {ratings} --output {output}", ["--bands 1", "--band-width 4", "--seed 1"]),
+        ("evaluate-popularity --splits {splits}", ["--min-rating 4.5"]),
+        (
+            "evaluate-als --splits {splits} --ranks 2 --iterations 1 --blocks 1",
+            ["--seed 1", "--iterations 2", "--blocks 2", "--min-rating 4.5"],
+        ),
+    ],
+    ids=lambda value: value.split()[0] if isinstance(value, str) else "",
+)
+def test_each_option_changes_the_result(spark, run, odd_dir, tmp_path, line, options):
+    command = line.format(ratings=f"{odd_dir}/ratings.parquet", output=tmp_path, splits=saved_splits(spark, odd_dir))
+    assert len({run(f"{command} {option}") for option in ["", *options]}) == 1 + len(options)
+
+
+def test_tuning_passes_its_options_to_the_saved_model(spark, run, odd_dir, tmp_path):
+    options = "--ranks 2 --regs 0.1 --iterations 1 --seed 9 --blocks 2"
+    run(f"tune-als --splits {saved_splits(spark, odd_dir)} --output {tmp_path} {options}")
+    assert ModelStore(spark, f"{tmp_path}/best_model").load().params == als.Params(2, 0.1, 1, 9, 2)
+
+
+def test_merged_accounts_are_reported_and_can_be_split(spark, run, odd_dir, tmp_path):
+    log = run(f"merge-twin-accounts --ratings {odd_dir}/ratings.parquet --output {tmp_path}")
+    owners = run_sql(odd_dir, f"SELECT user_id, segment_id AS owner_id FROM ({similarity_sql.TWIN_SEGMENTS})")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/owners"), owners)
+    n_merged = len(run_sql(odd_dir, similarity_sql.MERGE_TWIN_ACCOUNTS))
+    n_clean = len(run_sql(odd_dir, ratings_sql.CLEAN_RATINGS))
+    assert f"{len(owners) - len(owners['owner_id'].unique())} accounts and {n_clean - n_merged} ratings" in log
+    run(f"split --ratings {tmp_path}/merged_ratings --output {tmp_path}")
+    assert read_splits(spark, f"{tmp_path}/splits").count() == n_merged
+
+
+def test_a_twin_study_with_given_bands_resumes_after_a_stop(run, odd_dir, tmp_path):
+    line = f"twin-study --ratings {odd_dir}/ratings.parquet --output {tmp_path} --bands 8 --band-width 16"
+    with stop_before_writing(tmp_path, "_finished/similar_users"), pytest.raises(Stop):
+        run(line)
+    assert re.findall(r"Running stage (\w+)", run(line)) == ["similar_users", "validation"]
+    (saved,) = tmp_path.glob("similar_users/*.csv")
+    ranked = run_sql(odd_dir, similarity_sql.SIMILAR_USERS).sort_by("pos").to_pylist()
+    assert saved.read_text().split()[1:] == ["{user1},{user2},{similarity}".format(**row) for row in ranked]
+
+
 def test_bad_rows_and_lines_are_quarantined_with_their_reason(spark, run, odd_dir, tmp_path):
     run(f"clean --ratings {odd_dir}/ratings.parquet --output {tmp_path}/clean")
     reasons = spark.read.parquet(f"{tmp_path}/clean/quarantine").select("reason").distinct()

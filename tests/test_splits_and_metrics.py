@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations_with_replacement
 
 import pytest
 from pyspark.ml.evaluation import RankingEvaluator
@@ -55,10 +56,27 @@ def test_metrics_agree_with_sparks_evaluator(spark):
     both = spark.createDataFrame(users, "user_id long, matches array<long>, liked array<long>")
     liked = both.selectExpr("user_id", "explode(liked) AS movie_id", "3D AS rating", "'val' AS split")
     entries = both.selectExpr("user_id", "posexplode(matches) AS (pos, movie_id)").withColumn("pos", F.col("pos") + 1)
-    outcomes = evaluation.personal_outcomes(entries, both, liked)
+    outcomes = evaluation.personal_outcomes(evaluation.as_lists(entries, both), liked)
     as_doubles = both.select(*(F.col(name).cast("array<double>") for name in ("matches", "liked")))
     expected = [
         RankingEvaluator(predictionCol="matches", labelCol="liked", metricName=name, k=10).evaluate(as_doubles)
         for name in ("meanAveragePrecision", "meanAveragePrecisionAtK", "precisionAtK", "recallAtK", "ndcgAtK")
     ]
     assert list(outcomes.agg(*evaluation.mean_metrics(10)).first()) == pytest.approx(expected)
+
+
+def test_times_at_the_ends_of_the_range_are_cleaned_like_any_other(spark):
+    times = [None, -(2**63), -(2**59) - 1, -(2**59), -(2**59) + 1, 0, 2**59 - 1, 2**59, 17 * 10**17, 2**63 - 1]
+    pairs = list(combinations_with_replacement(times, 2))
+    rows = [(movie, *row) for movie, (older, newer) in enumerate(pairs) for row in ((4.5, older), (1.5, newer))]
+    ratings = spark.createDataFrame(rows, "movie_id long, rating double, micros long")
+    clean = clean_ratings(ratings.withColumns({"user_id": F.lit(1), "rated_at": F.timestamp_micros("micros")}))
+    expected = [(movie, 4.5 if older == newer else 1.5, newer) for movie, (older, newer) in enumerate(pairs)]
+    assert tuples(clean.select("movie_id", "rating", F.unix_micros("rated_at"))) == expected
+    assert "SortAggregate" not in physical_plan(clean)
+
+
+def test_tied_betas_go_to_the_smallest_unless_the_first_is_asked_for(spark):
+    sets = spark.createDataFrame([(1, 1, 4.0, "train"), (2, 1, 4.0, "val")], ["user_id", "movie_id", "rating", "split"])
+    assert tuples(popularity.tune(sets, [100, 0, 10]).where("best"), "beta") == [(0,)]
+    assert tuples(popularity.tune(sets, [100, 0, 10], first_wins=True).where("best"), "beta") == [(100,)]
