@@ -112,6 +112,7 @@ OPTIONS: dict[str, dict] = {
     "years": {"type": int, "nargs": "+", "help": "years to replay"},
     "parallelism": {"type": int, "help": "models to fit at a time"},
     "k": {"type": int, "help": "length of the lists"},
+    "n_neighbors": {"type": int, "help": "neighbours to keep per movie"},
     "hold_out": {"action": "store_true", "help": "treat an eighth of the described movies as unrated"},
     "line_table": {"action": "store_true", "help": "the arriving files are Parquet tables of lines"},
     "max_delay_hours": {"type": int, "help": "hours after which a change is too late"},
