@@ -30,8 +30,11 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
         raise ValueError("A sketch needs two hashes or more, and a shingle at least one word")
 
     def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        each = F.transform(starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1))
+        def shingle(start: Column) -> Column:
+            # Words are fetched one by one, because a slice copies the whole array each time.
+            return F.shiftrightunsigned(F.xxhash64(*(F.get(words, start + i) for i in range(shingle_words))), 1)
+
+        each = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0))), shingle)
         return F.when(F.size(words) > 0, each).otherwise(F.array().cast("array<long>"))
 
     return _bottom(once(F.array_remove(F.split(F.lower(valid_text(text)), r"\s"), ""), hashes), k)
