@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelkin import limits
+from reelkin.functions.hashing import hash_slot
 
-_KEYS_PER_RANGE = 32
+# The ranges' bounds come from a sample of so many keys per range, and of a bounded number in all.
+_KEYS_PER_RANGE = 256
+_MAX_KEYS = 500_000
 
 
 def in_ranges_with_margins(rows: DataFrame, key: str, margin: int, cyclic: bool = False) -> DataFrame:
@@ -22,8 +25,10 @@ def in_ranges_with_margins(rows: DataFrame, key: str, margin: int, cyclic: bool
     """
     width = limits.shuffle_width(rows.sparkSession)
     keys = rows.select(key).distinct()
-    drawn = sorted(row[0] for row in keys.orderBy(F.xxhash64(key), key).limit(_KEYS_PER_RANGE * width).collect())
-    stride = max(_KEYS_PER_RANGE, margin)
+    n_drawn = min(_KEYS_PER_RANGE * width, _MAX_KEYS)
+    lucky = keys.where(hash_slot(rows.count() // n_drawn + 1, key) == 0)
+    drawn = sorted(row[0] for row in lucky.orderBy(F.xxhash64(key), key).limit(n_drawn).collect())
+    stride = max(len(drawn) // width, margin)
     bounds = drawn[stride : len(drawn) - stride + 1 : stride]
     n_ranges, own = len(bounds) + 1, _count_up_to(bounds, F.col(key), rows.schema[key].dataType)
 
