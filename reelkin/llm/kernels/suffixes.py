@@ -14,24 +14,30 @@ def sort_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]
     """The suffix array of some bytes, ordered by the first ``depth`` of them, and each suffix's bucket pointer.
 
     A bucket is a stretch of the array whose suffixes are equal as far as is known, and its pointer is its first
-    slot, counted from 1. A bucket is split by sorting on the pointers of the suffixes at a later offset. The new
-    pointers are the keys of the next refinement, so the known depth doubles, and buckets of one are never
-    touched again.
+    slot, counted from 1. The first buckets are those of the q-grams. A bucket is refined by sorting on the pointers
+    of the suffixes at a later offset, and its parts are refined in turn. They reuse the updated pointers, which
+    already stand for that many more bytes, and a bucket of one is never touched again.
     """
-    grams = eights(data).byteswap()
-    array = np.argsort(grams).astype(np.int32)
-    pointers = np.zeros(len(data) + depth, np.int32)
-    slots, keys, known = np.arange(len(data), dtype=np.int32), grams[array], Q
-    while True:
-        opens = opens_run(keys)
-        pointers[array[slots]] = np.maximum.accumulate(slots * opens) + 1
-        slots = slots[~(opens & np.roll(opens, -1))]
-        if known >= depth or not len(slots):
-            return array, pointers[: len(data)]
-        offset, suffixes = min(known, depth - known), array[slots]
-        keys = pointers[suffixes].astype(np.int64) << 32 | pointers[suffixes + offset]
+    array, pointers = np.arange(len(data), dtype=np.int32), np.zeros(len(data) + depth, np.int32)
+
+    def split(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Sort some slots by their keys and update their pointers. Returns the slots that still share a bucket."""
         order = np.argsort(keys)
-        array[slots], keys, known = suffixes[order], keys[order], known + offset
+        array[slots] = suffixes = array[slots][order]
+        opens = opens_run(keys[order])
+        pointers[suffixes] = np.maximum.accumulate(slots * opens) + 1
+        return slots[~(opens & np.roll(opens, -1))]
+
+    def sort_keys(suffixes: np.ndarray, offset: int) -> np.ndarray:
+        return pointers[suffixes].astype(np.int64) << 32 | pointers[suffixes + offset]
+
+    def refine(slots: np.ndarray, known: int) -> None:
+        if len(slots) and known < depth:
+            offset = min(known, depth - known)
+            refine(split(slots, sort_keys(array[slots], offset)), known + offset)
+
+    refine(split(array.copy(), eights(data).byteswap()), Q)
+    return array, pointers[: len(data)]
 
 
 def window_buckets(stretches: pa.Array, length: int) -> tuple[np.ndarray, int]:
