@@ -13,6 +13,7 @@ import pyarrow as pa
 
 # How plainly the markup says that text belongs to the page's content. FURNITURE says that it does not.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+_ZONES = {"main": MAIN, "article": ARTICLE}
 
 # Elements that end a line, that group lines, that have no content, and that never hold an article's text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -23,55 +24,55 @@ _BLOCKS = _HEADINGS | frozenset(
 _BOXES = frozenset("article div main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form iframe label menu nav noscript object script select style svg "
-    "template textarea title video".split()
+    "aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg template "
+    "textarea title video".split()
 )
 # Elements whose end tag may be left out, with the start tags that end them.
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}}
 # Words by which a class, id or role names a part of the page around the article, or the article.
+_NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments "
-    "complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar".split()
+    "ad ads adsbygoogle advert advertisement adverts aside banner breadcrumb breadcrumbs comment commentlist comments "
+    "complementary consent contentinfo cookie cookies copyright disqus footer form gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar".split()
 )
-_ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)")
+_ARTICLE_NAME = re.compile("(?:article|entry|post|story)(?:body|content|text)")
 # A name such as "has-sidebar" or "tag-cookies" describes an element, and does not say what it is.
-_DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
+_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_WORD_BREAK = re.compile("[-_]+|(?<=[a-z])(?=[A-Z][a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MENU_LINK_SHARE = 0.8
 _SLOT_SHARE = 0.25
 
 
-def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
-    """The zone of an element, given that of the element around it."""
-    kind = attributes.get("role") or tag
-    if kind == "main" and "hidden" not in attributes:
-        return max(outer, MAIN)
-    if outer == FURNITURE or tag in _FURNITURE_TAGS:
-        return FURNITURE
-    words = {tag}
-    if attributes and tag not in ("html", "body"):
-        if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or ""):
-            return FURNITURE
-        for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop")).lower().split():
-            if _ARTICLE_NAME.fullmatch(name):
-                return ARTICLE
-            if not _DESCRIPTION.search(name):
-                words.update(re.findall("[a-z]+", name))
-        if words & _FURNITURE_WORDS:
-            return FURNITURE
-    if "header" in words and outer == UNMARKED:
-        return FURNITURE
-    return ARTICLE if kind == "article" else outer
-
-
 class _Element(NamedTuple):
+    """An open element. It ``is_suspect`` if it only looks like furniture, which a wrapper of the page may do too."""
+
     tag: str
     zone: int
+    is_suspect: bool
     box: int
 
 
+def _classified(tag: str, attributes: dict[str, str | None], outer: _Element) -> tuple[int, bool]:
+    """The zone of an element, and whether it is suspect."""
+    is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
+    if tag in ("html", "body"):
+        return outer.zone, outer.is_suspect
+    if outer.zone == FURNITURE or tag in _FURNITURE_TAGS or is_hidden:
+        return FURNITURE, True
+    zone, words = max(outer.zone, _ZONES.get(attributes.get("role") or tag, UNMARKED)), {tag}
+    for name in " ".join(attributes[key] or "" for key in attributes.keys() & _NAMING_ATTRIBUTES).split():
+        parts = [part.lower().rstrip("0123456789") for part in _WORD_BREAK.split(name)]
+        if _ARTICLE_NAME.fullmatch("".join(parts)):
+            zone = ARTICLE
+        elif _DESCRIBING_WORDS.isdisjoint(parts):
+            words.update(parts)
+    is_page_header = "header" in words and zone == UNMARKED
+    return zone, outer.is_suspect or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
+
+
 class _Line(NamedTuple):
     text: str
     zone: int
@@ -86,7 +87,7 @@ class _LineReader(HTMLParser):
         super().__init__()
         self.lines: list[_Line] = []
         self.title, self.outer_boxes = "", [0]
-        self._open, self._n_open = [_Element("", UNMARKED, 0)], Counter()
+        self._open, self._n_open = [_Element("", UNMARKED, False, 0)], Counter()
         self._pieces: list[str] = []
         self._holder, self._n_linked, self._heading, self._after_break = None, 0, None, False
 
@@ -99,15 +100,23 @@ class _LineReader(HTMLParser):
         if tag in _ENDED_BY.get(self._open[-1].tag, ()):
             self.handle_endtag(self._open[-1].tag)
         if tag not in _VOID:
-            _, zone, box = self._open[-1]
-            if tag in _BOXES:
-                self.outer_boxes.append(box)
-                box = len(self.outer_boxes) - 1
-            # By the standard, an article inside another is a comment on it.
-            is_comment = tag == "article" and self._n_open[tag]
-            self._open.append(_Element(tag, FURNITURE if is_comment else _zone(tag, dict(attrs), zone), box))
-            self._n_open[tag] += 1
-            self._heading = tag if tag in _HEADINGS else self._heading
+            self._enter(tag, dict(attrs))
+
+    def _enter(self, tag: str, attributes: dict[str, str | None]):
+        if tag in ("h1", "main") and self._open[-1].zone != FURNITURE:
+            # What holds the headline or the main part is no furniture after all.
+            depth = len(self._open) - 1
+            while self._open[depth].is_suspect:
+                self._open[depth], depth = self._open[depth]._replace(is_suspect=False), depth - 1
+        outer = self._open[-1]
+        # By the standard, an article inside another is a comment on it.
+        is_comment = tag == "article" and self._n_open[tag]
+        zone, is_suspect = (FURNITURE, True) if is_comment else _classified(tag, attributes, outer)
+        if tag in _BOXES:
+            self.outer_boxes.append(outer.box)
+        self._open.append(_Element(tag, zone, is_suspect, len(self.outer_boxes) - 1 if tag in _BOXES else outer.box))
+        self._n_open[tag] += 1
+        self._heading = tag if tag in _HEADINGS else self._heading
 
     def handle_endtag(self, tag):
         if tag in _BLOCKS:
@@ -119,7 +128,7 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data):
         element = self._open[-1]
-        if element.zone != FURNITURE:
+        if not element.is_suspect:
             self._pieces.append(data)
             if data.strip():
                 self._holder, self._after_break = element, False
@@ -129,7 +138,8 @@ class _LineReader(HTMLParser):
 
     def end_line(self):
         text = " ".join("".join(self._pieces).split())
-        if text and (self._holder.zone == ARTICLE or self._n_linked < _MENU_LINK_SHARE * len(text)):
+        is_menu = self._n_linked >= _MENU_LINK_SHARE * len(text) and self._heading != "h1"
+        if text and (self._holder.zone == ARTICLE or not is_menu):
             self.lines.append(_Line(text, self._holder.zone, self._holder.box, self._heading))
         self._pieces.clear()
         self._holder, self._n_linked, self._heading, self._after_break = None, 0, None, False

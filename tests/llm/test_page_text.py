@@ -55,9 +55,10 @@ def test_alignment_is_a_longest_common_subsequence(first, second):
         ("<main class='has-sidebar'><p class='cookie-notice'>n<p>a<div id=comments><p>c</div></main>x", ["a"]),
         ("<ul><li><a href=/>Home</a><li>see <a href=/>it</a> here</ul><p hidden>h</p>", ["see it here"]),
         ("</div><div><i>a</div></i></b>b <![x]> 1 < 2", ["a", "b 1 < 2"]),
+        ("<form><div class=sidebarLeft><h1><a>t</a></h1><p class=x7ad3>a<p class=topAd2>b</div></form>", ["t", "a"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=["text", "code", "furniture", "article", "names", "links", "ill-formed", "deep"],
+    ids=["text", "code", "furniture", "article", "names", "links", "ill-formed", "wrappers", "deep"],
 )
 def test_lines_of_a_page(markup, lines):
     assert read_lines(markup)["lines"] == lines
