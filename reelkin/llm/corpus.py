@@ -53,8 +53,13 @@ def row_hash() -> Column:
 
 
 def boxed(rows: DataFrame, **keys: Column) -> DataFrame:
-    """Put whole rows into one column, ``row``, beside working columns with which their names then cannot clash."""
-    return rows.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items()))
+    """Put whole rows into one column, ``row``, beside working columns with which their names then cannot clash.
+
+    ``salt`` hashes the ids and names of a row, so that a join can spread the rows that have the same text.
+    """
+    named = (f.name for f in rows.schema if f.name != "text" and isinstance(f.dataType, (T.IntegralType, T.StringType)))
+    salt = F.xxhash64(F.lit(0), *(f"`{name.replace('`', '``')}`" for name in named))
+    return rows.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in {**keys, "salt": salt}.items()))
 
 
 def once(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -72,12 +72,13 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataF
     """Each whole ``row`` with ``n_words``, ``spans`` and ``item_ids``."""
     texts = texts_of(docs).select("text")
     searches, digest = _searches(texts, benchmark, overlap), F.sha2("text", 256)
-    rows = boxed(docs, digest=digest, hits=next(searches)("text")).select("row", "digest", "hits.*")
+    rows = boxed(docs, digest=digest, hits=next(searches)("text")).select("row", "digest", "salt", "hits.*")
     for search in searches:
         found = texts.select(digest.alias("digest"), search("text").alias("more")).where(F.size("more.spans") > 0)
         rows = lookup(rows, found.dropDuplicates(["digest"]), ["digest"], "left").select(
             "row",
             "digest",
+            "salt",
             "n_words",
             F.coalesce(_merged(F.concat("spans", "more.spans")), "spans").alias("spans"),
             F.coalesce(F.concat("item_ids", "more.item_ids"), "item_ids").alias("item_ids"),

@@ -64,7 +64,7 @@ class Directory:
         """Split buckets until the UTF-8 bytes of each one's texts fit ``max_bytes``, or it has a single hash."""
         if max_bytes < 1:
             raise ValueError(f"max_bytes must be positive, not {max_bytes}")
-        sizes = measure(_keyed(texts_of(docs)).drop("row"), total=F.sum("n_bytes"))
+        sizes = measure(_keyed(texts_of(docs)).drop("row", "salt"), total=F.sum("n_bytes"))
         n_even_shards = min((sizes.totals["total"] or 0) // max_bytes, sizes.n_rows)
         unsettled, levels = sizes.rows, []
         shallowest, depth = 0, n_even_shards.bit_length() + _SPARE_BITS

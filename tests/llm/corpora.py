@@ -20,7 +20,7 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row pack part hash row_hash n_bytes shard slot bucket digest node id label lot score predicted hits spans "
-    "n_words blob findings rules group cluster n_tokens count sketch order range side host path content"
+    "n_words blob findings rules group cluster n_tokens count sketch order range side host path content salt row.text"
 ).split()
 
 
