@@ -7,12 +7,16 @@ columns, whatever further ones they have. No rows give no rows, and whole texts
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.llm import decontamination, jaccard_join, packing, quality, secret_scans
 from reelkin.llm.corpus import read
 from reelkin.llm.queries import QUALITY_HOLDOUT
 from reelkin.llm.sampling import in_fold
+from reelkin.session import build_session
 from reelkin.sources.scratch import materialize, new_folder
 
 
@@ -66,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds the tables as <name>.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args(argv)
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
