@@ -32,7 +32,7 @@ def folder(tmp_path_factory):
     return str(path)
 
 
-def test_each_stage_acts_on_its_own_cases_and_keeps_all_columns(spark, folder):
+def test_each_stage_acts_on_its_own_cases_and_keeps_all_columns(spark, folder, tmp_path):
     redacted = SECRET[0], SECRET[1].replace("password=made-up-for-the-test", "[SECRET]")
     survivors = [[*COPIES, *LEAKS, SECRET], [*LEAKS, SECRET], [SECRET], [redacted]]
     docs = frame(spark, [*CLEAN, *ODD, *JUNK, *survivors[0]])
@@ -41,7 +41,8 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_all_columns(spark, folder):
         assert docs.dtypes == expected.dtypes and bag(docs) == bag(expected), name
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert bag(packed.where("token_start = 0"), "doc_id") == bag(docs, "doc_id")
-    assert bag(corpus_pipeline.run(spark, folder)) == bag(packed)
+    corpus_pipeline.main([folder, f"{tmp_path}/packed"])
+    assert bag(spark.read.parquet(f"{tmp_path}/packed")) == bag(packed)
 
 
 def test_no_rows_give_no_rows(spark, folder):
