@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from fractions import Fraction
 from itertools import combinations
 from unittest import mock
@@ -17,7 +18,7 @@ from reelkin.operators.histories import Histories
 from reelkin.operators.listed_pairs import PairOverlap
 from reelkin.operators.lsh import BandIndex
 from reelkin.operators.minhash import Hash, HashFamily, signatures
-from reelkin.operators.neighbors import twin_backing
+from reelkin.operators.neighbors import nearest_users, twin_backing
 from reelkin.operators.search_reports import tally_pairs
 from reelkin.operators.segments import twin_links
 from reelkin.operators.set_join import close_pairs, rival_pairs
@@ -101,6 +102,13 @@ def test_exact_join_misses_no_pair_of_any_size(either, threshold):
     assert tuples(stored.expand(close_pairs(stored, threshold)), "user1", "user2", "similarity") == expected
 
 
+def test_neighbors_follow_the_given_bands_and_not_the_number_of_users(spark):
+    histories = Histories.of(ratings_of(spark, {user: set(range(4 * user, 4 * user + 50)) for user in range(60)}))
+    found = tuples(nearest_users(histories))
+    assert tuples(nearest_users(replace(histories, n_users=10**9))) == found
+    assert nearest_users(histories, bands=1, band_width=8).count() < len(found) / 2
+
+
 def test_overlap_and_correlation_by_hand(spark):
     stars = {
         1: {10: 5, 20: 4, 30: 3, 40: 2, 50: 1},
