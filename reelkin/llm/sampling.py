@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.corpus import valid_text
-from reelkin.operators.ranking import top_per_group
 from reelkin.sources.scratch import materialize
 
 MAX_CLASSES = 256
@@ -44,14 +44,14 @@ class Sample:
 
         ``candidates`` has the ``lots`` of the labelled documents and their ``label``. Only the drawn texts move.
         """
-        candidates = materialize(candidates.select("lot", "n_bytes", "label").dropna())
-        sizes = dict(candidates.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
-        if len(sizes) > min(MAX_CLASSES, max_rows):
+        distinct = materialize(candidates.dropna(subset="label").groupBy("label", "lot", "n_bytes").count())
+        totals = distinct.groupBy("label").agg(F.sum("count"), F.count("*")).limit(MAX_CLASSES + 1).collect()
+        if len(totals) > min(MAX_CLASSES, max_rows):
             raise ValueError(f"There are more than {min(MAX_CLASSES, max_rows)} different labels")
-        n_rows, n_bytes = (bound // max(len(sizes), 1) for bound in (max_rows, max_bytes))
-        first = top_per_group(candidates.where(F.col("n_bytes") <= n_bytes).distinct(), ["label"], ["lot"], n_rows)
-        so_far = F.sum("n_bytes").over(Window.partitionBy("label").orderBy("lot"))
-        drawn = first.withColumn("so_far", so_far).where(F.col("so_far") <= n_bytes).select("lot", "label")
+        if not totals:
+            return cls(pa.chunked_array([], pa.string()), np.zeros(0, int), [], np.zeros(0))
+        sizes, n_texts = ({row[0]: row[column] for row in totals} for column in (1, 2))
+        drawn = _lowest_lots(distinct, n_texts, max_rows // len(totals), max_bytes // len(totals))
 
         texts = docs.select(valid_text().alias("text"), *lots()).join(F.broadcast(drawn), "lot")
         # A rare class reaches higher lots than a common one, so it takes a second hash to mix them.
@@ -59,3 +59,17 @@ class Sample:
         classes, labels, counts = np.unique(np.asarray(rows["label"]), return_inverse=True, return_counts=True)
         shift = np.log([sizes[label] for label in classes.tolist()]) - np.log(counts)
         return cls(rows["text"], labels, classes.tolist(), shift)
+
+
+def _lowest_lots(distinct: DataFrame, n_texts: dict, max_rows: int, max_bytes: int) -> DataFrame:
+    """The ``lot, label`` of each class's first texts, as far as they keep both bounds.
+
+    Lots are uniform, so a threshold finds a little more than enough of them without bringing a class together.
+    """
+    enough = max_rows + 5 * math.sqrt(max_rows) + 5
+    shares = F.create_map(*(F.lit(value) for label, n in n_texts.items() for value in (label, enough / n)))
+    is_low = F.col("lot") / 2.0**64 + 0.5 <= shares[F.col("label")]
+    low = distinct.where(is_low & (F.col("n_bytes") <= max_bytes)).toArrow().sort_by("lot")
+    by_class = low.to_pandas().groupby("label").n_bytes
+    fits = (by_class.cumcount() < max_rows) & (by_class.cumsum() <= max_bytes)
+    return distinct.sparkSession.createDataFrame(low.select(["lot", "label"]).filter(fits.to_numpy()))
