@@ -1,6 +1,6 @@
 """A softmax classifier on averaged vectors of hashed words and character n-grams (Joulin et al. 2017)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -54,14 +54,17 @@ class Sgd(NamedTuple):
     n_steps: int = 12_000
     seed: int = 0
 
-    def fit(self, rows: SparseRows, labels: np.ndarray, n_classes: int, n_features: int) -> tuple[np.ndarray, ...]:
+    def fit(
+        self, matrices: Iterable[SparseRows], labels: np.ndarray, n_classes: int, n_features: int
+    ) -> tuple[np.ndarray, ...]:
         """A vector per feature, a vector per class, and a bias per class. A feature never seen stays zero."""
+        rows = [matrix.between(row, row + 1) for matrix in matrices for row in range(matrix.n_rows)]
         random = np.random.default_rng(self.seed)
         vectors, bias = np.zeros((n_features, self.dimensions), np.float32), np.zeros(n_classes, np.float32)
         output = random.standard_normal((n_classes, self.dimensions), np.float32)
-        epochs = [random.permutation(rows.n_rows) for _ in range(-(-self.n_steps // rows.n_rows))]
+        epochs = [random.permutation(len(rows)) for _ in range(-(-self.n_steps // len(rows)))]
         for step, row in enumerate(np.concatenate(epochs)[: self.n_steps].tolist()):
-            features, shares, _ = rows.between(row, row + 1)
+            features, shares, _ = rows[row]
             used = vectors.take(features, axis=0)
             average = shares @ used
             error = softmax(output @ average + bias)
