@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelkin import limits
 from reelkin.functions.hashing import every_slot, hash_slot
-from reelkin.functions.sets import as_fraction
+from reelkin.functions.sets import as_fraction, pairs_among
 from reelkin.llm.corpus import Packs, boxed, row_hash, shuffles_released
 from reelkin.llm.kernels import parcels, shingle_sets
 from reelkin.operators.components import lowest_connected
@@ -191,13 +191,16 @@ def _link_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _link_crowds(members: DataFrame, threshold: Fraction, n_fragments: int) -> DataFrame:
     """Cut each crowd into blocks, and give every two blocks a tile."""
-    tile = ["leader", "low_block", "high_block"]
+    width = limits.shuffle_width(members.sparkSession)
+    tile_number = pairs_among(F.col("high_block").cast("long") + 1) + F.col("low_block")
     dealt = (
         members.withColumn("block", hash_slot(F.col("n_blocks"), "node"))
         .withColumn("partner", every_slot(F.col("n_blocks")))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        # A fixed width, because adaptive execution would merge tiles by their small input.
-        .repartition(limits.shuffle_width(members.sparkSession), *tile)
+        # A crowd's tiles go round the tasks in turn, which is more even than a hash.
+        .withColumn("task", ((hash_slot(width, "leader") + tile_number) % width).cast("int"))
+        .repartitionById(width, "task")
     )
     link = partial(shingle_sets.link_tile, threshold=threshold, n_fragments=n_fragments)
-    return dealt.groupBy(*tile).applyInArrow(lambda rows: link(rows), shingle_sets.LINKS)
+    tiles = dealt.groupBy("task", "leader", "low_block", "high_block")
+    return tiles.applyInArrow(lambda rows: link(rows), shingle_sets.LINKS)
