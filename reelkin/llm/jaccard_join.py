@@ -3,12 +3,13 @@
 The n-grams are ordered by their 64-bit hashes, and that order is cut into fragments, which cuts every set into
 segments. The overlap of two sets is counted in each fragment separately, and the partial overlaps are summed per pair.
 
-Three filters, none of which loses a link, decide which pairs are counted:
+Four filters, none of which loses a link, decide which pairs are counted:
 
 - An n-gram of a single document is in no overlap, and a document with too many of them links with nothing.
 - Documents with equal sets are folded into one.
 - Linked sets share one of their rarest n-grams. The holders of such an n-gram join the neighbourhood of the lowest
   of them, and a pair is counted in the first neighbourhood that has both.
+- In any stretch of the order, two sets share no more n-grams than the shorter side has there.
 
 In a small neighbourhood each fragment is joined on its own, and an aggregation sums the overlaps. A crowd is cut into
 tiles that sum their fragments themselves, and that return a row per set, so a crowd's pairs never become rows.
@@ -20,13 +21,13 @@ import math
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import limits
 from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.functions.sets import as_fraction, pairs_among
-from reelkin.llm.corpus import Packs, boxed, row_hash, shuffles_released
+from reelkin.llm.corpus import Packs, boxed, once, row_hash, shuffles_released
 from reelkin.llm.kernels import parcels, shingle_sets
 from reelkin.operators.components import lowest_connected
 from reelkin.operators.skew import lookup
@@ -108,7 +109,7 @@ def _linked(docs: DataFrame, shingle_words: int, threshold: float | Fraction, n_
     # Joins on a key that may be hot meet stored tables, which lets Spark split the crowded partitions.
     firsts = materialize(classes.groupBy("root").agg(F.min("first").alias("first")))
     verdicts = materialize(classes.drop("first").join(firsts, "root").drop("root"))
-    rows = sets.drop("prefix", "segments")
+    rows = sets.drop("prefix", "segments", "profile")
     alone = rows.where("digest IS NULL").withColumns({"n_links": F.lit(0).cast("long"), "first": identity})
     return rows.join(verdicts, "digest").unionByName(alone)
 
@@ -155,38 +156,54 @@ def _links(sets: DataFrame, folded: DataFrame, threshold: Fraction, n_fragments:
         earlier = F.slice("seats.leader", 1, F.col("place")).alias("earlier")
         seated = seats.select("*", F.posexplode("seats").alias("place", "seat"))
         seated = seated.select("node", "n_copies", "seat.*", earlier)
-        contents = sets.where("digest IS NOT NULL").select("node", "n_shingles", "segments")
-        pairs = _link_pairs(seated.where("n_blocks = 0").join(contents, "node"), threshold)
+        linkable = sets.where("digest IS NOT NULL")
+        profiles, contents = (linkable.select("node", "n_shingles", name) for name in ("profile", "segments"))
+        hopeful = _with_partners(seated.where("n_blocks = 0").join(profiles, "node"), threshold)
+        pairs = _link_pairs(materialize(hopeful).join(contents, "node"), threshold)
         crowds = _link_crowds(seated.where("n_blocks > 0").join(contents, "node"), threshold, n_fragments)
         return materialize(pairs.unionByName(crowds))
 
 
+def _reaches(overlap: Column, first: str, second: str, threshold: Fraction) -> Column:
+    """Whether two sets with that overlap link, in exact arithmetic."""
+    union = F.col(f"{first}.n_shingles") + F.col(f"{second}.n_shingles") - overlap
+    return overlap * threshold.denominator >= union * threshold.numerator
+
+
+def _with_partners(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members of small neighbourhoods whose profiles allow a link there, each with those ``partners``.
+
+    Most chance meetings end here, before any segment moves.
+    """
+    most = F.expr("aggregate(zip_with(a.profile, b.profile, (m, n) -> least(m, n)), 0L, (total, n) -> total + n)")
+    return (
+        members.alias("a")
+        .join(members.alias("b"), "leader")
+        .where("a.node != b.node AND NOT arrays_overlap(a.earlier, b.earlier)")
+        .where(once(most, lambda overlap: _reaches(overlap, "a", "b", threshold)))
+        .groupBy("leader", "a.node", "a.n_copies")
+        .agg(F.collect_list("b.node").alias("partners"))
+    )
+
+
 def _link_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Join each fragment of each neighbourhood with itself, and sum the partial overlaps per pair."""
-    segments = members.select(
-        "leader",
-        F.struct("node", "n_shingles", "n_copies").alias("set"),
-        "earlier",
-        F.posexplode("segments").alias("fragment", "ngrams"),
-    )
-    first, second = F.col("a.set"), F.col("b.set")
-    sizes = first["n_shingles"], second["n_shingles"]
-    partial_overlaps = (
+    described = F.struct("node", "n_shingles", "n_copies").alias("set")
+    segments = members.select("leader", described, "partners", F.posexplode("segments").alias("fragment", "ngrams"))
+    overlaps = (
         segments.alias("a")
         .join(segments.alias("b"), ["leader", "fragment"])
-        .where(first["node"] < second["node"])
-        .where(F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator)
-        .where(~F.arrays_overlap("a.earlier", "b.earlier"))
-        .select(first.alias("x"), second.alias("y"), F.size(F.array_intersect("a.ngrams", "b.ngrams")).alias("n"))
+        # Asking both sides keeps their columns alike, so that they share one shuffle.
+        .where("array_contains(a.partners, b.set.node) AND array_contains(b.partners, a.set.node)")
+        .where("a.set.node < b.set.node")
+        .groupBy(F.col("a.set").alias("x"), F.col("b.set").alias("y"))
+        .agg(F.sum(F.size(F.array_intersect("a.ngrams", "b.ngrams"))).alias("overlap"))
     )
-    overlaps = partial_overlaps.groupBy("x", "y").agg(F.sum("n").alias("overlap"))
-    union = F.col("x.n_shingles") + F.col("y.n_shingles") - F.col("overlap")
     both_ways = (
         F.struct(F.col(f"{one}.node"), F.col(f"{two}.node").alias("other"), F.col(f"{two}.n_copies").alias("n_links"))
         for one, two in ("xy", "yx")
     )
-    linked = overlaps.where(F.col("overlap") * threshold.denominator >= union * threshold.numerator)
-    return linked.select(F.inline(F.array(*both_ways)))
+    return overlaps.where(_reaches(F.col("overlap"), "x", "y", threshold)).select(F.inline(F.array(*both_ways)))
 
 
 def _link_crowds(members: DataFrame, threshold: Fraction, n_fragments: int) -> DataFrame:

@@ -14,12 +14,13 @@ from reelkin.llm.kernels.arrays import distinct, factorize, group_sums, mix, nes
 NGRAMS = "pack int, part int, keys binary, counts binary"
 SETS = (
     "node long, doc_id long, row_hash long, n_shingles long, digest binary, prefix array<long>, "
-    "segments array<array<long>>"
+    "segments array<array<long>>, profile array<int>"
 )
 LINKS = "node long, other long, n_links long"
 
 # Frequencies are compared in steps of this many per doubling, so that near copies agree on their rarest n-grams.
 _LEVELS_PER_DOUBLING = 2
+_PROFILE_SLICES = 64
 
 
 def _shingle_sets(docs: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,8 +49,8 @@ def rate_ngrams(asked: pa.Table) -> pa.Table:
 def describe_sets(docs: pa.Table, replies: pa.Table, n_words: int, threshold: Fraction, n_fragments: int) -> pa.Table:
     """Every row's set size and, if it shares enough n-grams to link with anything, what the join needs of it.
 
-    That is a 128-bit ``digest`` of the set, the shared part of its ``prefix`` of rarest n-grams, and all its
-    shared n-grams as one of ``segments`` per fragment.
+    That is a 128-bit ``digest`` of the set, the shared part of its ``prefix`` of rarest n-grams, all its shared
+    n-grams as one of ``segments`` per fragment, and as ``profile`` their numbers in finer slices of the order.
     """
     docs = parcels.in_pack_order(docs)
     ngrams, rows, places = _shingle_sets(docs, n_words)
@@ -70,6 +71,8 @@ def describe_sets(docs: pa.Table, replies: pa.Table, n_words: int, threshold: Fr
     prefix = rarest_first[ranges(offsets_of(n_shared * may_link)[:-1], (n_shared - least_overlap + 1) * may_link)]
     segment = rows * n_fragments + parcels.part_of(members, n_fragments)
     segments = nest(members.view(np.int64), segment, len(docs) * n_fragments)
+    cell = (np.cumsum(may_link) - 1)[rows] * _PROFILE_SLICES + parcels.part_of(members, _PROFILE_SLICES)
+    profiles = np.bincount(cell, minlength=may_link.sum() * _PROFILE_SLICES).astype(np.int32)
     return pa.table(
         {
             "node": (docs["pack"][0].as_py() << 32) + np.arange(len(docs)),
@@ -79,6 +82,7 @@ def describe_sets(docs: pa.Table, replies: pa.Table, n_words: int, threshold: Fr
             "digest": pc.if_else(may_link, digests, None),
             "prefix": nest(members[prefix].view(np.int64), rows[prefix], len(docs)),
             "segments": pa.ListArray.from_arrays(n_fragments * np.arange(len(docs) + 1, dtype=np.int32), segments),
+            "profile": nest(profiles, owners_of(may_link * _PROFILE_SLICES), len(docs)),
         }
     )
 
