@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
+from reelkin.llm.kernels import texts
+from reelkin.llm.kernels.arrays import distinct, group_sums
+
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -19,16 +22,24 @@ def load_tokenizer(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _encoded(tokenizer: tiktoken.Encoding, text: pa.Scalar) -> np.ndarray:
-    return tokenizer.encode_to_numpy(text.as_py(), disallowed_special=())
+def token_counts(tokenizer: tiktoken.Encoding, batch: pa.Array) -> np.ndarray:
+    """The number of tokens of each text, found by encoding every distinct word of the batch once.
+
+    No token runs from a visible ASCII character into a space, so cutting the texts there changes nothing.
+    """
+    data, offsets = texts.flat(batch)
+    last = np.flatnonzero(data[1:] == ord(" "))
+    cuts = distinct(np.append(last[(data[last] >= ord("!")) & (data[last] <= ord("~"))] + 1, offsets))
+    words = texts.binary(data, cuts).dictionary_encode()
+    counts = [len(tokenizer.encode_ordinary(word)) for word in np.asarray(words.dictionary.cast(pa.string()))]
+    return group_sums(np.array(counts, np.int64)[np.asarray(words.indices)], np.searchsorted(cuts, offsets))
 
 
 def count_tokens(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.RecordBatch]:
     """Replace each batch's ``text`` by its ``n_tokens``, which include one end-of-text token."""
     tokenizer = load_tokenizer(rank_file)
     for batch in batches:
-        counts = [len(_encoded(tokenizer, text)) + 1 for text in batch["text"]]
-        yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts, pa.int64()))
+        yield batch.drop_columns("text").append_column("n_tokens", pa.array(token_counts(tokenizer, batch["text"]) + 1))
 
 
 def cut_tokens(batches: Iterator[pa.RecordBatch], rank_file: bytes, capacity: int) -> Iterator[pa.RecordBatch]:
@@ -37,7 +48,7 @@ def cut_tokens(batches: Iterator[pa.RecordBatch], rank_file: bytes, capacity: in
     for batch in batches:
         pieces = []
         for row_hash, text in zip(batch["row_hash"].to_pylist(), batch["text"]):
-            tokens = np.append(_encoded(tokenizer, text), tokenizer.n_vocab).astype(np.int32)
+            tokens = np.append(tokenizer.encode_ordinary(text.as_py()), tokenizer.n_vocab).astype(np.int32)
             for start in range(0, len(tokens), capacity):
                 pieces.append({"row_hash": row_hash, "token_start": start, "tokens": tokens[start : start + capacity]})
         yield pa.RecordBatch.from_pylist(pieces)

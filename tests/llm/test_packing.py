@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,6 +37,13 @@ def test_each_piece_takes_the_tightest_bin_without_a_conflict(pieces):
         contents[number].append((size, source, cluster))
 
 
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(st.text(" ab's1.é\n\xa0\x1f😀", max_size=16), max_size=6))
+def test_counting_by_words_equals_encoding_whole_texts(tokenizer, texts):
+    counts = bins.token_counts(tokenizer, pa.array(texts, pa.string()))
+    assert counts.tolist() == [len(tokenizer.encode_ordinary(text)) for text in texts]
+
+
 def sequences_of(packed, documents, tokenizer, capacity):
     """Check that all tokens are packed once, without gaps or conflicts, and return the number of sequences."""
     rows, sequences = packed.collect(), defaultdict(list)
