@@ -14,6 +14,8 @@ from reelkin.llm.kernels.arrays import distinct, group_sums
 
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Larger steps repeat fewer words, and take more memory.
+_STEP_BYTES = 8 * 2**20
 
 
 def load_tokenizer(rank_file: bytes) -> tiktoken.Encoding:
@@ -39,7 +41,8 @@ def count_tokens(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterato
     """Replace each batch's ``text`` by its ``n_tokens``, which include one end-of-text token."""
     tokenizer = load_tokenizer(rank_file)
     for batch in batches:
-        yield batch.drop_columns("text").append_column("n_tokens", pa.array(token_counts(tokenizer, batch["text"]) + 1))
+        counts = np.concatenate([token_counts(tokenizer, some) for some in texts.slices(batch["text"], _STEP_BYTES)])
+        yield batch.drop_columns("text").append_column("n_tokens", pa.array(counts + 1))
 
 
 def cut_tokens(batches: Iterator[pa.RecordBatch], rank_file: bytes, capacity: int) -> Iterator[pa.RecordBatch]:

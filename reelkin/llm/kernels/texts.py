@@ -36,10 +36,10 @@ SPACED_WORDS = word_alphabet(WHITE_SPACE)
 PLAIN_WORDS = word_alphabet(byte for byte in range(128) if not chr(byte).isalnum())
 
 
-def slices(texts: Texts) -> Iterator[Texts]:
-    """Cut a batch into runs of whole texts that are small enough to be worked on in the processor's cache."""
+def slices(texts: Texts, n_bytes: int = _SLICE_BYTES) -> Iterator[Texts]:
+    """Cut a batch into runs of whole texts, by default small enough to be worked on in the processor's cache."""
     sizes = np.asarray(pc.binary_length(texts).fill_null(0)).astype(np.int64) + _ROW_BYTES
-    return (texts[step] for step in steps(sizes, _SLICE_BYTES) or [slice(0, 0)])
+    return (texts[step] for step in steps(sizes, n_bytes) or [slice(0, 0)])
 
 
 def flat(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
