@@ -161,7 +161,8 @@ def _links(sets: DataFrame, folded: DataFrame, threshold: Fraction, n_fragments:
         hopeful = _with_partners(seated.where("n_blocks = 0").join(profiles, "node"), threshold)
         pairs = _link_pairs(materialize(hopeful).join(contents, "node"), threshold)
         crowds = _link_crowds(seated.where("n_blocks > 0").join(contents, "node"), threshold, n_fragments)
-        return materialize(pairs.unionByName(crowds))
+        # Stored apart, so that the tiles' arithmetic gets a stage of its own.
+        return materialize(pairs).unionByName(materialize(crowds))
 
 
 def _reaches(overlap: Column, first: str, second: str, threshold: Fraction) -> Column:
