@@ -1,6 +1,7 @@
 """A softmax classifier on averaged vectors of hashed words and character n-grams (Joulin et al. 2017)."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,8 @@ from reelkin.llm.kernels.linear import SparseRows, softmax
 _WORDS_AS_WRITTEN = texts.word_alphabet(texts.WHITE_SPACE, fold_case=False)
 # The bias moves in every step, and so at a fraction of the rate.
 _BIAS_RATE = 0.1
+_TRAINING_SLICE_BYTES = 2**17
+_KEPT_SHARES = 1_500_000
 
 
 class Subwords(NamedTuple):
@@ -46,6 +49,20 @@ class Subwords(NamedTuple):
         return SparseRows((cells & (2**self.bits - 1)).astype(np.int32), values.astype(np.float32), offsets)
 
 
+def _examples(subwords: Subwords, sample: texts.Texts, random: np.random.Generator) -> Iterator[tuple[int, SparseRows]]:
+    """Go round the texts without end, yielding each one's number and shares, in a new order within every slice.
+
+    The shares take many times the room of the texts, so only some are kept and the others are worked out again.
+    """
+    parts, kept, room = list(texts.slices(sample, _TRAINING_SLICE_BYTES)), {}, _KEPT_SHARES
+    for first, some in cycle(zip(offsets_of(np.array([len(some) for some in parts])).tolist(), parts)):
+        matrix = kept[first] if first in kept else subwords.shares(some)
+        if first not in kept and len(matrix.values) <= room:
+            kept[first], room = matrix, room - len(matrix.values)
+        for row in random.permutation(matrix.n_rows).tolist():
+            yield first + row, matrix.between(row, row + 1)
+
+
 class Sgd(NamedTuple):
     """Stochastic gradient descent, one text a step, at a rate that falls linearly to zero."""
 
@@ -55,16 +72,13 @@ class Sgd(NamedTuple):
     seed: int = 0
 
     def fit(
-        self, matrices: Iterable[SparseRows], labels: np.ndarray, n_classes: int, n_features: int
+        self, subwords: Subwords, sample: texts.Texts, labels: np.ndarray, n_classes: int
     ) -> tuple[np.ndarray, ...]:
         """A vector per feature, a vector per class, and a bias per class. A feature never seen stays zero."""
-        rows = [matrix.between(row, row + 1) for matrix in matrices for row in range(matrix.n_rows)]
         random = np.random.default_rng(self.seed)
-        vectors, bias = np.zeros((n_features, self.dimensions), np.float32), np.zeros(n_classes, np.float32)
+        vectors, bias = np.zeros((2**subwords.bits, self.dimensions), np.float32), np.zeros(n_classes, np.float32)
         output = random.standard_normal((n_classes, self.dimensions), np.float32)
-        epochs = [random.permutation(len(rows)) for _ in range(-(-self.n_steps // len(rows)))]
-        for step, row in enumerate(np.concatenate(epochs)[: self.n_steps].tolist()):
-            features, shares, _ = rows[row]
+        for step, (row, (features, shares, _)) in zip(range(self.n_steps), _examples(subwords, sample, random)):
             used = vectors.take(features, axis=0)
             average = shares @ used
             error = softmax(output @ average + bias)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.corpus import batch_function, texts_of, valid_text
-from reelkin.llm.kernels import texts
 from reelkin.llm.kernels.subword_model import Sgd, SubwordModel, Subwords
 from reelkin.llm.sampling import Sample, lots
 
@@ -46,8 +45,7 @@ def fit(docs: DataFrame, labels: DataFrame, params: Params = Params()) -> Subwor
     if len(sample.classes) < 2:
         bias = [0 if label in (sample.classes or [label]) else -np.inf for label in (POOR, GOOD)]
         return SubwordModel(features, [POOR, GOOD], np.zeros((2**params.bits, 1)), np.zeros((2, 1)), np.array(bias))
-    rows = map(features.shares, texts.slices(sample.texts))
-    vectors, output, bias = params.optimiser.fit(rows, sample.labels, len(sample.classes), 2**params.bits)
+    vectors, output, bias = params.optimiser.fit(features, sample.texts, sample.labels, len(sample.classes))
     return SubwordModel(features, sample.classes, vectors, output, bias + sample.prior_shift)
 
 

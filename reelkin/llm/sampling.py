@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,10 +67,16 @@ def _lowest_lots(distinct: DataFrame, n_texts: dict, max_rows: int, max_bytes: i
 
     Lots are uniform, so a threshold finds a little more than enough of them without bringing a class together.
     """
-    enough = max_rows + 5 * math.sqrt(max_rows) + 5
-    shares = F.create_map(*(F.lit(value) for label, n in n_texts.items() for value in (label, enough / n)))
-    is_low = F.col("lot") / 2.0**64 + 0.5 <= shares[F.col("label")]
-    low = distinct.where(is_low & (F.col("n_bytes") <= max_bytes)).toArrow().sort_by("lot")
-    by_class = low.to_pandas().groupby("label").n_bytes
-    fits = (by_class.cumcount() < max_rows) & (by_class.cumsum() <= max_bytes)
-    return distinct.sparkSession.createDataFrame(low.select(["lot", "label"]).filter(fits.to_numpy()))
+
+    def of_class(values: dict) -> Column:
+        return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col("label")]
+
+    enough, short = max_rows + 5 * math.sqrt(max_rows) + 5, distinct.where(F.col("n_bytes") <= max_bytes)
+    is_low = F.col("lot") / 2.0**64 + 0.5 <= of_class({label: enough / n for label, n in n_texts.items()})
+    last, n_rows, n_bytes = dict.fromkeys(n_texts, -(2**63)), Counter(), Counter()
+    for lot, label, size in sorted(short.where(is_low).select("lot", "label", "n_bytes").collect()):
+        n_rows[label] += 1
+        n_bytes[label] += size
+        if n_rows[label] <= max_rows and n_bytes[label] <= max_bytes:
+            last[label] = lot
+    return short.where(F.col("lot") <= of_class(last)).select("lot", "label")
