@@ -14,13 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelkin.llm.corpus import boxed, once, valid_text
+from reelkin.llm.corpus import SPANS, boxed, once, valid_text
 from reelkin.operators.skew import lookup
 from reelkin.sources import files
 from reelkin.sources.scratch import measure
 
 _FINDINGS = "array<struct<kind: string, start: long, end: long>>"
 _ENTRIES = "blob binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
+_BLOCK_CHARS = 512
 
 
 @dataclass(frozen=True)
@@ -173,13 +174,7 @@ def redact(docs: DataFrame, ledger: Ledger, placeholder: str = "[SECRET]") -> Da
     A text without secrets stays as it is, also if null. ``n_chars``, if there is such a column, follows the text.
     """
     ledger.update(docs)
-    text, row = valid_text("row.text"), F.col("row")
-
-    def skip(done: Column, finding: Column) -> Column:
-        gap = F.substr(text, done["end"] + 1, finding["start"] - done["end"])
-        added = F.when(finding["start"] >= done["end"], F.concat(gap, F.lit(placeholder))).otherwise("")
-        end = F.greatest(done["end"], finding["end"])
-        return F.struct(F.concat(done["text"], added).alias("text"), end.alias("end"))
+    row, findings = F.col("row"), F.col("findings")
 
     def rewritten(cleaned: Column) -> Column:
         changed = row.withField("text", cleaned)
@@ -187,7 +182,25 @@ def redact(docs: DataFrame, ledger: Ledger, placeholder: str = "[SECRET]") -> Da
             return changed
         return changed.withField("n_chars", F.length(cleaned).cast(docs.schema["n_chars"].dataType))
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    cleaned = F.aggregate("findings", start, skip, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
-    result = F.when(F.size("findings") > 0, once(cleaned, rewritten)).otherwise(row)
+    cleaned = F.array_join(_outside(valid_text("row.text"), findings), placeholder)
+    result = F.when(F.size(findings) > 0, once(cleaned, rewritten)).otherwise(row)
     return ledger.annotate(docs).select(F.inline(F.array(result)))
+
+
+def _outside(text: Column, spans: Column) -> Column:
+    """The pieces of a text before, between and after some spans, which may overlap.
+
+    With starts and ends sorted apart, a gap lies wherever the n-th end does not pass the next start. Pieces are cut
+    from short blocks, because finding a character in UTF-8 means reading all that comes before it.
+    """
+    after = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
+    before = F.array_append(F.sort_array(spans["start"]), F.length(text).cast("long"))
+    gaps = F.filter(F.arrays_zip(after, before).cast(SPANS), lambda gap: gap["start"] <= gap["end"])
+
+    def piece(blocks: Column, gap: Column) -> Column:
+        first, last = (F.floor(gap[edge] / _BLOCK_CHARS).cast("int") for edge in ("start", "end"))
+        around = F.array_join(F.transform(F.sequence(first, last), lambda number: F.get(blocks, number)), "")
+        return F.substr(around, gap["start"] % _BLOCK_CHARS + 1, gap["end"] - gap["start"])
+
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+    return once(in_blocks, lambda blocks: F.transform(gaps, lambda gap: piece(blocks, gap)))
