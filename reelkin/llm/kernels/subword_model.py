@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelkin.llm.kernels import texts
-from reelkin.llm.kernels.arrays import factorize, group_sums, mix, offsets_of, owners_of
+from reelkin.llm.kernels.arrays import group_sums, mix, offsets_of, owners_of, run_offsets
 from reelkin.llm.kernels.linear import SparseRows, softmax
 
 _WORDS_AS_WRITTEN = texts.word_alphabet(texts.WHITE_SPACE, fold_case=False)
@@ -41,10 +41,18 @@ class Subwords(NamedTuple):
 
     def shares(self, some: texts.Texts) -> SparseRows:
         """The weight of each vector in each text's average."""
-        kinds = list(self.of(some))
-        uses = [owners_of(counts) << self.bits | hashes for hashes, counts, _ in kinds]
-        cells, cell = factorize(np.concatenate(uses))
-        values = np.bincount(cell, np.concatenate([np.repeat(weight, counts) for _, counts, weight in kinds]))
+        n_kinds, uses, weights = 2 + len(self.lengths), [], []
+        # One number holds the text, the feature and its kind, so a sort in place is enough to count them.
+        for kind, (hashes, counts, weight) in enumerate(self.of(some)):
+            uses.append((owners_of(counts) << self.bits | hashes) * n_kinds + kind)
+            weights.append(weight)
+        uses = np.concatenate(uses)
+        uses.sort()
+        repeats = run_offsets(uses)
+        cells, kinds = np.divmod(uses[repeats[:-1]], n_kinds)
+        by_cell = run_offsets(cells)
+        values = group_sums(np.diff(repeats) * np.array(weights)[kinds, cells >> self.bits], by_cell)
+        cells = cells[by_cell[:-1]]
         offsets = np.searchsorted(cells, np.arange(len(some) + 1) << self.bits)
         return SparseRows((cells & (2**self.bits - 1)).astype(np.int32), values.astype(np.float32), offsets)
 

@@ -16,7 +16,7 @@ from reelkin.llm import language, quality, queries
 from reelkin.llm.corpus import read
 from reelkin.llm.kernels.linear import softmax
 from reelkin.llm.kernels.ngram_regression import Features, Ftrl, best_temperature
-from reelkin.llm.kernels.subword_model import Sgd
+from reelkin.llm.kernels.subword_model import Sgd, Subwords
 from reelkin.llm.sampling import Sample, lots
 from tests.llm.corpora import bag, frame, prose, with_clashes
 
@@ -86,6 +86,17 @@ def test_temperature_undoes_overconfidence():
     assert best_temperature(5 * logits, labels) == pytest.approx(5, rel=0.1)
 
 
+@pytest.mark.parametrize("bits", [3, 18])
+def test_shares_add_up_every_use_of_a_vector(bits):
+    subwords, texts = Subwords((3, 4), bits), ["to be or not to be é😀", "", None, "one", "ab " * 50_000]
+    shares = subwords.shares(pa.array(texts))
+    for row, text in enumerate(texts):
+        kinds = subwords.of(pa.array([text], pa.string()))
+        expected = sum(weight[0] * np.bincount(hashes, minlength=2**bits) for hashes, _, weight in kinds)
+        features, values, _ = shares.between(row, row + 1)
+        assert features.tolist() == np.flatnonzero(expected).tolist() and values == pytest.approx(expected[features])
+
+
 def test_quality_of_held_out_documents(spark, medium_dir):
     scored = queries.document_quality(spark, medium_dir)
     rows = scored.join(read(spark, medium_dir, "labels"), "doc_id", "left").toPandas()
