@@ -29,6 +29,8 @@ _FURNITURE_TAGS = frozenset(
 )
 # Elements whose end tag may be left out, with the start tags that end them.
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}}
+# Elements that only style text. Left open, they do not keep the element around them from ending.
+_STYLING = frozenset("b big code em font i s small strike strong tt u".split())
 # Words by which a class, id or role names a part of the page around the article, or the article.
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 _FURNITURE_WORDS = frozenset(
@@ -47,12 +49,16 @@ _SLOT_SHARE = 0.25
 
 
 class _Element(NamedTuple):
-    """An open element. It ``is_suspect`` if it only looks like furniture, which a wrapper of the page may do too."""
+    """An open element. It ``is_suspect`` if it only looks like furniture, which a wrapper of the page may do too.
+
+    ``scope`` is the tag of the innermost element, itself included, that does more than style text.
+    """
 
     tag: str
     zone: int
     is_suspect: bool
     box: int
+    scope: str
 
 
 def _classified(tag: str, attributes: dict[str, str | None], outer: _Element) -> tuple[int, bool]:
@@ -87,7 +93,7 @@ class _LineReader(HTMLParser):
         super().__init__()
         self.lines: list[_Line] = []
         self.title, self.outer_boxes = "", [0]
-        self._open, self._n_open = [_Element("", UNMARKED, False, 0)], Counter()
+        self._open, self._n_open = [_Element("", UNMARKED, False, 0, "")], Counter()
         self._pieces: list[str] = []
         self._holder, self._n_linked, self._heading, self._after_break = None, 0, None, False
 
@@ -97,8 +103,8 @@ class _LineReader(HTMLParser):
         if tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        if tag in _ENDED_BY.get(self._open[-1].tag, ()):
-            self.handle_endtag(self._open[-1].tag)
+        if tag in _ENDED_BY.get(self._open[-1].scope, ()):
+            self.handle_endtag(self._open[-1].scope)
         if tag not in _VOID:
             self._enter(tag, dict(attrs))
 
@@ -114,7 +120,8 @@ class _LineReader(HTMLParser):
         zone, is_suspect = (FURNITURE, True) if is_comment else _classified(tag, attributes, outer)
         if tag in _BOXES:
             self.outer_boxes.append(outer.box)
-        self._open.append(_Element(tag, zone, is_suspect, len(self.outer_boxes) - 1 if tag in _BOXES else outer.box))
+        box = len(self.outer_boxes) - 1 if tag in _BOXES else outer.box
+        self._open.append(_Element(tag, zone, is_suspect, box, outer.scope if tag in _STYLING else tag))
         self._n_open[tag] += 1
         self._heading = tag if tag in _HEADINGS else self._heading
 

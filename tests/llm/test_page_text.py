@@ -57,8 +57,9 @@ def test_alignment_is_a_longest_common_subsequence(first, second):
         ("</div><div><i>a</div></i></b>b <![x]> 1 < 2", ["a", "b 1 < 2"]),
         ("<form><div class=sidebarLeft><h1><a>t</a></h1><p class=x7ad3>a<p class=topAd2>b</div></form>", ["t", "a"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<article><p class=notice><b><i>n<p>a<noscript><p>x</noscript><ul><li class=ad><em>y<li>b", ["a", "b"]),
     ],
-    ids=["text", "code", "furniture", "article", "names", "links", "ill-formed", "wrappers", "deep"],
+    ids=["text", "code", "furniture", "article", "names", "links", "ill-formed", "wrappers", "deep", "open-styling"],
 )
 def test_lines_of_a_page(markup, lines):
     assert read_lines(markup)["lines"] == lines
