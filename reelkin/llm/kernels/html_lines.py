@@ -225,18 +225,24 @@ def _with_their_boxes(is_shared: list[bool], boxes: list[int]) -> list[bool]:
     return marked
 
 
+def _is_copy(page: dict, other: dict) -> bool:
+    """Whether the other page tells this page's story."""
+    if page["lines"] == other["lines"]:
+        return True
+    if page["headline"] is None or page["headline"] != other["headline"]:
+        return False
+    return page["is_article"] or 2 * len(common_subsequence(page["lines"], other["lines"])) > len(page["lines"])
+
+
 def template_lines(page: dict, boxes: list[int], neighbours: list[dict], n_partners: int) -> dict:
     """Align a page with its nearest neighbours: whether each line ``is_shared``, and the ``partner_ids``."""
     votes, partners = [0] * len(page["lines"]), []
     for other in sorted(neighbours, key=lambda other: -len(commonprefix([page["path"], other["path"]]))):
         if len(partners) == n_partners:
             break
-        shared = common_subsequence(page["lines"], other["lines"])
-        is_same_story = page["headline"] is not None and page["headline"] == other["headline"]
-        is_copy = is_same_story and (page["is_article"] or 2 * len(shared) > len(page["lines"]))
-        if other["lines"] and other["lines"] != page["lines"] and not is_copy:
+        if not _is_copy(page, other):
             partners.append(other["page_id"])
-            for place in shared:
+            for place in common_subsequence(page["lines"], other["lines"]):
                 votes[place] += 1
     needed = max(len(partners), 2) if page["is_article"] else len(partners) // 2 + 1
     return {"is_shared": _with_their_boxes([count >= needed for count in votes], boxes), "partner_ids": partners}
@@ -263,3 +269,9 @@ def compare_pages(pages: pa.Array, boxes: pa.Array, neighbours: pa.Array, n_part
     others, counts = _outlines(neighbours.flatten()), neighbours.value_lengths().to_pylist()
     each = zip(_outlines(pages), boxes.to_pylist(), (list(islice(others, count)) for count in counts))
     return pa.array([template_lines(*page, n_partners) for page in each], kind)
+
+
+def are_copies(pages: pa.Array, others: pa.Array) -> pa.Array:
+    """For a batch of pairs of pages, whether each tells the other's story."""
+    pairs = zip(_outlines(pages), _outlines(others))
+    return pa.array([_is_copy(page, other) and _is_copy(other, page) for page, other in pairs], pa.bool_())

@@ -11,14 +11,17 @@ links, are left out when the page is read.
 from __future__ import annotations
 
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.llm.corpus import PAGES, batch_function, valid_text
+from reelkin.llm.corpus import PAGES, batch_function, shuffles_released, valid_text
 from reelkin.llm.kernels import html_lines
 from reelkin.llm.ranges import in_ranges_with_margins
+from reelkin.operators.skew import lookup
 from reelkin.sources.schemas import conform
+from reelkin.sources.scratch import Measured, materialize, measure
 
 N_PARTNERS = 4
 _HOST_AND_PATH = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*?)(?::\d*)?(?=[/?#]|$)([^#]*)"
@@ -28,30 +31,50 @@ def extract_text(pages: DataFrame, n_partners: int = N_PARTNERS) -> DataFrame:
     """Every row's ``page_id, url``, main ``text`` and its ``n_chars``, ``n_shared_lines`` and ``partner_ids``.
 
     The text has a block per line, with character references decoded and white space collapsed, and an empty line
-    between blocks. Partners are, among the neighbours in the host's path order, those with the longest common
-    path, nearer ones first; equal paths go by id. Copies of the page's own story are passed over, so repeated rows
-    and URLs keep their text. A line goes if most partners share it. Inside a marked article it takes all of them
-    and at least two, because articles do quote one another.
+    between blocks. Partners are, among the neighbouring stories in the host's path order, those with the longest
+    common path, nearer ones first; equal paths go by id. Equal pages of a host count once, at their first path, and
+    get one text. A run of near copies is one story however long it is, and its first page stands for it. Pages
+    without lines are no stories. Copies of the page's own story are passed over, and a page that finds nothing else
+    turns to the neighbouring headlines. A line goes if most partners share it. Inside a marked article it takes all
+    of them and at least two, because articles do quote one another.
 
     Null or empty HTML gives an empty text, and the whole HTML is read however long or ill-formed it is. A page
-    without a host, or alone on its host, has no partners. Null ids pass through. No rows give no rows, and other
-    columns are ignored. A host of any size is spread over all tasks, at the cost of one shuffle of the lines.
+    without a host or lines, or alone on its host, has no partners. Null ids pass through. No rows give no rows, and
+    other columns are ignored. A host of any size is spread over all tasks. Partners are found on hashes of the
+    lines, and the HTML is read again for the text, which spares storing it.
     """
     if n_partners < 1:
         raise ValueError(f"n_partners must be positive, not {n_partners}")
+    located = _located(pages)
+    with shuffles_released(pages.sparkSession):
+        verdicts = _verdicts(_in_runs(_versions(located)), n_partners)
+    compared = lookup(located.select("page_id", "url", "content.lines", "version"), verdicts, ["version"], "left")
+
+    kept = F.filter("lines", lambda _, place: ~F.get("is_shared", place).eqNullSafe(True))
+    return compared.withColumn("kept", kept).select(
+        "page_id",
+        "url",
+        F.array_join("kept", "\n\n").alias("text"),
+        F.length(F.array_join("kept", "\n\n")).cast("long").alias("n_chars"),
+        (F.size("lines") - F.size("kept")).cast("long").alias("n_shared_lines"),
+        F.coalesce("partner_ids", F.array().cast("array<long>")).alias("partner_ids"),
+    )
+
+
+def _located(pages: DataFrame) -> DataFrame:
+    """Every row's ``page_id, url, host, path`` and ``content``, and a ``version`` that a host's equal pages share."""
     read = batch_function(
         html_lines.read_pages, "lines array<string>, boxes array<int>, is_article boolean, headline string"
     )
-    compare = batch_function(
-        partial(html_lines.compare_pages, n_partners=n_partners), "is_shared array<boolean>, partner_ids array<long>"
-    )
     host, path = (F.regexp_extract(valid_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
     located = conform(pages, PAGES, "the pages").select(
         "page_id", "url", F.lower(host).alias("host"), path.alias("path"), read(valid_text("html")).alias("content")
     )
-    order = F.concat_ws(" ", "host", "path", F.lpad(F.col("page_id").cast("string"), 20, "0"))
-    dealt = in_ranges_with_margins(located.withColumn("order", order), "order", n_partners)
+    return located.withColumn("version", F.unhex(F.md5(F.to_json(F.struct("host", "content")))))
+
 
+def _versions(located: DataFrame) -> DataFrame:
+    """Each ``version`` that has a host and lines, with the ``order, host, outline, boxes`` of its first page."""
     outline = F.struct(
         "page_id",
         "path",
@@ -59,19 +82,62 @@ def extract_text(pages: DataFrame, n_partners: int = N_PARTNERS) -> DataFrame:
         "content.is_article",
         F.when(F.col("content.headline") != "", F.xxhash64("content.headline")).alias("headline"),
     )
-    by_path = Window.partitionBy("range", "host").orderBy("side", "order", "outline")
-    nearby = [step("outline", n).over(by_path) for n in range(1, n_partners + 1) for step in (F.lag, F.lead)]
-    paired = dealt.withColumn("outline", outline).withColumn("neighbours", F.array(*nearby)).where("side = 0")
-    neighbours = F.filter("neighbours", lambda other: other.isNotNull() & (F.col("host") != ""))
-    verdict = compare("outline", "content.boxes", neighbours)
-    compared = paired.select("page_id", "url", "content.lines", verdict.alias("verdict"))
-
-    kept = F.filter("lines", lambda _, place: ~F.col("verdict.is_shared")[place])
-    return compared.withColumn("kept", kept).select(
-        "page_id",
-        "url",
-        F.array_join("kept", "\n\n").alias("text"),
-        F.length(F.array_join("kept", "\n\n")).cast("long").alias("n_chars"),
-        (F.size("lines") - F.size("kept")).cast("long").alias("n_shared_lines"),
-        "verdict.partner_ids",
+    order = F.concat_ws(" ", "host", "path", F.lpad(F.col("page_id").cast("string"), 20, "0"), F.hex("version"))
+    page = F.struct(order.alias("order"), "host", outline.alias("outline"), "content.boxes")
+    firsts = located.where(F.col("host") != "").groupBy("version").agg(F.min(page).alias("first"))
+    return materialize(firsts.select("version", "first.*").where(F.size("outline.lines") > 0))
+
+
+def _in_runs(versions: DataFrame) -> DataFrame:
+    """Add the ``order`` at which a version's run of copies starts, as ``story``, and that of its ``headline``."""
+    by_path = Window.partitionBy("range", "host").orderBy("side", "order")
+    dealt = in_ranges_with_margins(versions, "order", 1).withColumn("before", F.lag("outline").over(by_path))
+    continues = {
+        "story": batch_function(html_lines.are_copies, "boolean")("outline", F.coalesce("before", "outline")),
+        "headline": (F.col("outline.headline") == F.col("before.headline")).eqNullSafe(True),
+    }
+    starts = {run: F.when(F.col("before").isNull() | ~goes_on, F.col("order")) for run, goes_on in continues.items()}
+    marked = dealt.where("side = 0").withColumns(starts).withColumns({run: F.max(run).over(by_path) for run in starts})
+    runs = materialize(marked.drop("side", "before"))
+
+    # A run that has no start in a range is the last one of the ranges before it.
+    lasts = {row["range"]: row for row in runs.groupBy("range").agg(*(F.max(r).alias(r) for r in starts)).collect()}
+    for run in starts:
+        own = (lasts[number][run] if number in lasts else None for number in range(max(lasts, default=0)))
+        carried = list(accumulate(own, lambda earlier, later: later or earlier, initial=""))
+        runs = runs.withColumn(run, F.coalesce(run, F.get(F.lit(carried), F.col("range"))))
+    return runs.drop("range")
+
+
+def _verdicts(runs: DataFrame, n_partners: int) -> Measured:
+    """Per ``version``, whether each line ``is_shared``, and the ``partner_ids``."""
+    compare = batch_function(
+        partial(html_lines.compare_pages, n_partners=n_partners), "is_shared array<boolean>, partner_ids array<long>"
     )
+
+    def compared(paired: DataFrame) -> DataFrame:
+        is_hemmed_in = (F.size("neighbours") > 0) & (F.size("verdict.partner_ids") == 0)
+        judged = paired.withColumn("verdict", compare("outline", "boxes", "neighbours"))
+        return judged.select("version", "verdict.*", is_hemmed_in.alias("is_hemmed_in"))
+
+    def handed(firsts: DataFrame, members: DataFrame, run: str) -> DataFrame:
+        wanted = firsts.select(run, "neighbours").join(measure(members.select(run).distinct()).for_join, run, "semi")
+        salted = members.withColumn("salt", F.xxhash64("version"))
+        return compared(lookup(salted, wanted, [run]))
+
+    stories, copies = _with_neighbours(runs, "story", n_partners), runs.where(F.col("order") != F.col("story"))
+    verdicts = measure(compared(stories).union(handed(stories, copies, "story")), n_open=F.count_if("is_hemmed_in"))
+    if not verdicts.totals["n_open"]:
+        return verdicts
+    hemmed_in = runs.join(verdicts.rows.where("is_hemmed_in"), "version", "semi")
+    further = handed(_with_neighbours(runs, "headline", n_partners), hemmed_in, "headline")
+    return measure(verdicts.rows.where("not is_hemmed_in").union(further))
+
+
+def _with_neighbours(runs: DataFrame, run: str, n_per_side: int) -> DataFrame:
+    """The first version of each run, with those of the host's nearest other runs as its ``neighbours``."""
+    dealt = in_ranges_with_margins(runs.where(F.col("order") == F.col(run)), "order", n_per_side)
+    by_path = Window.partitionBy("range", "host").orderBy("side", "order")
+    nearby = [step("outline", n).over(by_path) for n in range(1, n_per_side + 1) for step in (F.lag, F.lead)]
+    paired = dealt.withColumn("neighbours", F.array(*nearby)).where("side = 0")
+    return paired.withColumn("neighbours", F.filter("neighbours", lambda other: other.isNotNull()))

@@ -107,6 +107,31 @@ def test_articles_lose_only_what_all_their_partners_share(spark):
     assert texts_of(spark, pages) == bag((*page[:2], "\n\n".join(lines)) for page, lines in zip(pages, articles))
 
 
+def test_long_runs_of_copies_and_empty_pages_hide_no_partners(session):
+    def story(name, *more, title=""):
+        lines = [f"Start of {name}", f"Middle of {name}", f"End of {name}", *more]
+        return f"<title>{title}</title>{divs('Menu', *lines, 'Bye')}", "\n\n".join(lines)
+
+    discussed = [story("b", *(f"Opinion {i}.{n}" for n in range(9)), title="B") for i in range(10)]
+    runs = {
+        "equal": [story("b")] * 20,
+        "refetched": [story("b", f"Seen {i} times", title="B") for i in range(20)],
+        "one-title": [story("b", f"Seen {i} times", title="Site") for i in range(20)],
+        "empty": [*[("", "")] * 10, story("b"), *[(None, "")] * 10],
+        "discussed": [story("b", title="B"), *discussed],
+    }
+    pages, expected = [], {}
+    for host, run in runs.items():
+        before = [] if host == "discussed" else [story("a", title="Site")]
+        for number, (markup, text) in enumerate([*before, *run, story("c", title="Site")]):
+            pages.append((len(pages), f"https://{host}.example/{number:02}", markup))
+            if (markup, text) not in discussed:
+                expected[pages[-1][1]] = text
+    found = texts_of(session, pages)
+    assert found.total() == len(pages)
+    assert {url: text for _, url, text in found if url in expected} == expected
+
+
 def test_odd_pages(spark):
     long = [f"line {i}" for i in range(20_000)]
     cases = [
