@@ -64,20 +64,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_stages(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
     """Apply the stages to the folder's documents, storing each result as Parquet in the cluster's shared folder."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    docs, results = read(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = results[name] = materialize(stage(spark, docs, sf_dir))
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of every piece of the kept documents. Its offsets count tokens of the redacted texts."""
+    return run_stages(spark, sf_dir)["packing"]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds the tables as <name>.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--sequences", help="new folder for the sequences' tokens (default: <output>-sequences)")
     arguments = parser.parse_args(argv)
-    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    results = run_stages(build_session("corpus pipeline"), arguments.data_dir)
+    results["packing"].write.parquet(arguments.output)
+    sequences = packing.fill_sequences(results["secrets"], results["packing"])
+    sequences.write.parquet(arguments.sequences or f"{arguments.output.rstrip('/')}-sequences")
 
 
 if __name__ == "__main__":

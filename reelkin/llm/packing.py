@@ -79,13 +79,17 @@ def pack(
 def fill_sequences(
     docs: DataFrame, pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, rank_file: str | None = None
 ) -> DataFrame:
-    """Carry out what ``pack`` planned with the same arguments: each ``sequence_id`` with its ``tokens``, unpadded."""
+    """Carry out what ``pack`` planned with the same arguments: each ``sequence_id`` with its ``tokens``, unpadded.
+
+    A piece whose document is missing, or has another text than was packed, is an error.
+    """
     cut = partial(bins.cut_tokens, rank_file=_read_ranks(rank_file), capacity=capacity)
     texts = docs.select(row_hash().alias("row_hash"), valid_text().alias("text")).dropDuplicates(["row_hash"])
     placed = texts.mapInArrow(cut, "row_hash long, token_start long, tokens array<int>").join(
-        pieces, ["row_hash", "token_start"]
+        pieces, ["row_hash", "token_start"], "right"
     )
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "tokens")))
+    missing = F.raise_error(F.format_string("The packed text of document %s is not among the documents", "doc_id"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", F.coalesce("tokens", missing).alias("tokens"))))
     return placed.groupBy("sequence_id").agg(F.flatten(in_order["tokens"]).alias("tokens"))
 
 

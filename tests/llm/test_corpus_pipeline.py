@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from reelkin.llm import packing
 from reelkin.sources.scratch import materialize
 from tests.llm.corpora import bag, edited, frame, prose, table
 
@@ -43,6 +44,15 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_all_columns(spark, folder, t
     assert bag(packed.where("token_start = 0"), "doc_id") == bag(docs, "doc_id")
     corpus_pipeline.main([folder, f"{tmp_path}/packed"])
     assert bag(spark.read.parquet(f"{tmp_path}/packed")) == bag(packed)
+    sequences = spark.read.parquet(f"{tmp_path}/packed-sequences")
+    assert bag(sequences) == bag(packing.fill_sequences(docs, packed))
+    assert sum(len(row.tokens) for row in sequences.collect()) == sum(row.n_tokens for row in packed.collect())
+
+
+def test_a_plan_is_not_filled_from_other_texts(spark):
+    pieces = packing.pack(frame(spark, [CLEAN[0], (SECRET[0], "[SECRET]")]))
+    with pytest.raises(Exception, match="document 400 is not among"):
+        packing.fill_sequences(frame(spark, [CLEAN[0], SECRET]), pieces).collect()
 
 
 def test_no_rows_give_no_rows(spark, folder):
