@@ -6,28 +6,38 @@ one of the window's first few shingles in that order, so a second pass joins the
 Length and positional bounds drop hopeless candidates, and the containment of the others is counted exactly over a
 stretch as long as the window. Words are compared by 64-bit hashes.
 
-The corpus is never shuffled. The index is sent to the tasks, and a benchmark too large for that is joined in slices.
+The index of a small benchmark is sent to the tasks, and the corpus is not shuffled. A larger benchmark is cut, ranked
+and joined as a table, and each pack of documents receives just the windows whose prefixes it holds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin import limits
-from reelkin.functions.hashing import hash_slot
+from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.functions.sets import as_fraction
-from reelkin.llm.corpus import SPANS, batch_function, boxed, texts_of
-from reelkin.llm.kernels.window_index import PrefixIndex, Vocabulary, cut_windows, find_hits
-from reelkin.operators.skew import lookup
-
-# Bytes of benchmark text that are indexed at a time.
+from reelkin.llm.corpus import SPANS, Packs, batch_function, boxed, texts_of
+from reelkin.llm.kernels.window_index import (
+    PrefixIndex,
+    Vocabulary,
+    check_windows,
+    count_shingles,
+    cut_windows,
+    find_hits,
+    list_windows,
+)
+from reelkin.operators.skew import lookup, spread_join
+from reelkin.sources.scratch import materialize
+
+# Bytes of benchmark text up to which one index of it is sent to all tasks.
 BENCHMARK_BYTES = limits.Limit("spark.reelkin.llm.benchmarkBytes", 4 * 2**20)
 _ITEM_BYTES = 16
 
@@ -70,36 +80,69 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Each whole ``row`` with ``n_words``, ``spans`` and ``item_ids``."""
-    texts = texts_of(docs).select("text")
-    searches, digest = _searches(texts, benchmark, overlap), F.sha2("text", 256)
-    rows = boxed(docs, digest=digest, hits=next(searches)("text")).select("row", "digest", "salt", "hits.*")
-    for search in searches:
-        found = texts.select(digest.alias("digest"), search("text").alias("more")).where(F.size("more.spans") > 0)
-        rows = lookup(rows, found.dropDuplicates(["digest"]), ["digest"], "left").select(
-            "row",
-            "digest",
-            "salt",
-            "n_words",
-            F.coalesce(_merged(F.concat("spans", "more.spans")), "spans").alias("spans"),
-            F.coalesce(F.concat("item_ids", "more.item_ids"), "item_ids").alias("item_ids"),
-        )
-    return rows
-
-
-def _searches(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Iterator[Callable[[str], Column]]:
-    """Yield, for each bounded slice of the benchmark, the column function that finds its windows in a text."""
-    items = benchmark.select("item_id", "text").where(F.length("text") > 0)
-    n_bytes = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
-    n_slices = math.ceil(n_bytes / BENCHMARK_BYTES.of(texts.sparkSession))
-    hits = f"n_words long, spans {SPANS}, item_ids array<{items.schema['item_id'].dataType.simpleString()}>"
-    for number in range(n_slices):
-        part = items.where(hash_slot(n_slices, "item_id", "text") == number).distinct().toArrow()
-        by_length = cut_windows(part["text"], overlap.window_words, overlap.shingle_words)
-        vocabulary = Vocabulary.of(by_length)
-        totals = texts.mapInArrow(vocabulary.count, "shingle long, n long").groupBy("shingle").sum("n").toArrow()
-        counts = np.bincount(*map(np.asarray, totals.columns), len(vocabulary.shingles.keys))
-        indexes = [PrefixIndex.of(each, vocabulary, counts, as_fraction(overlap.containment)) for each in by_length]
-        yield batch_function(partial(find_hits, indexes=indexes, item_ids=part["item_id"].combine_chunks()), hits)
+    texts, items = texts_of(docs).select("text"), benchmark.select("item_id", "text").where(F.length("text") > 0)
+    id_type = items.schema["item_id"].dataType.simpleString()
+    hits = f"n_words long, spans {SPANS}, item_ids array<{id_type}>"
+    n_bytes = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 0
+
+    def searched(indexes: list[PrefixIndex], indexed: pa.Table) -> DataFrame:
+        search = batch_function(partial(find_hits, indexes=indexes, item_ids=indexed["item_id"].combine_chunks()), hits)
+        return boxed(docs, digest=F.sha2("text", 256), hits=search("text")).select("row", "digest", "salt", "hits.*")
+
+    if n_bytes <= BENCHMARK_BYTES.of(docs.sparkSession):
+        whole = items.distinct().toArrow()
+        return searched(_indexes(texts, whole, overlap), whole)
+
+    cut = partial(list_windows, window_words=overlap.window_words, shingle_words=overlap.shingle_words)
+    dealt = items.distinct().repartition(limits.shuffle_width(docs.sparkSession), "item_id", "text")
+    windows = dealt.mapInArrow(cut, f"n_words long, shingles array<long>, item_id {id_type}")
+    windows, packs = materialize(windows.withColumn("window", F.xxhash64("n_words", "shingles"))), Packs.of(docs)
+    found = _checked(packs, _candidates(packs, windows, overlap), overlap, hits)
+    # Without an index, a search only counts the words.
+    rows = lookup(searched([], items.limit(0).toArrow()), found, ["digest"], "left")
+    return rows.select("row", "n_words", *(F.coalesce(f"found.{c}", c).alias(c) for c in ("spans", "item_ids")))
+
+
+def _indexes(texts: DataFrame, items: pa.Table, overlap: Overlap) -> list[PrefixIndex]:
+    """The windows of a small benchmark, indexed by the shingles that are rarest in the texts."""
+    by_length = cut_windows(items["text"], overlap.window_words, overlap.shingle_words)
+    vocabulary = Vocabulary.of(by_length)
+    totals = texts.mapInArrow(vocabulary.count, "shingle long, n long").groupBy("shingle").sum("n").toArrow()
+    counts = np.bincount(*map(np.asarray, totals.columns), len(vocabulary.shingles.keys))
+    return [PrefixIndex.of(each, vocabulary, counts, as_fraction(overlap.containment)) for each in by_length]
+
+
+def _candidates(packs: Packs, windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """The items' windows, each addressed to every ``pack`` that holds a shingle of its prefix."""
+    widths = {min(row.n_words, overlap.shingle_words) for row in windows.select("n_words").distinct().collect()}
+    places = windows.select("window", "shingles").distinct().select("window", F.explode("shingles").alias("shingle"))
+    in_packs = packs.apply(partial(count_shingles, widths=widths), "pack int, shingle long, n long")
+    held = materialize(in_packs.join(places.select("shingle").distinct().hint("merge"), "shingle", "semi"))
+    counted = lookup(places, held.groupBy("shingle").agg(F.sum("n").alias("n")), ["shingle"], "left").fillna(0, "n")
+
+    ranked = counted.groupBy("window").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    share = as_fraction(overlap.containment)
+    lengths = F.lit([n - math.ceil(share * n) + 1 for n in range(overlap.window_words + 1)])
+    prefix = F.array_distinct(F.slice("ranked.shingle", 1, F.get(lengths, F.size("ranked"))))
+    prefixes = materialize(ranked.select("window", F.explode(prefix).alias("shingle")))
+    met = materialize(spread_join(held, prefixes, ["shingle"]).select("pack", "window").distinct())
+    return materialize(spread_join(met, windows, ["window"]))
+
+
+def _checked(packs: Packs, candidates: DataFrame, overlap: Overlap, hits: str) -> DataFrame:
+    """What is ``found`` in each hit text, by its ``digest``. A pack with many candidates is checked in parts."""
+    n_parts = F.ceil(F.sum(F.size("shingles")) / limits.TASK_VALUES.of(candidates.sparkSession))
+    # One row per pack.
+    parts = F.broadcast(materialize(candidates.groupBy("pack").agg(n_parts.alias("n_parts"))))
+    address = F.col("pack").cast("long") * 2**32 + F.col("part")
+    copies = packs.rows.join(parts, "pack").withColumn("part", every_slot(F.col("n_parts")))
+    mail = candidates.join(parts, "pack").withColumn("part", hash_slot(F.col("n_parts"), "window", "item_id"))
+    divided = replace(packs, rows=copies.select(address.alias("pack"), "text", F.sha2("text", 256).alias("digest")))
+    check = partial(check_windows, shingle_words=overlap.shingle_words, containment=as_fraction(overlap.containment))
+    found = divided.apply_with(mail.withColumn("pack", address), check, f"digest string, {hits}")
+    spans, item_ids = (F.array_distinct(F.flatten(F.collect_set(name))) for name in ("spans", "item_ids"))
+    gathered = found.groupBy("digest").agg(spans.alias("spans"), item_ids.alias("item_ids"))
+    return gathered.select("digest", F.struct(_merged(F.col("spans")).alias("spans"), "item_ids").alias("found"))
 
 
 def _merged(spans: Column) -> Column:

@@ -163,3 +163,44 @@ def _hits(some: texts.Texts, indexes: list[PrefixIndex], item_ids: pa.Array) ->
     named = nest(item_ids.take(uses & 0xFFFFFFFF), uses >> 32, len(some))
     hits = {"n_words": np.diff(offsets), "spans": nest_spans(*spans, offsets), "item_ids": named}
     return pa.StructArray.from_arrays(list(hits.values()), list(hits))
+
+
+def list_windows(batches: Iterator[pa.RecordBatch], window_words: int, shingle_words: int) -> Iterator[pa.RecordBatch]:
+    """The ``n_words``, ``shingles`` and ``item_id`` of every window of each item."""
+    for batch in batches:
+        first = 0
+        for some in texts.slices(batch["text"]):
+            for windows in cut_windows(some, window_words, shingle_words):
+                rows = np.repeat(windows.shingles, np.diff(windows.item_offsets), axis=0).view(np.int64)
+                shingles = nest(rows.ravel(), np.arange(rows.size) // rows.shape[1], len(rows))
+                n_words, item_ids = np.full(len(rows), windows.n_words), batch["item_id"].take(first + windows.items)
+                yield pa.record_batch({"n_words": n_words, "shingles": shingles, "item_id": item_ids})
+            first += len(some)
+
+
+def count_shingles(docs: pa.Table, widths: set[int]) -> pa.Table:
+    """How often each ``shingle`` of these numbers of words occurs in a ``pack``."""
+    words, offsets = texts.word_hashes(docs["text"], texts.PLAIN_WORDS)
+    whole = (texts.rolled(words, width)[texts.whole_ngrams(offsets, width)[0]] for width in widths)
+    shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *whole]), return_counts=True)
+    pack = pa.repeat(docs["pack"][0], len(shingles))
+    return pa.table({"pack": pack, "shingle": shingles.view(np.int64), "n": counts})
+
+
+def check_windows(docs: pa.Table, candidates: pa.Table, shingle_words: int, containment: Fraction) -> pa.Table:
+    """The ``digest`` and the result of ``find_hits`` for each document in which one of the listed windows occurs."""
+    lengths, by_length = np.asarray(candidates["n_words"]), []
+    for n_words in distinct(lengths).tolist():
+        rows = np.flatnonzero(lengths == n_words)
+        kinds, window = factorize(np.asarray(candidates["window"])[rows])
+        firsts = candidates["shingles"].take(group_minima(window, rows, len(kinds))).combine_chunks()
+        shingles = np.asarray(firsts.flatten()).view(np.uint64).reshape(len(kinds), -1)
+        items = rows[np.argsort(window)], offsets_of(np.bincount(window))
+        by_length.append(Windows(n_words, min(shingle_words, n_words), shingles, *items))
+    vocabulary = Vocabulary.of(by_length)
+    totals = next(vocabulary.count(docs.to_batches()))
+    counts = np.bincount(*map(np.asarray, totals.columns), len(vocabulary.shingles.keys))
+    indexes = [PrefixIndex.of(each, vocabulary, counts, containment) for each in by_length]
+    hits = find_hits(docs["text"], indexes, candidates["item_id"].combine_chunks())
+    is_hit = np.asarray(hits.field("spans").value_lengths()) > 0
+    return pa.Table.from_struct_array(hits).add_column(0, "digest", docs["digest"]).filter(is_hit)

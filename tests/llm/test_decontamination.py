@@ -68,6 +68,22 @@ def test_odd_documents_match_brute_force(session, case, overlap):
     assert bag(found) == bag(brute_force(documents, items, overlap))
 
 
+def test_a_large_benchmark_stays_in_the_tasks(cramped, case, monkeypatch):
+    documents, items = case
+    docs, fetched = frame(cramped, documents), []
+    to_arrow = type(docs).toArrow
+
+    def fetch(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", fetch)
+    items = [*items, *((item_id, items[0][1]) for item_id in range(100, 200))]
+    found = find_contamination(docs, benchmark(cramped, items))
+    assert not any(table.num_rows for table in fetched)
+    assert bag(found) == bag(brute_force(documents, items))
+
+
 def test_clean_rows_stay_whole_and_are_not_shuffled(spark, case):
     documents, items = case
     clean = [row for row, found in zip(documents, brute_force(documents, items)) if not found[2]]
