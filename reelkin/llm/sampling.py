@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,20 +62,30 @@ class Sample:
 
 
 def _lowest_lots(distinct: DataFrame, n_texts: dict, max_rows: int, max_bytes: int) -> DataFrame:
-    """The ``lot, label`` of each class's first texts, as far as they keep both bounds.
+    """The ``lot, label`` of each class's first texts within both bounds. A text that does not fit is passed over.
 
-    Lots are uniform, so a threshold finds a little more than enough of them without bringing a class together.
+    Lots are uniform, so a threshold finds a little more than enough of them without bringing a class together. It
+    is raised for as long as a class has room for a row and a further text that fits.
     """
 
     def of_class(values: dict) -> Column:
         return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col("label")]
 
-    enough, short = max_rows + 5 * math.sqrt(max_rows) + 5, distinct.where(F.col("n_bytes") <= max_bytes)
-    is_low = F.col("lot") / 2.0**64 + 0.5 <= of_class({label: enough / n for label, n in n_texts.items()})
-    last, n_rows, n_bytes = dict.fromkeys(n_texts, -(2**63)), Counter(), Counter()
-    for lot, label, size in sorted(short.where(is_low).select("lot", "label", "n_bytes").collect()):
-        n_rows[label] += 1
-        n_bytes[label] += size
-        if n_rows[label] <= max_rows and n_bytes[label] <= max_bytes:
-            last[label] = lot
-    return short.where(F.col("lot") <= of_class(last)).select("lot", "label")
+    enough, quantile = max_rows + 5 * math.sqrt(max_rows) + 5, F.col("lot") / 2.0**64 + 0.5
+    rows_left, bytes_left, reached = (dict.fromkeys(n_texts, start) for start in (max_rows, max_bytes, 0.0))
+    drawn, fitting = [], distinct.where(F.col("n_bytes") <= max_bytes).select("lot", "label", "n_bytes")
+    rest = fitting
+    while n_texts:
+        reached = {label: reached[label] + (1 - reached[label]) * enough / n for label, n in n_texts.items()}
+        for lot, label, size in sorted(rest.where(quantile <= of_class(reached)).collect()):
+            if rows_left[label] and size <= bytes_left[label]:
+                drawn.append({"lot": lot, "label": label})
+                rows_left[label] -= 1
+                bytes_left[label] -= size
+        reached = {label: share for label, share in reached.items() if rows_left[label] and share < 1}
+        if not reached:
+            break
+        rest = fitting.where((quantile > of_class(reached)) & (F.col("n_bytes") <= of_class(bytes_left)))
+        n_texts = dict(rest.groupBy("label").count().collect())
+    empty = distinct.select("lot", "label").limit(0)
+    return distinct.sparkSession.createDataFrame(pa.Table.from_pylist(drawn), empty.schema) if drawn else empty

@@ -151,3 +151,14 @@ def test_a_sample_keeps_its_bounds_and_its_rare_class(spark):
         sample = Sample.draw(docs, docs.select("label", *lots()), max_rows, max_bytes)
         assert sample.classes == ["a", "b"] and np.bincount(sample.labels).tolist() == [n_common, 1]
         assert np.exp(sample.prior_shift) == pytest.approx([300 / n_common, 4])
+
+
+def test_a_text_that_does_not_fit_does_not_end_the_draw(spark):
+    texts = [f"{i:03}" * 200 for i in range(900)] + [f"short {i}" for i in range(12)]
+    docs = spark.createDataFrame([(text, "a") for text in texts], "text string, label string")
+    expected = []
+    for _, size, text in sorted(docs.select(*lots(), "text").collect()):
+        if len(expected) < 10 and sum(map(len, expected)) + size <= 1_000:
+            expected.append(text)
+    sample = Sample.draw(docs, docs.select("label", *lots()), 10, 1_000)
+    assert len(expected) == 10 and sorted(sample.texts.to_pylist()) == sorted(expected)
