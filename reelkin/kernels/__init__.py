@@ -5,7 +5,7 @@ They travel with the task, so executors need NumPy and Arrow but no copy of this
 
 from pyspark import cloudpickle
 
-from reelkin.kernels import least_squares, links, overlaps, top_scores, user_tiles
+from reelkin.kernels import least_squares, links, overlaps, top_scores, user_lists, user_tiles
 
-for _module in (least_squares, links, overlaps, top_scores, user_tiles):
+for _module in (least_squares, links, overlaps, top_scores, user_lists, user_tiles):
     cloudpickle.register_pickle_by_value(_module)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from reelkin.defaults import LIST_LENGTH, MIN_AUDIENCE, NEIGHBORS
 from reelkin.functions.hashing import every_slot, hash_slot
 from reelkin.functions.ratings import is_relevant
 from reelkin.functions.sets import div, pairs_among
-from reelkin.kernels import overlaps
+from reelkin.kernels import overlaps, user_lists
 from reelkin.operators.cleaning import interactions
+from reelkin.operators.list_lookup import with_movies
 from reelkin.operators.profiling import audience_sizes
 from reelkin.operators.ranking import Groups, top_per_group
 from reelkin.operators.reports import total
@@ -31,6 +33,7 @@ _MIN_BLOCKS = 3
 _SHARDS_PER_SUM = 8
 _SCORE_DECIMALS = 9
 _COUNTS = "task int, counts binary"
+_ENTRIES = "user_id long, pos long, movie_id long, n_backers long, score double"
 
 
 @dataclass(frozen=True)
@@ -121,9 +124,10 @@ def recommend_by_neighbors(train: DataFrame, neighbors: DataFrame, k: int = LIST
     """Per user, the k unrated movies with the highest summed similarity to the liked movies that list them.
 
     A movie's neighbours travel as one short list, and are summed where the user's ratings already lie together.
+    Only a user's best sums become rows, unless the history is too long for one task.
     """
     entries = F.collect_list(F.struct("neighbor_id", "similarity")).alias("entries")
-    gathered = neighbors.groupBy("movie_id").agg(entries)
+    gathered = neighbors.withColumn("neighbor_id", F.col("neighbor_id").cast("long")).groupBy("movie_id").agg(entries)
     lists = measure(gathered.select("movie_id", "entries.neighbor_id", "entries.similarity"))
 
     def backed(ratings: DataFrame) -> DataFrame:
@@ -136,6 +140,14 @@ def recommend_by_neighbors(train: DataFrame, neighbors: DataFrame, k: int = LIST
         )
         return sums.where("n_backers = n_offers")
 
+    users, movie = Groups.of(train, ["user_id"]), F.col("movie_id").cast("long")
+    histories = users.ordinary.groupBy("user_id").agg(
+        F.collect_list(movie).alias("seen"), F.collect_list(F.when(is_relevant(), movie)).alias("liked")
+    )
+    kernel = partial(user_lists.best_backed, k=k, decimals=_SCORE_DECIMALS)
+    histories = histories.withColumn("user_id", F.col("user_id").cast("long"))
+    best = with_movies(histories, "liked", lists)(kernel, _ENTRIES)
+    if users.hot is None:
+        return best
     best_first = [-F.round("score", _SCORE_DECIMALS), "movie_id"]
-    best = Groups.of(train, ["user_id"]).transform(lambda rows: top_per_group(backed(rows), ["user_id"], best_first, k))
-    return best.rows().select("user_id", "pos", "movie_id", "n_backers", "score")
+    return best.union(top_per_group(backed(users.hot), ["user_id"], best_first, k).select(*best.columns))
