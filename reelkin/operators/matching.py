@@ -45,6 +45,14 @@ class Vectors:
         """The same vectors at length 1, so that their dot products are cosines."""
         return Vectors(self.rows.withColumn("vector", unit_vector("vector")), self.count)
 
+    def copied(self, slot: str, n_slots: int) -> DataFrame:
+        """The rows once per ``slot``. Before real copies are made, each task gets at most a tile's side of them."""
+        rows = self.rows
+        if n_slots > 1:
+            n_sides = math.ceil(self.count / limits.TILE_VECTORS.of(rows.sparkSession))
+            rows = ready_to_copy(rows, "id", self.count * n_slots, min_tasks=n_sides)
+        return rows.withColumn(slot, every_slot(n_slots))
+
 
 def top_matches(
     queries: Vectors, items: Vectors, k: int, banned: DataFrame | None = None, decimals: int | None = None
@@ -55,7 +63,7 @@ def top_matches(
     precision, or ``decimals`` decimals, which needs them to lie in -1..1.
     """
     height, width = _grid(queries, items)
-    asked = ready_to_copy(queries.rows, "id", queries.count * width).withColumn("column", every_slot(width))
+    asked = queries.copied("column", width)
     if banned is None:
         asked = asked.withColumn("banned", F.lit(None).cast("array<long>"))
     else:
@@ -63,8 +71,7 @@ def top_matches(
         pairs = banned.toDF("id", "item").groupBy("id", hash_slot(width, "item").alias("column"))
         asked = asked.join(pairs.agg(F.collect_set("item").alias("banned")), ["id", "column"], "left")
     asked = asked.withColumn("row", hash_slot(height, "id"))
-    offered = ready_to_copy(items.rows, "id", items.count * height).withColumn("column", hash_slot(width, "id"))
-    offered = offered.withColumn("row", every_slot(height))
+    offered = items.copied("row", height).withColumn("column", hash_slot(width, "id"))
 
     def tiled(vectors: DataFrame) -> DataFrame:
         numbered = vectors.withColumn("tile", F.col("row") * width + F.col("column")).drop("row", "column")

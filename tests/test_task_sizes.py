@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelkin import limits
 from reelkin.operators import splits
-from tests.support import assert_same_rows, session_with
+from reelkin.operators.matching import Vectors, top_matches
+from tests.support import assert_same_rows, physical_plan, session_with
 
 TASK_ROWS = 500
 
@@ -37,3 +40,14 @@ def test_more_ratings_are_split_by_more_tasks(spark, narrow, n, n_hot):
     labelled = splits.split_ratings(ratings(narrow, n, n_hot))
     assert largest_task(labelled) < 1.5 * TASK_ROWS
     assert_same_rows(labelled, splits.split_ratings(ratings(spark, n, n_hot)))
+
+
+@pytest.mark.parametrize(("n_items", "n_shuffles"), [(100, 0), (200_000, 1)])
+def test_no_task_gathers_more_query_vectors_than_a_tile_holds(spark, n_items, n_shuffles):
+    def vectors(n: int, name: str) -> Vectors:
+        return Vectors(spark.range(n).select(F.col("id").cast(name), F.array(F.col("id") / n).alias("vector")), n)
+
+    # The plan tells the two sides apart by the type of their ids.
+    plan = physical_plan(top_matches(vectors(3_000_000, "long"), vectors(n_items, "int"), 10))
+    widths = [int(width) for width in re.findall(r"hashpartitioning\(id#\d+L, (\d+)\), REPARTITION", plan)]
+    assert widths == [3_000_000 // limits.TILE_VECTORS.of(spark)] * n_shuffles
