@@ -51,3 +51,9 @@ def test_no_task_gathers_more_query_vectors_than_a_tile_holds(spark, n_items, n_
     plan = physical_plan(top_matches(vectors(3_000_000, "long"), vectors(n_items, "int"), 10))
     widths = [int(width) for width in re.findall(r"hashpartitioning\(id#\d+L, (\d+)\), REPARTITION", plan)]
     assert widths == [3_000_000 // limits.TILE_VECTORS.of(spark)] * n_shuffles
+
+
+def test_tasks_leave_room_for_a_copy_per_seed(spark, narrow):
+    labelled = splits.split_by_seeds(ratings(narrow, 4_000), range(5))
+    assert largest_task(labelled) < 2 * TASK_ROWS
+    assert_same_rows(labelled, splits.split_by_seeds(ratings(spark, 4_000), range(5)))
