@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections import defaultdict
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from reelkin.kernels import user_lists
-from reelkin.operators import evaluation
+from reelkin.operators import als, evaluation, hybrid
 from reelkin.operators.similar_movies import recommend_by_neighbors
 from reelkin.session import frugal_session
 from tests.support import TIGHT_LIMITS, physical_plan, tuples
@@ -66,3 +70,47 @@ def test_a_frugal_session_keeps_the_callers_settings(tight):
     before, session = tight.conf.getAll, frugal_session(tight)
     assert all(session.conf.get(key) == str(value) for key, value in TIGHT_LIMITS.items())
     assert tight.conf.getAll == before
+
+
+def test_hybrid_candidates_teach_and_are_ranked_in_their_users_row(either):
+    rated = [(user, movie, 1.0 + movie % 4) for user in range(6) for movie in range(user, 2 * user + 2)]
+    factors = {movie: [movie % 3 / 2, 0.25] for movie in range(12)}
+    vectors = {movie: np.random.default_rng(movie).random(64) for movie in range(2, 8)}
+    train = either.createDataFrame(rated, "user_id long, movie_id long, rating double")
+    model = als.FactorModel(
+        either.createDataFrame([(user, [user / 4, 0.5]) for user in range(6)], "user_id long, factors array<float>"),
+        either.createDataFrame(list(factors.items()), "movie_id long, factors array<float>"),
+        als.Params(rank=2),
+    )
+    described = [(movie, vector.tolist()) for movie, vector in vectors.items()]
+    genome = either.createDataFrame(described, "movie_id long, relevance array<double>")
+    weights = {"factors": 1.0, "popularity": 0.5, "content": 2.0, "history": 0.25, "content_by_history": -0.5}
+    candidates = hybrid.Candidates.of(model, train, genome)
+    ranked = candidates.rank(weights, k=7)
+    assert "Window" not in physical_plan(ranked)
+
+    def unit(vector):
+        return vector / (np.linalg.norm(vector) or 1.0)
+
+    val = [(0, 5, 4.0), (0, 2, 3.0), (1, 8, 5.0), (1, 4, 1.0), (2, 7, 4.0), (3, 99, 4.0), (4, 2, 2.0)]
+    liked = {(user, movie) for user, movie, rating in val if rating >= 3}
+    mean, expected, examples = np.mean(list(vectors.values()), axis=0), [], []
+    content = {movie: unit(vectors.get(movie, mean) - mean) for movie in factors}
+    for user in range(6):
+        seen, costs = [movie for rater, movie, _ in rated if rater == user], []
+        for movie in factors.keys() - seen:
+            fit, history = unit(sum(content[one] for one in seen)) @ content[movie], np.log(len(seen))
+            stars = sum(rating for _, one, rating in rated if one == movie)
+            signals = np.log(np.dot([user / 4, 0.5], factors[movie]) + 0.01), np.log(stars), fit, history, fit * history
+            costs.append((-np.dot(signals, list(weights.values())), movie))
+            if user in dict(liked):
+                features = Vectors.dense(*signals[:4], *(signal * history for signal in signals[:3]))
+                examples.append((float((user, movie) in liked), features))
+        best = enumerate(sorted(costs)[:7], 1)
+        expected += [(user, pos, movie, pytest.approx(-cost, rel=1e-12)) for pos, (cost, movie) in best]
+    assert tuples(ranked) == expected
+
+    estimator = LogisticRegression(regParam=hybrid.PENALTY, maxIter=300, tol=1e-13)
+    converged = estimator.fit(either.createDataFrame(examples, ["label", "features"]).coalesce(1))
+    learned = candidates.learn(either.createDataFrame(val, train.schema))
+    assert list(learned.values()) == pytest.approx(converged.coefficients.toArray(), abs=1e-3)
