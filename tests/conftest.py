@@ -9,7 +9,7 @@ from tests import support, world
 
 
 def pytest_collection_modifyitems(items):
-    items.sort(key=lambda item: item.get_closest_marker("runs_ahead") is not None)
+    items.sort(key=lambda item: [item.get_closest_marker(name) is not None for name in ("runs_alone", "runs_ahead")])
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -68,6 +68,7 @@ def test_odd_documents_match_brute_force(session, case, overlap):
     assert bag(found) == bag(brute_force(documents, items, overlap))
 
 
+@pytest.mark.runs_alone
 def test_a_large_benchmark_stays_in_the_tasks(cramped, case, monkeypatch):
     documents, items = case
     docs, fetched = frame(cramped, documents), []
