@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin import limits
-from reelkin.operators import splits
+from reelkin.operators import als, splits
 from reelkin.operators.matching import Vectors, top_matches
 from tests.support import assert_same_rows, physical_plan, session_with
 
@@ -57,3 +57,19 @@ def test_tasks_leave_room_for_a_copy_per_seed(spark, narrow):
     labelled = splits.split_by_seeds(ratings(narrow, 4_000), range(5))
     assert largest_task(labelled) < 2 * TASK_ROWS
     assert_same_rows(labelled, splits.split_by_seeds(ratings(spark, 4_000), range(5)))
+
+
+@pytest.mark.parametrize("n", [1_000, 3_000])
+def test_folding_in_leaves_room_for_a_row_per_factor(spark, narrow, n):
+    """With one rating per user, no two rows of sums merge, so a task holds the most."""
+    rank = 10
+
+    def newcomers(session):
+        factors = F.array(*((F.col("id") % (dim + 2) / 4).cast("float") for dim in range(rank)))
+        movies = session.range(n).select(F.col("id").alias("movie_id"), factors.alias("factors"))
+        model = als.FactorModel(movies.toDF("user_id", "factors").limit(0), movies, als.Params(rank=rank))
+        return als.fold_in(model, ratings(session, n).withColumn("user_id", F.col("movie_id")))
+
+    folded = newcomers(narrow).withColumn("task", F.spark_partition_id()).toArrow()
+    assert folded.to_pandas().groupby("task").n_used.sum().max() * rank < 2 * TASK_ROWS
+    assert folded.drop("task").sort_by("user_id").equals(newcomers(spark).toArrow().sort_by("user_id"))
