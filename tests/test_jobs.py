@@ -7,12 +7,13 @@ import logging
 import re
 import threading
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from reelkin import cli
-from reelkin.operators import als
+from reelkin.operators import als, evaluation, recommend
 from reelkin.plans import factors, refresh, studies
 from reelkin.plans.model_store import ModelStore
 from reelkin.plans.stores import RatingStore
@@ -216,6 +217,19 @@ def test_tuning_resumes_and_keeps_the_best_model(spark, odd_dir, tmp_path, fits)
     assert (chosen.reg, chosen.mean_ap, len(fits)) == (best.reg, pytest.approx(best.mean_ap), 2)
 
 
+def test_tuning_makes_lists_for_just_the_users_that_it_scores(spark, odd_dir, tmp_path):
+    splits = saved_splits(spark, odd_dir)
+    with mock.patch.object(recommend, "top_matches", wraps=recommend.top_matches) as search:
+        point = factors.tune_als(spark, splits, str(tmp_path), [2], [0.1], iterations=2, min_rating=4.5).first()
+    model = ModelStore(spark, f"{tmp_path}/best_model").load()
+    users, movies = search.call_args.args[:2]
+    assert 0 < point.n_users == users.count < model.users.count() and movies.count == model.movies.count()
+
+    outcomes = evaluation.personal_outcomes(recommend.user_lists(model), read_splits(spark, splits), 4.5)
+    from_all_lists = evaluation.mean_average_precision(outcomes.where("split = 'val'"), split=["val"]).first()
+    assert (point.n_users, point.mean_ap) == (from_all_lists.n_users, pytest.approx(from_all_lists.mean_ap))
+
+
 def test_a_restarted_comparison_does_not_train_again(spark, odd_dir, tmp_path, fits):
     with stop_before_writing(tmp_path, "als_lists"), pytest.raises(Stop):
         studies.compare_recommenders(spark, f"{odd_dir}/ratings.parquet", str(tmp_path), rank=2)

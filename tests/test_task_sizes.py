@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin import limits
-from reelkin.operators import als, splits
+from reelkin.operators import als, evaluation, splits
 from reelkin.operators.matching import Vectors, top_matches
-from tests.support import assert_same_rows, physical_plan, session_with
+from tests.support import assert_same_rows, physical_plan, session_with, tuples
 
 TASK_ROWS = 500
 
@@ -53,6 +53,16 @@ def test_no_task_gathers_more_query_vectors_than_a_tile_holds(spark, n_items, n_
     assert widths == [3_000_000 // limits.TILE_VECTORS.of(spark)] * n_shuffles
 
 
+@pytest.mark.parametrize("n_hot", [0, 20])
+def test_lists_meet_their_ratings_without_being_stored_or_made_twice(either, n_hot):
+    lists = either.range(-1, 6).withColumn("matches", F.sequence(F.lit(30).cast("long"), F.col("id")))
+    rated = ratings(either, 40, n_hot)
+    placed = evaluation.place_in_lists(rated, lists)
+    assert physical_plan(placed).count("Range (-1, 6") == 1
+    expected = [(user, movie, 31 - movie) for user, movie in tuples(rated, "user_id", "movie_id") if user < 6]
+    assert sorted(tuples(placed, "user_id", "movie_id", "pos")) == sorted(expected)
+
+
 def test_tasks_leave_room_for_a_copy_per_seed(spark, narrow):
     labelled = splits.split_by_seeds(ratings(narrow, 4_000), range(5))
     assert largest_task(labelled) < 2 * TASK_ROWS
