refresh_twin_pairs: read each affected history once per update

Symptom: Updating the index and pairs scanned the stored ratings and merged their versions four times per batch.
Evidence: On 5.4M ratings those passes were 22.4M of the 53.6M rows read and 420 of the 988 MB shuffled; two of them only looked for long histories.
Fix: Load the touched users' histories and old buckets once for both updates, read only their untouched bucket mates after that, and bound history lengths from the index and the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1591 -> 1468 s, shuffle 13.08 -> 9.78 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 6.90 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7635 -> 5515 s, shuffle 83.84 -> 62.12 GB, spill 0.00 -> 0.00 GB, read 55.74 -> 45.11 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1354 -> 1159 s, shuffle 9.17 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 4.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -33,14 +33,31 @@ def movie_sets(ratings: DataFrame, min_movies: int = MIN_MOVIES) -> DataFrame:
     )
 
 
-def history_pieces(ratings: DataFrame, min_movies: int = MIN_MOVIES) -> DataFrame:
+@dataclass(frozen=True)
+class Gathered:
+    """Rows of ``history_pieces``. Given in place of the ratings, they spare reading and grouping those again."""
+
+    pieces: DataFrame
+
+
+def history_pieces(
+    ratings: DataFrame | Gathered, min_movies: int = MIN_MOVIES, counts: DataFrame | None = None
+) -> DataFrame:
     """Active users' histories as ``user_id, n_movies, piece, movies, digest``.
 
     ``n_movies`` and the SHA-256 ``digest`` describe the whole history. Every user has a piece 0, and
     nearly all have no other.
+
+    Finding the long histories takes a pass over the ratings, unless ``counts`` lists every user with a
+    ``user_count`` that is at least their number of rows.
     """
-    rated = interactions(ratings)
-    hot = hot_keys(ratings, ["user_id"], limits.GROUP_ROWS.of(ratings.sparkSession))
+    if isinstance(ratings, Gathered):
+        return ratings.pieces.where(F.col("n_movies") >= min_movies)
+    rated, max_rows = interactions(ratings), limits.GROUP_ROWS.of(ratings.sparkSession)
+    if counts is None:
+        hot = hot_keys(ratings, ["user_id"], max_rows)
+    else:
+        hot = measure(counts.where(F.col("user_count") > max_rows).select("user_id").dropna())
     if hot.n_rows:
         whole = _whole_histories(rated.join(hot.for_join, "user_id", "anti"))
         pieces = whole.unionByName(_cut_histories(rated.join(hot.for_join, "user_id", "semi")))
@@ -125,7 +142,7 @@ class Histories:
     all_whole: bool
 
     @classmethod
-    def of(cls, ratings: DataFrame, min_movies: int = MIN_MOVIES) -> Histories:
+    def of(cls, ratings: DataFrame | Gathered, min_movies: int = MIN_MOVIES) -> Histories:
         stored = measure(history_pieces(ratings, min_movies), n_users=F.count_if(F.col("piece") == 0))
         copies = measure(
             _copy_groups(stored.rows), n_pairs=total(pairs_among(F.col("n_copies"))), most=F.max("n_copies")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.defaults import MIN_MOVIES
 from reelkin.functions.sets import pairs_among
 from reelkin.operators.buckets import Buckets
-from reelkin.operators.histories import Histories, history_pieces
+from reelkin.operators.histories import Gathered, Histories, history_pieces
 from reelkin.operators.minhash import HashFamily, band_buckets
 from reelkin.operators.pairs import side
 from reelkin.operators.skew import lookup
@@ -18,7 +18,7 @@ from reelkin.operators.skew import lookup
 BUCKET = ["band", "bucket"]
 
 
-def user_buckets(ratings: DataFrame, family: HashFamily, min_movies: int = MIN_MOVIES) -> DataFrame:
+def user_buckets(ratings: DataFrame | Gathered, family: HashFamily, min_movies: int = MIN_MOVIES) -> DataFrame:
     """``user_id, n_movies, band, bucket`` for every active user, copies included."""
     return band_buckets(history_pieces(ratings, min_movies).drop("digest"), family)
 

@@ -18,7 +18,6 @@ from reelkin.operators.popularity import damped_scores
 from reelkin.plans.stores import RatingStore, TwinStore
 from reelkin.plans.twins import load_family
 from reelkin.sources import readers, schemas
-from reelkin.sources.scratch import measure
 
 
 def open_store(spark: SparkSession, store: str, ratings: str) -> RatingStore:
@@ -81,6 +80,7 @@ def _catch_up(twins: TwinStore, stored: RatingStore) -> None:
     for version in range(twins.pairs.version + 1, latest + 1):
         # An edit of the stars leaves the user's set of movies as it was.
         came_or_went = F.col("rating").isNull() != F.col("previous_rating").isNull()
-        touched = measure(stored.ratings.written_in(version).where(came_or_went).select("user_id").distinct())
-        twins.update_buckets(version, touched, partial(stored.current, version))
-        twins.update_pairs(version, touched, partial(stored.current, version))
+        ratings_of = partial(stored.current, version)
+        touched = twins.load_touched(version, stored.ratings.written_in(version).where(came_or_went), ratings_of)
+        twins.update_buckets(version, touched)
+        twins.update_pairs(version, touched, ratings_of)

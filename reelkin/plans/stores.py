@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,12 @@ from pyspark.sql import types as T
 from reelkin.defaults import MIN_MOVIES
 from reelkin.operators import changes as feed
 from reelkin.operators.buckets import Buckets
-from reelkin.operators.histories import Histories
+from reelkin.operators.histories import Gathered, Histories, history_pieces
 from reelkin.operators.lsh import BUCKET, BandIndex, user_buckets
 from reelkin.operators.minhash import HashFamily
 from reelkin.operators.pairs import PAIR
 from reelkin.operators.popularity import movie_stats
+from reelkin.operators.profiling import user_counts
 from reelkin.operators.skew import lookup
 from reelkin.sources import files
 from reelkin.sources.schemas import DOUBLE, LONG, RATING_CHANGES, SCORED_PAIRS, STRING, TIMESTAMP, declare
@@ -119,6 +121,15 @@ class RatingStore:
             add_up(self.stats, version, feed.movie_stat_shifts(self.ratings.written_in(version)))
 
 
+@dataclass(frozen=True)
+class Touched:
+    """The ``users`` whose movies a version changes, their buckets ``before`` it, and their history ``pieces`` after."""
+
+    users: Measured
+    before: DataFrame
+    pieces: DataFrame
+
+
 class TwinStore:
     """The active users' band buckets, by user and by bucket, and their candidate pairs from a minimum similarity."""
 
@@ -144,20 +155,30 @@ class TwinStore:
         self.members.replace(version, self.buckets.read(version))
         self.pairs.replace(version, index.histories.expand(index.scored_candidates(self.min_similarity)))
 
-    def update_buckets(self, version: int, touched: Measured, ratings_of: RatingSource) -> None:
+    def load_touched(self, version: int, changed: DataFrame, ratings_of: RatingSource) -> Touched:
+        """Read once what both updates need. ``changed`` has a row per movie that entered or left a user's history."""
+        n_changed = materialize(user_counts(changed))
+        users = measure(n_changed.select("user_id"))
+        before = materialize(self.buckets.read(version - 1, among(users)))
+        # A history has grown by its changes at most, and one that is not in the index was below the threshold.
+        at_most = F.coalesce(F.max("n_movies"), F.lit(self.min_movies)) + F.max("user_count")
+        known = n_changed.unionByName(before.select("user_id", "n_movies"), allowMissingColumns=True)
+        counts = known.groupBy("user_id").agg(at_most.alias("user_count"))
+        return Touched(users, before, materialize(history_pieces(ratings_of(among(users)), self.min_movies, counts)))
+
+    def update_buckets(self, version: int, touched: Touched) -> None:
         """Hash the touched users again; those who are no longer active leave the index."""
-        fresh = materialize(user_buckets(ratings_of(among(touched)), self.family, self.min_movies))
-        before = self.buckets.read(version - 1, among(touched))
-        self.buckets.upsert(version, fresh, remove=before.join(fresh, list(self.buckets.keys), "anti"))
+        fresh = materialize(user_buckets(Gathered(touched.pieces), self.family, self.min_movies))
+        self.buckets.upsert(version, fresh, remove=touched.before.join(fresh, list(self.buckets.keys), "anti"))
 
-    def update_pairs(self, version: int, touched: Measured, ratings_of: RatingSource) -> None:
+    def update_pairs(self, version: int, touched: Touched, ratings_of: RatingSource) -> None:
         """Replace the pairs of the touched users, loading only the histories of their bucket mates."""
-        before, after = materialize(self.buckets.read(version - 1, among(touched))), self.buckets.written_in(version)
+        before, after = touched.before, self.buckets.written_in(version)
         self.members.upsert(version, after, remove=before.join(after, list(self.members.keys), "anti"))
 
         mates = materialize(self.members.read(version, among(after.select(*BUCKET).distinct())))
-        histories = Histories.of(ratings_of(among(mates.select("user_id").distinct())), self.min_movies)
-        flagged = _flag(histories.members, touched, "user_id")
+        histories = self._histories_of(mates, touched, ratings_of)
+        flagged = _flag(histories.members, touched.users, "user_id")
         members = materialize(flagged.select("user_id", "leader", F.col("user_id_touched").alias("is_chosen")))
         leaders = members.groupBy(F.col("leader").alias("user_id")).agg(F.bool_or("is_chosen").alias("probe"))
         buckets = Buckets.of(mates.join(leaders, "user_id"), BUCKET)
@@ -168,12 +189,22 @@ class TwinStore:
         former_mates = self.members.read(version - 1, among(before.select(*BUCKET).distinct()))
 
         def of_touched(pairs: DataFrame) -> DataFrame:
-            either = _flag(_flag(pairs, touched, "user1"), touched, "user2").where("user1_touched OR user2_touched")
-            return either.select(*pairs.columns)
+            marked = _flag(_flag(pairs, touched.users, "user1"), touched.users, "user2")
+            return marked.where("user1_touched OR user2_touched").select(*pairs.columns)
 
         former = self.pairs.read(version - 1, RowFilter(former_mates.withColumnRenamed("user_id", "user1"), of_touched))
         self.pairs.upsert(version, fresh, remove=former.join(fresh, PAIR, "anti"))
 
+    def _histories_of(self, mates: DataFrame, touched: Touched, ratings_of: RatingSource) -> Histories:
+        """The histories of all who sit in the touched users' buckets. Only those of the others are still to be read."""
+        others = mates.join(touched.users.for_join, "user_id", "anti")
+        counts = materialize(others.select("user_id", F.col("n_movies").alias("user_count")).distinct())
+        pieces = history_pieces(ratings_of(among(counts.select("user_id"))), self.min_movies, counts)
+        # Without hash functions, the touched users sit in no bucket themselves.
+        if self.family.hashes:
+            pieces = pieces.unionByName(touched.pieces)
+        return Histories.of(Gathered(pieces), self.min_movies)
+
 
 def _flag(rows: DataFrame, users: Measured, column: str) -> DataFrame:
     """Add ``<column>_touched``: whether that column holds one of the users."""

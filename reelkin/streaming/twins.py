@@ -11,7 +11,6 @@ from reelkin.operators.cleaning import interactions
 from reelkin.plans.stores import TwinStore, append_unseen, tables_in
 from reelkin.plans.twins import load_family
 from reelkin.sources.schemas import LONG, RATINGS, declare
-from reelkin.sources.scratch import Measured, measure
 from reelkin.sources.versioned import VersionedTable
 from reelkin.streaming.runner import Pace, read_parquet_stream, run_batches
 
@@ -21,10 +20,6 @@ def _history_log(spark: SparkSession, store: str) -> VersionedTable:
     return tables_in(spark, store)("interactions", declare(user_id=LONG, movie_id=LONG), sharded_by=["user_id"])
 
 
-def _users_of(new_interactions: DataFrame) -> Measured:
-    return measure(new_interactions.select("user_id").distinct())
-
-
 def user_bands(
     spark: SparkSession,
     ratings: str,
@@ -38,7 +33,7 @@ def user_bands(
 
     def update(rows: DataFrame, batch_id: int) -> None:
         new = append_unseen(seen, batch_id, interactions(rows))
-        twins.update_buckets(batch_id, _users_of(new), partial(seen.read, batch_id))
+        twins.update_buckets(batch_id, twins.load_touched(batch_id, new, partial(seen.read, batch_id)))
 
     run_batches(read_parquet_stream(spark, ratings, RATINGS, pace), update, store, pace)
     return twins.buckets.read()
@@ -62,8 +57,8 @@ def twin_pairs(
         if batch_id == 0:
             twins.build(batch_id, new)
             return
-        touched = _users_of(new)
-        twins.update_buckets(batch_id, touched, partial(seen.read, batch_id))
+        touched = twins.load_touched(batch_id, new, partial(seen.read, batch_id))
+        twins.update_buckets(batch_id, touched)
         twins.update_pairs(batch_id, touched, partial(seen.read, batch_id))
 
     run_batches(read_parquet_stream(spark, ratings, RATINGS, pace), update, store, pace)

@@ -12,6 +12,7 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin import limits
@@ -110,6 +111,17 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def counted(rows: DataFrame, n_read: Accumulator) -> DataFrame:
+    """The same rows, which add their number to ``n_read`` each time that they are read."""
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 
