@@ -142,8 +142,10 @@ class Histories:
     all_whole: bool
 
     @classmethod
-    def of(cls, ratings: DataFrame | Gathered, min_movies: int = MIN_MOVIES) -> Histories:
-        stored = measure(history_pieces(ratings, min_movies), n_users=F.count_if(F.col("piece") == 0))
+    def of(
+        cls, ratings: DataFrame | Gathered, min_movies: int = MIN_MOVIES, counts: DataFrame | None = None
+    ) -> Histories:
+        stored = measure(history_pieces(ratings, min_movies, counts), n_users=F.count_if(F.col("piece") == 0))
         copies = measure(
             _copy_groups(stored.rows), n_pairs=total(pairs_among(F.col("n_copies"))), most=F.max("n_copies")
         )

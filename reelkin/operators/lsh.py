@@ -40,8 +40,9 @@ class BandIndex:
     buckets: Buckets
 
     @classmethod
-    def of(cls, ratings: DataFrame, family: HashFamily, min_movies: int = MIN_MOVIES) -> BandIndex:
-        histories = Histories.of(ratings, min_movies)
+    def of(cls, ratings: DataFrame | Histories, family: HashFamily, min_movies: int = MIN_MOVIES) -> BandIndex:
+        """Several indexes can share stored histories, given in place of the ratings; those keep their own threshold."""
+        histories = ratings if isinstance(ratings, Histories) else Histories.of(ratings, min_movies)
         return cls(histories, Buckets.of(band_buckets(histories.distinct, family), BUCKET))
 
     def at_least(self, min_movies: int) -> BandIndex:

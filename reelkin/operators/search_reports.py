@@ -14,7 +14,7 @@ from reelkin.defaults import CLOSE_SIMILARITY, MIN_MOVIES
 from reelkin.functions.sets import as_fraction, reaches
 from reelkin.kernels import user_tiles
 from reelkin.operators.buckets import Buckets
-from reelkin.operators.histories import user_pair_count
+from reelkin.operators.histories import Histories, user_pair_count
 from reelkin.operators.lsh import BUCKET, BandIndex
 from reelkin.operators.minhash import HashFamily
 from reelkin.operators.pairs import side
@@ -63,7 +63,7 @@ def _band_keys(index: BandIndex, spans: Sequence[int]) -> DataFrame:
 
 
 def _narrow_index(
-    ratings: DataFrame, family: HashFamily, widths: Sequence[int], min_movies: int
+    ratings: DataFrame | Histories, family: HashFamily, widths: Sequence[int], min_movies: int
 ) -> tuple[BandIndex, list[int], Column]:
     """One index for all widths, their spans in it, and the ``band_width`` of a ``banding``.
 
@@ -107,7 +107,7 @@ def recall_report(index: BandIndex, from_pct: int = 80, step_pct: int = 5) -> Da
 
 
 def recall_by_width(
-    ratings: DataFrame,
+    ratings: DataFrame | Histories,
     family: HashFamily,
     widths: Sequence[int],
     close: float = CLOSE_SIMILARITY,

@@ -84,9 +84,15 @@ def compare_with_random(
     return group_over(cohort_correlations(pairs, ratings), cohort=["similar", "random"]).agg(*_agreement())
 
 
-def describe_cohorts(similar: DataFrame, ratings: DataFrame, n_random: int = TOP_PAIRS) -> DataFrame:
-    """A top list of pairs and as many random ones, each with its similarity, correlation and cohort's ``mean_corr``."""
-    cohorts = {"similar": similar, "random": random_pairs(ratings, n_random).withColumnRenamed("pair_no", "pos")}
+def describe_cohorts(
+    similar: DataFrame, ratings: DataFrame, n_random: int = TOP_PAIRS, users: DataFrame | None = None
+) -> DataFrame:
+    """A top list of pairs and as many random ones, each with its similarity, correlation and cohort's ``mean_corr``.
+
+    A table of all ``users`` of the ratings spares the draw a pass over them.
+    """
+    drawn = random_pairs(ratings if users is None else users, n_random)
+    cohorts = {"similar": similar, "random": drawn.withColumnRenamed("pair_no", "pos")}
     first, second = (pairs.select(F.lit(name).alias("cohort"), "pos", *PAIR) for name, pairs in cohorts.items())
     listed = materialize(first.union(second))
     return listed.join(PairOverlap.of(listed, ratings).summary(), PAIR).select(
