@@ -15,9 +15,12 @@ from pyspark.ml.linalg import Vectors
 
 from reelkin.kernels import user_lists
 from reelkin.operators import als, evaluation, hybrid
+from reelkin.operators.profiling import distinct_users
 from reelkin.operators.similar_movies import recommend_by_neighbors
+from reelkin.plans import recommenders
 from reelkin.session import frugal_session
-from tests.support import TIGHT_LIMITS, physical_plan, tuples
+from reelkin.sources.split_store import write_splits
+from tests.support import TIGHT_LIMITS, counted, physical_plan, tuples
 
 IDS = st.integers(-8, 8)
 ID_LISTS = pa.list_(pa.int64())
@@ -66,6 +69,25 @@ def test_scattered_entries_are_listed_in_order(spark):
     assert tuples(lists) == [*((user, [*range(20 * user + 19, 20 * user - 1, -1)]) for user in range(3)), (3, [])]
 
 
+@pytest.mark.runs_alone
+def test_scoring_the_neighbour_lists_finds_the_train_users_once(spark, tmp_path, caplog):
+    # User 1 is offered movie 11, user 3 gets no list and scores 0, and user 4 is not in train.
+    train = [(1, 10, 4.0), (2, 10, 4.0), (2, 11, 4.0), (2, 11, 4.0), (3, 12, None), (3, None, 4.0), (None, 10, 4.0)]
+    val = [(1, 11, 5.0), (3, 11, 5.0), (4, 11, 5.0), (None, 11, 5.0)]
+    rows = [(*row, name) for name, ratings in {"train": train, "val": val}.items() for row in ratings]
+    splits, n_found = f"{tmp_path}/splits", spark.sparkContext.accumulator(0)
+    write_splits(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, split string"), splits)
+    with (
+        mock.patch.object(recommenders, "distinct_users", lambda ratings: counted(distinct_users(ratings), n_found)),
+        caplog.at_level("INFO", "reelkin"),
+    ):
+        lists = recommenders.movie_neighbor_recommender(spark, splits, f"{tmp_path}/out")
+    assert tuples(lists) == [(None, 1, 11, 1, 0.5), (1, 1, 11, 1, 0.5)]
+    assert "Movie neighbours: split=val, n_users=2, mean_ap=0.5" in caplog.messages
+    assert "Movie neighbours: split=test, n_users=0, mean_ap=undefined" in caplog.messages
+    assert n_found.value == 3
+
+
 def test_a_frugal_session_keeps_the_callers_settings(tight):
     before, session = tight.conf.getAll, frugal_session(tight)
     assert all(session.conf.get(key) == str(value) for key, value in TIGHT_LIMITS.items())
